@@ -37,9 +37,11 @@ def dot(left: str, right: str, size: int) -> Column:
     return F.expr(" + ".join(f"{left}[{i}] * {right}[{i}]" for i in range(size)))
 
 
-def projected(vector: str, directions: Iterable[Sequence[float]]) -> Column:
-    """The vector's dot products with constant directions, as a new vector."""
-    return vector_of(
-        " + ".join(f"{vector}[{i}] * {sql_double(weight)}" for i, weight in enumerate(direction))
-        for direction in directions
-    )
+def projected(vector: str, directions: Sequence[Sequence[float]]) -> Column:
+    """The vector's dot products with constant directions, as a new vector.
+
+    The directions stay data rather than code, so each new set needs no compiling.
+    """
+    table = ", ".join(f"array({', '.join(map(sql_double, row))})" for row in directions)
+    product = " + ".join(f"{vector}[{i}] * direction[{i}]" for i in range(len(directions[0])))
+    return F.expr(f"transform(array({table}), direction -> {product})")

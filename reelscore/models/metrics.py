@@ -17,7 +17,8 @@ ROWS_PER_RESAMPLING_GROUP = 5_000
 def rmse(prediction: Column | str = "prediction") -> Column:
     """Aggregate: the root mean squared error over the rows that have a prediction."""
     predicted = F.col(prediction) if isinstance(prediction, str) else prediction
-    return F.sqrt(F.avg(F.pow(F.col("rating") - predicted, 2)))
+    error = F.col("rating") - predicted
+    return F.sqrt(F.avg(error * error))
 
 
 def score_predictions(predictions: DataFrame) -> DataFrame:

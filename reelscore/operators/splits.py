@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +33,9 @@ VALIDATION_SEED = 1
 TEST_SHARE = 0.2
 TEST_SEED = 157
 
-# From this many rows on, the hash is bucketed by three hex digits rather than two.
-FINE_BUCKETS_FROM = 2_000_000
+# How many hex digits of the hash are stored with each row. Hashing is the costliest step, so only
+# the rows that share these digits with a stratum's last held row are ever hashed again.
+BUCKET_DIGITS = 3
 
 
 @dataclass(frozen=True)
@@ -79,8 +80,8 @@ def fold_number(seed: int, n_folds: int) -> Column:
 def hold_out(
     ratings: DataFrame, share: float, seed: int, tie_break: Sequence[str] = ()
 ) -> Holdout:
-    """Draw as `label_holdout` does, and keep both sides for repeated use."""
-    labelled = materialize(label_holdout(ratings, share, seed, tie_break).drop("stratum"))
+    """Draw as `label_holdout` does, and return the two sides."""
+    labelled = label_holdout(ratings, share, seed, tie_break).drop("stratum")
     return Holdout(
         rest=labelled.where("NOT is_held").drop("is_held"),
         held=labelled.where("is_held").drop("is_held"),
@@ -110,16 +111,22 @@ def label_holdout(
     # As a double, 0.07 of 100 rows would round up to 8.
     exact_share = Fraction(str(share))
 
-    rows = rated(ratings)
+    bucket = F.conv(F.substring(pair_hash(seed), 1, BUCKET_DIGITS), 16, 10).cast("int")
+    rows = materialize(rated(ratings).withColumn("_bucket", bucket))
     spread = select_ranks(rows, ["rating"], quantile_ranks((0, *QUARTILES)))
-    drawn = rows.withColumns({"stratum": _stratum(spread), "_draw": pair_hash(seed)})
-    order = list(dict.fromkeys(["_draw", "rating", *tie_break, *rows.columns]))
-    bucket = F.substring("_draw", 1, 3 if spread.size >= FINE_BUCKETS_FROM else 2)
+    rows = rows.withColumn("stratum", _stratum(spread))
+
+    details = list(dict.fromkeys(["rating", *tie_break, *ratings.columns]))
     quotas = select_ranks_by_group(
-        drawn, "stratum", order, bucket, lambda size: [math.ceil(exact_share * size) - 1]
+        rows.withColumn("_draw", pair_hash(seed)),
+        "stratum",
+        ["_draw", *details],
+        F.col("_bucket"),
+        lambda size: [math.ceil(exact_share * size) - 1],
     )
     cuts = {stratum: cut for stratum, quota in quotas.items() for cut in quota.at_rank.values()}
-    return _label_up_to(drawn, order, cuts).drop("_draw")
+    labelled = _label_up_to(rows, pair_hash(seed), details, cuts)
+    return labelled.select(*ratings.columns, "stratum", "is_held")
 
 
 def _stratum(spread: Selection) -> Column:
@@ -130,30 +137,32 @@ def _stratum(spread: Selection) -> Column:
     return sum(((F.col("rating") > edge).cast("int") for edge in sorted(breaks)), F.lit(0))
 
 
-def _label_up_to(drawn: DataFrame, order: list[str], cuts: dict[int, RankedKey]) -> DataFrame:
-    """Hold each stratum's rows up to and including its cut."""
-    is_held, remade = F.lit(False), []
+def _label_up_to(
+    rows: DataFrame, draw: Column, details: list[str], cuts: dict[int, RankedKey]
+) -> DataFrame:
+    """Hold each stratum's rows up to and including its cut, whose key is `(draw, *details)`."""
+    if not cuts:
+        return rows.withColumn("is_held", F.lit(False))
+    own_details = F.struct(*details)
+    last_buckets, last_keys, remade = [], [], []
     for stratum, cut in cuts.items():
-        last = {
-            name: F.lit(value).cast(drawn.schema[name].dataType).alias(name)
-            for name, value in zip(order, cut.key)
-        }
-        details = F.struct(*order[1:])
-        last_details = F.struct(*(last[name] for name in order[1:]))
-        within_quota = F.when(F.col("_draw") == last["_draw"], details <= last_details).otherwise(
-            F.col("_draw") < last["_draw"]
-        )
-        is_held = F.when(F.col("stratum") == stratum, within_quota).otherwise(is_held)
-
+        last_draw, *values = cut.key
+        last_details = [
+            F.lit(value).cast(rows.schema[name].dataType).alias(name)
+            for name, value in zip(details, values)
+        ]
+        last_buckets += [F.lit(stratum), F.lit(int(last_draw[:BUCKET_DIGITS], 16))]
+        last_keys += [F.lit(stratum), F.struct(F.lit(last_draw), *last_details)]
         if cut.index + 1 < cut.copies:
             # The quota ends among identical rows, which no comparison can tell apart. They are
             # made anew from a numbered range, which is spread over tasks however many they are.
-            drawn = drawn.where(~details.eqNullSafe(last_details))
-            copies = drawn.sparkSession.range(cut.copies)
+            rows = rows.where(own_details != F.struct(*last_details))
+            copies = rows.sparkSession.range(cut.copies)
             labels = F.lit(stratum).alias("stratum"), (copies.id <= cut.index).alias("is_held")
-            remade.append(copies.select(*last.values(), *labels))
+            remade.append(copies.select(*last_details, *labels))
 
-    labelled = drawn.withColumn("is_held", is_held)
-    for copies in remade:
-        labelled = labelled.unionByName(copies)
-    return labelled
+    bucket, last_bucket = F.col("_bucket"), F.create_map(*last_buckets)[F.col("stratum")]
+    within_bucket = F.struct(draw, *details) <= F.create_map(*last_keys)[F.col("stratum")]
+    is_held = F.when(bucket == last_bucket, within_bucket).otherwise(bucket < last_bucket)
+    labelled = rows.withColumn("is_held", is_held).drop("_bucket")
+    return reduce(DataFrame.unionByName, remade, labelled)

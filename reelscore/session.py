@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_CONCURRENT_JOBS = 6
@@ -36,14 +39,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark actions side by side, within the caller's job group."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        # Each thread needs its own copy of the caller's properties, so each gets its own wrapper.
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in futures]
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Apply a Spark action to each item side by side, within the caller's job group."""
-
-    def submit(pool: ThreadPoolExecutor, item: Item):
-        return pool.submit(inheritable_thread_target(spark)(action), item)
-
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [submit(pool, item) for item in items]
-        return [future.result() for future in futures]
+    """Apply a Spark action to all items side by side."""
+    return run_concurrently(spark, *(partial(action, item) for item in items))

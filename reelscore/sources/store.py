@@ -141,7 +141,7 @@ class KeyedTable:
         """Replace all rows that share a key with `changes`; return the changes as written."""
         n_versions = len(self.store.live_versions(self.name))
         written = self.store.write_version(self.name, changes, is_patch=n_versions > 0)
-        if n_versions > self.max_patches:
+        if n_versions >= self.max_patches:
             self.store.publish(self.name, self.read())
         return written
 

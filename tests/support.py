@@ -5,7 +5,7 @@ import io
 import math
 import zipfile
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -34,6 +34,13 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def physical_plan(table: DataFrame) -> str:
+    """What `explain` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain()
+    return printed.getvalue()
+
+
 def ratings_of(spark: SparkSession, rows: Sequence[Sequence]) -> DataFrame:
     """A table of `(user, movie, rating)` or `(user, movie, rating, ts)` rows."""
     fields = SCHEMAS["ratings"].split(", ")
@@ -41,11 +48,13 @@ def ratings_of(spark: SparkSession, rows: Sequence[Sequence]) -> DataFrame:
 
 
 def write_table(path: Path, table: str, rows: Iterable[Sequence]) -> None:
-    """Write one Parquet file with the schema of a standard table."""
+    """Write a Parquet file of a standard table, hidden from streams until it is whole."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
     path.parent.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    hidden = path.with_name(f".{path.name}")
+    pq.write_table(pa.Table.from_pylist(records, schema), hidden)
+    hidden.rename(path)
 
 
 def write_data_dir(folder: Path, **tables: Iterable[Sequence]) -> str:
