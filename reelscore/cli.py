@@ -68,7 +68,7 @@ def _option(text: str) -> tuple[str, object]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="reelscore", description="Analyse movie ratings on Spark.")
+    parser = argparse.ArgumentParser(prog="reelscore", description="Analyse movie ratings.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show the jobs and their options")
     run = commands.add_parser("run", help="run one job and show the start of its result")

@@ -5,7 +5,7 @@ functions would be interpreted, and lets sums of vectors be combined before a sh
 expressions are SQL text because hundreds of `Column` calls would each cost a trip to the JVM.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,11 +37,6 @@ def dot(left: str, right: str, size: int) -> Column:
     return F.expr(" + ".join(f"{left}[{i}] * {right}[{i}]" for i in range(size)))
 
 
-def projected(vector: str, directions: Sequence[Sequence[float]]) -> Column:
-    """The vector's dot products with constant directions, as a new vector.
-
-    The directions stay data rather than code, so each new set needs no compiling.
-    """
-    table = ", ".join(f"array({', '.join(map(sql_double, row))})" for row in directions)
-    product = " + ".join(f"{vector}[{i}] * direction[{i}]" for i in range(len(directions[0])))
-    return F.expr(f"transform(array({table}), direction -> {product})")
+def weighted_sum(vector: str, weights: Iterable[float]) -> Column:
+    """The dot product of the vector with constant weights."""
+    return F.expr(" + ".join(f"{vector}[{i}] * {sql_double(w)}" for i, w in enumerate(weights)))

@@ -1 +1 @@
-"""Rating predictors, and the means to tune, judge and use them."""
+"""Rating predictors, and the means to tune, score and use them."""

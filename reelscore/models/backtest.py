@@ -14,6 +14,7 @@ from reelscore.models.effects import DEFAULT_PENALTY
 from reelscore.operators.features import with_rating_year
 from reelscore.operators.lookup import lookup
 from reelscore.operators.totals import rated, rating_totals
+from reelscore.session import map_concurrently
 from reelscore.sources.scratch import materialize
 from reelscore.sources.tables import local_table
 
@@ -44,12 +45,14 @@ def backtest_by_year(ratings: DataFrame, penalty: float = DEFAULT_PENALTY) -> Da
         f" / (sum(if(rating_year < {year}, n, NULL)) + {sql_double(penalty)})"
         for _, year, _, mean in trials
     )
-    movies = movie_years.groupBy("movie_id").agg(effect_per_trial.alias("movie_effects"))
+    # The totals are already one narrow row per movie and year, so they are shuffled as they are.
+    per_movie = movie_years.repartition("movie_id").groupBy("movie_id")
+    movies = per_movie.agg(effect_per_trial.alias("movie_effects"))
     tested = rows.where(F.col("rating_year") > years[0])
     users = tested.groupBy("user_id").agg(F.collect_set("rating_year").alias("test_years"))
 
-    visits = lookup(rows, materialize(users), "user_id", "inner")
-    visits = lookup(visits, materialize(movies), "movie_id", profile=rows)
+    users, movies = map_concurrently(spark, materialize, [users, movies])
+    visits = lookup(lookup(rows, users, "user_id", "inner"), movies, "movie_id", profile=rows)
     visits = visits.withColumn("test_year", F.explode("test_years"))
     trial_table = local_table(spark, trials, "slot int, test_year int, n_train bigint, mean double")
     visits = visits.where("rating_year <= test_year").join(F.broadcast(trial_table), "test_year")

@@ -82,9 +82,10 @@ class EffectModel:
         for key, table in self.tables.items():
             required = unseen == "drop" and key in ID_COLUMNS
             table = self.effects(key) if required else table
+            lacking = table.drop(key, "n", "effect", *rows.columns).columns
             rows = lookup(
                 rows,
-                table.drop("n").withColumnRenamed("effect", effect_column(key)),
+                table.select(key, *lacking, F.col("effect").alias(effect_column(key))),
                 key,
                 "inner" if required else "left",
                 null_safe=key not in ID_COLUMNS,
@@ -98,7 +99,7 @@ class EffectModel:
 
     def residuals(self, ratings: DataFrame) -> DataFrame:
         """The rated rows with the `residual` that the model leaves unexplained."""
-        predicted = self.predict(rated(ratings), unseen="zero")
+        predicted = self.predict(rated(ratings), unseen="zero", profile=ratings)
         return predicted.withColumn("residual", F.col("rating") - F.col("prediction"))
 
     def next_effects(self, ratings: DataFrame, key: str) -> DataFrame:

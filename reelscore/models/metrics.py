@@ -1,17 +1,15 @@
 """Root mean squared error, and how far it can be trusted."""
 
-import math
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelscore.sources.scratch import materialize
-from reelscore.sources.tables import ID_COLUMNS
+from reelscore.sources.tables import local_table
 
 N_RESAMPLES = 500
-ROWS_PER_RESAMPLING_GROUP = 5_000
+# Squared errors are tallied in bands 0.5% wide, of which there are at most 20,001.
+BANDS_PER_E_FOLD = 200
+LOG_ERROR_RANGE = (-14.0, 86.0)
 
 
 def rmse(prediction: Column | str = "prediction") -> Column:
@@ -41,38 +39,21 @@ def bootstrap_rmse(
 ) -> DataFrame:
     """One row: `n_test`, `rmse` and its percentile interval, `rmse_low` to `rmse_high`.
 
-    This is the Poisson bootstrap (Hanley and MacGibbon, 2006): each row enters each resample a
-    Poisson(1) number of times, which needs no coordination between tasks. Rows are hashed into
-    small groups with a seed each, so the draws do not depend on the table's layout.
+    Drawing rows with replacement only matters through how often each size of error is drawn. So
+    the rows are first tallied by their squared error, and a resample is one multinomial draw over
+    the tallies. That takes one pass however many resamples there are, and does not depend on the
+    table's layout. Treating the errors of a band as equal narrows the interval by some millionths.
     """
-    identity = [*ID_COLUMNS, "rating"]
-    errors = materialize(
-        predictions.groupBy(*identity).agg(
-            F.count("prediction").alias("copies"), F.pow(rmse(), 2).alias("squared_error")
-        )
-    ).where("copies > 0")
-    n_distinct, n_test, test_rmse = errors.selectExpr(
-        "count(*)", "zeroifnull(sum(copies))", "sqrt(sum(copies * squared_error) / sum(copies))"
-    ).first()
-
-    def resample(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        group = group.sort_by([(name, "ascending") for name in identity])
-        generator = np.random.default_rng([seed, key[0].as_py()])
-        draws = generator.poisson(group["copies"].to_numpy(), (n_resamples, group.num_rows))
-        sums = np.einsum("ij,j->i", draws, group["squared_error"].to_numpy())
-        return pa.table({"resample": np.arange(n_resamples), "n": draws.sum(axis=1), "sse": sums})
-
-    n_groups = max(math.ceil(n_distinct / ROWS_PER_RESAMPLING_GROUP), 1)
-    resampled = (
-        errors.withColumn("group", F.pmod(F.xxhash64(*identity), F.lit(n_groups)))
-        .groupBy("group")
-        .applyInArrow(resample, "resample bigint, n bigint, sse double")
-        .groupBy("resample")
-        .agg(F.sqrt(F.try_divide(F.sum("sse"), F.sum("n"))).alias("value"))
-    )
-    return resampled.agg(
-        F.lit(n_test).cast("bigint").alias("n_test"),
-        F.lit(test_rmse).cast("double").alias("rmse"),
-        F.percentile("value", (1 - level) / 2).alias("rmse_low"),
-        F.percentile("value", (1 + level) / 2).alias("rmse_high"),
-    )
+    squares = predictions.selectExpr("pow(rating - prediction, 2) AS square").dropna()
+    lowest, highest = map(F.lit, LOG_ERROR_RANGE)
+    band = F.floor(F.least(F.greatest(F.ln("square"), lowest), highest) * BANDS_PER_E_FOLD)
+    tallies = sorted(squares.groupBy(band).agg(F.count("*"), F.avg("square")).collect())
+    result = (0, None, None, None)
+    if tallies:
+        _, counts, means = map(np.array, zip(*tallies))
+        n = int(counts.sum())
+        draws = np.random.default_rng(seed).multinomial(n, counts / n, n_resamples)
+        ends = np.quantile(np.sqrt(draws @ means / n), [(1 - level) / 2, (1 + level) / 2])
+        result = (n, np.sqrt(counts @ means / n), *ends)
+    schema = "n_test bigint, rmse double, rmse_low double, rmse_high double"
+    return local_table(predictions.sparkSession, [result], schema)

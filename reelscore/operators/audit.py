@@ -1,4 +1,4 @@
-"""Faults in a rating history that would not stop a model from being fitted."""
+"""Faults in a rating history or a delivery that would not stop a model from being fitted."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,20 @@ def audit_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return checks.select("check_name", "n_rows", F.try_divide("n_rows", "n").alias("share"))
 
 
+def audit_delivery(parsed_lines: DataFrame) -> DataFrame:
+    """Per file of parsed rating lines: those rejected, by reason, and the flaws of the others."""
+    is_accepted = F.col("status") == "ok"
+    return parsed_lines.groupBy("file_name").agg(
+        F.count("*").alias("n_lines"),
+        F.count_if(F.col("status") == "field_count").alias("n_field_count"),
+        F.count_if(F.col("status") == "bad_id").alias("n_bad_id"),
+        F.count_if(is_accepted).alias("n_accepted"),
+        F.count_if(is_accepted & F.isnull("rating")).alias("n_null_rating"),
+        F.count_if(is_accepted & F.isnull("ts")).alias("n_null_ts"),
+        F.count_if(is_accepted & ~F.col("rating").isin(*RATING_SCALE)).alias("n_off_scale"),
+    )
+
+
 def _value_faults(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Faults per movie and rating year, so that the catalogue meets counts and not ratings."""
     counts = with_rating_year(ratings).groupBy("movie_id", "rating_year").agg(

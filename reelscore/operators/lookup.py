@@ -5,6 +5,7 @@ shuffle join would send all of those rows to one task.
 """
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ PROFILE_FRACTION = 0.01
 # A key left off this list holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
 
+# Iterative fits join the same DataFrame many times, and should sample it only once.
+_hot_keys_found: WeakKeyDictionary[DataFrame, dict[tuple, list[int]]] = WeakKeyDictionary()
+
 
 def fits_one_task(table: DataFrame) -> bool:
     """Whether the optimizer sizes the table within `spark.sql.autoBroadcastJoinThreshold`."""
@@ -24,11 +28,15 @@ def fits_one_task(table: DataFrame) -> bool:
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """`xxhash64` of the keys that would fill over half of an average shuffle partition."""
-    hashes = rows.select(F.xxhash64(*keys).alias("hash")).sample(PROFILE_FRACTION, seed=0)
-    counts = hashes.rollup("hash").agg(F.count("*").alias("n"))
-    largest = dict(counts.orderBy(F.desc("n")).limit(MAX_HOT_KEYS + 1).collect())
-    partition_size = largest.pop(None, 0) / shuffle_partitions(rows.sparkSession)
-    return [key_hash for key_hash, n in largest.items() if n > max(partition_size / 2, 1)]
+    found = _hot_keys_found.setdefault(rows, {})
+    if tuple(keys) not in found:
+        sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(PROFILE_FRACTION, seed=0)
+        counts = sample.groupBy("hash").agg(F.count("*").alias("n"))
+        fair_share = counts.agg(F.sum("n") / shuffle_partitions(rows.sparkSession)).scalar()
+        hot = counts.where(F.col("n") > F.greatest(fair_share / 2, F.lit(1)))
+        hottest = hot.orderBy(F.desc("n")).limit(MAX_HOT_KEYS).collect()
+        found[tuple(keys)] = [key_hash for key_hash, _ in hottest]
+    return found[tuple(keys)]
 
 
 def lookup(

@@ -60,11 +60,12 @@ def quantile_ranks(probabilities: Sequence[float]) -> RankChoice:
 def select_ranks(rows: DataFrame, order: Sequence[str], choose: RankChoice) -> Selection:
     """Find the keys at the chosen ranks, sorting by the `order` columns with nulls first."""
     tallies = rows.groupBy(*order).agg(F.count("*").alias("_copies"))
-    found = tallies.orderBy(*order).limit(MAX_COLLECTED_TALLIES + 1).collect()
+    found = tallies.limit(MAX_COLLECTED_TALLIES + 1).collect()
     if not found:
         return Selection(0, {})
 
     if len(found) <= MAX_COLLECTED_TALLIES:
+        found.sort(key=lambda tally: [(value is not None, value) for value in tally])
         ends = list(accumulate(tally["_copies"] for tally in found))
         size = ends[-1]
     else:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscore.operators.selection import QUARTILES
+from reelscore.operators.totals import aggregate_into_rows
 
 # 2**14 registers give a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -33,7 +34,7 @@ def sketch_quantiles(
         for name in columns
         for index, probability in enumerate(probabilities)
     ]
-    return rows.agg(F.array(*estimates).alias("estimates")).select(F.inline("estimates"))
+    return aggregate_into_rows(rows, estimates)
 
 
 def sketch_users_and_movies(ratings: DataFrame, period: Column) -> DataFrame:

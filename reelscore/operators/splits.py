@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscore.operators.cold_start import flag_new_keys, keep_known
@@ -24,6 +24,7 @@ from reelscore.operators.selection import (
     select_ranks_by_group,
 )
 from reelscore.operators.totals import rated
+from reelscore.session import shuffle_partitions
 from reelscore.sources.scratch import materialize
 from reelscore.sources.tables import ID_COLUMNS
 
@@ -36,6 +37,7 @@ TEST_SEED = 157
 # How many hex digits of the hash are stored with each row. Hashing is the costliest step, so only
 # the rows that share these digits with a stratum's last held row are ever hashed again.
 BUCKET_DIGITS = 3
+COPIES_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -157,7 +159,7 @@ def _label_up_to(
             # The quota ends among identical rows, which no comparison can tell apart. They are
             # made anew from a numbered range, which is spread over tasks however many they are.
             rows = rows.where(own_details != F.struct(*last_details))
-            copies = rows.sparkSession.range(cut.copies)
+            copies = _numbered(rows.sparkSession, cut.copies)
             labels = F.lit(stratum).alias("stratum"), (copies.id <= cut.index).alias("is_held")
             remade.append(copies.select(*last_details, *labels))
 
@@ -165,4 +167,12 @@ def _label_up_to(
     within_bucket = F.struct(draw, *details) <= F.create_map(*last_keys)[F.col("stratum")]
     is_held = F.when(bucket == last_bucket, within_bucket).otherwise(bucket < last_bucket)
     labelled = rows.withColumn("is_held", is_held).drop("_bucket")
-    return reduce(DataFrame.unionByName, remade, labelled)
+    if remade:
+        # Left as constants, their ids would be folded into later joins and turn them into loops.
+        labelled = labelled.unionByName(materialize(reduce(DataFrame.union, remade)))
+    return labelled
+
+
+def _numbered(spark: SparkSession, n: int) -> DataFrame:
+    n_tasks = min(math.ceil(n / COPIES_PER_TASK), shuffle_partitions(spark))
+    return spark.range(n, numPartitions=n_tasks)

@@ -4,6 +4,8 @@ Totals can be added up, so whatever depends only on the movie (its year, age or
 out from one row per movie rather than from every rating.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,3 +42,8 @@ def overall_mean(totals: DataFrame) -> tuple[int, float | None]:
     """The number and the mean of all the ratings behind some totals."""
     n, total = totals.agg(F.sum("n"), F.sum("total")).first()
     return (n, total / n) if n else (0, None)
+
+
+def aggregate_into_rows(rows: DataFrame, results: Sequence[Column]) -> DataFrame:
+    """Compute like structs of aggregates in one pass, and make a row of each."""
+    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from reelscore.models.effects import DEFAULT_PENALTY, effect_from_totals
 from reelscore.operators.events import latest_per_pair, rated_events
+from reelscore.operators.keyed_table import KeyedTable
 from reelscore.operators.totals import overall_mean, rated, rating_totals
 from reelscore.sources.lines import parse_movie_lines
 from reelscore.sources.scratch import materialize
-from reelscore.sources.store import KeyedTable, TableStore
+from reelscore.sources.store import TableStore
 from reelscore.sources.tables import ID_COLUMNS, RATING_COLUMNS
 
 

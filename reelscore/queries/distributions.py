@@ -108,7 +108,8 @@ def popularity_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
 POPULARITY_BOXPLOT_SQL = f"""
 WITH {sql.BASE},
 boxed AS (
-    SELECT *, quantile_cont(n, 0.25) OVER by_year AS q1, quantile_cont(n, 0.5) OVER by_year AS median,
+    SELECT *, quantile_cont(n, 0.25) OVER by_year AS q1,
+           quantile_cont(n, 0.5) OVER by_year AS median,
            quantile_cont(n, 0.75) OVER by_year AS q3,
            n BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside
     FROM (SELECT release_year, count(*) AS n FROM base GROUP BY movie_id, release_year)

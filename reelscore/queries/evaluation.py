@@ -8,6 +8,8 @@ from reelscore.models.backtest import backtest_by_year
 from reelscore.models.effects import DEFAULT_PENALTY, MOVIE_USER, MOVIE_USER_YEAR, fit_effects
 from reelscore.models.evaluation import (
     MODEL_LABELS,
+    calibration,
+    gain_of_each_effect,
     predict_held,
     score_by_movie_support,
     score_each_added_effect,
@@ -22,17 +24,25 @@ from reelscore.models.tuning import (
     tuning_curve,
 )
 from reelscore.operators.features import movie_attributes, release_years, with_rating_year
-from reelscore.operators.splits import hold_out_test
+from reelscore.operators.splits import Holdout, hold_out_test
 from reelscore.queries import sql_parts as sql
 from reelscore.sources.tables import read_table, read_tables
 
 EXTENDED_KEYS = (*MOVIE_USER_YEAR, "genres", "rating_year")
 
 
+def _test_split(spark: SparkSession, data_dir: str) -> Holdout:
+    return hold_out_test(read_table(spark, data_dir, "ratings").drop("ts"))
+
+
+def _release_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    return release_years(read_table(spark, data_dir, "movies"))
+
+
 def _unpenalised_score(spark: SparkSession, data_dir: str, n_effects: int) -> DataFrame:
     keys = MOVIE_USER_YEAR[:n_effects]
-    split = hold_out_test(read_table(spark, data_dir, "ratings").drop("ts"))
-    years = release_years(read_table(spark, data_dir, "movies")) if "release_year" in keys else None
+    split = _test_split(spark, data_dir)
+    years = _release_years(spark, data_dir) if "release_year" in keys else None
     return score_model(fit_effects(split.rest, keys, 0.0, years), split, MODEL_LABELS[n_effects])
 
 
@@ -100,7 +110,7 @@ FROM (SELECT *, unnest([1, 2, 3, 4, 5]) AS n_effects FROM fit) GROUP BY n_effect
 
 def penalty_sweep_movie_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the movie and user model at every penalty from 0 to 10 in quarters."""
-    split = hold_out_test(read_table(spark, data_dir, "ratings").drop("ts"))
+    split = _test_split(spark, data_dir)
     candidates = shared_penalties(penalty_grid(), len(MOVIE_USER))
     return tuning_curve(spark, score_candidates(split, MOVIE_USER, candidates))
 
@@ -115,10 +125,9 @@ FROM (SELECT penalty, {sql.rmse("mu + e1 + e2")} AS rmse FROM fit GROUP BY penal
 
 def penalty_sweep_movie_user_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the movie, user and year model at every penalty from 0 to 10 in quarters."""
-    ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
-    split = hold_out_test(ratings.drop("ts"))
+    split = _test_split(spark, data_dir)
     candidates = shared_penalties(penalty_grid(), len(MOVIE_USER_YEAR))
-    scores = score_candidates(split, MOVIE_USER_YEAR, candidates, release_years(movies))
+    scores = score_candidates(split, MOVIE_USER_YEAR, candidates, _release_years(spark, data_dir))
     return tuning_curve(spark, scores)
 
 
@@ -132,7 +141,7 @@ FROM (SELECT penalty, {sql.rmse("mu + e1 + e2 + e3")} AS rmse FROM fit GROUP BY
 
 def separate_penalty_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every pairing of a movie penalty and a user penalty, each from 0 to 10 in twos."""
-    split = hold_out_test(read_table(spark, data_dir, "ratings").drop("ts"))
+    split = _test_split(spark, data_dir)
     candidates = list(product(penalty_grid(step=2), repeat=2))
     scores = score_candidates(split, MOVIE_USER, candidates)
     return tuning_curve(spark, scores, ["movie_penalty", "user_penalty"])
@@ -183,7 +192,7 @@ def error_by_movie_support(
     spark: SparkSession, data_dir: str, *, penalty: float = DEFAULT_PENALTY
 ) -> DataFrame:
     """Show the error on rarely and on often rated movies, with and without a penalty."""
-    split = hold_out_test(read_table(spark, data_dir, "ratings").drop("ts"))
+    split = _test_split(spark, data_dir)
     return score_by_movie_support(split, penalty)
 
 
@@ -236,6 +245,50 @@ def rmse_bootstrap_interval(
     n_resamples: int = N_RESAMPLES,
 ) -> DataFrame:
     """Put a 95% interval around the movie and user model's test RMSE."""
-    split = hold_out_test(read_table(spark, data_dir, "ratings").drop("ts"))
+    split = _test_split(spark, data_dir)
     model = fit_effects(split.rest, MOVIE_USER, penalty)
     return bootstrap_rmse(predict_held(model, split), n_resamples)
+
+
+def effect_gain_intervals(
+    spark: SparkSession, data_dir: str, *, penalty: float = DEFAULT_PENALTY
+) -> DataFrame:
+    """Tell, with a 95% interval, how much the movie, user and year effects each lower the RMSE."""
+    split = _test_split(spark, data_dir)
+    model = fit_effects(split.rest, MOVIE_USER_YEAR, penalty, _release_years(spark, data_dir))
+    return gain_of_each_effect(model, split)
+
+
+EFFECT_GAIN_INTERVALS_SQL = f"""
+WITH {sql.BASE}, {sql.train_and_test()}, {sql.effects("fit", "train", "test", MOVIE_USER_YEAR)},
+squares AS (
+    SELECT n_effects, pow(rating - list_sum([mu, e1, e2, e3][:n_effects]), 2) AS simpler,
+           pow(rating - list_sum([mu, e1, e2, e3][:n_effects + 1]), 2) AS fuller
+    FROM (SELECT *, unnest([1, 2, 3]) AS n_effects FROM fit)),
+gains AS (
+    SELECT n_effects, sqrt(avg(simpler)) - sqrt(avg(fuller)) AS gain,
+           1.959963984540054 * stddev_samp(simpler - fuller) / sqrt(count(*))
+               / (sqrt(avg(simpler)) + sqrt(avg(fuller))) AS margin
+    FROM squares GROUP BY n_effects)
+SELECT n_effects, ['movie', 'user', 'release_year'][n_effects] AS added, gain,
+       gain - margin AS gain_low, gain + margin AS gain_high
+FROM gains
+"""
+
+
+def prediction_calibration(
+    spark: SparkSession, data_dir: str, *, penalty: float = DEFAULT_PENALTY
+) -> DataFrame:
+    """Check, per half star, whether test ratings turn out as high as they were predicted."""
+    split = _test_split(spark, data_dir)
+    model = fit_effects(split.rest, MOVIE_USER_YEAR, penalty, _release_years(spark, data_dir))
+    return calibration(predict_held(model, split))
+
+
+PREDICTION_CALIBRATION_SQL = f"""
+WITH {sql.BASE}, {sql.train_and_test()}, {sql.effects("fit", "train", "test", MOVIE_USER_YEAR)}
+SELECT floor(p * 2 + 0.5) / 2 AS predicted_stars, count(*) AS n, avg(p) AS mean_prediction,
+       avg(rating) AS mean_rating, {sql.rmse("p")} AS rmse,
+       {sql.rmse("least(greatest(p, 0.5), 5)")} AS clipped_rmse
+FROM (SELECT rating, mu + e1 + e2 + e3 AS p FROM fit) GROUP BY ALL
+"""

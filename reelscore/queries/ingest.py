@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelscore.operators.audit import audit_delivery
 from reelscore.operators.totals import mean_rating, movie_totals, rated
 from reelscore.plans.loading import load_exports, load_lines
 from reelscore.queries import sql_parts as sql
@@ -26,6 +27,24 @@ def scan_ratings(spark: SparkSession, data_dir: str, *, folder: str | None = Non
 SCAN_RATINGS_SQL = f"WITH {sql.PARSED_RATINGS} SELECT * FROM parsed_ratings"
 
 
+def delivery_report(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Count each rating file's good and bad lines, to spot a broken export before loading it."""
+    return audit_delivery(scan_ratings(spark, data_dir, folder=folder))
+
+
+DELIVERY_REPORT_SQL = f"""
+WITH {sql.PARSED_RATINGS}
+SELECT file_name, count(*) AS n_lines, count(*) FILTER (status = 'field_count') AS n_field_count,
+       count(*) FILTER (status = 'bad_id') AS n_bad_id,
+       count(*) FILTER (status = 'ok') AS n_accepted,
+       count(*) FILTER (status = 'ok' AND rating IS NULL) AS n_null_rating,
+       count(*) FILTER (status = 'ok' AND ts IS NULL) AS n_null_ts,
+       count(*) FILTER (status = 'ok' AND NOT (rating BETWEEN 0.5 AND 5 AND rating % 0.5 = 0))
+           AS n_off_scale
+FROM parsed_ratings GROUP BY file_name
+"""
+
+
 def scan_movies(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Parse catalogue lines into id, title and genres, leaving the text as it is."""
     return parse_movie_lines(open_lines(spark, data_dir, "movie_lines", folder)).drop("line")

@@ -15,6 +15,7 @@ from reelscore.operators.splits import (
     hold_out,
     label_holdout,
 )
+from reelscore.operators.summary import count_users_and_movies
 from reelscore.operators.totals import rated
 from reelscore.plans.study import split_for_study
 from reelscore.queries import sql_parts as sql
@@ -113,6 +114,22 @@ FROM (SELECT *, 'train' AS split FROM train
 """
 
 
+def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the size, reach and mean of the study's four parts, to see whom the scores speak for."""
+    parts = split_for_study(read_table(spark, data_dir, "ratings").drop("ts")).parts()
+    return _stack_splits({name: count_users_and_movies(rows) for name, rows in parts.items()})
+
+
+SPLIT_SUMMARY_SQL = f"""
+WITH {sql.RATED}, {sql.DEV_AND_VALIDATION}, {sql.train_and_test("dev")}
+SELECT count(*) AS n_rows, count(DISTINCT user_id) AS n_users,
+       count(DISTINCT movie_id) AS n_movies, avg(rating) AS mean_rating, split
+FROM (SELECT *, 'dev' AS split FROM dev UNION ALL SELECT *, 'validation' FROM validation
+      UNION ALL SELECT *, 'train' FROM train UNION ALL SELECT *, 'test' FROM test)
+GROUP BY split
+"""
+
+
 def keep_known_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the feed's rows whose user and movie both have a rating in the history."""
     feed, ratings = read_tables(spark, data_dir, "rating_feed", "ratings")

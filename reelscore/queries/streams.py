@@ -1,7 +1,8 @@
 """The streaming jobs, fed from the data folder's tables.
 
 Each works off what has arrived and returns its table. Run again with the same `output`, it goes on
-where it stopped. With an `interval` it keeps running instead.
+where it stopped. With an `interval` it keeps running instead. A `horizon`, such as `2 days`, bounds
+the event ids kept to recognise copies: rows received that long before the newest one are ignored.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,11 @@ from reelscore.streaming.ingest import ingest_rating_lines
 from reelscore.streaming.output import StreamOutput
 
 
+def _open_feed(spark: SparkSession, data_dir: str, horizon: str | None) -> DataFrame:
+    feed = stream_table(spark, data_dir, "rating_feed")
+    return feed.withWatermark("received_at", horizon) if horizon else feed
+
+
 def stream_ingest_rating_lines(
     spark: SparkSession,
     data_dir: str,
@@ -39,10 +45,15 @@ WITH {sql.PARSED_RATINGS} SELECT * EXCLUDE (status) FROM parsed_ratings WHERE st
 
 
 def stream_latest_ratings(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    interval: str | None = None,
+    horizon: str | None = None,
 ) -> DataFrame:
     """Keep each user's newest rating of each movie."""
-    feed = stream_table(spark, data_dir, "rating_feed")
+    feed = _open_feed(spark, data_dir, horizon)
     target = StreamOutput(TableStore(spark, output), interval)
     return activity.track_latest_ratings(feed, target).finish()
 
@@ -56,10 +67,15 @@ QUALIFY row_number() OVER (pair ORDER BY ts DESC NULLS LAST, event_id DESC) = 1
 
 
 def stream_movie_effects(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    interval: str | None = None,
+    horizon: str | None = None,
 ) -> DataFrame:
     """Keep each movie's count, mean and penalised effect over the feed."""
-    feed = stream_table(spark, data_dir, "rating_feed")
+    feed = _open_feed(spark, data_dir, horizon)
     target = StreamOutput(TableStore(spark, output), interval)
     return activity.track_movie_effects(feed, target).finish()
 
@@ -73,10 +89,15 @@ FROM events_once GROUP BY movie_id
 
 
 def stream_daily_genre_means(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    interval: str | None = None,
+    horizon: str | None = None,
 ) -> DataFrame:
     """Keep the number and mean of ratings per day and genre."""
-    feed = stream_table(spark, data_dir, "rating_feed")
+    feed = _open_feed(spark, data_dir, horizon)
     movies, feed_so_far = read_tables(spark, data_dir, "movies", "rating_feed")
     target = StreamOutput(TableStore(spark, output), interval)
     return activity.track_daily_genre_means(feed, movies, target, feed_so_far).finish()
@@ -92,10 +113,15 @@ GROUP BY rating_date, genre
 
 
 def stream_weekly_top_movies(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    interval: str | None = None,
+    horizon: str | None = None,
 ) -> DataFrame:
     """Keep a chart of each week's ten most rated movies, setting stale events aside."""
-    feed = stream_table(spark, data_dir, "rating_feed")
+    feed = _open_feed(spark, data_dir, horizon)
     target = StreamOutput(TableStore(spark, output), interval)
     return activity.track_weekly_chart(feed, target).finish()
 
@@ -136,7 +162,12 @@ FROM fit
 
 
 def stream_daily_rmse(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    interval: str | None = None,
+    horizon: str | None = None,
 ) -> DataFrame:
     """Keep the daily error of the output's saved `model`, which is fitted first if need be."""
     target = StreamOutput(TableStore(spark, output), interval)
@@ -144,7 +175,7 @@ def stream_daily_rmse(
         target.store.section("model"),
         lambda: fit_effects(read_table(spark, data_dir, "ratings"), MOVIE_USER),
     )
-    feed = stream_table(spark, data_dir, "rating_feed")
+    feed = _open_feed(spark, data_dir, horizon)
     feed_so_far = read_table(spark, data_dir, "rating_feed")
     return serving.track_daily_error(feed, model, target, feed_so_far).finish()
 

@@ -8,14 +8,11 @@ ever deleted; `superseded` lists what a retention policy may expire.
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelscore.operators.lookup import lookup
 from reelscore.session import map_concurrently
 from reelscore.sources.folders import list_names, path_exists
 from reelscore.sources.scratch import scratch_path
@@ -108,7 +105,8 @@ class TableStore:
         """Write the table's next folder, passing over any that a stopped run left unfinished."""
         number = max((number for number, _ in self._versions(name)), default=0) + 1
         folder = f"{self.path(name)}/v{number:06d}{PATCH_SUFFIX if is_patch else ''}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = (rows.coalesce(1) if rows.isLocal() else rows).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(folder, file_format, **WRITE_OPTIONS[file_format])
         return self._load(folder, file_format, rows.schema)
 
@@ -118,45 +116,3 @@ class TableStore:
 
     def _load(self, folder: str, file_format: str, schema: StructType | None) -> DataFrame:
         return self.spark.read.load(folder, file_format, schema, **READ_OPTIONS[file_format])
-
-
-class KeyedTable:
-    """A stored table that takes upserts at the cost of the changed rows only.
-
-    Changes are written as patches and applied when reading. After `max_patches` of them the
-    table is written out whole again.
-    """
-
-    def __init__(self, store: TableStore, name: str, keys: Sequence[str], max_patches: int = 16):
-        self.store = store
-        self.name = name
-        self.keys = list(keys)
-        self.max_patches = max_patches
-
-    def exists(self) -> bool:
-        """Whether anything has been upserted yet."""
-        return self.store.exists(self.name)
-
-    def upsert(self, changes: DataFrame) -> DataFrame:
-        """Replace all rows that share a key with `changes`; return the changes as written."""
-        n_versions = len(self.store.live_versions(self.name))
-        written = self.store.write_version(self.name, changes, is_patch=n_versions > 0)
-        if n_versions >= self.max_patches:
-            self.store.publish(self.name, self.read())
-        return written
-
-    def read(self) -> DataFrame:
-        """The current rows: for each key, those of the newest version that has it."""
-        folders = self.store.live_versions(self.name)
-        if len(folders) <= 1:
-            return self.store.read(self.name)
-        spark = self.store.spark
-        schema = spark.read.parquet(folders[0]).schema
-        base, *patches = (
-            spark.read.schema(schema).parquet(folder).withColumn("_version", F.lit(version))
-            for version, folder in enumerate(folders)
-        )
-        changes = reduce(DataFrame.union, patches)
-        newest = changes.groupBy(*self.keys).agg(F.max("_version").alias("_newest"))
-        rows = lookup(base.union(changes), newest, self.keys, null_safe=True)
-        return rows.where("_version = coalesce(_newest, 0)").select(*schema.names)

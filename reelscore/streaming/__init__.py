@@ -1,7 +1,7 @@
 """Structured Streaming jobs.
 
 Each takes streaming DataFrames from any source and a `StreamOutput`, and keeps its checkpoints
-beside its tables, so that starting it again on the same output resumes it. None sets a watermark:
-results do not depend on arrival order, and state grows with the input. Use the RocksDB state store
-for large feeds.
+beside its tables, so that starting it again on the same output resumes it. None sets a watermark,
+so results do not depend on arrival order and state grows with the input. `build_session` keeps
+that state on disk, in RocksDB.
 """

@@ -7,10 +7,10 @@ from reelscore.functions.dates import utc_date, utc_week_start
 from reelscore.models.effects import DEFAULT_PENALTY, effect_from_totals
 from reelscore.operators.events import is_stale, latest_per_pair, rated_events
 from reelscore.operators.features import by_genre
+from reelscore.operators.keyed_table import KeyedTable
 from reelscore.operators.lookup import lookup
 from reelscore.operators.ranking import top_k_with_ties
 from reelscore.operators.totals import mean_rating, overall_mean, rating_totals
-from reelscore.sources.store import KeyedTable
 from reelscore.sources.tables import ID_COLUMNS
 from reelscore.streaming.output import RunningJob, StreamOutput
 
@@ -61,7 +61,7 @@ def track_daily_genre_means(
 def track_weekly_chart(feed: DataFrame, output: StreamOutput, k: int = 10) -> RunningJob:
     """Keep `weekly_chart`: each week's `k` most rated movies, ties included.
 
-    Stale events go to `stale_events` instead. Staleness is judged from the event's own two times,
+    Stale events go to `stale_events` instead. Staleness follows from the event's own two times,
     not from a watermark, so it does not depend on what else has arrived. Only the weeks that a
     batch touches are ranked again.
     """

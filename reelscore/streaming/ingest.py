@@ -17,4 +17,8 @@ def ingest_rating_lines(lines: DataFrame, output: StreamOutput) -> RunningJob:
     rejected_text = F.when(F.col("status") != "ok", F.col("line")).alias("line")
     parsed = parse_rating_lines(lines).select("file_name", *RATING_COLUMNS, rejected_text, "status")
     job = output.append("delivered_ratings", parsed, partition_by=["status"])
-    return RunningJob(job.queries, lambda: job.result().where("status = 'ok'").drop("line", "status"))
+
+    def accepted() -> DataFrame:
+        return job.result().where("status = 'ok'").drop("line", "status")
+
+    return RunningJob(job.queries, accepted)

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from reelscore.sources.store import KeyedTable, TableStore
+from reelscore.operators.keyed_table import KeyedTable
+from reelscore.sources.store import TableStore
 
 POLL_SECONDS = 1
 

@@ -11,7 +11,7 @@ from reelscore.functions.dates import SECONDS_PER_DAY, utc_date
 from reelscore.models.effects import EffectModel
 from reelscore.models.metrics import rmse
 from reelscore.operators.events import rated_events
-from reelscore.sources.store import KeyedTable
+from reelscore.operators.keyed_table import KeyedTable
 from reelscore.sources.tables import ID_COLUMNS
 from reelscore.streaming.output import RunningJob, StreamOutput
 

@@ -73,7 +73,8 @@ def odd_tables() -> dict[str, list[tuple]]:
         return chance.choice([None, 0.0, 6.0, 3.3, *[halves / 2 for halves in range(1, 11)] * 3])
 
     def time() -> int | None:
-        return chance.choice([None, 0, -1, 946_684_799, *chance.sample(range(10**9, 13 * 10**8), 16)])
+        ordinary = chance.sample(range(10**9, 13 * 10**8), 16)
+        return chance.choice([None, 0, -1, 946_684_799, *ordinary])
 
     ratings = [(u, m, stars(), time()) for u in users for m in chance.sample(movie_ids[:8], 7)]
     ratings += [(u, m, stars(), time()) for u in users for m in chance.choices(movie_ids, k=9)]
@@ -87,8 +88,10 @@ def odd_tables() -> dict[str, list[tuple]]:
     for event_id in range(250):
         received = NEW_YEAR_2021 + event_id * 7_200
         ts = chance.choice([None, received - 7 * DAY, received - 7 * DAY - 1, *[received - 60] * 6])
-        pair = chance.choice([*users[:12], 900, 901]), chance.choice([*movie_ids[::3], 500, 603, 800])
-        feed.append((event_id, *pair, stars(), ts, moment(received + chance.choice([0, 0.5]))))
+        user = chance.choice([*users[:12], 900, 901])
+        movie = chance.choice([*movie_ids[::3], 500, 603, 800])
+        event = (event_id, user, movie, stars(), ts)
+        feed.append((*event, moment(received + chance.choice([0, 0.5]))))
     feed += [(250 + i, 5, BLOCKBUSTER, 2.0 - i, 10**9, moment(NEW_YEAR_2021)) for i in range(2)]
     feed += feed[::5]
 

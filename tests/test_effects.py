@@ -1,4 +1,4 @@
-"""Fitting, tuning and judging the additive model."""
+"""Fitting, tuning and scoring the additive model."""
 
 import numpy as np
 import pytest
@@ -16,7 +16,16 @@ from reelscore.sources.tables import local_table
 from tests import brute_force
 from tests.support import assert_same_rows, ratings_of, rows_of
 
-TRAIN = [(1, 10, 5), (1, 20, 3), (1, 30, 1), (2, 10, 4), (2, 30, 2), (3, 20, 3.5), (3, 30, 1), (3, 40, 4.5)]
+TRAIN = [
+    (1, 10, 5),
+    (1, 20, 3),
+    (1, 30, 1),
+    (2, 10, 4),
+    (2, 30, 2),
+    (3, 20, 3.5),
+    (3, 30, 1),
+    (3, 40, 4.5),
+]
 TEST = [(1, 40, 3.5), (2, 20, 3), (3, 10, 4)]
 
 
@@ -60,6 +69,12 @@ def test_unseen_keys_give_null_or_zero_or_no_row(spark, split, years):
     assert predictions(model, rows, unseen="drop") == []
 
 
+def test_rows_may_bring_their_own_movie_attributes(split, years):
+    model = fit_effects(split.rest, MOVIE_USER_YEAR, 1, years)
+    described = split.held.join(years, "movie_id", "left")
+    assert predictions(model, described) == predictions(model, split.held)
+
+
 def test_a_stop_while_saving_leaves_the_earlier_model(split, years, store):
     model = fit_effects(split.rest, MOVIE_USER_YEAR, 1, years)
     model.save(store)
@@ -106,7 +121,7 @@ def test_one_sweep_scores_models_of_every_length(split, years):
 
 def test_joint_effects_solve_their_equations(spark, data_dir, store):
     found = converged_effects(spark, data_dir, output=store.root).toPandas()
-    effects = {kind: rows.set_index("key_value").sort_index() for kind, rows in found.groupby("kind")}
+    effects = {kind: rows.set_index("key_value") for kind, rows in found.groupby("kind")}
     rated = brute_force.read_rated(data_dir)
     for kind, other in [("movie", "user"), ("user", "movie")]:
         left = rated.rating - rated.rating.mean() - rated[f"{other}_id"].map(effects[other].effect)
@@ -128,12 +143,16 @@ def test_bootstrap_interval_agrees_with_the_normal_approximation(spark, sample_d
     spread = (errors**2).std() / (2 * rmse * np.sqrt(len(test)))
     found = rmse_bootstrap_interval(spark, sample_dir).first()
     assert found[:2] == pytest.approx((len(test), rmse))
-    assert found[2:] == pytest.approx((rmse - 1.96 * spread, rmse + 1.96 * spread), abs=0.6 * spread)
+    ends = (rmse - 1.96 * spread, rmse + 1.96 * spread)
+    assert found[2:] == pytest.approx(ends, abs=0.6 * spread)
 
 
 def test_bootstrap_resamples_copies_one_by_one_and_ignores_the_layout(spark):
     rows = spark.range(20_000).selectExpr(
-        "if(id % 2 = 0, 0, id) AS user_id", "1 AS movie_id", "3D AS rating", "3D + id % 2 AS prediction"
+        "if(id % 2 = 0, 0, id) AS user_id",
+        "1 AS movie_id",
+        "3D AS rating",
+        "3D + id % 2 AS prediction",
     )
     interval = bootstrap_rmse(rows)
     assert_same_rows(bootstrap_rmse(rows.repartition(3)), interval)

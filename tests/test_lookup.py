@@ -43,7 +43,8 @@ def test_salted_join_equals_plain_join(skewed, table, nothing_fits, how, null_sa
 
 
 def test_no_task_gets_all_rows_of_a_hot_key(spark, skewed, table, nothing_fits):
-    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
+    fixed_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    with settings(spark, fixed_tasks):
         tasks = lookup(skewed, table, "key").select(F.spark_partition_id().alias("task"))
         sizes = [n for _, n in tasks.groupBy("task").count().collect()]
     assert sum(sizes) == N_ROWS

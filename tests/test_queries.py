@@ -23,6 +23,7 @@ FIXED_ROW_COUNTS = {
     "column_summary": 6,
     "cross_validated_penalty": 41,
     "distinct_counts_and_mean": 1,
+    "effect_gain_intervals": 3,
     "feed_rmse": 2,
     "genre_and_rating_year_model": 5,
     "mean_model": 1,
@@ -37,6 +38,7 @@ FIXED_ROW_COUNTS = {
     "regularized_effects": 1,
     "rmse_bootstrap_interval": 1,
     "separate_penalty_grid": 36,
+    "split_summary": 4,
     "table_shape": 6,
 }
 

@@ -26,7 +26,8 @@ def test_ties_for_the_last_place_are_kept(spark):
 
 
 def test_ties_are_ranked_within_groups_of_which_null_is_one(spark):
-    counts = local_table(spark, [("a", 2), ("a", 2), ("a", 1), (None, 1), (None, 3)], "g string, n int")
+    rows = [("a", 2), ("a", 2), ("a", 1), (None, 1), (None, 3)]
+    counts = local_table(spark, rows, "g string, n int")
     expected = [(None, 1, 2), (None, 3, 1), ("a", 2, 1), ("a", 2, 1)]
     assert rows_of(top_k_with_ties(counts, "n", 2, group="g")) == expected
 
@@ -60,7 +61,9 @@ def test_quartiles_are_interpolated(spark):
 def test_ranks_match_a_full_sort(spark, monkeypatch, nothing_fits, collectable):
     monkeypatch.setattr(selection, "MAX_COLLECTED_TALLIES", collectable)
     chance = random.Random(1)
-    rows = [(chance.choice("ab"), chance.choice([40, chance.randrange(-50, 150)])) for _ in range(900)]
+    rows = [
+        (chance.choice("ab"), chance.choice([40, chance.randrange(-50, 150)])) for _ in range(900)
+    ]
     found = select_ranks_by_group(
         local_table(spark, rows, "g string, x int"),
         "g",

@@ -32,7 +32,7 @@ def test_empty_bins_are_listed(spark):
 
 
 def test_log_bins_have_edges_on_the_original_scale(spark):
-    expected = [(index, 10 ** (index - 0.5), 10 ** (index + 0.5), n) for index, n in enumerate([2, 2, 1])]
+    expected = [(at, 10 ** (at - 0.5), 10 ** (at + 0.5), n) for at, n in enumerate([2, 2, 1])]
     assert_same_rows(bins_of(spark, [1, 3, 4, 10, 100], bins=3, log_scale=True), expected)
 
 
@@ -176,8 +176,9 @@ def test_merged_sketches_count_a_returning_user_once(spark):
 
 def test_heavy_hitters_stand_out_from_more_keys_than_the_sketch_holds(spark):
     n = 400_000
-    key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 990 = 1 THEN -2 WHEN id % 2100 = 2 THEN -3 ELSE id END"
-    found = dict(sketch_heavy_hitters(spark.range(n).selectExpr(f"{key} AS key"), "key", 0.001).collect())
+    key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 990 = 1 THEN -2 WHEN id % 2100 = 2 THEN -3 END"
+    rows = spark.range(n).selectExpr(f"coalesce({key}, id) AS key")
+    found = dict(sketch_heavy_hitters(rows, "key", 0.001).collect())
     assert found == pytest.approx({-1: n / 3, -2: n / 990}, abs=0.0005 * n)
 
 
@@ -185,5 +186,6 @@ def test_estimated_blockbusters_match_the_counts(spark, data_dir):
     counts = pd.read_parquet(f"{data_dir}/ratings.parquet").movie_id.value_counts()
     found = dict(estimates.approx_most_rated_movies(spark, data_dir).collect())
     margin = 0.0005 * counts.sum()
-    assert set(counts[counts > 2 * margin].index) <= set(found) <= set(counts[counts >= margin].index)
+    assert set(counts[counts > 2 * margin].index) <= set(found)
+    assert set(found) <= set(counts[counts >= margin].index)
     assert found == pytest.approx(counts[list(found)].to_dict(), abs=margin)
