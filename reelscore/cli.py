@@ -2,7 +2,6 @@
 
 import argparse
 import inspect
-import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -52,19 +51,25 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _option_names(job: Callable[..., DataFrame]) -> list[str]:
+def _defaults(job: Callable[..., DataFrame]) -> dict[str, object]:
     parameters = inspect.signature(job).parameters.values()
-    return [parameter.name for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
+    return {each.name: each.default for each in parameters if each.kind is each.KEYWORD_ONLY}
 
 
-def _option(text: str) -> tuple[str, object]:
-    name, separator, value = text.partition("=")
-    if not separator:
-        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
-    try:
-        return name, json.loads(value)
-    except json.JSONDecodeError:
-        return name, value
+def _read_options(job: Callable[..., DataFrame], settings: Sequence[str]) -> dict[str, object]:
+    """Turn `NAME=VALUE` texts into arguments of the same types as the job's defaults."""
+    defaults, options = _defaults(job), {}
+    for setting in settings:
+        name, separator, text = setting.partition("=")
+        if not separator:
+            raise ValueError(f"expected NAME=VALUE, got {setting!r}")
+        if name not in defaults:
+            raise ValueError(f"{job.__name__} has no option {name}")
+        if isinstance(defaults[name], tuple):
+            options[name] = text.split(",")
+        else:
+            options[name] = text if defaults[name] is None else type(defaults[name])(text)
+    return options
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -73,39 +78,31 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="show the jobs and their options")
     run = commands.add_parser("run", help="run one job and show the start of its result")
     run.add_argument("job", choices=available_jobs(), metavar="JOB")
+    run.add_argument("options", nargs="*", metavar="NAME=VALUE", help="options of the job")
     run.add_argument("--data", default=".", help="folder of the input tables")
-    run.add_argument("--output", help="folder for the job's tables; without it nothing is kept")
+    run.add_argument("--save", metavar="FOLDER", help="publish the result under the job's name")
+    run.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     run.add_argument("--master", help="Spark master, unless run by spark-submit")
-    run.add_argument(
-        "--set",
-        dest="options",
-        type=_option,
-        action="append",
-        default=[],
-        metavar="NAME=VALUE",
-        help="an option of the job, as JSON or plain text",
-    )
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command line. With `--output`, the result is published under the job's name."""
+    """Run the command line."""
     parser = _parser()
     chosen = parser.parse_args(arguments)
     jobs = available_jobs()
     if chosen.command == "list":
         for name, job in jobs.items():
-            print(f"{name}({', '.join(_option_names(job))})")
+            print(f"{name}({', '.join(_defaults(job))})")
             print(f"    {inspect.getdoc(job).splitlines()[0]}")
         return
 
-    job, options = jobs[chosen.job], dict(chosen.options)
-    if unknown := sorted(set(options) - set(_option_names(job))):
-        parser.error(f"{chosen.job} has no option {', '.join(unknown)}")
-    if "output" in _option_names(job):
-        options.setdefault("output", chosen.output)
+    try:
+        options = _read_options(jobs[chosen.job], chosen.options)
+    except ValueError as error:
+        parser.error(str(error))
     spark = build_session(chosen.master)
-    result = job(spark, chosen.data, **options)
-    if chosen.output:
-        result = TableStore(spark, chosen.output).publish(chosen.job, result)
+    result = jobs[chosen.job](spark, chosen.data, **options)
+    if chosen.save:
+        result = TableStore(spark, chosen.save).publish(chosen.job, result, chosen.format)
     result.show(truncate=60)

@@ -181,7 +181,26 @@ def fit_effects(
     n, mean = overall_mean(totals)
     first_effects = totals.withColumn("effect", effect_from_totals(mean, penalty)).drop("total")
     model = EffectModel(mean, n, penalty, {first: first_effects})
-    for key in later:
+    for done, key in enumerate(later):
+        remaining = later[done:]
+        if len(remaining) > 1 and set(remaining).isdisjoint(ID_COLUMNS):
+            return replace(model, tables=model.tables | _fit_coarse_keys(model, rows, remaining))
         effects = materialize(model.next_effects(rows, key))
-        model = replace(model, tables={**model.tables, key: effects})
+        model = replace(model, tables=model.tables | {key: effects})
     return model
+
+
+def _fit_coarse_keys(
+    model: EffectModel, ratings: DataFrame, keys: Sequence[str]
+) -> dict[str, DataFrame]:
+    """Fit several more keys from one pass, which sums the residuals of each combination."""
+    combinations = model.residuals(ratings).groupBy(*keys)
+    sums = materialize(combinations.agg(F.count("*").alias("n"), F.sum("residual").alias("total")))
+    effect = F.sum("total") / (F.sum("n") + model.penalty)
+    tables, unexplained = {}, sums
+    for key in keys:
+        effects = unexplained.groupBy(key).agg(F.sum("n").alias("n"), effect.alias("effect"))
+        tables[key] = materialize(effects)
+        joined = lookup(unexplained, tables[key].drop("n"), key, null_safe=True, profile=sums)
+        unexplained = joined.withColumn("total", F.expr("total - n * effect")).drop("effect")
+    return tables

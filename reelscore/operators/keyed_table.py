@@ -48,5 +48,5 @@ class KeyedTable:
         )
         changes = reduce(DataFrame.union, patches)
         newest = changes.groupBy(*self.keys).agg(F.max("_version").alias("_newest"))
-        rows = lookup(base.union(changes), newest, self.keys, null_safe=True)
+        rows = lookup(base.union(changes), newest, self.keys, null_safe=True, profile=changes)
         return rows.where("_version = coalesce(_newest, 0)").select(*schema.names)

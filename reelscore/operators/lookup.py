@@ -7,7 +7,7 @@ shuffle join would send all of those rows to one task.
 from collections.abc import Sequence
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscore.session import shuffle_partitions
@@ -67,17 +67,33 @@ def lookup(
     if not hot:
         return _join(rows, table, keys, how, null_safe)
 
-    # Salting by input partition also separates identical rows and, unlike a random or positional
-    # salt, sends each row the same way again when a lost task is recomputed.
-    n_salts = shuffle_partitions(rows.sparkSession)
-    is_hot = F.xxhash64(*keys).isin(hot)
-    salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
+    last_salt = F.when(_is_hot(keys, hot), shuffle_partitions(rows.sparkSession) - 1).otherwise(0)
     # Equal numbers of different widths hash differently.
     table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    salted_rows = rows.withColumn("_salt", salt)
-    salted_table = table.withColumn("_salt", every_salt)
-    return _join(salted_rows, salted_table, [*keys, "_salt"], how, null_safe).drop("_salt")
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return _join(_salted(rows, keys, hot), repeated, [*keys, "_salt"], how, null_safe).drop("_salt")
+
+
+def colocate(rows: DataFrame, key: str, profile: DataFrame) -> DataFrame:
+    """Shuffle each key's rows into one task, except those of keys that are hot in `profile`."""
+    hot = hot_key_hashes(profile, [key])
+    if not hot:
+        return rows.repartition(key)
+    return _salted(rows, [key], hot).repartition(key, "_salt").drop("_salt")
+
+
+def _is_hot(keys: Sequence[str], hot: list[int]) -> Column:
+    return F.xxhash64(*keys).isin(hot)
+
+
+def _salted(rows: DataFrame, keys: Sequence[str], hot: list[int]) -> DataFrame:
+    """Add a `_salt`, which is 0 unless the row's key is hot.
+
+    Salting by input partition also separates identical rows and, unlike a random or positional
+    salt, sends each row the same way again when a lost task is recomputed.
+    """
+    salt = F.spark_partition_id() % shuffle_partitions(rows.sparkSession)
+    return rows.withColumn("_salt", F.when(_is_hot(keys, hot), salt).otherwise(0))
 
 
 def _join(

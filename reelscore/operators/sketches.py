@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelscore.operators.selection import QUARTILES
 from reelscore.operators.totals import aggregate_into_rows
+from reelscore.session import shuffle_partitions
 
 # 2**14 registers give a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -22,19 +23,21 @@ def sketch_quantiles(
     """`(column_name, probability, n, estimate)`, off by at most `rank_error` in rank."""
     # Merging partial sketches can add to their error, so ask for a quarter of it.
     accuracy = math.ceil(4 / rank_error)
+
+    def sketch(name: str) -> Column:
+        return F.percentile_approx(F.col(name).cast("double"), probabilities, accuracy)
+
     estimates = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.lit(probability).alias("probability"),
             F.count(name).alias("n"),
-            F.percentile_approx(F.col(name).cast("double"), probabilities, accuracy)[index].alias(
-                "estimate"
-            ),
+            sketch(name)[index].alias("estimate"),
         )
         for name in columns
         for index, probability in enumerate(probabilities)
     ]
-    return aggregate_into_rows(rows, estimates)
+    return aggregate_into_rows(_in_few_tasks(rows), estimates)
 
 
 def sketch_users_and_movies(ratings: DataFrame, period: Column) -> DataFrame:
@@ -42,7 +45,8 @@ def sketch_users_and_movies(ratings: DataFrame, period: Column) -> DataFrame:
 
     The overall figures come from merging the periods' sketches, not from a second pass.
     """
-    sketches = ratings.groupBy(period.alias("period")).agg(
+    periods = _in_few_tasks(ratings).groupBy(period.alias("period"))
+    sketches = periods.agg(
         F.count("*").alias("n_rows"),
         F.hll_sketch_agg("user_id", HLL_PRECISION).alias("users"),
         F.hll_sketch_agg("movie_id", HLL_PRECISION).alias("movies"),
@@ -67,9 +71,15 @@ def sketch_heavy_hitters(rows: DataFrame, key: str, share: float) -> DataFrame:
     """
     # A frequent-items sketch with m counters overcounts by at most 3.5 / m of the rows.
     counters = math.ceil(16 / share)
-    sketch = rows.agg(
+    sketch = _in_few_tasks(rows).agg(
         F.count("*").alias("n_rows"),
         F.expr(f"approx_top_k({key}, {math.ceil(2 / share)}, {counters})").alias("leaders"),
     )
     leaders = sketch.select("n_rows", F.inline("leaders").alias(key, "approx_n"))
     return leaders.where(F.col("approx_n") >= 0.75 * share * F.col("n_rows")).drop("n_rows")
+
+
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Each task leaves a sketch to merge, so tie their number to the cluster, not to the input."""
+    spark = rows.sparkSession
+    return rows.coalesce(2 * max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))

@@ -23,11 +23,7 @@ def load_lines(
     lines doubles its ratings. Such ids are listed in `repeated_movie_ids`, and unusable lines in
     `rejected_rating_lines` and `rejected_movie_lines`.
     """
-    rejected_text = F.when(F.col("status") != "ok", F.col("line"))
-    parsed = [
-        parse_rating_lines(rating_lines).withColumn("line", rejected_text),
-        parse_movie_lines(movie_lines),
-    ]
+    parsed = [parse_rating_lines(rating_lines), parse_movie_lines(movie_lines)]
     ratings, movies = map_concurrently(store.spark, materialize, parsed)
 
     keys = [*scope, "movie_id"]

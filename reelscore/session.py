@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# These only affect speed and memory: results are the same in any session.
+# The settings here only affect speed and memory: results are the same in any session. The first
+# group has to be in place before the session starts.
 START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -34,8 +35,7 @@ def build_session(
 ) -> SparkSession:
     """Return a session; leave `master` out under spark-submit.
 
-    The default settings give way to those of the cluster and the command line, and these to
-    `settings`.
+    `DEFAULT_SETTINGS` apply only where neither the cluster nor `settings` says otherwise.
     """
     builder = SparkSession.builder.appName("reelscore")
     if master:

@@ -70,7 +70,10 @@ class UnpackedArchives:
 
 
 def read_zip_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's `*.zip` files, each under 2 GB, with a hash of the path as `archive_id`."""
+    """The folder's `*.zip` files, each under 2 GB, with a hash of the path as `archive_id`.
+
+    Spark passes over files of zero bytes, so those do not show up as faults.
+    """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
     return files.select(
         F.xxhash64("path").alias("archive_id"),

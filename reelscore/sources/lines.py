@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscore.functions.fields import decimal_number, whole_number
-from reelscore.sources.tables import read_table
+from reelscore.sources.tables import file_stream, read_table
 
 FIELD_SEPARATOR = "::"
 
@@ -21,7 +21,7 @@ def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The `(file_name, line)` rows of a folder's files, as the files arrive."""
-    return _with_file_name(spark.readStream.text(folder))
+    return _with_file_name(file_stream(spark).text(folder))
 
 
 def open_lines(spark: SparkSession, data_dir: str, table: str, folder: str | None) -> DataFrame:
@@ -41,7 +41,8 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """Add `user_id`, `movie_id`, `rating`, `ts` and a `status` to each line.
 
     The status is `field_count` without exactly four fields, `bad_id` if either id is unreadable
-    and otherwise `ok`. An unreadable rating or time is null but does not spoil the line.
+    and otherwise `ok`. An unreadable rating or time is null but does not spoil the line. The text
+    of a `line` is kept only where it is not `ok`.
     """
     fields = F.split("line", FIELD_SEPARATOR)
     cut = lines.withColumn("_fields", F.when(F.size(fields) == 4, fields))
@@ -58,7 +59,8 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
         .when(F.isnull("user_id") | F.isnull("movie_id"), "bad_id")
         .otherwise("ok")
     )
-    return typed.withColumn("status", status).drop("_fields")
+    rejected_text = F.when(F.col("status") != "ok", F.col("line"))
+    return typed.withColumn("status", status).withColumn("line", rejected_text).drop("_fields")
 
 
 def parse_movie_lines(lines: DataFrame) -> DataFrame:

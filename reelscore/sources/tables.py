@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 SCHEMAS = {
@@ -21,6 +22,7 @@ SCHEMAS = {
 }
 ID_COLUMNS = ("user_id", "movie_id")
 RATING_COLUMNS = (*ID_COLUMNS, "rating", "ts")
+MAX_BYTES_PER_BATCH = 256 * 1024**3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,10 +35,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that works off a backlog in bounded batches, so that a stop loses little work."""
+    return spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table as a stream that picks up files as they are added."""
     # A file stream wants a folder or a pattern; this pattern matches just the one table.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}}}.parquet")
+    return file_stream(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}}}.parquet")
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

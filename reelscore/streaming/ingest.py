@@ -1,10 +1,8 @@
 """Continuous loading of rating files."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelscore.sources.lines import parse_rating_lines
-from reelscore.sources.tables import RATING_COLUMNS
 from reelscore.streaming.output import RunningJob, StreamOutput
 
 
@@ -14,8 +12,7 @@ def ingest_rating_lines(lines: DataFrame, output: StreamOutput) -> RunningJob:
     The table is partitioned by `status`, so rejected lines are set aside, with their text, in the
     same commit as the accepted rows.
     """
-    rejected_text = F.when(F.col("status") != "ok", F.col("line")).alias("line")
-    parsed = parse_rating_lines(lines).select("file_name", *RATING_COLUMNS, rejected_text, "status")
+    parsed = parse_rating_lines(lines.select("file_name", "line"))
     job = output.append("delivered_ratings", parsed, partition_by=["status"])
 
     def accepted() -> DataFrame:

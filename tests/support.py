@@ -4,13 +4,15 @@ import datetime
 import io
 import math
 import zipfile
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -35,10 +37,8 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def physical_plan(table: DataFrame) -> str:
-    """What `explain` prints."""
-    with redirect_stdout(io.StringIO()) as printed:
-        table.explain()
-    return printed.getvalue()
+    """The plan that `explain` prints."""
+    return table._jdf.queryExecution().executedPlan().toString()
 
 
 def ratings_of(spark: SparkSession, rows: Sequence[Sequence]) -> DataFrame:
@@ -125,3 +125,15 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     columns, rows = run_sql(statement, data_dir)
     assert result.dtypes == columns, f"{result.dtypes} != {columns}"
     assert_same_rows(result, rows)
+
+
+class SideBySide:
+    """Runs the selected cases of a class at once, since a job this small leaves most cores idle."""
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, request, check: Callable[[str], None]) -> Iterator[dict[str, Future]]:
+        names = [item.callspec.params["name"] for item in request.session.items if item.cls is cls]
+        pool = ThreadPoolExecutor(5)
+        yield {name: pool.submit(check, name) for name in names}
+        pool.shutdown(cancel_futures=True)

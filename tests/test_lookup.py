@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelscore.operators.lookup import hot_key_hashes, lookup
+from reelscore.operators.lookup import colocate, hot_key_hashes, lookup
 from tests.support import assert_same_rows, physical_plan, settings
 
 N_ROWS = 48_000
@@ -42,10 +42,12 @@ def test_salted_join_equals_plain_join(skewed, table, nothing_fits, how, null_sa
     assert_same_rows(joined, skewed.join(table, condition, how).drop(table.key))
 
 
-def test_no_task_gets_all_rows_of_a_hot_key(spark, skewed, table, nothing_fits):
+@pytest.mark.parametrize("is_join", [True, False], ids=["lookup", "colocate"])
+def test_no_task_gets_all_rows_of_a_hot_key(spark, skewed, table, nothing_fits, is_join):
     fixed_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
     with settings(spark, fixed_tasks):
-        tasks = lookup(skewed, table, "key").select(F.spark_partition_id().alias("task"))
+        shuffled = lookup(skewed, table, "key") if is_join else colocate(skewed, "key", skewed)
+        tasks = shuffled.select(F.spark_partition_id().alias("task"))
         sizes = [n for _, n in tasks.groupBy("task").count().collect()]
     assert sum(sizes) == N_ROWS
     assert max(sizes) < N_ROWS / 8

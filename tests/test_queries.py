@@ -1,13 +1,11 @@
 """Every job against its SQL statement, and every job on empty tables."""
 
 import sys
-from collections.abc import Callable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from reelscore.cli import available_jobs
-from tests.support import NO_BROADCAST, assert_matches_sql
+from tests.support import NO_BROADCAST, SideBySide, assert_matches_sql
 
 JOBS = available_jobs()
 STATEMENTS = {
@@ -43,18 +41,6 @@ FIXED_ROW_COUNTS = {
 }
 
 
-class SideBySide:
-    """Runs the selected cases of a class at once, since a job this small leaves most cores idle."""
-
-    @pytest.fixture(scope="class")
-    @classmethod
-    def outcomes(cls, request, check: Callable[[str], None]) -> Iterator[dict[str, Future]]:
-        names = [item.callspec.params["name"] for item in request.session.items if item.cls is cls]
-        pool = ThreadPoolExecutor(5)
-        yield {name: pool.submit(check, name) for name in names}
-        pool.shutdown(cancel_futures=True)
-
-
 class TestOnSampleTables(SideBySide):
     @pytest.fixture(scope="class")
     @classmethod
