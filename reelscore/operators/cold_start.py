@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscore.operators.lookup import lookup
+from reelscore.operators.lookup import lookup, measured
+from reelscore.session import map_concurrently
 from reelscore.sources.tables import ID_COLUMNS
 
 NEW_KEY_FLAGS = {"user_id": "new_user", "movie_id": "new_movie"}
@@ -14,15 +15,20 @@ NEW_KEY_FLAGS = {"user_id": "new_user", "movie_id": "new_movie"}
 def keep_known(rows: DataFrame, history: DataFrame, keys: Sequence[str] = ID_COLUMNS) -> DataFrame:
     """The rows each of whose keys occurs in the history, though not necessarily together."""
     known = rows
-    for key in keys:
-        known = lookup(known, history.select(key).distinct(), key, "left_semi", profile=rows)
+    for key, seen in _distinct_values(history, keys).items():
+        known = lookup(known, seen, key, "left_semi", profile=rows)
     return known
 
 
 def flag_new_keys(rows: DataFrame, history: DataFrame) -> DataFrame:
     """Add `new_user` and `new_movie`, true where the history lacks that id."""
     flagged = rows
-    for key, flag in NEW_KEY_FLAGS.items():
-        seen = history.select(key).distinct().withColumn(flag, F.lit(False))
-        flagged = lookup(flagged, seen, key, profile=rows)
+    for key, seen in _distinct_values(history, ID_COLUMNS).items():
+        not_new = seen.withColumn(NEW_KEY_FLAGS[key], F.lit(False))
+        flagged = lookup(flagged, not_new, key, profile=rows)
     return flagged.fillna(True, list(NEW_KEY_FLAGS.values()))
+
+
+def _distinct_values(history: DataFrame, keys: Sequence[str]) -> dict[str, DataFrame]:
+    values = [history.select(key).distinct() for key in keys]
+    return dict(zip(keys, map_concurrently(history.sparkSession, measured, values)))

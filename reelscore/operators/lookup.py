@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscore.session import shuffle_partitions
+from reelscore.sources.scratch import materialize
 
 PROFILE_FRACTION = 0.01
 # A key left off this list holds under a thousandth of the rows.
@@ -26,6 +27,14 @@ def fits_one_task(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """The table, written out first unless even its estimated size passes the check.
+
+    An aggregate is estimated by the size of its input, so it may be far smaller than it looks.
+    """
+    return table if fits_one_task(table) else materialize(table)
+
+
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """`xxhash64` of the keys that would fill over half of an average shuffle partition."""
     found = _hot_keys_found.setdefault(rows, {})

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelscore.operators.lookup import fits_one_task, lookup
+from reelscore.operators.lookup import fits_one_task, lookup, measured
 from reelscore.sources.scratch import materialize
 from reelscore.sources.tables import local_table
 
@@ -46,7 +46,7 @@ def top_k_with_ties(rows: DataFrame, value: str, k: int, group: str | None = Non
         compared = rows.withColumn("_leaders", largest.scalar())
     else:
         largest = top_k_per_group(rows, group, [F.desc(value)], k).groupBy(group).agg(leaders)
-        compared = lookup(rows, materialize(largest), group, null_safe=True)
+        compared = lookup(rows, measured(largest), group, null_safe=True)
     place = 1 + F.size(F.filter("_leaders", lambda leader: leader > F.col(value)))
     placed = compared.where(F.col(value) >= F.array_min("_leaders")).withColumn("place", place)
     return placed.drop("_leaders")
@@ -63,7 +63,7 @@ def with_running_total(rows: DataFrame, order: Order, weight: Column, name: str)
     A large table is cut into sorted ranges. Each range sums on its own, starting from the total
     of the ranges before it.
     """
-    rows = materialize(rows)
+    rows = measured(rows)
     so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     if fits_one_task(rows):
         return rows.withColumn(name, F.sum(weight).over(so_far))

@@ -1,7 +1,8 @@
 """Session set-up, and a way to keep a cluster busy with several independent jobs."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
 
@@ -27,6 +28,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_JOBS = 6
 
 
@@ -44,12 +46,33 @@ def build_session(
     for name, value in DEFAULT_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+    if _has_too_many_partitions(spark):
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
     return spark
 
 
+def _has_too_many_partitions(spark: SparkSession) -> bool:
+    """Whether a session on one machine was left with Spark's default of 200 partitions."""
+    is_local = spark.sparkContext.master.startswith("local")
+    return is_local and spark.conf.get(SHUFFLE_PARTITIONS, None) is None
+
+
+@contextmanager
+def suitable_partitions(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a local session that names no number has one partition per core."""
+    if not _has_too_many_partitions(spark):
+        yield
+        return
+    spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_PARTITIONS)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with in this session."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

@@ -8,7 +8,7 @@ from reelscore.models.effects import DEFAULT_PENALTY, effect_from_totals
 from reelscore.operators.events import is_stale, latest_per_pair, rated_events
 from reelscore.operators.features import by_genre
 from reelscore.operators.keyed_table import KeyedTable
-from reelscore.operators.lookup import lookup
+from reelscore.operators.lookup import lookup, measured
 from reelscore.operators.ranking import top_k_with_ties
 from reelscore.operators.totals import mean_rating, overall_mean, rating_totals
 from reelscore.sources.tables import ID_COLUMNS
@@ -70,7 +70,7 @@ def track_weekly_chart(feed: DataFrame, output: StreamOutput, k: int = 10) -> Ru
 
     def rank_touched_weeks(changes: DataFrame) -> None:
         weeks = changes.select("week_start").distinct()
-        touched = lookup(counts.read(), weeks, "week_start", "left_semi")
+        touched = lookup(counts.read(), measured(weeks), "week_start", "left_semi")
         chart.upsert(top_k_with_ties(touched, "n", k, group="week_start"))
 
     fresh = rated_events(feed.where(~is_stale()))

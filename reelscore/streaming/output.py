@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelscore.operators.keyed_table import KeyedTable
+from reelscore.session import suitable_partitions
 from reelscore.sources.store import TableStore
 
 POLL_SECONDS = 1
@@ -76,4 +77,6 @@ class StreamOutput:
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = self.store.section("checkpoints").path(name)
-        return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+        # Unlike a batch shuffle, a stream never merges its partitions: each has its state stores.
+        with suitable_partitions(self.store.spark):
+            return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
