@@ -7,10 +7,13 @@ has a real size, by which joins choose their strategy.
 import tempfile
 import uuid
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelscore.sources.folders import make_transient_folder
+from reelscore.sources.folders import resolve
+
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -26,8 +29,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 @cache
 def _application_folder(spark: SparkSession, root: str) -> str:
+    """A new folder under the root, which is removed when the application ends."""
     folder = f"{root.rstrip('/')}/reelscore-{uuid.uuid4().hex}"
-    make_transient_folder(spark, folder)
+    file_system, path = resolve(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
     return folder
 
 
@@ -38,6 +44,20 @@ def scratch_path(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them as a scan of a scratch table."""
-    path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = scratch_path(rows.sparkSession)
+    rows.write.parquet(folder)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _written[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of results of `materialize` that nothing will read again.
+
+    Any other DataFrame is refused, so only folders that this application wrote are removed.
+    """
+    for table in tables:
+        if table not in _written:
+            raise ValueError("only a table that materialize returned can be released, and once")
+        file_system, path = resolve(table.sparkSession, _written.pop(table))
+        file_system.delete(path, True)

@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from reelscore.operators.keyed_table import KeyedTable
-from reelscore.sources.folders import make_transient_folder
-from reelscore.sources.scratch import checkpoint_root, materialize
+from reelscore.sources.folders import path_exists
+from reelscore.sources.scratch import checkpoint_root, materialize, release
 from reelscore.sources.tables import local_table
 from tests.support import assert_same_rows, rows_of
 
@@ -73,6 +73,11 @@ def test_a_cluster_must_name_a_shared_folder():
         checkpoint_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        make_transient_folder(spark, str(tmp_path))
+def test_only_scratch_tables_can_be_released(spark, store):
+    scratch, published = materialize(spark.range(3)), store.publish("numbers", spark.range(3))
+    scratch_file = scratch.inputFiles()[0]
+    release(scratch)
+    assert not path_exists(spark, scratch_file)
+    with pytest.raises(ValueError, match="materialize"):
+        release(published)
+    assert store.read("numbers").count() == 3
