@@ -11,8 +11,19 @@ from reelscore.sources.store import TableStore
 from tests.odd_data import odd_tables
 from tests.support import NO_BROADCAST, settings, write_data_dir
 
-# The JVM's optimising compiler costs more than it saves on tables this small.
-QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# On tables this small, an optimising compiler, large buffers and checksum files only cost time.
+SMALL_DATA_SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.buffer.pageSize": "1m",
+    "spark.broadcast.blockSize": "128k",
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "10",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 @pytest.fixture(scope="session")
@@ -25,8 +36,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             # Far from UTC, so that any use of the session's time zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_COMPILER,
+            **SMALL_DATA_SETTINGS,
         },
     )
     session.sparkContext.setLogLevel("ERROR")
