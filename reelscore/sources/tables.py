@@ -36,8 +36,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader that works off a backlog in bounded batches, so that a stop loses little work."""
-    return spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+    """A reader that works off a backlog in bounded batches, so that a stop loses little work.
+
+    It takes files of any age. By default, one dated a week before the newest would be skipped.
+    """
+    return spark.readStream.options(maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge="100000d")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

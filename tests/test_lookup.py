@@ -51,3 +51,25 @@ def test_no_task_gets_all_rows_of_a_hot_key(spark, skewed, table, nothing_fits,
         sizes = [n for _, n in tasks.groupBy("task").count().collect()]
     assert sum(sizes) == N_ROWS
     assert max(sizes) < N_ROWS / 8
+
+
+def test_salted_joins_lose_no_row_when_their_shuffles_are_recomputed(spark, table, nothing_fits):
+    rows = spark.range(0, 9_000, 1, 8).selectExpr(
+        "id", "if(id % 3 = 0, 7, id) AS key", "if(id % 2 = 0, 9, id) AS other"
+    )
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup(lookup(rows, table, "key"), table.toDF("other", "more"), "other")
+        assert "_salt" in physical_plan(joined)
+        tasks = joined.rdd
+    context = spark.sparkContext
+    early = context.runJob(tasks, list, [0, 1, 2, 3])
+
+    # Forget all shuffle output, as the loss of its executors would.
+    tracker = context._jsc.sc().env().mapOutputTracker()
+    shuffles = tracker.shuffleStatuses().keysIterator()
+    while shuffles.hasNext():
+        tracker.unregisterAllMapAndMergeOutput(shuffles.next())
+
+    late = context.runJob(tasks, list, [4, 5, 6, 7])
+    assert sorted(row.id for row in early + late) == list(range(9_000))
+    assert tasks._jrdd.rdd().outputDeterministicLevel().toString() != "INDETERMINATE"
