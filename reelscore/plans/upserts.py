@@ -41,7 +41,10 @@ class CurrentRatings:
 
 
 class Catalogue:
-    """The stored movies. Deliveries add and revise entries but never remove one."""
+    """The stored movies. Deliveries add and revise entries but never remove one.
+
+    Each entry keeps the `line_id` it came from, so an older delivery cannot undo a newer one.
+    """
 
     def __init__(self, store: TableStore):
         self.store = store
@@ -50,7 +53,7 @@ class Catalogue:
     def start_from(self, movies: DataFrame) -> None:
         """Store the movies, unless the table already exists."""
         if not self.table.exists():
-            self.table.upsert(movies)
+            self.table.upsert(movies.withColumn("line_id", F.lit(None).cast("bigint")))
 
     def apply(self, lines: DataFrame) -> DataFrame:
         """Upsert each id's last line by `line_id`, and return the catalogue with each `outcome`.
@@ -62,17 +65,22 @@ class Catalogue:
         self.store.publish("rejected_movie_lines", parsed.where(~is_usable).select(*lines.columns))
 
         entry = F.struct("title", "genres")
-        per_movie = parsed.where(is_usable).groupBy("movie_id")
-        delivered = per_movie.agg(F.max_by(entry, "line_id").alias("new"))
-        stored = self.table.read().select("movie_id", entry.alias("old"))
+        delivered = (
+            parsed.where(is_usable)
+            .groupBy("movie_id")
+            .agg(F.max_by(entry, "line_id").alias("new"), F.max("line_id").alias("new_line_id"))
+        )
+        stored = self.table.read().select("movie_id", entry.alias("old"), "line_id")
+        outcome = F.when(F.isnull("old"), "inserted").when(F.expr("new <> old"), "updated")
         changes = materialize(
             delivered.join(stored, "movie_id", "left")
-            .where("NOT new <=> old")
-            .selectExpr("movie_id", "new.*", "if(old IS NULL, 'inserted', 'updated') AS outcome")
+            .where("line_id IS NULL OR line_id < new_line_id")
+            .withColumn("outcome", outcome)
+            .selectExpr("movie_id", "new.*", "new_line_id AS line_id", "outcome")
         )
         self.table.upsert(changes.drop("outcome"))
         outcomes = self.table.read().join(changes.select("movie_id", "outcome"), "movie_id", "left")
-        return outcomes.fillna("unchanged", "outcome")
+        return outcomes.drop("line_id").fillna("unchanged", "outcome")
 
 
 class RunningMovieEffects:

@@ -11,6 +11,7 @@ from reelscore.functions.dates import SECONDS_PER_DAY, utc_date
 from reelscore.models.effects import EffectModel
 from reelscore.models.metrics import rmse
 from reelscore.operators.events import rated_events
+from reelscore.operators.features import with_rating_year
 from reelscore.operators.keyed_table import KeyedTable
 from reelscore.sources.tables import ID_COLUMNS
 from reelscore.streaming.output import RunningJob, StreamOutput
@@ -24,7 +25,7 @@ def answer_requests(
     requests: DataFrame, model: EffectModel, output: StreamOutput, profile: DataFrame | None = None
 ) -> RunningJob:
     """Append to `answers` a prediction for every request, using whichever effects are known."""
-    predicted = model.predict(requests, unseen="zero", profile=profile)
+    predicted = model.predict(with_rating_year(requests), unseen="zero", profile=profile)
     answers = predicted.select("request_id", *ID_COLUMNS, "prediction", _is_cold().alias("is_cold"))
     return output.append("answers", answers)
 
@@ -36,7 +37,7 @@ def track_daily_error(
 
     Events of unknown users or movies are counted as cold and are in neither error.
     """
-    scored = model.predict(rated_events(feed), unseen="zero", profile=profile)
+    scored = model.predict(with_rating_year(rated_events(feed)), unseen="zero", profile=profile)
     received_date = utc_date(F.unix_seconds("received_at")).alias("received_date")
     errors = scored.groupBy(received_date).agg(
         F.count_if(~_is_cold()).alias("n_scored"),

@@ -4,7 +4,7 @@ import pytest
 
 from reelscore.plans.upserts import Catalogue, CurrentRatings, RunningMovieEffects
 from reelscore.queries import upkeep
-from reelscore.sources.tables import read_tables
+from reelscore.sources.tables import SCHEMAS, local_table, read_tables
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 
@@ -33,6 +33,17 @@ def test_a_repeated_catalogue_delivery_changes_nothing(spark, odd_dir, store):
     assert rejected == ["", "1::::A", "44", "id::title::genres"]
 
 
+def test_an_older_catalogue_delivery_does_not_undo_a_newer_one(spark, store):
+    def deliver(line_id, title):
+        lines = local_table(spark, [(line_id, "m.dat", f"1::{title}::A")], SCHEMAS["movie_lines"])
+        return rows_of(catalogue.apply(lines))
+
+    catalogue = Catalogue(store)
+    catalogue.start_from(local_table(spark, [(1, "Kept", "A")], SCHEMAS["movies"]))
+    assert deliver(5, "Kept") == deliver(4, "Late") == [(1, "Kept", "A", "unchanged")]
+    assert deliver(6, "Newer") == [(1, "Newer", "A", "updated")]
+
+
 def test_refreshed_effects_match_a_full_refit_despite_repeats_and_a_stop(
     spark, odd_dir, store, monkeypatch
 ):
