@@ -4,6 +4,7 @@ One blockbuster or one very busy account can hold a large share of all ratings,
 shuffle join would send all of those rows to one task.
 """
 
+import re
 from collections.abc import Sequence
 from weakref import WeakKeyDictionary
 
@@ -14,17 +15,24 @@ from reelscore.session import shuffle_partitions
 from reelscore.sources.scratch import materialize
 
 PROFILE_FRACTION = 0.01
-# A key left off this list holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1000
+BYTE_UNITS = ("", "k", "m", "g", "t", "p")
 
 # Iterative fits join the same DataFrame many times, and should sample it only once.
 _hot_keys_found: WeakKeyDictionary[DataFrame, dict[tuple, list[int]]] = WeakKeyDictionary()
 
 
 def fits_one_task(table: DataFrame) -> bool:
-    """Whether the optimizer sizes the table within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    """Whether the optimizer sizes the table within `spark.sql.autoBroadcastJoinThreshold`.
+
+    Spark has no public call for that size. Where it cannot be had, the table counts as large.
+    """
+    setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    try:
+        size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    except AttributeError:
+        return False
+    return size <= int(number) * 1024 ** BYTE_UNITS.index(unit)
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -36,15 +44,17 @@ def measured(table: DataFrame) -> DataFrame:
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """`xxhash64` of the keys that would fill over half of an average shuffle partition."""
+    """`xxhash64` of the keys that would fill over half of an average shuffle partition.
+
+    There are thus fewer of them than twice the number of partitions.
+    """
     found = _hot_keys_found.setdefault(rows, {})
     if tuple(keys) not in found:
         sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(PROFILE_FRACTION, seed=0)
         counts = sample.groupBy("hash").agg(F.count("*").alias("n"))
         fair_share = counts.agg(F.sum("n") / shuffle_partitions(rows.sparkSession)).scalar()
         hot = counts.where(F.col("n") > F.greatest(fair_share / 2, F.lit(1)))
-        hottest = hot.orderBy(F.desc("n")).limit(MAX_HOT_KEYS).collect()
-        found[tuple(keys)] = [key_hash for key_hash, _ in hottest]
+        found[tuple(keys)] = sorted(key_hash for key_hash, _ in hot.collect())
     return found[tuple(keys)]
 
 

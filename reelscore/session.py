@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -79,7 +80,10 @@ def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> lis
     """Run independent Spark actions side by side, within the caller's job group."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         # Each thread needs its own copy of the caller's properties, so each gets its own wrapper.
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in futures]
 
 

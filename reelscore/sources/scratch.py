@@ -6,14 +6,19 @@ has a real size, by which joins choose their strategy.
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reelscore.sources.folders import resolve
 
 _written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[set[str]] = ContextVar("scratch_scope")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -42,11 +47,12 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_application_folder(spark, checkpoint_root(spark))}/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and return them as a scan of a scratch table."""
+def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
+    """Compute the rows once and return them as a scan of a scratch table, read with `schema`."""
     folder = scratch_path(rows.sparkSession)
+    _scope.get(set()).add(folder)
     rows.write.parquet(folder)
-    table = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    table = rows.sparkSession.read.schema(schema or rows.schema).parquet(folder)
     _written[table] = folder
     return table
 
@@ -61,3 +67,26 @@ def release(*tables: DataFrame) -> None:
             raise ValueError("only a table that materialize returned can be released, and once")
         file_system, path = resolve(table.sparkSession, _written.pop(table))
         file_system.delete(path, True)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free all that is materialized within the block when it ends, however it ends.
+
+    The block gets a function that spares one such table and hands it to the enclosing block.
+    """
+    outer, folders = _scope.get(set()), set()
+
+    def keep(table: DataFrame) -> DataFrame:
+        folders.remove(_written[table])
+        outer.add(_written[table])
+        return table
+
+    token = _scope.set(folders)
+    try:
+        yield keep
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            file_system, path = resolve(spark, folder)
+            file_system.delete(path, True)
