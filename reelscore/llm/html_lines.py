@@ -120,6 +120,9 @@ class _Reader:
 
 
 def _zone_within(outer: Zone, name: str, attributes: str) -> Zone:
+    if name == "main":
+        # Whatever its wrappers are called, they are not furniture if they hold this.
+        return max(outer, Zone.MAIN)
     if outer == Zone.FURNITURE or name in FURNITURE_ELEMENTS:
         return Zone.FURNITURE
     if name not in ("html", "body") and attributes and _marks_furniture(attributes.lower()):
@@ -129,7 +132,7 @@ def _zone_within(outer: Zone, name: str, attributes: str) -> Zone:
     if name == "article":
         # An article within an article is a comment on it.
         return Zone.FURNITURE if outer == Zone.ARTICLE else Zone.ARTICLE
-    return max(outer, Zone.MAIN) if name == "main" else outer
+    return outer
 
 
 def _marks_furniture(attributes: str) -> bool:

@@ -28,7 +28,7 @@ from reelscore.llm.shared_keys import Entries, shared_keys
 from reelscore.llm.signatures import MultiIndex, shingle_sets
 from reelscore.llm.tables import keyed, row_key, settle, unused_name
 from reelscore.operators.lookup import lookup
-from reelscore.sources.scratch import release
+from reelscore.sources.scratch import scratch_scope
 
 # These two only move work between steps and tasks; neither changes the result.
 PIVOTS_PER_NODE = 3
@@ -47,20 +47,21 @@ def near_duplicate_groups(
     """
     docs = keyed(docs)
     sketches = settle(_sketches(docs, shingle_words, index))
-    nodes = settle(_distinct_sets(sketches))
-    members = settle(_key_members(nodes, index))
-    sets = settle(_candidate_sets(docs, nodes, members, shingle_words))
-
-    pivots = _closest_pivots(members, nodes, index).join(sets, "node")
-    hosts = sets.select(F.col("node").alias("other"), F.array("shingles").alias("block"))
-    labels = connected_components(_confirmed(pivots, hosts, min_percent))
-    rest = _remaining_links(members, sets, labels, min_percent)
-    labels = connected_components(rest.union(labels))
-
-    grouped = _labelled(nodes.select("node", "digest", "first"), labels)
-    firsts = settle(grouped.groupBy("component").agg(F.min("first").alias("first")))
-    classes = settle(grouped.drop("first").join(firsts, "component").select("digest", "first"))
-    release(nodes, members, sets, rest, firsts)
+    with scratch_scope(docs.sparkSession) as keep:
+        nodes = settle(_distinct_sets(sketches))
+        members = settle(_key_members(nodes, index))
+        sets = settle(_candidate_sets(docs, nodes, members, shingle_words))
+
+        pivots = _closest_pivots(members, nodes, index).join(sets, "node")
+        hosts = sets.select(F.col("node").alias("other"), F.array("shingles").alias("block"))
+        labels = connected_components(_confirmed(pivots, hosts, min_percent))
+        rest = _remaining_links(members, sets, labels, min_percent)
+        labels = connected_components(rest.union(labels))
+
+        grouped = _labelled(nodes.select("node", "digest", "first"), labels)
+        firsts = settle(grouped.groupBy("component").agg(F.min("first").alias("first")))
+        classes = grouped.drop("first").join(firsts, "component")
+        classes = keep(settle(classes.select("digest", "first")))
 
     rows = lookup(sketches.drop("signature"), classes, "digest")
     first = F.coalesce("first", F.struct("row_key", "doc_id"))
@@ -188,9 +189,7 @@ def _remaining_links(
         .groupBy(F.col("component").alias("other"), "part")
         .agg(F.collect_list("shingles").alias("block"))
     )
-    links = settle(_confirmed(visitors, hosts, min_percent))
-    release(open_keys, open_members, open_sets, outward, weights, weighted)
-    return links
+    return _confirmed(visitors, hosts, min_percent)
 
 
 def _outward_nodes(sets: DataFrame, min_percent: int) -> DataFrame:
@@ -203,9 +202,7 @@ def _outward_nodes(sets: DataFrame, min_percent: int) -> DataFrame:
         .groupBy("node", "component", "size")
         .agg(F.count("*").alias("n_outward"))
     )
-    outward = settle(counts.where(100 * F.col("n_outward") >= min_percent * F.col("size")))
-    release(crossing)
-    return outward
+    return settle(counts.where(100 * F.col("n_outward") >= min_percent * F.col("size")))
 
 
 def _is_similar(

@@ -2,11 +2,12 @@
 
 Pages close in path share a template. A page's lines are aligned with each neighbour's by longest
 common subsequence, and the lines that they have in common are deleted. Adverts and menus that
-change from page to page cannot be found that way, so what the markup names as such goes too.
+change from page to page cannot be found that way, so what the markup names as such goes first.
 """
 
 from collections.abc import Iterator, Sequence
 from os.path import commonprefix
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -14,10 +15,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from reelscore.llm.batches import Columns, annotate, arrow_schema
-from reelscore.llm.html_lines import Line, Zone, parse_page
+from reelscore.llm.html_lines import Zone, parse_page
 from reelscore.llm.tables import number_rows, settle, whole_text
 from reelscore.operators.lookup import lookup
-from reelscore.sources.scratch import release
+from reelscore.sources.scratch import release, scratch_scope
 
 URL_PARTS = r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^#]*)"
 PAGES_PER_STRETCH = 64
@@ -26,6 +27,15 @@ COPY_SHARE = 0.8
 SHARED_SCHEMA = "host string, digest binary, is_shared array<boolean>"
 
 
+class _Page(NamedTuple):
+    """The `lines` that the markup allows to be main text, and whether it marks them as such."""
+
+    digest: bytes
+    title: str
+    lines: list[str]
+    is_marked: bool
+
+
 def extract_main_text(pages: DataFrame, n_neighbours: int = 6) -> DataFrame:
     """One row per input row: `page_id, url, text, n_shared_lines`.
 
@@ -41,7 +51,8 @@ def extract_main_text(pages: DataFrame, n_neighbours: int = 6) -> DataFrame:
     schema = "digest binary, title long, hashes array<long>, sizes array<int>, is_marked boolean"
     outlines = annotate(pages.select("host", "path", "html"), _outline, schema, text="html")
     outlines = settle(outlines.drop("html"))
-    shared = settle(_shared_lines(outlines, n_neighbours))
+    with scratch_scope(pages.sparkSession) as keep:
+        shared = keep(settle(_shared_lines(outlines, n_neighbours)))
 
     # Parsing twice is cheaper than storing all text between the steps.
     schema = "digest binary, lines array<string>"
@@ -88,41 +99,28 @@ def common_subsequence(ours: Sequence[int], theirs: Sequence[int]) -> list[int]:
     return aligned[::-1]
 
 
-def _line_hashes(lines: list[Line]) -> list[int]:
-    return [xxh3_64_intdigest(line.text.encode()) >> 1 for line in lines]
-
-
-def _digest(title: str, lines: list[Line]) -> bytes:
-    described = (f"{line.zone:d}{line.is_link:d}{line.text}" for line in lines)
-    return xxh3_128_digest("\n".join([title, *described]).encode())
+def _read(html: str) -> _Page:
+    title, lines = parse_page(html)
+    best = max([Zone.BODY, *(line.zone for line in lines)])
+    is_marked = best > Zone.BODY
+    texts = [line.text for line in lines if line.zone == best and (is_marked or not line.is_link)]
+    digest = xxh3_128_digest("\n".join([best.name, repr(title), *texts]).encode())
+    return _Page(digest, title, texts, is_marked)
 
 
-def _main_lines(lines: list[Line]) -> list[str | None]:
-    """The text of each line that the markup allows to be main text, and None for the others."""
-    best = max([Zone.BODY, *(line.zone for line in lines)])
-    return [
-        line.text if line.zone == best and (best > Zone.BODY or not line.is_link) else None
-        for line in lines
-    ]
+def _hash(text: str) -> int:
+    return xxh3_64_intdigest(text.encode()) >> 1
 
 
 def _outline(htmls: pa.Array) -> Columns:
-    rows = [
-        (
-            _digest(title, lines),
-            xxh3_64_intdigest(title.encode()) >> 1,
-            _line_hashes(lines),
-            [len(text or "") for text in _main_lines(lines)],
-            any(line.zone > Zone.BODY for line in lines),
-        )
-        for title, lines in map(parse_page, htmls.to_pylist())
-    ]
-    return list(map(list, zip(*rows)))
+    digests, titles, texts, marks = zip(*map(_read, htmls.to_pylist()))
+    hashes, sizes = ([list(map(measure, lines)) for lines in texts] for measure in (_hash, len))
+    return digests, list(map(_hash, titles)), hashes, sizes, marks
 
 
 def _content(htmls: pa.Array) -> Columns:
-    parsed = list(map(parse_page, htmls.to_pylist()))
-    return [_digest(*page) for page in parsed], [_main_lines(lines) for _, lines in parsed]
+    digests, _, texts, _ = zip(*map(_read, htmls.to_pylist()))
+    return digests, texts
 
 
 def _shared_lines(outlines: DataFrame, n_neighbours: int) -> DataFrame:

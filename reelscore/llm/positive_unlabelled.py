@@ -47,7 +47,8 @@ def fit_non_negative(
 ) -> tuple[np.ndarray, bool]:
     """The weights, intercept last, of least penalised risk, and whether that risk had settled.
 
-    The loss is the sigmoid loss. A feature can only count towards the positive class.
+    The loss is the sigmoid loss. Features are taken to be signs of the positive class, so none can
+    count against it, and the penalty pulls their weights towards each other rather than to zero.
     """
     weights = np.append(np.full(n_features, STEP_SIZE), 0.0)
     mean, mean_square = np.zeros_like(weights), np.zeros_like(weights)
@@ -56,7 +57,7 @@ def fit_non_negative(
         recall, recall_slope = _mean_score(positives, weights)
         flagged, flagged_slope = _mean_score(unlabelled, weights)
         negative_risk, negative_slope = flagged - prior * recall, flagged_slope - prior * recall_slope
-        shrinkage = penalty * np.append(weights[:-1], 0.0)
+        shrinkage = penalty * np.append(weights[:-1] - weights[:-1].mean(), 0.0)
         risk = prior * (1 - recall) + max(negative_risk, 0) + shrinkage @ weights / 2
         if risk < best_risk:
             best, best_risk = weights, risk

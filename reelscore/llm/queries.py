@@ -1,5 +1,7 @@
 """Each operator applied to a whole table of a corpus folder, reduced to a report per row."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ RECORD_OVERHEAD_BYTES = 16
 TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
+_WORD = r"[^\x20\x09-\x0D]+"
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +73,30 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
 
 
+NEAR_DUPLICATE_COMPONENTS_SQL = f"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id,
+           regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '{_WORD}')
+               AS words
+    FROM documents),
+sets AS (
+    SELECT doc_id,
+           list_distinct([array_to_string(words[i + 1:i + 5], ' ')
+                          FOR i IN range(greatest(len(words) - 4, sign(len(words)), 0))]) AS members
+    FROM texts),
+shingles AS (SELECT doc_id, len(members) AS size, unnest(members) AS shingle FROM sets),
+links AS MATERIALIZED (
+    SELECT a.doc_id, b.doc_id AS other FROM shingles a JOIN shingles b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))),
+reached AS (
+    SELECT doc_id, doc_id AS origin FROM documents
+    UNION SELECT other, origin FROM reached JOIN links USING (doc_id) WHERE origin < other)
+SELECT doc_id, len(members) AS n_shingles, component_id, doc_id = component_id AS kept
+FROM sets JOIN (SELECT doc_id, min(origin) AS component_id FROM reached GROUP BY ALL) USING (doc_id)
+"""
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier passages, and a digest of the words left."""
     docs = remove_duplicate_spans(read_corpus(spark, data_dir).select("doc_id", "text"))
@@ -77,6 +104,28 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
+REPEATED_PASSAGES_SQL = f"""
+WITH texts AS (SELECT doc_id, regexp_extract_all(text, '{_WORD}') AS words FROM documents),
+words AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts),
+windows AS (
+    SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place
+                               ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS run
+    FROM words),
+judged AS (
+    SELECT *, len(run) = 20 AND row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1
+                  AS is_repeat
+    FROM windows),
+covered AS (
+    SELECT *, bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING)
+                  AS is_removed
+    FROM judged)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (is_removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), ''))
+           AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
+"""
+
+
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page, without its template."""
     texts = extract_main_text(read_corpus(spark, data_dir, "pages"))

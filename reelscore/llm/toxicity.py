@@ -64,7 +64,7 @@ def fit_toxicity_model(
     unlabelled: DataFrame,
     prior: float,
     max_examples: int = 30_000,
-    penalty: float = 1e-6,
+    penalty: float = 1e-3,
 ) -> ToxicityModel:
     """Fit on toxic texts and on unlabelled ones, of which a share `prior` is toxic.
 
@@ -124,7 +124,7 @@ def _rates(texts: pa.Array, features: np.ndarray) -> SparseRows:
     words = Words.of(texts)
     counts = _count_features(words, _feature_hashes(words.vocabulary), features)
     rates = 100 * counts.values / (words.counts[counts.rows] + LENGTH_SMOOTHING)
-    return SparseRows(counts.n_rows, counts.rows, counts.columns, np.log1p(rates))
+    return SparseRows(counts.n_rows, counts.rows, counts.columns, rates)
 
 
 def _per_row(matrix: SparseRows, values: np.ndarray) -> pa.ListArray:
