@@ -15,7 +15,7 @@ from reelscore.llm.packing import place_pieces
 from reelscore.llm.pii import fit_span_model, redact_personal_data
 from reelscore.llm.queries import SEQUENCE_TOKENS, token_pieces
 from reelscore.llm.tables import read_corpus, settle
-from reelscore.sources.scratch import release
+from reelscore.sources.scratch import release, scratch_scope
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +57,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, writing each result as Parquet for the next."""
     docs, finished = read_corpus(spark, sf_dir), []
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        with scratch_scope(spark) as keep:
+            docs = keep(settle(stage(spark, docs, sf_dir)))
         release(*finished)
         finished = [docs]
     return docs
