@@ -76,9 +76,15 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
 def round_repeats(
     patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray
 ) -> tuple[list[Group], np.ndarray]:
-    """Whole repeats for which there are pieces, and the histogram of the pieces left over."""
-    left, groups, wanted = histogram.copy(), [], np.rint(repeats).astype(np.int64)
-    for at in np.argsort(-repeats, kind="stable")[: np.count_nonzero(wanted)]:
+    """Whole repeats for which there are pieces, and the histogram of the pieces left over.
+
+    Fractions carry over from pattern to pattern, so that many small ones are not all lost.
+    """
+    order = np.argsort(-repeats, kind="stable")
+    wanted = np.zeros(len(repeats), np.int64)
+    wanted[order] = np.diff(np.rint(np.cumsum(repeats[order])), prepend=0)
+    left, groups = histogram.copy(), []
+    for at in order[wanted[order] > 0]:
         lengths, copies = np.unique(patterns[at][patterns[at] > 0], return_counts=True)
         if taken := int(min(wanted[at], (left[lengths] // copies).min())):
             left[lengths] -= taken * copies
