@@ -1,25 +1,28 @@
 """Tokenising documents and cutting them into pieces that fit a training sequence."""
 
 import os
-import struct
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from reelscore.llm.arrays import byte_array, offsets_of, owners, ranges, run_sums
+from reelscore.llm.arrays import byte_array, bytes_of, list_array, offsets_of, owners, ranges
 from reelscore.llm.batches import Columns, map_slices
 from reelscore.llm.tables import keyed
 from reelscore.llm.words import Words
 
 TOKEN_ID = np.dtype("<u4")
-# Frequent words come early and are short. The cache takes about 150 MB in each Python worker.
-CACHED_WORDS = 1_200_000
-CACHED_BYTES = 64
-TEXTS_PER_CALL = 256
-SLICE_BYTES = 4 * 2**20
+ID_LISTS = pa.list_(pa.uint32())
+SLICE_BYTES = 8 * 2**20
+# Frequent words come early, so a worker's cache simply stops growing at this size.
+CACHE_BYTES = 64 * 2**20
+STEMS_PER_CALL = 64
+# A stem is a run of Latin letters, whose lower case is simple, before any of this punctuation.
+STEM = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+PUNCTUATION = "!#$%&*,.:;?"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -37,7 +40,8 @@ def cut_pieces(
     its own pieces, also if it is repeated or has no id.
 
     The file is read where the application starts and sent to the executors. Set `by_word` if its
-    tokenizer drops white space: each distinct word is then encoded once rather than each time.
+    tokenizer drops case and white space, parts letters from punctuation and marks word ends. Each
+    distinct word is then encoded once rather than each time, which gives the same ids.
     """
     definition = {"json": Path(tokenizer_file).read_text(encoding="utf-8")}
     shared = docs.sparkSession.sparkContext.broadcast(definition)
@@ -45,51 +49,87 @@ def cut_pieces(
     def cut(batch: pa.RecordBatch) -> Columns:
         # A worker keeps a broadcast value from task to task, and with it what is added here.
         state = shared.value
-        if "tokenizer" not in state:
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            state.update(tokenizer=Tokenizer.from_str(state["json"]), words={})
-        if by_word:
-            ids, counts = _encode_by_word(state["tokenizer"], batch["text"], state["words"])
-        else:
-            ids, counts = _unpacked(_encode(state["tokenizer"], batch["text"].to_pylist()))
-        ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
+        if "encoder" not in state:
+            state["encoder"] = (_WordEncoder if by_word else _Encoder)(state["json"])
+        encoded = state["encoder"].encode(batch["text"])
+        counts = encoded.value_lengths().to_numpy() + 1
+        ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(counts - 1), end_id)
 
         n_pieces = -(-counts // capacity)
         owner, piece = owners(n_pieces), ranges(0, n_pieces)
         length = np.minimum(counts[owner] - piece * capacity, capacity)
-        packed = byte_array(ids, offsets_of(length) * TOKEN_ID.itemsize, pa.binary())
+        byte_offsets = offsets_of(length) * TOKEN_ID.itemsize
+        packed = byte_array(ids.astype(TOKEN_ID), byte_offsets, pa.binary())
         return batch["doc_id"].take(owner), piece, piece * capacity, length, packed
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
     return map_slices(keyed(docs).select("doc_id", "text"), cut, schema, SLICE_BYTES)
 
 
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-    """The packed ids of each text. An encoding takes far more memory, so few are held at once."""
-    calls = (texts[at : at + TEXTS_PER_CALL] for at in range(0, len(texts), TEXTS_PER_CALL))
-    return [
-        struct.pack(f"<{len(encoding)}I", *encoding.ids)
-        for few in calls
-        for encoding in tokenizer.encode_batch_fast(few, add_special_tokens=False)
-    ]
-
-
-def _unpacked(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    counts = np.fromiter(map(len, encoded), np.int64, len(encoded)) // TOKEN_ID.itemsize
-    return np.frombuffer(b"".join(encoded), TOKEN_ID), counts
-
-
-def _encode_by_word(
-    tokenizer: Tokenizer, texts: pa.Array, cache: dict[str, bytes]
-) -> tuple[np.ndarray, np.ndarray]:
-    words = Words.of(texts)
-    vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-    encoded = list(map(cache.get, vocabulary))
-    missing = [at for at, ids in enumerate(encoded) if ids is None]
-    for at, ids in zip(missing, _encode(tokenizer, [vocabulary[at] for at in missing])):
-        encoded[at] = ids
-        if len(cache) < CACHED_WORDS and len(ids) <= CACHED_BYTES:
-            cache[vocabulary[at]] = ids
-    ids, counts = _unpacked(encoded)
-    lengths = counts[words.codes]
-    return ids[ranges(offsets_of(counts)[words.codes], lengths)], run_sums(lengths, words.offsets)
+class _Encoder:
+    """Turns a batch of texts into a list of ids each."""
+
+    def __init__(self, definition: str):
+        # A task has one core, so the tokenizer should not start a thread for each.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = Tokenizer.from_str(definition)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        # An encoding takes far more memory than its ids, so only one is held at a time.
+        encodings = (
+            self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            for text in texts.to_pylist()
+        )
+        return pa.array([np.array(encoding.ids, np.uint32) for (encoding,) in encodings], ID_LISTS)
+
+
+class _WordEncoder(_Encoder):
+    """Asks the tokenizer only for the stems, and other parts of words, that it has not yet seen."""
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        suffix = self.tokenizer.model.end_of_word_suffix
+        if not suffix:
+            raise ValueError("by_word needs a tokenizer that marks word ends")
+        tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.ends_word = np.array([token.endswith(suffix) for token in tokens])
+        self.cache = pa.schema({"part": pa.string(), "ids": ID_LISTS}).empty_table()
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        words = Words.of(texts)
+        parts = Words.of(_parted(words.vocabulary.cast(pa.string())))
+        ids = self._look_up(parts.vocabulary)
+        for level in (parts, words):
+            pieces = ids.take(level.codes)
+            ids = list_array(pieces.values, pieces.offsets.to_numpy()[level.offsets])
+        return ids
+
+    def _look_up(self, parts: pa.Array) -> pa.ListArray:
+        found = self.cache.filter(pc.is_in(self.cache["part"], parts))
+        new = parts.filter(pc.invert(pc.is_in(parts, found["part"])))
+        is_stem = pc.match_substring_regex(new, STEM)
+        stems, others = new.filter(is_stem), new.filter(pc.invert(is_stem))
+        learned = [
+            pa.table([stems, self._encode_stems(stems)], schema=self.cache.schema),
+            pa.table([others, super().encode(others)], schema=self.cache.schema),
+        ]
+        if self.cache.nbytes < CACHE_BYTES:
+            self.cache = pa.concat_tables([self.cache, *learned]).combine_chunks()
+        known = pa.concat_tables([found, *learned])
+        return known["ids"].take(pc.index_in(parts, known["part"])).combine_chunks()
+
+    def _encode_stems(self, stems: pa.Array) -> pa.ListArray:
+        """Encode many stems as one text, which halves the cost, and cut the ids at word ends."""
+        calls = np.append(np.arange(0, len(stems), STEMS_PER_CALL), len(stems))
+        ids = super().encode(pc.binary_join(list_array(stems, calls), " ")).flatten()
+        return list_array(ids, np.append(0, np.flatnonzero(self.ends_word[ids.to_numpy()]) + 1))
+
+
+def _parted(words: pa.Array) -> pa.Array:
+    """Write `Word,` as `word ,`, since most words differ from another in nothing more."""
+    stems = pc.ascii_rtrim(words, PUNCTUATION)
+    data, offsets = bytes_of(words)
+    sizes = np.diff(offsets) - pc.binary_length(stems).to_numpy()
+    tails = byte_array(data[ranges(offsets[1:] - sizes, sizes)], offsets_of(sizes), pa.string())
+    spaced = pc.binary_join_element_wise(pc.utf8_lower(stems), tails, " ")
+    return pc.if_else(pc.match_substring_regex(stems, STEM), spaced, words)
