@@ -19,7 +19,9 @@ VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta source
 # Elements that the next one of their kind ends.
 SELF_ENDING_ELEMENTS = frozenset("dd dt li option p td th tr".split())
 # Elements, and words in a class, id or role, that mark the furniture around an article.
-FURNITURE_ELEMENTS = frozenset("aside button dialog footer form menu nav select svg template".split())
+FURNITURE_ELEMENTS = frozenset(
+    "aside button dialog footer form menu nav select svg template".split()
+)
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter "

@@ -1,4 +1,4 @@
-"""Learning from noisy votes without any true labels (Dawid and Skene, 1979; Ratner and others, 2016).
+"""Learning from noisy votes alone (Dawid and Skene, 1979; Ratner and others, 2016).
 
 Both steps read a tally: the distinct rows of votes, and how many candidates gave each.
 """

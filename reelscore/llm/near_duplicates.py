@@ -90,7 +90,8 @@ def _sketches(docs: DataFrame, shingle_words: int, index: MultiIndex) -> DataFra
         shingles, offsets = shingle_sets(texts, shingle_words)
         digests = [xxh3_128_digest(shingles[start:stop]) for start, stop in pairwise(offsets)]
         symbols = index.signatures(shingles, offsets).ravel()
-        return np.diff(offsets), digests, list_array(symbols, np.arange(len(offsets)) * index.length)
+        signatures = list_array(symbols, np.arange(len(offsets)) * index.length)
+        return np.diff(offsets), digests, signatures
 
     schema = "n_shingles long, digest binary, signature array<short>"
     return annotate(docs, sketch, schema).drop("text")

@@ -1,4 +1,4 @@
-"""A packing plan from a histogram of lengths, by non-negative least squares (Krell and others, 2021).
+"""A packing plan from a length histogram, by non-negative least squares (Krell and others, 2021).
 
 A pattern is a few lengths that fill a sequence exactly. Repeat counts for the patterns are fitted
 to the histogram and rounded, and what they leave is packed by best fit, longest first. The work
@@ -41,8 +41,9 @@ def enumerate_patterns(histogram: np.ndarray) -> np.ndarray:
     that one more piece would complete is a pattern.
     """
     capacity, below = len(histogram) - 1, np.cumsum(histogram)
-    chains = np.zeros((CHAINS_PER_LENGTH * np.count_nonzero(histogram), MAX_PIECES_PER_PATTERN), int)
-    chains[:, 0] = np.repeat(np.flatnonzero(histogram), CHAINS_PER_LENGTH)
+    first_lengths = np.repeat(np.flatnonzero(histogram), CHAINS_PER_LENGTH)
+    chains = np.zeros((len(first_lengths), MAX_PIECES_PER_PATTERN), int)
+    chains[:, 0] = first_lengths
     shares = (mix(np.arange(chains.size)) >> 11).reshape(chains.shape) / 2**53
     patterns = []
     for depth in range(1, MAX_PIECES_PER_PATTERN):

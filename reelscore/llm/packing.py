@@ -43,14 +43,15 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """`sequence_id, ids, offsets, doc_ids`: each sequence's packed ids and where its pieces start."""
+    """`sequence_id, ids, offsets, doc_ids`: the packed ids and where each piece starts."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return (
         placed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            ids.alias("ids"),
             F.col("parts.offset").alias("offsets"),
             F.col("parts.doc_id").alias("doc_ids"),
         )

@@ -95,10 +95,9 @@ def _spans(text: Column, model: SpanModel, min_score: float) -> Column:
     is_base = F.lit([kind.check is not None for kind in model.kinds])
 
     def scored(candidate: Column) -> Column:
-        kind = candidate["kind"]
-        terms = F.transform(
-            F.lit(model.weights)[kind], lambda weight, at: weight * F.getbit(candidate["signals"], at)
-        )
+        kind, signals = candidate["kind"], candidate["signals"]
+        weights = F.lit(model.weights)[kind]
+        terms = F.transform(weights, lambda weight, bit: weight * F.getbit(signals, bit))
         margin = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
         return (
             candidate.withField("kind", names[kind])
@@ -170,13 +169,14 @@ def _described(found: Column, kinds: Sequence[Kind]) -> Column:
             F.right(gaps[at], F.lit(CONTEXT_CHARS)).alias("before"),
             F.left(gaps[at + 1], F.lit(CONTEXT_CHARS)).alias("after"),
         )
+        signals = let(context, lambda bound: by_kind(lambda kind: _signals(bound, kind)))
         described = F.struct(
             place["start"].alias("start"),
             number.alias("kind"),
             (place["start"] + F.length(value)).alias("end"),
             place["first_byte"].alias("first_byte"),
             (place["first_byte"] + F.octet_length(value)).alias("end_byte"),
-            let(context, lambda bound: by_kind(lambda kind: _signals(bound, kind))).alias("signals"),
+            signals.alias("signals"),
         )
         return F.when(by_kind(lambda kind: (kind.check or F.isnotnull)(value)), described)
 

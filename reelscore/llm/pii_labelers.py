@@ -80,12 +80,12 @@ def _is_ip(value: Column) -> Column:
 
 
 def _is_card(value: Column) -> Column:
-    """14 to 19 digits with a valid Luhn sum, in which every second digit from the end is doubled."""
+    """14 to 19 digits with a valid Luhn sum, which doubles every second digit from the end."""
     terms = F.transform(
         F.regexp_extract_all(F.reverse(value), F.lit("[0-9]"), F.lit(0)),
         lambda digit, at: digit.cast("int") * (1 + at % 2),
     )
-    total = F.aggregate(terms, F.lit(0), lambda sum_, term: sum_ + term - 9 * (term > 9).cast("int"))
+    total = F.aggregate(terms, F.lit(0), lambda n, term: n + term - 9 * (term > 9).cast("int"))
     return F.length(_digits(value)).between(14, 19) & (total % 10 == 0)
 
 
@@ -140,7 +140,12 @@ KINDS = (
         "phone",
         r"\+[0-9][ ().0-9-]+[0-9]",
         DIGIT,
-        (_gazetteer(rf"^\+{_any_of(CALLING_CODES)}"), _cue("call phone tel"), FILLER, *NEAR_CONTACT),
+        (
+            _gazetteer(rf"^\+{_any_of(CALLING_CODES)}"),
+            _cue("call phone tel"),
+            FILLER,
+            *NEAR_CONTACT,
+        ),
         _is_phone,
     ),
     Kind(

@@ -29,7 +29,8 @@ class SparseRows:
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
         """The linear score of each row. The last weight is the intercept."""
-        return np.bincount(self.rows, self.values * weights[self.columns], self.n_rows) + weights[-1]
+        terms = self.values * weights[self.columns]
+        return np.bincount(self.rows, terms, self.n_rows) + weights[-1]
 
     def mean_gradient(self, slopes: np.ndarray, n_weights: int) -> np.ndarray:
         """The gradient of a mean loss whose derivatives by the margins are `slopes`."""
@@ -56,7 +57,8 @@ def fit_non_negative(
     for step in range(1, MAX_STEPS + 1):
         recall, recall_slope = _mean_score(positives, weights)
         flagged, flagged_slope = _mean_score(unlabelled, weights)
-        negative_risk, negative_slope = flagged - prior * recall, flagged_slope - prior * recall_slope
+        negative_risk = flagged - prior * recall
+        negative_slope = flagged_slope - prior * recall_slope
         shrinkage = penalty * np.append(weights[:-1] - weights[:-1].mean(), 0.0)
         risk = prior * (1 - recall) + max(negative_risk, 0) + shrinkage @ weights / 2
         if risk < best_risk:

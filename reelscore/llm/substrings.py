@@ -113,8 +113,8 @@ def _blocks(docs: DataFrame, window: int) -> DataFrame:
         place_in_run = arrays.ranges(0, np.diff(runs, append=len(starts)))
         heads = np.flatnonzero(place_in_run % WINDOWS_PER_BLOCK == 0)
         first, n_words = starts[heads], np.diff(heads, append=len(starts)) + window - 1
-        owner = words.owners[first]
-        return batch["row_key"].take(owner), first - words.offsets[owner], words.join(first, n_words)
+        owner, texts = words.owners[first], words.join(first, n_words)
+        return batch["row_key"].take(owner), first - words.offsets[owner], texts
 
     return map_slices(docs, cut, f"{ROW_KEY}, start long, text string")
 

@@ -100,7 +100,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _feature_hashes(vocabulary: pa.Array) -> np.ndarray:
-    """A row per word: its hash, then those of its stems, with 0 for any that it is too short for."""
+    """A row per word: its hash, then those of its stems, with 0 where it is too short."""
     bare = pc.utf8_trim(pc.utf8_lower(vocabulary), PUNCTUATION)
     data, offsets = arrays.bytes_of(bare)
     lengths, padded = np.diff(offsets), np.append(data, np.zeros(8, np.uint8))

@@ -47,7 +47,7 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 
 
 def write_corpus(folder: Path, **tables: Sequence[Sequence]) -> str:
-    """A corpus folder with clashing extra columns. Missing tables are empty, missing values null."""
+    """A corpus folder with clashing extra columns. What is not given is empty or null."""
     folder.mkdir(exist_ok=True)
     for name, schema in SCHEMAS.items():
         fields = arrow_schema(schema)
@@ -61,7 +61,7 @@ def write_corpus(folder: Path, **tables: Sequence[Sequence]) -> str:
 
 def odd_texts() -> dict[int, str | None]:
     """Awkward texts under distinct ids."""
-    passage = sentence("passage", 60)
+    passage, contact = sentence("passage", 60), "ann@example.com or +1 (555) 010-4477"
     texts = [
         None,
         "",
@@ -77,7 +77,7 @@ def odd_texts() -> dict[int, str | None]:
         passage.upper(),
         f"{sentence(1, 30)}\r\n{passage}\n\n{passage}\n{passage}",
         "la " * 400,
-        "\U0001f3ac mail ann@example.com or +1 (555) 010-4477, é 192.0.2.7 | 4111 1111 1111 1111 #$",
+        f"\U0001f3ac mail {contact}, é 192.0.2.7 | 4111 1111 1111 1111 #$",
         sentence("item", 30),
         "z" * 9_000,
     ]

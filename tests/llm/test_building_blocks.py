@@ -52,13 +52,11 @@ def test_row_numbers_are_gapless_and_ties_are_spread(spark):
 
 
 def test_shared_keys_lead_back_to_their_smallest_holder(spark):
-    rows = spark.range(0, 900, numPartitions=3).selectExpr("if(id % 3 = 1, -1, id % 897) AS k", "id")
+    rows = spark.range(0, 900, 1, 3).selectExpr("if(id % 3 = 1, -1, id % 897) AS k", "id")
     found = shared_keys(rows, lambda batches: ((b[0].to_numpy(), b[1].to_numpy()) for b in batches))
     firsts = {holder: holder // 300 * 300 + 1 for holder in range(1, 900, 3)} | {301: 1, 601: 1}
-    assert rows_of(found) == [*((-1, *entry) for entry in firsts.items()), (0, 0, 0), (0, 897, 0)] + [
-        (2, 2, 2),
-        (2, 899, 2),
-    ]
+    pairs = [(0, 0, 0), (0, 897, 0), (2, 2, 2), (2, 899, 2)]
+    assert rows_of(found) == [(-1, *entry) for entry in firsts.items()] + pairs
 
 
 @pytest.mark.parametrize("links_per_task", [10**6, 150])

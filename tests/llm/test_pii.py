@@ -14,7 +14,7 @@ from tests.support import physical_plan
 
 KEY = "9f3b7c1d5e0a4f6b8c2d7e9a1b3c5d7e"
 REDACTIONS = {
-    "é\U0001f3ac write to ann@example.com, from 192.0.2.7.": "é\U0001f3ac write to [EMAIL], from [IP].",
+    "é\U0001f3ac ann@example.com, from 192.0.2.7.": "é\U0001f3ac [EMAIL], from [IP].",
     "Call +1 (555) 010-4477 or (555) 010-4488.": "Call [PHONE] or [LOCAL_PHONE].",
     "Paid by 4111 1111 1111 1111 today": "Paid by [CARD] today",
     "My IBAN is DE00 3704 0044 0532 0130 00.": "My IBAN is [ACCOUNT].",
@@ -47,7 +47,8 @@ def test_each_kind_is_redacted_and_look_alikes_stay(spark, model):
 
 
 def test_base_spans_of_random_scraps_match_plain_regular_expressions(spark, model):
-    scraps = [*"@@..  -+(1a\né", "255", "256", "007", "1.2.", "a@b.c", "4111 1111", "1111 1111", "+44"]
+    scraps = [*"@@..  -+(1a\né", "255", "256", "007", "1.2.", "a@b.c", "+44"]
+    scraps += ["4111 1111", "1111 1111"]
     chance = random.Random(1)
     texts = ["".join(chance.choices(scraps, k=60)) for _ in range(400)] + ["x@y.zz " * 700]
     found = find_personal_data(documents(spark, texts), model).collect()
@@ -60,7 +61,8 @@ def test_very_long_runs_neither_overflow_the_stack_nor_take_quadratic_time(spark
     runs = [piece * 200_000 for piece in ("a", "1", "1 ", "1.", "+1", "a-", "Aa", "b.")]
     texts = [f"{run} @ 5 [at] ." for run in runs] + ["a@" + "b." * 200_000]
     found = find_personal_data(documents(spark, texts), model).orderBy("doc_id")
-    assert [n for (n,) in found.selectExpr("size(spans)").collect()] == [0, 0, 0, 50_000, *[0] * 4, 1]
+    sizes = [n for (n,) in found.selectExpr("size(spans)").collect()]
+    assert sizes == [0, 0, 0, 50_000, 0, 0, 0, 0, 1]
 
 
 def test_reliabilities_are_recovered_without_labels():

@@ -5,6 +5,7 @@ import re
 import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import duckdb
 import pyarrow.parquet as pq
@@ -39,7 +40,7 @@ def run(spark, sample_dir, odd_corpus, empty_corpus):
             session.conf.set(*setting)
         return query(session, folder).collect()
 
-    cases = [(query, folder) for query in QUERIES for folder in (sample_dir, odd_corpus, empty_corpus)]
+    cases = product(QUERIES, (sample_dir, odd_corpus, empty_corpus))
     with ThreadPoolExecutor(5) as pool:
         futures = {case: pool.submit(rows, *case) for case in cases}
         yield lambda *case: futures[case].result()
@@ -51,7 +52,8 @@ def corpus(request):
 
 
 def read(folder, table="documents", columns=("doc_id", "text")):
-    return list(zip(*pq.read_table(f"{folder}/{table}.parquet").select(columns).to_pydict().values()))
+    stored = pq.read_table(f"{folder}/{table}.parquet").select(columns)
+    return list(zip(*stored.to_pydict().values()))
 
 
 @pytest.mark.parametrize("query", QUERIES)
@@ -161,7 +163,9 @@ def test_every_row_gets_a_toxicity_score(run, corpus):
 
 def test_pieces_hold_the_tokens_of_whole_texts_and_fill_sequences(run, corpus, tokenizer):
     found = run(queries.packed_pieces, corpus)
-    expected = [(i, *cut) for i, text in read(corpus) for cut in brute_force.pieces(tokenizer, text)]
+    expected = [
+        (i, *cut) for i, text in read(corpus) for cut in brute_force.pieces(tokenizer, text)
+    ]
     assert rows_of(row[:5] for row in found) == rows_of(expected)
     filled = Counter()
     for row in sorted(found, key=lambda row: row.offset):

@@ -27,7 +27,7 @@ def test_a_factor_may_overlap_its_own_source():
 
 
 def test_colliding_hashes_remove_nothing(monkeypatch):
-    monkeypatch.setattr(Words, "window_hashes", lambda self, _: np.zeros(len(self.codes), np.uint64))
+    monkeypatch.setattr(Words, "window_hashes", lambda self, _: np.zeros(len(self.codes), "u8"))
     assert factors_of("a b c d", "a b x d e") == []
 
 
