@@ -19,7 +19,7 @@ from reelscore.sources.scratch import release, scratch_scope
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter or are in none of the languages that `lang` names."""
+    """Drop texts that are null, have no letter or are in no language that `lang` names."""
     return keep_identified(docs, fit_language_model(docs))
 
 
