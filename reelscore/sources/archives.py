@@ -19,14 +19,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelscore.sources.folders import matching
 from reelscore.sources.scratch import materialize
-from reelscore.sources.tables import read_table
+from reelscore.sources.tables import local_table, read_table
 
 # The members of an export.
 RATINGS_MEMBER = "ratings.dat"
 MOVIES_MEMBER = "movies.dat"
 EXPORT_MEMBERS = (RATINGS_MEMBER, MOVIES_MEMBER)
 
+ZIP_FILES = "*.[zZ][iI][pP]"
+# An archive travels as one value, of which a task holds a few copies.
+MAX_ARCHIVE_BYTES = 2**30
 BLOCK_BYTES = 64 * 1024
 BLOCKS_PER_BATCH = 256
 BLOCK_SCHEMA = (
@@ -64,21 +68,40 @@ class UnpackedArchives:
         return lines.selectExpr("archive_id", "member", "first_line_no + offset AS line_no", "line")
 
     def faults(self) -> DataFrame:
-        """One row per archive that is `empty`, `unreadable` or has a `missing_member`."""
+        """One row per archive with a `reason` against it.
+
+        That is `empty`, `unreadable`, `missing_member`, or for a file `hidden_name` or `too_large`.
+        """
         faults = self.blocks.where("member IS NULL")
         return faults.select("archive_id", "file_name", "reason", "detail")
 
 
-def read_zip_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's `*.zip` files, each under 2 GB, with a hash of the path as `archive_id`.
+def read_zip_folder(
+    spark: SparkSession, folder: str, max_bytes: int = MAX_ARCHIVE_BYTES
+) -> DataFrame:
+    """A row for each `.zip` file, in any letter case, with a hash of its path as `archive_id`.
 
-    Spark passes over files of zero bytes, so those do not show up as faults.
+    Spark's readers pass over files of zero bytes and over names that start with `_` or `.`. These
+    and files above `max_bytes` have no `zip_bytes`, and `unread` says why.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
-    return files.select(
+    files = spark.read.format("binaryFile").option("pathGlobFilter", ZIP_FILES).load(folder)
+    empty = [file for file in matching(spark, f"{folder}/{ZIP_FILES}") if not file.getLen()]
+    passed_over = {"hidden_name": matching(spark, f"{folder}/[_.]{ZIP_FILES}"), "empty": empty}
+    reasons = {
+        file.getPath().toString(): reason
+        for reason, found in passed_over.items()
+        for file in found
+        if file.isFile()
+    }
+    files = files.where(~F.col("path").rlike("/[_.][^/]*$"))
+    too_large = files.where(F.col("length") > max_bytes).select("path", F.lit("too_large"))
+    unread = local_table(spark, reasons.items(), "path string, unread string").union(too_large)
+    read = files.where(F.col("length").between(1, max_bytes)).select("path", "content")
+    return read.unionByName(unread, allowMissingColumns=True).select(
         F.xxhash64("path").alias("archive_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("content").alias("zip_bytes"),
+        "unread",
     )
 
 
@@ -100,20 +123,25 @@ def unpack_archives(
         records = (
             {"archive_id": archive_id.as_py(), "file_name": file_name.as_py(), **record}
             for batch in batches
-            for archive_id, file_name, content in zip(*batch.columns)
-            for record in _archive_records(content.as_py(), members)
+            for archive_id, file_name, content, unread in zip(*batch.columns)
+            for record in _archive_records(content.as_py(), unread.as_py(), members)
         )
         while chunk := list(islice(records, BLOCKS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    blocks = archives.select("archive_id", "file_name", "zip_bytes").mapInArrow(unpack, schema)
+    if "unread" not in archives.columns:
+        archives = archives.withColumn("unread", F.lit(None).cast("string"))
+    files = archives.select("archive_id", "file_name", "zip_bytes", "unread")
+    blocks = files.mapInArrow(unpack, schema)
     return UnpackedArchives(materialize(blocks.repartition("archive_id", "first_line_no")))
 
 
-def _archive_records(content: bytes | None, members: Sequence[str]) -> Iterator[dict]:
+def _archive_records(
+    content: bytes | None, unread: str | None, members: Sequence[str]
+) -> Iterator[dict]:
     """The archive's fault, if it has one, and then its blocks."""
     if not content:
-        yield {"reason": "empty"}
+        yield {"reason": unread or "empty"}
         return
     try:
         archive, entries = _open_verified(content, members)
