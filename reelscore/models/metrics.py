@@ -19,6 +19,11 @@ def rmse(prediction: Column | str = "prediction") -> Column:
     return F.sqrt(F.avg(error * error))
 
 
+def is_cold() -> Column:
+    """On predicted rows: whether the model lacks the user or the movie."""
+    return F.isnull("user_effect") | F.isnull("movie_effect")
+
+
 def score_predictions(predictions: DataFrame) -> DataFrame:
     """`(scope, n, n_unscored, rmse)` for `all` rows and for the `known` ones with a prediction.
 

@@ -1,52 +1,159 @@
-"""Upserts into a stored table."""
+"""Upserts into a stored table, at a cost that follows the changes and not the table."""
 
-from collections.abc import Sequence
-from functools import reduce
+import json
+import uuid
+from collections import deque
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelscore.operators.lookup import lookup
+from reelscore.sources.folders import list_names, resolve, size_in_bytes
 from reelscore.sources.store import TableStore
+from reelscore.sources.tables import local_table
+
+KEY_BUCKETS = 16
+
+# The folders of one partition, oldest first, each with its size in bytes.
+Chain = list[tuple[str, int]]
+
+
+def key_bucket(*keys: str) -> Column:
+    """A partition for tables whose keys have no natural grouping."""
+    return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
+
+
+@dataclass(frozen=True)
+class Upserted:
+    """The changes as they were written, and the partitions that they fell into."""
+
+    rows: DataFrame
+    partitions: list[int]
+
+
+@dataclass(frozen=True)
+class _Contents:
+    version: int
+    schema: dict
+    chains: dict[str, Chain]
 
 
 class KeyedTable:
-    """A stored table that takes upserts at the cost of the changed rows only.
+    """A stored table in which changes are written as patches and applied when reading.
 
-    Changes are written as patches and applied when reading. After `max_patches` of them the
-    table is written out whole again.
+    `partition` is a whole number that never changes for a key; only writers need it. A partition
+    with over `max_patches` patches has its newest ones merged, and an older one joins in only once
+    they outweigh it. Other partitions are not touched. An upsert counts when the list of folders
+    has been published, so a job that stops midway leaves the table as it was.
     """
 
-    def __init__(self, store: TableStore, name: str, keys: Sequence[str], max_patches: int = 16):
-        self.store = store
+    def __init__(
+        self,
+        store: TableStore,
+        name: str,
+        keys: Sequence[str],
+        partition: Column | None = None,
+        max_patches: int = 8,
+    ):
+        self.store = store.section(name)
         self.name = name
         self.keys = list(keys)
+        self.partition = partition
         self.max_patches = max_patches
+        self._known: dict[str | None, _Contents] = {None: _Contents(0, {}, {})}
+        self._written: set[str] = set()
+        self._recent: deque[_Contents] = deque(maxlen=store.keep_versions)
 
     def exists(self) -> bool:
         """Whether anything has been upserted yet."""
-        return self.store.exists(self.name)
-
-    def upsert(self, changes: DataFrame) -> DataFrame:
-        """Replace all rows that share a key with `changes`; return the changes as written."""
-        n_versions = len(self.store.live_versions(self.name))
-        written = self.store.write_version(self.name, changes, is_patch=n_versions > 0)
-        if n_versions >= self.max_patches:
-            self.store.publish(self.name, self.read())
-        return written
-
-    def read(self) -> DataFrame:
-        """The current rows: for each key, those of the newest version that has it."""
-        folders = self.store.live_versions(self.name)
-        if len(folders) <= 1:
-            return self.store.read(self.name)
-        spark = self.store.spark
-        schema = spark.read.parquet(folders[0]).schema
-        base, *patches = (
-            spark.read.schema(schema).parquet(folder).withColumn("_version", F.lit(version))
-            for version, folder in enumerate(folders)
-        )
-        changes = reduce(DataFrame.union, patches)
+        return self.store.exists("contents")
+
+    def upsert(self, changes: DataFrame) -> Upserted:
+        """Replace all rows that share a key with `changes`."""
+        before = self._contents()
+        stamped = changes.withColumn("_version", F.lit(before.version + 1))
+        patches, chains = self._write(stamped), dict(before.chains)
+        for partition, patch in patches.items():
+            chains[partition] = [*chains.get(partition, []), *patch]
+
+        long = [partition for partition in patches if len(chains[partition]) > self.max_patches]
+        tails = {partition: _tail(chains[partition]) for partition in long}
+        merged = self._write(self._apply(tails.values(), stamped.schema)) if tails else {}
+        for partition, tail in tails.items():
+            chains[partition] = [*chains[partition][: -len(tail)], *merged[partition]]
+        self._publish(_Contents(before.version + 1, stamped.schema.jsonValue(), chains))
+        written = self._scan(patches.values(), stamped.schema).drop("_version")
+        return Upserted(written, sorted(map(int, patches)))
+
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        """For each key, the rows of its last upsert; of all partitions unless some are named."""
+        contents = self._contents()
+        if not contents.version:
+            raise FileNotFoundError(f"nothing has been upserted at {self.store.root}")
+        wanted = contents.chains if partitions is None else set(map(str, partitions))
+        chains = [chain for partition, chain in contents.chains.items() if partition in wanted]
+        return self._apply(chains, StructType.fromJson(contents.schema)).drop("_version")
+
+    def _apply(self, chains: Collection[Chain], schema: StructType) -> DataFrame:
+        plain = self._scan((chain for chain in chains if len(chain) == 1), schema)
+        patched = [chain for chain in chains if len(chain) > 1]
+        if not patched:
+            return plain
+        changes = self._scan((chain[1:] for chain in patched), schema)
         newest = changes.groupBy(*self.keys).agg(F.max("_version").alias("_newest"))
-        rows = lookup(base.union(changes), newest, self.keys, null_safe=True, profile=changes)
-        return rows.where("_version = coalesce(_newest, 0)").select(*schema.names)
+        rows = self._scan(patched, schema)
+        rows = lookup(rows, newest, self.keys, null_safe=True, profile=changes)
+        return plain.union(rows.where("_version >= zeroifnull(_newest)").drop("_newest"))
+
+    def _scan(self, chains: Iterable[Chain], schema: StructType) -> DataFrame:
+        folders = [self.store.path(folder) for chain in chains for folder, _ in chain]
+        return self.store.spark.read.schema(schema).parquet(*folders)
+
+    def _write(self, rows: DataFrame) -> dict[str, Chain]:
+        spark, batch = self.store.spark, f"data/{uuid.uuid4().hex}"
+        if self.partition is None:
+            rows = rows.withColumn("_partition", F.lit(0))
+        else:
+            rows = rows.withColumn("_partition", F.zeroifnull(self.partition))
+            rows = rows.hint("rebalance", "_partition")
+        rows.write.partitionBy("_partition").parquet(self.store.path(batch))
+        names = list_names(spark, self.store.path(batch))
+        folders = [f"{batch}/{name}" for name in names if name.startswith("_partition=")]
+        if self.store.keep_versions:
+            self._written.update([batch, *folders])
+        return {
+            folder.rpartition("=")[2]: [(folder, size_in_bytes(spark, self.store.path(folder)))]
+            for folder in folders
+        }
+
+    def _contents(self) -> _Contents:
+        version = self.store.current_version("contents")
+        if version not in self._known:
+            (text,) = self.store.read_version("contents", version).first()
+            self._known = {version: _Contents(**json.loads(text))}
+        return self._known[version]
+
+    def _publish(self, contents: _Contents) -> None:
+        """Make the upsert count, then expire own folders that no kept version lists."""
+        spark = self.store.spark
+        text = json.dumps(asdict(contents))
+        self.store.publish("contents", local_table(spark, [(text,)], "contents string"))
+        self._known = {self.store.current_version("contents"): contents}
+        self._recent.append(contents)
+        chains = (chain for recent in self._recent for chain in recent.chains.values())
+        listed = {folder for chain in chains for folder, _ in chain}
+        for folder in self._written - listed - {folder.rpartition("/")[0] for folder in listed}:
+            file_system, expired = resolve(spark, self.store.path(folder))
+            file_system.delete(expired, True)
+            self._written.remove(folder)
+
+
+def _tail(chain: Chain) -> Chain:
+    """The last two folders, and every earlier one that those after it outweigh."""
+    start = len(chain) - 2
+    while start > 0 and chain[start - 1][1] <= sum(size for _, size in chain[start:]):
+        start -= 1
+    return chain[start:]

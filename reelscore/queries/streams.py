@@ -1,8 +1,8 @@
 """The streaming jobs, fed from the data folder's tables.
 
 Each works off what has arrived and returns its table. Run again with the same `output`, it goes on
-where it stopped. With an `interval` it keeps running instead. A `horizon`, such as `2 days`, bounds
-the event ids kept to recognise copies: rows received that long before the newest one are ignored.
+where it stopped. With an `interval` it keeps running instead. No row is ever too late to count.
+With `keep_versions`, a run removes its own files once that many batches have outdated them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +18,6 @@ from reelscore.streaming.ingest import ingest_rating_lines
 from reelscore.streaming.output import StreamOutput
 
 
-def _open_feed(spark: SparkSession, data_dir: str, horizon: str | None) -> DataFrame:
-    feed = stream_table(spark, data_dir, "rating_feed")
-    return feed.withWatermark("received_at", horizon) if horizon else feed
-
-
 def stream_ingest_rating_lines(
     spark: SparkSession,
     data_dir: str,
@@ -50,11 +45,11 @@ def stream_latest_ratings(
     *,
     output: str | None = None,
     interval: str | None = None,
-    horizon: str | None = None,
+    keep_versions: int = 0,
 ) -> DataFrame:
     """Keep each user's newest rating of each movie."""
-    feed = _open_feed(spark, data_dir, horizon)
-    target = StreamOutput(TableStore(spark, output), interval)
+    feed = stream_table(spark, data_dir, "rating_feed")
+    target = StreamOutput(TableStore(spark, output, keep_versions), interval)
     return activity.track_latest_ratings(feed, target).finish()
 
 
@@ -72,11 +67,11 @@ def stream_movie_effects(
     *,
     output: str | None = None,
     interval: str | None = None,
-    horizon: str | None = None,
+    keep_versions: int = 0,
 ) -> DataFrame:
     """Keep each movie's count, mean and penalised effect over the feed."""
-    feed = _open_feed(spark, data_dir, horizon)
-    target = StreamOutput(TableStore(spark, output), interval)
+    feed = stream_table(spark, data_dir, "rating_feed")
+    target = StreamOutput(TableStore(spark, output, keep_versions), interval)
     return activity.track_movie_effects(feed, target).finish()
 
 
@@ -94,12 +89,12 @@ def stream_daily_genre_means(
     *,
     output: str | None = None,
     interval: str | None = None,
-    horizon: str | None = None,
+    keep_versions: int = 0,
 ) -> DataFrame:
     """Keep the number and mean of ratings per day and genre."""
-    feed = _open_feed(spark, data_dir, horizon)
+    feed = stream_table(spark, data_dir, "rating_feed")
     movies, feed_so_far = read_tables(spark, data_dir, "movies", "rating_feed")
-    target = StreamOutput(TableStore(spark, output), interval)
+    target = StreamOutput(TableStore(spark, output, keep_versions), interval)
     return activity.track_daily_genre_means(feed, movies, target, feed_so_far).finish()
 
 
@@ -118,11 +113,11 @@ def stream_weekly_top_movies(
     *,
     output: str | None = None,
     interval: str | None = None,
-    horizon: str | None = None,
+    keep_versions: int = 0,
 ) -> DataFrame:
     """Keep a chart of each week's ten most rated movies, setting stale events aside."""
-    feed = _open_feed(spark, data_dir, horizon)
-    target = StreamOutput(TableStore(spark, output), interval)
+    feed = stream_table(spark, data_dir, "rating_feed")
+    target = StreamOutput(TableStore(spark, output, keep_versions), interval)
     return activity.track_weekly_chart(feed, target).finish()
 
 
@@ -167,15 +162,15 @@ def stream_daily_rmse(
     *,
     output: str | None = None,
     interval: str | None = None,
-    horizon: str | None = None,
+    keep_versions: int = 0,
 ) -> DataFrame:
     """Keep the daily error of the output's saved `model`, which is fitted first if need be."""
-    target = StreamOutput(TableStore(spark, output), interval)
+    target = StreamOutput(TableStore(spark, output, keep_versions), interval)
     model = EffectModel.load_or_fit(
         target.store.section("model"),
         lambda: fit_effects(read_table(spark, data_dir, "ratings"), MOVIE_USER),
     )
-    feed = _open_feed(spark, data_dir, horizon)
+    feed = stream_table(spark, data_dir, "rating_feed")
     feed_so_far = read_table(spark, data_dir, "rating_feed")
     return serving.track_daily_error(feed, model, target, feed_so_far).finish()
 
@@ -191,12 +186,17 @@ FROM fit GROUP BY ALL
 
 
 def stream_request_outcomes(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    interval: str | None = None,
+    keep_versions: int = 0,
 ) -> DataFrame:
     """Pair each request with the ratings that its user gave the movie within a day."""
     requests = stream_table(spark, data_dir, "score_requests")
     feed = stream_table(spark, data_dir, "rating_feed")
-    target = StreamOutput(TableStore(spark, output), interval)
+    target = StreamOutput(TableStore(spark, output, keep_versions), interval)
     return serving.match_outcomes(requests, feed, target).finish()
 
 

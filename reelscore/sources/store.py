@@ -2,23 +2,23 @@
 
 Overwriting a folder deletes the old rows before the new ones exist, so a job that stops midway
 leaves no table. Here each write goes to a new folder, `<root>/<table>/v000001` and so on, and
-counts once Spark has marked it with `_SUCCESS`. Readers take the newest such version. Nothing is
-ever deleted; `superseded` lists what a retention policy may expire.
+counts once Spark has marked it with `_SUCCESS`. Readers take the newest such version. By default
+nothing is ever deleted; `superseded` lists what a retention policy may expire.
 """
 
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelscore.session import map_concurrently
-from reelscore.sources.folders import list_names, path_exists
+from reelscore.sources.folders import list_names, path_exists, resolve
 from reelscore.sources.scratch import scratch_path
 
-PATCH_SUFFIX = "-patch"
-VERSION_NAME = re.compile(rf"v(\d+)(?:{PATCH_SUFFIX})?")
+VERSION_NAME = re.compile(r"v(\d+)")
 
 # RFC 4180 with a header. Null is an empty field and the empty string is "".
 CSV_DIALECT = {
@@ -37,11 +37,19 @@ READ_OPTIONS = {
 
 
 class TableStore:
-    """A folder of named tables. Without a `root` it lies in scratch space."""
+    """A folder of named tables. Without a `root` it lies in scratch space.
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    With `keep_versions`, a store removes the versions that it has itself written once that many
+    newer ones follow. It needs at least two, for readers that are still at the one before.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, keep_versions: int = 0):
+        if keep_versions < 0 or keep_versions == 1:
+            raise ValueError("keep_versions must be at least 2, or 0 to keep all")
         self.spark = spark
         self.root = root or scratch_path(spark)
+        self.keep_versions = keep_versions
+        self._written: dict[str, list[int]] = defaultdict(list)
 
     def path(self, name: str) -> str:
         """The folder that belongs to a name."""
@@ -49,15 +57,27 @@ class TableStore:
 
     def section(self, name: str) -> "TableStore":
         """A store in a subfolder, for tables that belong together."""
-        return TableStore(self.spark, self.path(name))
+        return TableStore(self.spark, self.path(name), self.keep_versions)
 
     def exists(self, name: str) -> bool:
         """Whether a whole version of the table has been written."""
-        return bool(self.live_versions(name))
+        return self.current_version(name) is not None
 
     def publish(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
-        """Make the rows the table's content, and return them as read back."""
-        return self.write_version(name, rows, file_format)
+        """Make the rows the table's content, and return them as read back.
+
+        The new folder comes after any that a stopped run left unfinished.
+        """
+        number = max(self._numbers(name), default=0) + 1
+        writer = (rows.coalesce(1) if rows.isLocal() else rows).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.save(self._folder(name, number), file_format, **WRITE_OPTIONS[file_format])
+        own = self._written[name]
+        own.append(number)
+        while 0 < self.keep_versions < len(own):
+            file_system, expired = resolve(self.spark, self._folder(name, own.pop(0)))
+            file_system.delete(expired, True)
+        return self._load(self._folder(name, number), file_format, rows.schema)
 
     def publish_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Publish independent tables side by side."""
@@ -68,51 +88,37 @@ class TableStore:
         self, name: str, file_format: str = "parquet", schema: StructType | None = None
     ) -> DataFrame:
         """The table's current content. CSV needs a `schema` to come back typed."""
-        versions = self.live_versions(name)
-        if not versions:
-            raise FileNotFoundError(f"no table at {self.path(name)}")
-        if len(versions) > 1:
-            raise ValueError(f"{name} has been upserted into; read it as a KeyedTable")
-        return self._load(versions[0], file_format, schema)
-
-    def current_version(self, name: str) -> str:
+        version = self.current_version(name)
+        if version is None:
+            raise FileNotFoundError(f"no table has been published at {self.path(name)}")
+        return self._load(f"{self.path(name)}/{version}", file_format, schema)
+
+    def current_version(self, name: str) -> str | None:
         """The name of the table's newest whole version, for `read_version`."""
-        return self.live_versions(name)[0].rpartition("/")[2]
+        for number in reversed(self._numbers(name)):
+            if path_exists(self.spark, f"{self._folder(name, number)}/_SUCCESS"):
+                return _version_name(number)
+        return None
 
     def read_version(self, name: str, version: str) -> DataFrame:
         """The content that a Parquet table had in one whole version."""
         return self._load(f"{self.path(name)}/{version}", "parquet", None)
 
-    def live_versions(self, name: str) -> list[str]:
-        """The folders that make up the table: its newest whole version, then any patches."""
-        live = []
-        for _, folder in reversed(self._versions(name)):
-            if path_exists(self.spark, f"{folder}/_SUCCESS"):
-                live.insert(0, folder)
-                if not folder.endswith(PATCH_SUFFIX):
-                    break
-        return live
-
     def superseded(self, name: str) -> list[str]:
         """The folders older than the table's current content."""
-        live = self.live_versions(name)
-        folders = [folder for _, folder in self._versions(name)]
-        return folders[: folders.index(live[0])] if live else []
+        current = int((self.current_version(name) or "v0")[1:])
+        return [self._folder(name, number) for number in self._numbers(name) if number < current]
 
-    def write_version(
-        self, name: str, rows: DataFrame, file_format: str = "parquet", is_patch: bool = False
-    ) -> DataFrame:
-        """Write the table's next folder, passing over any that a stopped run left unfinished."""
-        number = max((number for number, _ in self._versions(name)), default=0) + 1
-        folder = f"{self.path(name)}/v{number:06d}{PATCH_SUFFIX if is_patch else ''}"
-        writer = (rows.coalesce(1) if rows.isLocal() else rows).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(folder, file_format, **WRITE_OPTIONS[file_format])
-        return self._load(folder, file_format, rows.schema)
+    def _folder(self, name: str, number: int) -> str:
+        return f"{self.path(name)}/{_version_name(number)}"
 
-    def _versions(self, name: str) -> list[tuple[int, str]]:
+    def _numbers(self, name: str) -> list[int]:
         matches = map(VERSION_NAME.fullmatch, list_names(self.spark, self.path(name)))
-        return sorted((int(hit[1]), f"{self.path(name)}/{hit[0]}") for hit in matches if hit)
+        return sorted(int(hit[1]) for hit in matches if hit)
 
     def _load(self, folder: str, file_format: str, schema: StructType | None) -> DataFrame:
         return self.spark.read.load(folder, file_format, schema, **READ_OPTIONS[file_format])
+
+
+def _version_name(number: int) -> str:
+    return f"v{number:06d}"

@@ -7,40 +7,44 @@ from reelscore.functions.dates import utc_date, utc_week_start
 from reelscore.models.effects import DEFAULT_PENALTY, effect_from_totals
 from reelscore.operators.events import is_stale, latest_per_pair, rated_events
 from reelscore.operators.features import by_genre
-from reelscore.operators.keyed_table import KeyedTable
-from reelscore.operators.lookup import lookup, measured
+from reelscore.operators.keyed_table import KeyedTable, Upserted, key_bucket
+from reelscore.operators.lookup import lookup
 from reelscore.operators.ranking import top_k_with_ties
 from reelscore.operators.totals import mean_rating, overall_mean, rating_totals
+from reelscore.sources.store import TableStore
 from reelscore.sources.tables import ID_COLUMNS
 from reelscore.streaming.output import RunningJob, StreamOutput
 
 
 def track_latest_ratings(feed: DataFrame, output: StreamOutput) -> RunningJob:
     """Keep `latest_ratings`: per user and movie, the newest event and the number of events."""
-    table = KeyedTable(output.store, "latest_ratings", ID_COLUMNS)
+    table = KeyedTable(output.store, "latest_ratings", ID_COLUMNS, key_bucket(*ID_COLUMNS))
     return output.upsert(table, latest_per_pair(rated_events(feed)))
 
 
 def track_movie_effects(
     feed: DataFrame, output: StreamOutput, penalty: float = DEFAULT_PENALTY
 ) -> RunningJob:
-    """Keep `movie_effects`: each movie's count, mean and penalised effect.
+    """Keep `movie_totals`, from which `read_movie_effects` serves the current effects.
 
-    Every event moves the overall mean and with it every effect. So the stream keeps the totals
-    per movie, and the effects are derived from them after each batch.
+    Every event moves the overall mean and with it every effect. Storing the effects would mean
+    rewriting all movies for each batch, whereas only the batch's own movies have new totals.
     """
-    store = output.store
-    table = KeyedTable(store, "movie_totals", ["movie_id"])
+    totals = rating_totals(rated_events(feed), "movie_id").drop("n_rows")
+    job = output.upsert(_movie_totals(output.store), totals)
+    return RunningJob(job.queries, lambda: read_movie_effects(output.store, penalty))
 
-    def publish_effects(_changes: DataFrame) -> None:
-        totals = table.read()
-        _, mean = overall_mean(totals)
-        effect = effect_from_totals(mean, penalty).alias("movie_effect")
-        store.publish("movie_effects", totals.select("movie_id", "n", mean_rating(), effect))
 
-    totals = rating_totals(rated_events(feed), "movie_id").drop("n_rows")
-    job = output.upsert(table, totals, then=publish_effects)
-    return RunningJob(job.queries, lambda: store.read("movie_effects"))
+def read_movie_effects(store: TableStore, penalty: float = DEFAULT_PENALTY) -> DataFrame:
+    """Each movie's count, mean and penalised effect, as of the last batch."""
+    totals = _movie_totals(store).read()
+    _, mean = overall_mean(totals)
+    effect = effect_from_totals(mean, penalty).alias("movie_effect")
+    return totals.select("movie_id", "n", mean_rating(), effect)
+
+
+def _movie_totals(store: TableStore) -> KeyedTable:
+    return KeyedTable(store, "movie_totals", ["movie_id"], key_bucket("movie_id"))
 
 
 def track_daily_genre_means(
@@ -63,15 +67,14 @@ def track_weekly_chart(feed: DataFrame, output: StreamOutput, k: int = 10) -> Ru
 
     Stale events go to `stale_events` instead. Staleness follows from the event's own two times,
     not from a watermark, so it does not depend on what else has arrived. Only the weeks that a
-    batch touches are ranked again.
+    batch touches are read and ranked again.
     """
-    counts = KeyedTable(output.store, "weekly_counts", ["week_start", "movie_id"])
-    chart = KeyedTable(output.store, "weekly_chart", ["week_start"])
+    week = F.unix_date("week_start")
+    counts = KeyedTable(output.store, "weekly_counts", ["week_start", "movie_id"], week)
+    chart = KeyedTable(output.store, "weekly_chart", ["week_start"], week)
 
-    def rank_touched_weeks(changes: DataFrame) -> None:
-        weeks = changes.select("week_start").distinct()
-        touched = lookup(counts.read(), measured(weeks), "week_start", "left_semi")
-        chart.upsert(top_k_with_ties(touched, "n", k, group="week_start"))
+    def rank_touched_weeks(changes: Upserted) -> None:
+        chart.upsert(top_k_with_ties(counts.read(changes.partitions), "n", k, group="week_start"))
 
     fresh = rated_events(feed.where(~is_stale()))
     weekly = fresh.groupBy(utc_week_start(F.col("ts")).alias("week_start"), "movie_id")

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from reelscore.operators.keyed_table import KeyedTable
+from reelscore.operators.keyed_table import KeyedTable, Upserted
 from reelscore.session import suitable_partitions
 from reelscore.sources.store import TableStore
 
@@ -58,10 +58,10 @@ class StreamOutput:
     def upsert(
         self,
         table: KeyedTable,
-        aggregate: DataFrame,
-        then: Callable[[DataFrame], object] | None = None,
+        rows: DataFrame,
+        then: Callable[[Upserted], object] | None = None,
     ) -> RunningJob:
-        """Upsert the changed rows of a streaming aggregate, and pass them to `then`.
+        """Upsert the rows of a stream, or the changed ones of an aggregate; pass them to `then`.
 
         The rows hold whole values and not increments, so a batch that is replayed does no harm.
         """
@@ -71,7 +71,7 @@ class StreamOutput:
             if then:
                 then(written)
 
-        writer = aggregate.writeStream.outputMode("update").foreachBatch(write)
+        writer = rows.writeStream.outputMode("update").foreachBatch(write)
         return RunningJob([self._start(table.name, writer)], table.read)
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:

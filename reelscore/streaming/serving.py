@@ -4,29 +4,29 @@ Where a job takes a `profile`, that is a batch of typical rows of its stream, by
 with the model spot hot users and movies.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscore.functions.dates import SECONDS_PER_DAY, utc_date
+from reelscore.functions.dates import SECONDS_PER_DAY, epoch_day, utc_date
 from reelscore.models.effects import EffectModel
-from reelscore.models.metrics import rmse
+from reelscore.models.metrics import is_cold, rmse
 from reelscore.operators.events import rated_events
 from reelscore.operators.features import with_rating_year
-from reelscore.operators.keyed_table import KeyedTable
-from reelscore.sources.tables import ID_COLUMNS
+from reelscore.operators.keyed_table import KeyedTable, Upserted
+from reelscore.operators.lookup import lookup
+from reelscore.operators.totals import rated
+from reelscore.sources.tables import ID_COLUMNS, RATING_COLUMNS
 from reelscore.streaming.output import RunningJob, StreamOutput
 
 
-def _is_cold() -> Column:
-    return F.isnull("user_effect") | F.isnull("movie_effect")
-
-
 def answer_requests(
     requests: DataFrame, model: EffectModel, output: StreamOutput, profile: DataFrame | None = None
 ) -> RunningJob:
     """Append to `answers` a prediction for every request, using whichever effects are known."""
     predicted = model.predict(with_rating_year(requests), unseen="zero", profile=profile)
-    answers = predicted.select("request_id", *ID_COLUMNS, "prediction", _is_cold().alias("is_cold"))
+    answers = predicted.select("request_id", *ID_COLUMNS, "prediction", is_cold().alias("is_cold"))
     return output.append("answers", answers)
 
 
@@ -40,10 +40,10 @@ def track_daily_error(
     scored = model.predict(with_rating_year(rated_events(feed)), unseen="zero", profile=profile)
     received_date = utc_date(F.unix_seconds("received_at")).alias("received_date")
     errors = scored.groupBy(received_date).agg(
-        F.count_if(~_is_cold()).alias("n_scored"),
-        F.count_if(_is_cold()).alias("n_cold"),
-        rmse(F.when(~_is_cold(), F.col("prediction"))).alias("rmse"),
-        rmse(F.when(~_is_cold(), model.prediction(n_effects=0))).alias("baseline_rmse"),
+        F.count_if(~is_cold()).alias("n_scored"),
+        F.count_if(is_cold()).alias("n_cold"),
+        rmse(F.when(~is_cold(), F.col("prediction"))).alias("rmse"),
+        rmse(F.when(~is_cold(), model.prediction(n_effects=0))).alias("baseline_rmse"),
     )
     return output.upsert(KeyedTable(output.store, "daily_error", ["received_date"]), errors)
 
@@ -54,23 +54,48 @@ def match_outcomes(
     output: StreamOutput,
     max_wait_seconds: int = SECONDS_PER_DAY,
 ) -> RunningJob:
-    """Append to `outcomes` each request with every rating of its pair that follows it in time.
+    """Add to `outcomes` each request with every rating of its pair that follows it in time.
+
+    Either side may come any time later, so both are kept, in a table with a partition per day
+    rather than as stream state. A batch is joined with just the days within its reach. Rows and
+    pairs are stored under their ids, so copies and replayed batches change nothing.
+    """
+    ids, day = ["request_id", "event_id"], epoch_day(F.col("ts"))
+    history = KeyedTable(output.store, "requests_and_events", ids, day)
+    outcomes = KeyedTable(output.store, "outcomes", ids, day)
+    reach = math.ceil(max_wait_seconds / SECONDS_PER_DAY)
+
+    def match(new: Upserted) -> None:
+        days = {touched + by for touched in new.partitions for by in range(-reach, reach + 1)}
+        old_requests, old_events = _sides(history.read(days), max_wait_seconds)
+        new_requests, new_events = _sides(new.rows, max_wait_seconds)
+        keys = [*ID_COLUMNS, "period"]
+        pairs = (
+            lookup(old_requests, new_events, keys, "inner")
+            .unionByName(lookup(old_events, new_requests, keys, "inner"))
+            .withColumn("wait_seconds", F.col("ts") - F.col("asked_ts"))
+            .where(F.col("wait_seconds").between(0, max_wait_seconds))
+        )
+        outcomes.upsert(pairs.select(*ids, *ID_COLUMNS, "rating", "wait_seconds", "ts").distinct())
+
+    asked = requests.where("user_id IS NOT NULL").select("request_id", *ID_COLUMNS, "ts")
+    events = rated(feed).where("ts IS NOT NULL").select("event_id", *RATING_COLUMNS)
+    job = output.upsert(history, asked.unionByName(events, allowMissingColumns=True), then=match)
+    return RunningJob(job.queries, lambda: outcomes.read().drop("ts"))
+
+
+def _sides(rows: DataFrame, max_wait_seconds: int) -> tuple[DataFrame, DataFrame]:
+    """The requests and the events among the rows, each with the `period` in which it can match.
 
     Time is cut into periods as long as the wait, and a request can only match in its own period
-    and the next. Joining on the period too spreads a busy pair's rows over many keys.
+    and the next. Joining on the period too keeps a busy pair's rows from all meeting each other.
     """
     period = F.floor(F.col("ts") / max(max_wait_seconds, 1))
-    asked = requests.where("user_id IS NOT NULL").select(
+    requests = rows.where("request_id IS NOT NULL").select(
         "request_id",
         *ID_COLUMNS,
         F.col("ts").alias("asked_ts"),
         F.explode(F.array(period, period + 1)).alias("period"),
     )
-    events = rated_events(feed.where("ts IS NOT NULL")).withColumn("period", period)
-    outcomes = (
-        asked.join(events, [*ID_COLUMNS, "period"])
-        .withColumn("wait_seconds", F.col("ts") - F.col("asked_ts"))
-        .where(F.col("wait_seconds").between(0, max_wait_seconds))
-        .select("request_id", "event_id", *ID_COLUMNS, "rating", "wait_seconds")
-    )
-    return output.append("outcomes", outcomes)
+    events = rows.where("event_id IS NOT NULL").drop("request_id").withColumn("period", period)
+    return requests, events

@@ -7,8 +7,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from reelscore.operators.keyed_table import KeyedTable
+from reelscore.session import map_concurrently
 from reelscore.sources.folders import path_exists
-from reelscore.sources.scratch import checkpoint_root, materialize, release
+from reelscore.sources.scratch import checkpoint_root, materialize, release, scratch_scope
+from reelscore.sources.store import TableStore
 from reelscore.sources.tables import local_table
 from tests.support import assert_same_rows, rows_of
 
@@ -52,14 +54,35 @@ def test_upserts_replace_all_rows_of_a_key_and_are_compacted(spark, store):
         ([], [("a", 4), ("b", 7), ("b", 7), (None, 6)]),
         ([("b", 8)], [("a", 4), ("b", 8), (None, 6)]),
     ]
-    n_folders = []
     for changes, expected in steps:
         table.upsert(local_table(spark, changes, "key string, value int"))
         assert_same_rows(table.read(), expected)
-        n_folders.append(len(store.live_versions("chart")))
-    assert n_folders == [1, 2, 3, 1, 2]
-    with pytest.raises(ValueError, match="KeyedTable"):
-        store.read("chart")
+    assert_same_rows(KeyedTable(store, "chart", ["key"]).read(), expected)
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+
+
+def test_small_patches_never_have_a_large_table_rewritten(spark, store):
+    table = KeyedTable(store, "numbers", ["id"], max_patches=2)
+    first_files = set(table.upsert(spark.range(50_000)).rows.inputFiles())
+    for number in range(4):
+        table.upsert(spark.range(number, number + 1))
+    assert first_files < set(table.read().inputFiles()) and table.read().count() == 50_000
+
+
+def test_retention_removes_only_versions_that_the_store_wrote_itself(spark, store):
+    store.publish("numbers", spark.range(1))
+    tidy = TableStore(spark, store.root, keep_versions=2)
+    for size in (2, 3, 4):
+        tidy.publish("numbers", spark.range(size))
+    folders = sorted(folder.name for folder in Path(store.path("numbers")).iterdir())
+    assert folders == ["v000001", "v000003", "v000004"] and store.read("numbers").count() == 4
+
+
+def test_a_scope_frees_the_scratch_tables_that_it_does_not_keep(spark):
+    with scratch_scope(spark) as keep:
+        (freed,) = map_concurrently(spark, materialize, [spark.range(3)])
+        kept = keep(materialize(freed))
+    assert not path_exists(spark, freed.inputFiles()[0]) and kept.count() == 3
 
 
 def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
