@@ -66,7 +66,7 @@ def _read_options(job: Callable[..., DataFrame], settings: Sequence[str]) -> dic
         if name not in defaults:
             raise ValueError(f"{job.__name__} has no option {name}")
         if isinstance(defaults[name], tuple):
-            options[name] = text.split(",")
+            options[name] = [type(defaults[name][0])(piece) for piece in text.split(",")]
         else:
             options[name] = text if defaults[name] is None else type(defaults[name])(text)
     return options
