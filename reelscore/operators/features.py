@@ -5,7 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscore.functions.catalogue import clean_title, genre_pieces, movie_age, release_year
+from reelscore.functions.catalogue import (
+    BASE_YEAR,
+    clean_title,
+    genre_pieces,
+    movie_age,
+    release_year,
+)
 from reelscore.functions.dates import utc_year
 from reelscore.operators.lookup import lookup
 
@@ -20,11 +26,10 @@ def with_release_year(rows: DataFrame) -> DataFrame:
     return rows.withColumn("release_year", release_year(F.col("title")))
 
 
-def with_title_features(rows: DataFrame) -> DataFrame:
+def with_title_features(rows: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
     """Move the year out of the raw `title` into `release_year`, and add `movie_age`."""
-    return with_release_year(rows).withColumns(
-        {"title": clean_title(F.col("title")), "movie_age": movie_age(F.col("release_year"))}
-    )
+    title, age = clean_title(F.col("title")), movie_age(F.col("release_year"), base_year)
+    return with_release_year(rows).withColumns({"title": title, "movie_age": age})
 
 
 def with_rating_year(rows: DataFrame) -> DataFrame:
@@ -32,14 +37,16 @@ def with_rating_year(rows: DataFrame) -> DataFrame:
     return rows.withColumn("rating_year", utc_year(F.col("ts")))
 
 
-def with_features(rows: DataFrame, movies: DataFrame | None = None) -> DataFrame:
+def with_features(
+    rows: DataFrame, movies: DataFrame | None = None, base_year: int = BASE_YEAR
+) -> DataFrame:
     """Add all features to base rows, or to bare ratings if the catalogue is given.
 
     With the catalogue, each title is cut once rather than once per rating.
     """
     if movies is None:
-        return with_rating_year(with_title_features(rows))
-    return with_rating_year(enrich(rows, with_title_features(movies)))
+        return with_rating_year(with_title_features(rows, base_year))
+    return with_rating_year(enrich(rows, with_title_features(movies, base_year)))
 
 
 def release_years(movies: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ Most start from `totals`: a row per movie with its rating totals, raw `title` an
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscore.functions.catalogue import movie_age
+from reelscore.functions.catalogue import BASE_YEAR, movie_age
 from reelscore.operators.distributions import box_statistics, histogram
 from reelscore.operators.features import (
     by_genre,
@@ -18,7 +18,7 @@ from reelscore.operators.features import (
 )
 from reelscore.operators.ranking import comparable, top_k, top_k_with_ties, with_position
 from reelscore.operators.totals import mean_rating, pooled_means, rated, rating_totals
-from reelscore.operators.trends import local_trend, spline_trend
+from reelscore.operators.trends import BAND, local_trend, spline_trend
 from reelscore.sources.tables import RATING_COLUMNS
 
 # The report's standard sizes and cut-offs.
@@ -41,16 +41,18 @@ def top_titles(totals: DataFrame, k: int = TOP_MOVIES) -> DataFrame:
     return placed.select(F.col("position").cast("int"), "title", "n_reviews")
 
 
-def rating_rates(totals: DataFrame, first_year: int = FIRST_RATE_YEAR) -> DataFrame:
+def rating_rates(
+    totals: DataFrame, first_year: int = FIRST_RATE_YEAR, base_year: int = BASE_YEAR
+) -> DataFrame:
     """Each recent movie's mean and its ratings per year of age, which is null at age 0."""
-    recent = released_since(with_title_features(totals.where("n > 0")), first_year)
+    recent = released_since(with_title_features(totals.where("n > 0"), base_year), first_year)
     rate = F.try_divide("n", "movie_age").alias("rate")
     return recent.select("movie_id", "n", "movie_age", "title", mean_rating(), rate)
 
 
-def release_year_means(totals: DataFrame) -> DataFrame:
+def release_year_means(totals: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
     """The number and mean of ratings per release year, and so per movie age."""
-    return pooled_means(with_title_features(totals), "release_year", "movie_age")
+    return pooled_means(with_title_features(totals, base_year), "release_year", "movie_age")
 
 
 def rating_year_means(ratings: DataFrame) -> DataFrame:
@@ -96,9 +98,9 @@ def release_year_curve(means: DataFrame) -> DataFrame:
 
 def rating_year_curve(means: DataFrame) -> DataFrame:
     """Smooth `rating_year_means`."""
-    return local_trend(means, "rating_year", "mean_rating")
+    return local_trend(means, "rating_year", "mean_rating").drop(*BAND)
 
 
 def rating_rate_curve(rates: DataFrame) -> DataFrame:
     """Smooth the mean rating against the rate of `rating_rates`, with one point per movie."""
-    return spline_trend(rates, "rate", "mean_rating")
+    return spline_trend(rates, "rate", "mean_rating").drop(*BAND)

@@ -12,9 +12,10 @@ from functools import reduce
 from itertools import accumulate, groupby
 from operator import itemgetter, or_
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelscore.operators.lookup import measured
 from reelscore.operators.ranking import with_running_total
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -57,49 +58,61 @@ def quantile_ranks(probabilities: Sequence[float]) -> RankChoice:
     }
 
 
-def select_ranks(rows: DataFrame, order: Sequence[str], choose: RankChoice) -> Selection:
-    """Find the keys at the chosen ranks, sorting by the `order` columns with nulls first."""
-    tallies = rows.groupBy(*order).agg(F.count("*").alias("_copies"))
-    found = tallies.limit(MAX_COLLECTED_TALLIES + 1).collect()
-    if not found:
-        return Selection(0, {})
+def select_ranks(
+    rows: DataFrame, order: Sequence[str], choose: RankChoice, size: int | None = None
+) -> Selection:
+    """Find the keys at the chosen ranks, sorting by the `order` columns with nulls first.
 
-    if len(found) <= MAX_COLLECTED_TALLIES:
-        found.sort(key=lambda tally: [(value is not None, value) for value in tally])
-        ends = list(accumulate(tally["_copies"] for tally in found))
-        size = ends[-1]
-    else:
-        size, found = _tallies_at_ranks(tallies, order, choose)
-        ends = [tally["_end"] for tally in found]
+    Giving the number of rows as `size` saves counting the tallies.
+    """
+    tallies, n_tallies = rows.groupBy(*order).agg(F.count("*").alias("_copies")), size
+    if size is None:
+        tallies = measured(tallies)
+        first = tallies.take(MAX_COLLECTED_TALLIES + 1)
+        if len(first) <= MAX_COLLECTED_TALLIES:
+            return select_from_tallies(first, choose)
+        n_tallies, size = tallies.agg(F.count("*"), F.sum("_copies")).first()
+    if n_tallies <= MAX_COLLECTED_TALLIES:
+        return select_from_tallies(tallies.collect(), choose)
+
+    running = with_running_total(tallies, order, F.col("_copies"), "_end")
+    wanted = _any(F.expr(f"{rank} BETWEEN _end - _copies AND _end - 1") for rank in choose(size))
+    found = sorted(running.where(wanted).collect(), key=itemgetter("_end"))
+    return _selection([row[:-1] for row in found], [row[-1] for row in found], size, choose)
+
+
+def select_from_tallies(tallies: Iterable[tuple], choose: RankChoice) -> Selection:
+    """`select_ranks` for tallies that are at hand, each a key followed by its number of copies."""
+    found = sorted(tallies, key=lambda tally: [(value is not None, value) for value in tally])
+    ends = list(accumulate(tally[-1] for tally in found))
+    return _selection(found, ends, ends[-1], choose) if found else Selection(0, {})
 
+
+def _selection(tallies: list[tuple], ends: list[int], size: int, choose: RankChoice) -> Selection:
     at_rank = {}
     for rank in choose(size):
         place = bisect_right(ends, rank)
-        key, copies = found[place][: len(order)], found[place]["_copies"]
-        at_rank[rank] = RankedKey(key, rank - (ends[place] - copies), copies)
+        *key, copies = tallies[place]
+        at_rank[rank] = RankedKey(tuple(key), rank - (ends[place] - copies), copies)
     return Selection(size, at_rank)
 
 
-def _tallies_at_ranks(
-    tallies: DataFrame, order: Sequence[str], choose: RankChoice
-) -> tuple[int, list[Row]]:
-    """Rank many tallies on the cluster and fetch those that hold a chosen rank, in order."""
-    running = with_running_total(tallies, order, F.col("_copies"), "_end")
-    (size,) = running.agg(F.sum("_copies")).first()
-    wanted = _any(F.expr(f"{rank} BETWEEN _end - _copies AND _end - 1") for rank in choose(size))
-    return size, sorted(running.where(wanted).collect(), key=itemgetter("_end"))
-
-
 def select_ranks_by_group(
-    rows: DataFrame, group: str, order: Sequence[str], bucket: Column, choose: RankChoice
+    rows: DataFrame,
+    group: str,
+    order: Sequence[str],
+    bucket: Column,
+    choose: RankChoice,
+    counts: Iterable[tuple[Hashable, int, int]] | None = None,
 ) -> dict[Hashable, Selection]:
     """`select_ranks` within each of a few groups, for keys with many distinct values.
 
     `bucket` must take a bounded number of values and must not fall as the key rises. One pass
-    counts the buckets, and only those that hold a chosen rank are then looked into.
+    counts the buckets, unless `counts` already gives each `(group, bucket, n)`, and only those
+    that hold a chosen rank are then looked into.
     """
     rows = rows.withColumn("_bucket", bucket)
-    counts = sorted(rows.groupBy(group, "_bucket").count().collect())
+    counts = sorted(rows.groupBy(group, "_bucket").count().collect() if counts is None else counts)
 
     sizes, places, conditions, n_kept = {}, {}, [], 0
     for label, group_counts in groupby(counts, itemgetter(0)):
@@ -113,7 +126,8 @@ def select_ranks_by_group(
                 conditions.append((F.col(group) == label) & (F.col("_bucket") == value))
                 n_kept += n
 
-    kept = select_ranks(rows.where(_any(conditions)), [group, *order], lambda _: places.values())
+    narrowed = rows.where(_any(conditions))
+    kept = select_ranks(narrowed, [group, *order], lambda _: places.values(), size=n_kept)
     selections = {label: Selection(size, {}) for label, size in sizes.items()}
     for (label, rank), place in places.items():
         found = kept.at_rank[place]

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property, reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from reelscore.operators.selection import (
     RankedKey,
     Selection,
     quantile_ranks,
+    select_from_tallies,
     select_ranks,
     select_ranks_by_group,
 )
@@ -37,6 +39,7 @@ TEST_SEED = 157
 # How many hex digits of the hash are stored with each row. Hashing is the costliest step, so only
 # the rows that share these digits with a stratum's last held row are ever hashed again.
 BUCKET_DIGITS = 3
+MAX_JOINT_TALLIES = 128 * 16**BUCKET_DIGITS
 COPIES_PER_TASK = 100_000
 
 
@@ -90,14 +93,14 @@ def hold_out(
     )
 
 
-def hold_out_validation(ratings: DataFrame, tie_break: Sequence[str] = ()) -> Holdout:
+def hold_out_validation(ratings: DataFrame) -> Holdout:
     """The standard split into dev and validation, with cold rows returned to dev."""
-    return hold_out(ratings, VALIDATION_SHARE, VALIDATION_SEED, tie_break).with_cold_returned()
+    return hold_out(ratings, VALIDATION_SHARE, VALIDATION_SEED).with_cold_returned()
 
 
-def hold_out_test(ratings: DataFrame, tie_break: Sequence[str] = ()) -> Holdout:
+def hold_out_test(ratings: DataFrame) -> Holdout:
     """The standard split into train and held rows, of which the scorable ones are the test."""
-    return hold_out(ratings, TEST_SHARE, TEST_SEED, tie_break)
+    return hold_out(ratings, TEST_SHARE, TEST_SEED)
 
 
 def label_holdout(
@@ -106,37 +109,74 @@ def label_holdout(
     """Add `stratum` and `is_held` to the rated rows, holding `ceil(share * size)` per stratum.
 
     Strata are the rating's quartile ranges, closed on the right. Rows of one user and movie are
-    drawn by rating, then by the `tie_break` columns, then by the others, with nulls first.
+    drawn together: by rating, then by the `tie_break` columns, then by the others, nulls first.
     """
+    return _label(rated(ratings), share, pair_hash(seed), tie_break)
+
+
+def label_random_rows(ratings: DataFrame, share: float, seed: int) -> DataFrame:
+    """Like `label_holdout`, but each row is drawn by itself, even among identical ones."""
+    numbered = _number_copies(rated(ratings))
+    draw = F.md5(F.concat_ws(":", F.lit(seed), *numbered.columns))
+    return _label(numbered, share, draw).drop("_copy")
+
+
+def _number_copies(rows: DataFrame) -> DataFrame:
+    """Tell identical rows apart by a `_copy` from 0. A large block of them takes many tasks."""
+    tallies = rows.groupBy(*rows.columns).agg(F.count("*").alias("_n"))
+    runs = tallies.withColumn("_first", F.expr(f"explode(sequence(0, _n - 1, {COPIES_PER_TASK}L))"))
+    spread = runs.where("_first > 0").repartition(shuffle_partitions(rows.sparkSession), "_first")
+    copy = F.expr(f"explode(sequence(_first, least(_first + {COPIES_PER_TASK}, _n) - 1)) AS _copy")
+    return runs.where("_first = 0").union(spread).select(*rows.columns, copy)
+
+
+def _label(
+    ratings: DataFrame, share: float, draw: Column, tie_break: Sequence[str] = ()
+) -> DataFrame:
+    """Hold the first rows of each stratum in the order of `draw`, a hash in hex digits."""
     if not 0 < share <= 1:
         raise ValueError(f"share must be above 0 and at most 1, not {share}")
     # As a double, 0.07 of 100 rows would round up to 8.
     exact_share = Fraction(str(share))
 
-    bucket = F.conv(F.substring(pair_hash(seed), 1, BUCKET_DIGITS), 16, 10).cast("int")
-    rows = materialize(rated(ratings).withColumn("_bucket", bucket))
-    spread = select_ranks(rows, ["rating"], quantile_ranks((0, *QUARTILES)))
-    rows = rows.withColumn("stratum", _stratum(spread))
+    bucket = F.conv(F.substring(draw, 1, BUCKET_DIGITS), 16, 10).cast("int")
+    rows = materialize(ratings.withColumn("_bucket", bucket))
+    breaks, bucket_counts = _breaks_and_bucket_counts(rows)
+    stratum = sum(((F.col("rating") > edge).cast("int") for edge in breaks), F.lit(0))
+    rows = rows.withColumn("stratum", stratum)
 
     details = list(dict.fromkeys(["rating", *tie_break, *ratings.columns]))
     quotas = select_ranks_by_group(
-        rows.withColumn("_draw", pair_hash(seed)),
+        rows.withColumn("_draw", draw),
         "stratum",
         ["_draw", *details],
         F.col("_bucket"),
         lambda size: [math.ceil(exact_share * size) - 1],
+        bucket_counts,
     )
     cuts = {stratum: cut for stratum, quota in quotas.items() for cut in quota.at_rank.values()}
-    labelled = _label_up_to(rows, pair_hash(seed), details, cuts)
-    return labelled.select(*ratings.columns, "stratum", "is_held")
+    return _label_up_to(rows, draw, details, cuts).select(*ratings.columns, "stratum", "is_held")
+
+
+def _breaks_and_bucket_counts(rows: DataFrame) -> tuple[list[float], list[tuple] | None]:
+    """The distinct quartiles above the lowest rating, and each `(stratum, bucket, n)`.
+
+    On a scale of stars one small aggregate gives both. On a finer scale there are no counts yet.
+    """
+    wanted = quantile_ranks((0, *QUARTILES))
+    tallies = rows.groupBy("rating", "_bucket").count().limit(MAX_JOINT_TALLIES + 1).toArrow()
+    if len(tallies) > MAX_JOINT_TALLIES:
+        return _breaks(select_ranks(rows, ["rating"], wanted)), None
+    tallies = tallies.to_pandas()
+    breaks = _breaks(select_from_tallies(tallies.groupby("rating")["count"].sum().items(), wanted))
+    counts = tallies.groupby([np.searchsorted(breaks, tallies.rating), "_bucket"])["count"].sum()
+    return breaks, [(*key, n) for key, n in counts.items()]
 
 
-def _stratum(spread: Selection) -> Column:
-    """The number of distinct quartiles strictly between the lowest rating and the row's."""
+def _breaks(spread: Selection) -> list[float]:
     if not spread.size:
-        return F.lit(0)
-    breaks = {spread.quantile(probability) for probability in QUARTILES} - {spread.quantile(0)}
-    return sum(((F.col("rating") > edge).cast("int") for edge in sorted(breaks)), F.lit(0))
+        return []
+    return sorted(set(map(spread.quantile, QUARTILES)) - {spread.quantile(0)})
 
 
 def _label_up_to(

@@ -1,45 +1,23 @@
 """The numbers behind the report's charts: histograms, box plots and trend curves."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reelscore.models.effects import MOVIE_USER_YEAR, effect_kind, fit_effects
+from reelscore.models.diagnostics import EFFECT_BINS, bin_effects
+from reelscore.models.effects import MOVIE_USER_YEAR, fit_effects
 from reelscore.operators import profile
-from reelscore.operators.distributions import histogram
 from reelscore.operators.features import release_years
 from reelscore.operators.totals import movie_totals, rating_totals
 from reelscore.queries import sql_parts as sql
-from reelscore.session import map_concurrently
 from reelscore.sources.tables import read_table, read_tables
 
 
-def _histogram_sql(values: str, width: str, edge: str = "{}") -> str:
-    return f"""
-SELECT bin, {edge.format("origin + bin * w")} AS lower_edge,
-       {edge.format("origin + (bin + 1) * w")} AS upper_edge, coalesce(n, 0) AS n
-FROM (
-    WITH sized AS (
-        SELECT x, low, CAST(coalesce(nullif({width}, 0), 0.1) AS DOUBLE) AS w
-        FROM (SELECT x, min(x) OVER () AS low, max(x) OVER () AS high FROM ({values}))),
-    counts AS (
-        SELECT w, origin, greatest(ceil((x - origin) / w - 1e-8) - 1, 0) AS own_bin, count(*) AS n
-        FROM (SELECT *, w / 2 + w * floor((low - w / 2) / w) AS origin FROM sized) GROUP BY ALL),
-    bins AS (
-        SELECT w, origin, CAST(unnest(range(CAST(max(own_bin) AS BIGINT) + 1)) AS INTEGER) AS bin
-        FROM counts GROUP BY w, origin)
-    SELECT bins.*, n FROM bins LEFT JOIN counts ON bin = own_bin)
-"""
-
-
 def movie_popularity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bin the movies by their number of rows, on a logarithmic scale."""
     ratings = read_table(spark, data_dir, "ratings")
     return profile.activity_histogram(rating_totals(ratings, "movie_id"))
 
 
-MOVIE_POPULARITY_HISTOGRAM_SQL = _histogram_sql(
+MOVIE_POPULARITY_HISTOGRAM_SQL = sql.histogram(
     "SELECT log10(count(*)) AS x FROM ratings GROUP BY movie_id", "(high - low) / 29", "pow(10, {})"
 )
 
@@ -50,7 +28,7 @@ def user_activity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.activity_histogram(rating_totals(ratings, "user_id"))
 
 
-USER_ACTIVITY_HISTOGRAM_SQL = _histogram_sql(
+USER_ACTIVITY_HISTOGRAM_SQL = sql.histogram(
     "SELECT log10(count(*)) AS x FROM ratings GROUP BY user_id", "(high - low) / 29", "pow(10, {})"
 )
 
@@ -60,7 +38,7 @@ def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.star_histogram(read_table(spark, data_dir, "ratings"))
 
 
-RATING_HISTOGRAM_SQL = _histogram_sql(
+RATING_HISTOGRAM_SQL = sql.histogram(
     "SELECT rating AS x FROM ratings WHERE rating IS NOT NULL", "0.25"
 )
 
@@ -70,32 +48,21 @@ def user_mean_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.mean_histogram(rating_totals(read_table(spark, data_dir, "ratings"), "user_id"))
 
 
-USER_MEAN_HISTOGRAM_SQL = _histogram_sql(
+USER_MEAN_HISTOGRAM_SQL = sql.histogram(
     "SELECT avg(rating) AS x FROM ratings WHERE rating IS NOT NULL GROUP BY user_id",
     "(high - low) / 29",
 )
 
 
-def effect_histograms(spark: SparkSession, data_dir: str, *, bins: int = 20) -> DataFrame:
+def effect_histograms(spark: SparkSession, data_dir: str, *, bins: int = EFFECT_BINS) -> DataFrame:
     """Bin the unpenalised movie, user and year effects, each kind on its own scale."""
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
-    model = fit_effects(ratings, MOVIE_USER_YEAR, 0.0, release_years(movies))
-
-    def binned(key: str) -> DataFrame:
-        counts = histogram(model.effects(key), F.col("effect"), bins=bins)
-        return counts.select(F.lit(effect_kind(key)).alias("kind"), "*")
-
-    return reduce(DataFrame.union, map_concurrently(spark, binned, MOVIE_USER_YEAR))
+    return bin_effects(fit_effects(ratings, MOVIE_USER_YEAR, 0.0, release_years(movies)), bins)
 
 
 EFFECT_HISTOGRAMS_SQL = f"""
 WITH {sql.BASE}, {sql.effects("fit", "rated", "rated", MOVIE_USER_YEAR, "[0]")}
-SELECT 'movie' AS kind, *
-FROM ({_histogram_sql("SELECT effect AS x FROM fit_1", "(high - low) / 19")})
-UNION ALL SELECT 'user', *
-FROM ({_histogram_sql("SELECT effect AS x FROM fit_2", "(high - low) / 19")})
-UNION ALL SELECT 'year', *
-FROM ({_histogram_sql("SELECT effect AS x FROM fit_3", "(high - low) / 19")})
+{sql.effect_histograms("fit")}
 """
 
 

@@ -1,5 +1,6 @@
 """Scoring and tuning single models on ratings that they were not fitted on."""
 
+from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from reelscore.models.evaluation import (
 )
 from reelscore.models.metrics import N_RESAMPLES, bootstrap_rmse
 from reelscore.models.tuning import (
+    PENALTIES,
     cross_validate,
     penalty_grid,
     score_candidates,
@@ -24,15 +26,17 @@ from reelscore.models.tuning import (
     tuning_curve,
 )
 from reelscore.operators.features import movie_attributes, release_years, with_rating_year
-from reelscore.operators.splits import Holdout, hold_out_test
+from reelscore.operators.splits import TEST_SEED, TEST_SHARE, Holdout, hold_out, hold_out_test
 from reelscore.queries import sql_parts as sql
 from reelscore.sources.tables import read_table, read_tables
 
 EXTENDED_KEYS = (*MOVIE_USER_YEAR, "genres", "rating_year")
 
 
-def _test_split(spark: SparkSession, data_dir: str) -> Holdout:
-    return hold_out_test(read_table(spark, data_dir, "ratings").drop("ts"))
+def _test_split(
+    spark: SparkSession, data_dir: str, share: float = TEST_SHARE, seed: int = TEST_SEED
+) -> Holdout:
+    return hold_out(read_table(spark, data_dir, "ratings").drop("ts"), share, seed)
 
 
 def _release_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,10 +112,17 @@ FROM (SELECT *, unnest([1, 2, 3, 4, 5]) AS n_effects FROM fit) GROUP BY n_effect
 """
 
 
-def penalty_sweep_movie_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the movie and user model at every penalty from 0 to 10 in quarters."""
-    split = _test_split(spark, data_dir)
-    candidates = shared_penalties(penalty_grid(), len(MOVIE_USER))
+def penalty_sweep_movie_user(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    penalties: Sequence[float] = PENALTIES,
+    share: float = TEST_SHARE,
+    seed: int = TEST_SEED,
+) -> DataFrame:
+    """Score the movie and user model at each penalty, by default 0 to 10 in quarters."""
+    split = _test_split(spark, data_dir, share, seed)
+    candidates = shared_penalties(penalties, len(MOVIE_USER))
     return tuning_curve(spark, score_candidates(split, MOVIE_USER, candidates))
 
 
@@ -123,10 +134,17 @@ FROM (SELECT penalty, {sql.rmse("mu + e1 + e2")} AS rmse FROM fit GROUP BY penal
 """
 
 
-def penalty_sweep_movie_user_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the movie, user and year model at every penalty from 0 to 10 in quarters."""
-    split = _test_split(spark, data_dir)
-    candidates = shared_penalties(penalty_grid(), len(MOVIE_USER_YEAR))
+def penalty_sweep_movie_user_year(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    penalties: Sequence[float] = PENALTIES,
+    share: float = TEST_SHARE,
+    seed: int = TEST_SEED,
+) -> DataFrame:
+    """Score the movie, user and year model at each penalty, by default 0 to 10 in quarters."""
+    split = _test_split(spark, data_dir, share, seed)
+    candidates = shared_penalties(penalties, len(MOVIE_USER_YEAR))
     scores = score_candidates(split, MOVIE_USER_YEAR, candidates, _release_years(spark, data_dir))
     return tuning_curve(spark, scores)
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelscore.functions.catalogue import BASE_YEAR
 from reelscore.operators.features import by_genre, enrich, with_features
 from reelscore.queries import sql_parts as sql
 from reelscore.sources.tables import read_tables
@@ -15,9 +16,9 @@ def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 ENRICH_RATINGS_SQL = "SELECT * FROM ratings LEFT JOIN movies USING (movie_id)"
 
 
-def rating_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_features(spark: SparkSession, data_dir: str, *, base_year: int = BASE_YEAR) -> DataFrame:
     """Give every rating its cleaned title, release year, movie age and rating year."""
-    return with_features(*read_tables(spark, data_dir, "ratings", "movies"))
+    return with_features(*read_tables(spark, data_dir, "ratings", "movies"), base_year)
 
 
 RATING_FEATURES_SQL = f"""

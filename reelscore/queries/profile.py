@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelscore.functions.catalogue import BASE_YEAR
 from reelscore.operators import profile
 from reelscore.operators.audit import audit_ratings
 from reelscore.operators.features import clean_titles, enrich, release_years
@@ -144,11 +145,15 @@ FROM ({TOP_MOVIES_WITH_TIES_SQL}) LEFT JOIN movies USING (movie_id) GROUP BY tit
 
 
 def movie_rating_rate(
-    spark: SparkSession, data_dir: str, *, first_year: int = profile.FIRST_RATE_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_year: int = profile.FIRST_RATE_YEAR,
+    base_year: int = BASE_YEAR,
 ) -> DataFrame:
     """Set each recent movie's ratings per year of age beside its mean rating."""
     totals = movie_totals(*read_tables(spark, data_dir, "ratings", "movies"))
-    return profile.rating_rates(totals, first_year)
+    return profile.rating_rates(totals, first_year, base_year)
 
 
 MOVIE_RATING_RATE_SQL = f"""
@@ -159,10 +164,12 @@ FROM rated WHERE release_year >= 1990 GROUP BY movie_id, release_year, clean_tit
 """
 
 
-def mean_by_release_year_and_age(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_by_release_year_and_age(
+    spark: SparkSession, data_dir: str, *, base_year: int = BASE_YEAR
+) -> DataFrame:
     """Give the mean rating per release year and movie age."""
     totals = movie_totals(*read_tables(spark, data_dir, "ratings", "movies"))
-    return profile.release_year_means(totals)
+    return profile.release_year_means(totals, base_year)
 
 
 MEAN_BY_RELEASE_YEAR_AND_AGE_SQL = f"""

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelscore.functions.catalogue import BASE_YEAR
 from reelscore.operators.cold_start import flag_new_keys, keep_known
 from reelscore.operators.features import enrich, with_features
 from reelscore.operators.splits import (
@@ -13,12 +14,13 @@ from reelscore.operators.splits import (
     VALIDATION_SEED,
     VALIDATION_SHARE,
     hold_out,
-    label_holdout,
+    label_random_rows,
 )
 from reelscore.operators.summary import count_users_and_movies
 from reelscore.operators.totals import rated
 from reelscore.plans.study import split_for_study
 from reelscore.queries import sql_parts as sql
+from reelscore.sources.scratch import scratch_scope
 from reelscore.sources.store import TableStore
 from reelscore.sources.tables import read_table, read_tables
 
@@ -36,12 +38,15 @@ def stratified_split(
     seed: int = VALIDATION_SEED,
 ) -> DataFrame:
     """Mark a repeatable random share of each rating stratum as held out."""
-    return label_holdout(read_table(spark, data_dir, "ratings"), share, seed)
+    return label_random_rows(read_table(spark, data_dir, "ratings"), share, seed)
 
 
 STRATIFIED_SPLIT_SQL = f"""
-WITH {sql.RATED}, {sql.holdout("tenth", "rated", 10, 1)}
-SELECT * EXCLUDE (is_known) FROM tenth
+WITH {sql.RATED},
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id, movie_id, rating, ts) - 1 AS nth FROM rated),
+{sql.holdout("tenth", "numbered", 10, 1, "user_id, movie_id, rating, ts, nth")}
+SELECT * EXCLUDE (is_known, nth) FROM tenth
 """
 
 
@@ -55,16 +60,17 @@ def validation_split(
 ) -> DataFrame:
     """Write dev and validation. Held rows that could not be scored are `returned` to dev."""
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
-    drawn = hold_out(ratings, share, seed)
 
     def described(rows: DataFrame, returned: bool = False) -> DataFrame:
         return enrich(rows, movies).withColumn("returned", F.lit(returned))
 
-    tables = {
-        "dev": described(drawn.rest).union(described(drawn.cold(), returned=True)),
-        "validation": described(drawn.with_cold_returned().held),
-    }
-    written = _stack_splits(TableStore(spark, output).publish_all(tables))
+    with scratch_scope(spark):
+        drawn = hold_out(ratings, share, seed)
+        tables = {
+            "dev": described(drawn.rest).union(described(drawn.cold(), returned=True)),
+            "validation": described(drawn.with_cold_returned().held),
+        }
+        written = _stack_splits(TableStore(spark, output).publish_all(tables))
     return written.select(*ratings.columns, "title", "genres", "split", "returned")
 
 
@@ -85,9 +91,10 @@ def train_test_split(
     output: str | None = None,
 ) -> DataFrame:
     """Write train and test. Held rows that could not be scored are dropped."""
-    drawn = hold_out(read_table(spark, data_dir, "ratings"), share, seed)
-    tables = {"train": drawn.rest, "test": drawn.scorable()}
-    return _stack_splits(TableStore(spark, output).publish_all(tables))
+    with scratch_scope(spark):
+        drawn = hold_out(read_table(spark, data_dir, "ratings"), share, seed)
+        tables = {"train": drawn.rest, "test": drawn.scorable()}
+        return _stack_splits(TableStore(spark, output).publish_all(tables))
 
 
 TRAIN_TEST_SPLIT_SQL = f"""
@@ -96,11 +103,15 @@ SELECT *, 'train' AS split FROM train UNION ALL SELECT *, 'test' FROM test
 """
 
 
-def modelling_tables(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def modelling_tables(
+    spark: SparkSession, data_dir: str, *, base_year: int = BASE_YEAR, output: str | None = None
+) -> DataFrame:
     """Write dev, validation, train and test with all features, and return the last three."""
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
-    splits = split_for_study(ratings)
-    tables = splits.publish(TableStore(spark, output), lambda rows: with_features(rows, movies))
+    with scratch_scope(spark):
+        tables = split_for_study(ratings).publish(
+            TableStore(spark, output), lambda rows: with_features(rows, movies, base_year)
+        )
     return _stack_splits({name: tables[name] for name in ("train", "test", "validation")})
 
 

@@ -25,7 +25,9 @@ base AS (SELECT *, {UTC_YEAR} AS rating_year FROM ratings LEFT JOIN catalogue US
 rated AS (SELECT * FROM base WHERE rating IS NOT NULL)"""
 
 
-def holdout(name: str, source: str, one_in: int, seed: int) -> str:
+def holdout(
+    name: str, source: str, one_in: int, seed: int, hashed: str = "user_id, movie_id"
+) -> str:
     """Defines `name`: the rows of `source` with `stratum`, `is_held` and `is_known`."""
     return f"""{name}_breaks AS (
     SELECT list(DISTINCT edge) FILTER (edge > lowest) AS edges
@@ -39,7 +41,7 @@ def holdout(name: str, source: str, one_in: int, seed: int) -> str:
 {name}_drawn AS MATERIALIZED (
     SELECT *, row_number() OVER (
                   PARTITION BY stratum
-                  ORDER BY md5(concat_ws(':', {seed}, user_id, movie_id)), rating, ts NULLS FIRST
+                  ORDER BY md5(concat_ws(':', {seed}, {hashed})), rating, ts NULLS FIRST
               ) <= ceil(count(*) OVER (PARTITION BY stratum) / {one_in}) AS is_held
     FROM {name}_strata),
 {name} AS (
@@ -93,6 +95,34 @@ def rmse(prediction: str) -> str:
     return f"sqrt(avg(pow(rating - ({prediction}), 2)))"
 
 
+def histogram(values: str, width: str, edge: str = "{}") -> str:
+    """The bins of the `x` that the statement `values` selects, empty ones included."""
+    return f"""
+SELECT bin, {edge.format("origin + bin * w")} AS lower_edge,
+       {edge.format("origin + (bin + 1) * w")} AS upper_edge, coalesce(n, 0) AS n
+FROM (
+    WITH sized AS (
+        SELECT x, low, CAST(coalesce(nullif({width}, 0), 0.1) AS DOUBLE) AS w
+        FROM (SELECT x, min(x) OVER () AS low, max(x) OVER () AS high FROM ({values}))),
+    counts AS (
+        SELECT w, origin, greatest(ceil((x - origin) / w - 1e-8) - 1, 0) AS own_bin, count(*) AS n
+        FROM (SELECT *, w / 2 + w * floor((low - w / 2) / w) AS origin FROM sized) GROUP BY ALL),
+    bins AS (
+        SELECT w, origin, CAST(unnest(range(CAST(max(own_bin) AS BIGINT) + 1)) AS INTEGER) AS bin
+        FROM counts GROUP BY w, origin)
+    SELECT bins.*, n FROM bins LEFT JOIN counts ON bin = own_bin)
+"""
+
+
+def effect_histograms(fit: str) -> str:
+    """The bins of each `kind` of effect, from the three tables that `effects` defines as `fit`."""
+    return " UNION ALL ".join(
+        f"SELECT '{kind}' AS kind, * FROM"
+        f" ({histogram(f'SELECT effect AS x FROM {fit}_{level}', '(high - low) / 19')})"
+        for level, kind in enumerate(["movie", "user", "year"], start=1)
+    )
+
+
 def number(field: str, sql_type: str = "BIGINT") -> str:
     """A text field read strictly as a BIGINT or a DOUBLE."""
     fraction = r"(\.[0-9]+)?" if sql_type == "DOUBLE" else ""

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelscore.models.effects import DEFAULT_PENALTY, fit_effects
+from reelscore.models.effects import DEFAULT_PENALTY, MOVIE_USER_YEAR, fit_effects
 from reelscore.operators.events import rated_events
+from reelscore.operators.features import release_years
 from reelscore.operators.totals import rated
+from reelscore.plans.serving import TRIAL_DAYS, promote_if_better
 from reelscore.plans.upserts import Catalogue, CurrentRatings, RunningMovieEffects
 from reelscore.queries import sql_parts as sql
 from reelscore.sources.store import TableStore
@@ -94,3 +96,41 @@ WITH {sql.RATED}, {sql.EVENTS}, {sql.effects("fit", "rated", "events_once", ["mo
 SELECT user_id, count(*) AS n, sum(rating - mu - coalesce(e1, 0)) / (count(*) + 5) AS user_effect
 FROM fit WHERE user_id NOT IN (SELECT user_id FROM rated) GROUP BY user_id
 """
+
+
+def retrain_and_promote(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    penalty: float = DEFAULT_PENALTY,
+    trial_days: int = TRIAL_DAYS,
+    output: str | None = None,
+) -> DataFrame:
+    """Retrain with the feed, and put the new model live only if it wins on the latest days."""
+    ratings, feed, movies = read_tables(spark, data_dir, "ratings", "rating_feed", "movies")
+    store = TableStore(spark, output)
+    return promote_if_better(ratings, feed, release_years(movies), store, penalty, trial_days)
+
+
+def _trial_sql(name: str) -> str:
+    return f"""SELECT '{name}' AS model, (SELECT count(*) FROM {name}_rows) AS n_fitted,
+           count(*) AS n_trial, count(*) FILTER (e1 IS NULL OR e2 IS NULL) AS n_cold,
+           {sql.rmse("mu + coalesce(e1, 0) + coalesce(e2, 0) + coalesce(e3, 0)")} AS rmse
+    FROM {name}_fit"""
+
+
+RETRAIN_AND_PROMOTE_SQL = f"""
+WITH {sql.BASE}, {sql.EVENTS},
+dated AS (
+    SELECT *, received_at > max(received_at) OVER () - INTERVAL 168 HOUR AS in_trial
+    FROM events_once LEFT JOIN catalogue USING (movie_id)),
+trial AS (SELECT * FROM dated WHERE in_trial),
+current_rows AS (SELECT user_id, movie_id, rating, release_year FROM rated),
+candidate_rows AS (
+    FROM current_rows
+    UNION ALL SELECT user_id, movie_id, rating, release_year FROM dated WHERE NOT in_trial),
+{sql.effects("current_fit", "current_rows", "trial", MOVIE_USER_YEAR)},
+{sql.effects("candidate_fit", "candidate_rows", "trial", MOVIE_USER_YEAR)}
+SELECT *, row_number() OVER (ORDER BY round(rmse, 9) NULLS FIRST, model DESC) = 1 AS is_live
+FROM ({_trial_sql("current")} UNION ALL {_trial_sql("candidate")})
+"""

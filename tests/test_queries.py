@@ -34,6 +34,7 @@ FIXED_ROW_COUNTS = {
     "rating_quality_audit": 8,
     "recommendation_hit_rate": 2,
     "regularized_effects": 1,
+    "retrain_and_promote": 2,
     "rmse_bootstrap_interval": 1,
     "separate_penalty_grid": 36,
     "split_summary": 4,

@@ -5,12 +5,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from reelscore.functions.student import t_quantile
 from reelscore.operators import trends
 from reelscore.operators.distributions import box_statistics, histogram
 from reelscore.operators.sketches import sketch_heavy_hitters, sketch_users_and_movies
 from reelscore.operators.summary import summarize_columns
 from reelscore.operators.trends import local_trend, spline_trend
-from reelscore.queries import distributions, estimates, profile
+from reelscore.queries import distributions, estimates, profile, sql_parts, study
 from reelscore.sources.tables import local_table
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
@@ -40,8 +41,16 @@ def test_constant_values_fill_one_narrow_bin(spark):
     assert_same_rows(bins_of(spark, [2, 2]), [(0, 1.95, 2.05, 2)])
 
 
-def test_a_wild_value_is_counted_without_listing_billions_of_bins(spark):
-    assert [n for *_, n in bins_of(spark, [1, 1, 1e12], width=0.25)] == [2, 1]
+def test_a_wild_value_still_gets_every_bin(spark):
+    values = local_table(spark, [(1.0,), (4.0,), (3e6,)], "x double")
+    bins = histogram(values, F.col("x"), width=0.25)
+    assert dict(bins.dtypes)["bin"] == "int"
+    assert bins.agg(F.count("*"), F.max("bin"), F.sum("n")).first() == (11_999_997, 11_999_996, 3)
+
+
+def test_bins_that_an_int_cannot_number_are_refused(spark):
+    with pytest.raises(ValueError, match="more bins"):
+        bins_of(spark, [1, 1, 1e12], width=0.25)
 
 
 def test_whiskers_stop_short_of_outliers(spark):
@@ -189,3 +198,31 @@ def test_estimated_blockbusters_match_the_counts(spark, data_dir):
     assert set(counts[counts > 2 * margin].index) <= set(found)
     assert set(found) <= set(counts[counts >= margin].index)
     assert found == pytest.approx(counts[list(found)].to_dict(), abs=margin)
+
+
+# Quantiles at 97.5% from printed tables of the t distribution.
+@pytest.mark.parametrize(
+    ("freedom", "quantile"), [(1, 12.706205), (2, 4.302653), (10, 2.228139), (1000, 1.962339)]
+)
+def test_t_quantiles(freedom, quantile):
+    assert t_quantile(0.975, freedom) == pytest.approx(quantile, abs=1e-6)
+
+
+def test_trend_bands_surround_the_curves_of_dev(spark, sample_dir):
+    report = study.trend_bands_report(spark, sample_dir, base_year=2030).toPandas()
+    curves = {name: rows.sort_values("grid_index") for name, rows in report.groupby("curve")}
+    _, points = run_sql(
+        f"WITH {sql_parts.BASE}, {sql_parts.DEV_AND_VALIDATION} SELECT release_year, avg(rating)"
+        " FROM dev WHERE release_year IS NOT NULL GROUP BY 1 ORDER BY 1",
+        sample_dir,
+    )
+    years, ages = curves["release_year"], curves["movie_age"][::-1]
+    found = years[["grid_index", "x", "fit", "se"]].itertuples(index=False)
+    assert_same_rows(found, direct_local_trend(*np.array(points).T), 1e-6)
+    assert np.allclose(ages.x, 2030 - years.x) and np.allclose(ages.band_low, years.band_low)
+
+    widths = {name: (rows.band_high - rows.fit) / rows.se for name, rows in curves.items()}
+    assert np.allclose(widths["rate"], 1.959964)
+    narrowest, widest = (t_quantile(0.975, len(points) - lost) for lost in (3, 8))
+    assert widths["release_year"].between(narrowest, widest).all()
+    assert np.allclose(report.band_low + report.band_high, 2 * report.fit)
