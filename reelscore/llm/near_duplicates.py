@@ -3,8 +3,9 @@
 Documents with equal sets become one node, and nodes that share an index key are candidates. A key
 may be held by a third of the corpus, so its pairs are never listed. They are settled in two steps:
 
-1. Each node is compared with the closest few pivots of its keys, within the Hamming radius. That
-   joins up nearly all of a large group at a cost linear in its size.
+1. A key's smallest sets, which add least to what its holders share, are its pivots. Each node is
+   compared with its closest few pivots within the Hamming radius. That joins up nearly all of a
+   large group at a cost linear in its size.
 2. Candidates that still lie in different components are the rest. A node can only link outwards
    through shingles that occur outside its component, and counting those rules out most nodes.
    Each one left is compared with all that are left of the components that it shares a key with.
@@ -28,6 +29,7 @@ from reelscore.llm.shared_keys import Entries, shared_keys
 from reelscore.llm.signatures import MultiIndex, shingle_sets
 from reelscore.llm.tables import keyed, row_key, settle, unused_name
 from reelscore.operators.lookup import lookup
+from reelscore.session import shuffle_partitions
 from reelscore.sources.scratch import scratch_scope
 
 # These two only move work between steps and tasks; neither changes the result.
@@ -43,7 +45,8 @@ def near_duplicate_groups(
     Documents are linked if the intersection of their full shingle sets is at least `min_percent`
     of the union. `is_first` marks the first document of each group of linked ones, and
     `component_id` is its id, which is null only if the whole group has none. Null and wordless
-    texts have no shingles and are linked with nothing. Repeated rows get the same result.
+    texts have no shingles and are linked with nothing, and a long text counts with all of its
+    shingles. Repeated rows get the same result. Other columns are ignored; no rows give no rows.
     """
     docs = keyed(docs)
     sketches = settle(_sketches(docs, shingle_words, index))
@@ -98,14 +101,15 @@ def _sketches(docs: DataFrame, shingle_words: int, index: MultiIndex) -> DataFra
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
-    """A numbered node per distinct set, with the `first` document that has it."""
+    """A node per distinct set, numbered by size, with the `first` document that has it."""
     return (
         sketches.where("n_shingles > 0")
-        .groupBy("digest")
+        .groupBy("n_shingles", "digest")
         .agg(
             F.min(F.struct("row_key", "doc_id")).alias("first"),
             F.first("signature").alias("signature"),
         )
+        .orderBy("n_shingles", "digest")
         .withColumn("node", F.monotonically_increasing_id())
     )
 
@@ -118,7 +122,9 @@ def _key_members(nodes: DataFrame, index: MultiIndex) -> DataFrame:
             keys = index.keys(batch["signature"].flatten().to_numpy().reshape(-1, index.length))
             yield keys.ravel(), np.repeat(batch["node"].to_numpy(), keys.shape[1])
 
-    return shared_keys(nodes.select("node", "signature"), entries).toDF("key", "node", "other")
+    # Tasks choose pivots among their own nodes, so each should have nodes of all sizes.
+    mixed = nodes.repartition(shuffle_partitions(nodes.sparkSession), "node")
+    return shared_keys(mixed.select("node", "signature"), entries).toDF("key", "node", "other")
 
 
 def _candidate_sets(
@@ -171,18 +177,7 @@ def _remaining_links(
     weights = settle(outward.groupBy("component").agg(F.sum("size").alias("weight")))
     weighted = settle(outward.join(weights, "component"))
 
-    holders = open_members.join(weighted, "node")
-    parties = holders.groupBy("key", F.col("component").alias("other")).agg(
-        F.max("weight").alias("their_weight"),
-        F.min("size").alias("their_size"),
-        F.max("n_outward").alias("their_outward"),
-    )
-    # The nodes of the lighter component visit the heavier one, which is never copied.
-    is_lighter = F.array("weight", "component") < F.array("their_weight", "other")
-    most_shared = F.least("n_outward", "their_outward")
-    may_link = _is_similar(most_shared, F.col("size") + F.col("their_size"), min_percent)
-    visits = holders.join(parties, "key").where(is_lighter & may_link)
-    visitors = visits.select("node", "other").distinct().join(open_sets, "node")
+    visitors = _visits(open_members.join(weighted, "node"), min_percent).join(open_sets, "node")
 
     part = F.pmod(F.xxhash64("node"), F.ceil(F.col("weight") / SHINGLES_PER_BLOCK))
     hosts = (
@@ -193,6 +188,26 @@ def _remaining_links(
     return _confirmed(visitors, hosts, min_percent)
 
 
+def _visits(holders: DataFrame, min_percent: int) -> DataFrame:
+    """Each `node` and `other` component that share a key and that the counts do not rule out."""
+    most_shared = F.least("n_outward", "their_outward")
+    may_link = _is_similar(most_shared, F.col("size") + F.col("their_size"), min_percent)
+    their_outward = F.max("n_outward").alias("their_outward")
+
+    # A key has few distinct sizes, so nodes without any possible partner drop out cheaply.
+    sizes = holders.groupBy("key", F.col("size").alias("their_size")).agg(their_outward)
+    sizes = sizes.withColumnRenamed("key", "their_key")
+    holders = settle(holders.join(sizes, (F.col("key") == F.col("their_key")) & may_link, "semi"))
+
+    components = holders.groupBy("key", F.col("component").alias("other")).agg(
+        F.max("weight").alias("their_weight"), F.min("size").alias("their_size"), their_outward
+    )
+    # The nodes of the lighter component visit the heavier one, which is never copied.
+    is_lighter = F.array("weight", "component") < F.array("their_weight", "other")
+    visits = holders.join(components, "key").where(may_link & is_lighter)
+    return visits.select("node", "other").distinct()
+
+
 def _outward_nodes(sets: DataFrame, min_percent: int) -> DataFrame:
     """The nodes with enough shingles that also occur in some other component."""
     size = F.size("shingles").cast("long").alias("size")
