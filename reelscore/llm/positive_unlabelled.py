@@ -14,6 +14,8 @@ STEP_SIZE = 0.2
 STEPS_PER_CHECK = 50
 MAX_STEPS = 5000
 TOLERANCE = 1e-5
+# Without it, the weights would grow without end where the classes can be told apart perfectly.
+RIDGE = 1e-5
 # Adam's decay rates for the mean and the mean square of the gradient.
 DECAYS = (0.9, 0.999)
 
@@ -59,7 +61,7 @@ def fit_non_negative(
         flagged, flagged_slope = _mean_score(unlabelled, weights)
         negative_risk = flagged - prior * recall
         negative_slope = flagged_slope - prior * recall_slope
-        shrinkage = penalty * np.append(weights[:-1] - weights[:-1].mean(), 0.0)
+        shrinkage = _shrinkage(weights, penalty)
         risk = prior * (1 - recall) + max(negative_risk, 0) + shrinkage @ weights / 2
         if risk < best_risk:
             best, best_risk = weights, risk
@@ -78,6 +80,13 @@ def fit_non_negative(
     return best, False
 
 
+def _shrinkage(weights: np.ndarray, penalty: float) -> np.ndarray:
+    """The gradient of the penalties on the weights' spread, on their mean and on the intercept."""
+    common = weights[:-1].mean()
+    spread = penalty * (weights[:-1] - common)
+    return np.append(spread + RIDGE * common / len(spread), RIDGE * weights[-1])
+
+
 def _mean_score(examples: SparseRows, weights: np.ndarray) -> tuple[float, np.ndarray]:
     scores = sigmoid(examples.margins(weights))
     return scores.mean(), examples.mean_gradient(scores * (1 - scores), len(weights))
