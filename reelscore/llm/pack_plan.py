@@ -14,6 +14,7 @@ from reelscore.llm.arrays import mix
 
 MAX_PIECES_PER_PATTERN = 6
 CHAINS_PER_LENGTH = 6
+PATTERN_SHARES = (1.0, 0.5, 0.0)
 # The fit ends once a step cuts the squared error by less than this share.
 TOLERANCE = 2e-3
 
@@ -27,10 +28,16 @@ class Group:
 
 
 def plan_sequences(histogram: np.ndarray) -> list[Group]:
-    """Groups with a place for every piece. `histogram[n]` counts those of length n, to capacity."""
+    """Groups with a place for every piece. `histogram[n]` counts those of length n, to capacity.
+
+    Where short pieces are scarce, patterns can use up those that the long residuals need. So the
+    repeats are also tried scaled down, and the largest share that costs no sequence is taken.
+    """
     patterns = enumerate_patterns(histogram)
-    groups, left = round_repeats(patterns, fit_repeats(patterns, histogram), histogram)
-    return groups + best_fit(left)
+    repeats = fit_repeats(patterns, histogram)
+    rounded = (round_repeats(patterns, share * repeats, histogram) for share in PATTERN_SHARES)
+    plans = (groups + best_fit(left) for groups, left in rounded)
+    return min(plans, key=lambda plan: sum(group.repeats for group in plan))
 
 
 def enumerate_patterns(histogram: np.ndarray) -> np.ndarray:

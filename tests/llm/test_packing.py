@@ -9,7 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from reelscore.llm.pack_plan import enumerate_patterns, fit_repeats, plan_sequences, round_repeats
+from reelscore.llm.pack_plan import (
+    best_fit,
+    enumerate_patterns,
+    fit_repeats,
+    plan_sequences,
+    round_repeats,
+)
 from reelscore.llm.packing import assemble_sequences, place_pieces
 from reelscore.llm.tokens import cut_pieces, tokenizer_path
 from tests.llm.corpus import documents, sentence
@@ -34,6 +40,14 @@ def test_patterns_fill_sequences_that_best_fit_alone_would_not():
     assert sum(group.repeats for group in plan_sequences(histogram)) == 1_000
 
 
+def test_patterns_never_leave_long_pieces_worse_off_than_best_fit_would():
+    lengths = np.random.default_rng(1).normal(2_000, 600, 1_000).astype(int).clip(1, 4_096)
+    histogram = np.bincount(lengths, minlength=4_097)
+    plans = plan_sequences(histogram), best_fit(histogram)
+    with_patterns, without = (sum(group.repeats for group in plan) for plan in plans)
+    assert with_patterns <= without
+
+
 def test_a_huge_histogram_is_packed_mostly_by_patterns_and_nearly_without_waste():
     lengths = np.arange(1, 513)
     histogram = np.append(0, 1e9 * np.exp(-np.log(lengths / 120) ** 2) / lengths).astype(np.int64)
