@@ -36,7 +36,7 @@ class _Page(NamedTuple):
     is_marked: bool
 
 
-def extract_main_text(pages: DataFrame, n_neighbours: int = 6) -> DataFrame:
+def extract_main_text(pages: DataFrame, n_neighbours: int = 8) -> DataFrame:
     """One row per input row: `page_id, url, text, n_shared_lines`.
 
     A line is deleted if at least half of the page's nearest `n_neighbours` share it. Within an
@@ -44,7 +44,8 @@ def extract_main_text(pages: DataFrame, n_neighbours: int = 6) -> DataFrame:
     Equal pages of a host count once, and a page is not compared with its near copies.
 
     A null or empty `html` gives an empty text. A page without a host, or alone on its host, has no
-    neighbours and is cleaned by its markup only. Repeated rows get the same text.
+    neighbours and is cleaned by its markup only. Repeated rows get the same text, and a page of
+    any length is read whole. Other columns are ignored; no rows give no rows.
     """
     host, path = (F.regexp_extract(whole_text("url"), URL_PARTS, part) for part in (1, 2))
     pages = pages.select("page_id", "url", "html", F.lower(host).alias("host"), path.alias("path"))
