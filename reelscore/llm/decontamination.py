@@ -88,7 +88,9 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     """One row per input row: `doc_id, contaminated, n_items, longest_overlap`.
 
     `longest_overlap` counts agreeing tokens, and items without an id count as one item. Null and
-    empty texts are clean. `options` are those of `find_overlaps`.
+    empty texts are clean, as is everything if the benchmark is empty. Texts of any length are
+    searched whole, other columns are ignored and no documents give no rows. `options` are those of
+    `find_overlaps`.
     """
     found = (
         find_overlaps(docs, benchmark, **options)

@@ -114,7 +114,8 @@ def identify_language(
     The score is that language's posterior times the share of the text's letters that the model
     has seen, so an unknown script scores near 0. Ties go to the first language in the alphabet.
     A null text or one without a letter is `und` with score 0, as is any text if the model knows no
-    language. Only `text` is read.
+    language. Only `text` is read, so repeated rows get equal results. Input columns with the added
+    names are replaced; an empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
     languages, log_priors = np.array(model.languages, object), model.log_priors

@@ -17,7 +17,8 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Sequences are numbered from 0 and filled without gaps. Only the histogram is collected. Pieces
     of one length take that length's places in the order of a hash of their columns, so the layout
-    of the input does not matter. Repeated rows each get a place.
+    of the input does not matter. Repeated rows each get a place. Input columns with the added
+    names are replaced; an empty table stays empty.
     """
     pieces = settle(pieces)
     length = F.when(F.col("length").between(1, capacity), F.col("length"))

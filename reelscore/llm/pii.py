@@ -53,7 +53,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel, min_score: float = 0.7
 
     Positions are code points, with the end exclusive. Every span of a base kind is listed. Any
     other candidate needs `min_score`, and must reach beyond the spans before it. Null and empty
-    texts have no spans, and each row is judged by its own text.
+    texts have no spans. Each row, repeated or not, is judged by its own whole text. An input column
+    named `spans` is replaced; an empty table stays empty.
     """
     public = ("kind", "start", "end", "is_base", "score")
     spans = _spans(whole_text(), model, min_score)

@@ -80,7 +80,8 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
 
     `base_failed` marks a text that is too short or too repetitive as it came. A document is kept
     unless it failed so or lost over `max_lost_share` of the characters in its words. Null and
-    empty texts have all counts 0 and are not kept. Each row is judged by its whole text alone.
+    empty texts have all counts 0 and are not kept. Each row, repeated or not, is judged by its
+    whole text alone. Input columns with the added names are replaced; an empty table stays empty.
     """
     return annotate(docs, partial(_judge, rules=rules), SCHEMA)
 

@@ -74,7 +74,8 @@ def assign_shards(
 
     Rows are numbered in `order`, by default that of documents, so the layout of the input does
     not matter. Every row gets a place of its own, whatever is null in it. Rows that tie in
-    `order`, such as repeated ones, may swap places between runs.
+    `order`, such as repeated ones, may swap places between runs. The length of a text plays no
+    part. Input columns with the added names are replaced; an empty table stays empty.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")

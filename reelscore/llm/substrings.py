@@ -56,7 +56,8 @@ def remove_duplicate_spans(docs: DataFrame, window: int = 20) -> DataFrame:
 
     The first occurrence of a passage stays, as does the white space after each kept word. Null,
     empty and short texts lose nothing, and a null text becomes an empty one. Repeated rows get the
-    same result rather than counting as copies of each other.
+    same result rather than counting as copies of each other. Long texts are parsed whole, block by
+    block. Input columns with the added names are replaced; an empty table stays empty.
     """
     key, spans = unused_name(docs, "_row_key"), unused_name(docs, "_spans")
     found = duplicate_spans(docs, window)

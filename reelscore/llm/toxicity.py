@@ -90,7 +90,9 @@ def fit_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add a `score` from 0 to 1 for each whole text. Only `text` is read.
 
-    Null and empty texts get the lowest score there is, that of a text without any feature.
+    Null and empty texts get the lowest score there is, that of a text without any feature. Length
+    itself does not raise a score, and repeated rows score alike. An input column named `score` is
+    replaced; an empty table stays empty.
     """
 
     def score(texts: pa.Array) -> Columns:
