@@ -9,7 +9,6 @@ from reelscore.llm.arrays import offsets_of
 from reelscore.llm.batches import with_fields
 from reelscore.llm.pack_plan import Group, plan_sequences
 from reelscore.llm.tables import number_rows, settle, unused_name
-from reelscore.sources.scratch import release
 
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -20,7 +19,10 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     of the input does not matter. Repeated rows each get a place. Input columns with the added
     names are replaced; an empty table stays empty.
     """
-    pieces = settle(pieces)
+    row = unused_name(pieces, "_row")
+    draw = unused_name(pieces, "_draw")
+    tags = {row: F.monotonically_increasing_id(), draw: F.xxhash64(F.struct("*"))}
+    pieces = settle(pieces.withColumns(tags))
     length = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(pieces.groupBy(length).count().collect())
     if None in counts:
@@ -36,11 +38,11 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         columns = first_sequences[run] + sequence, first_offsets[run] + copy * lengths[run]
         return pa.StructArray.from_arrays(columns, ["sequence_id", "offset"])
 
-    number = unused_name(pieces, "_number")
-    drawn = pieces.withColumn(number, F.xxhash64(F.struct("*")))
-    numbered, _ = number_rows(drawn, ["length", number], number)
-    release(pieces)
-    return with_fields(numbered, place, "sequence_id long, offset long", number).drop(number)
+    # Only lengths are sorted. The token ids move once, when they are joined to their places.
+    numbered, _ = number_rows(pieces.select(row, "length", draw), ["length", draw], "number")
+    places = with_fields(numbered, place, "sequence_id long, offset long", "number")
+    unplaced = pieces.drop(draw, "sequence_id", "offset")
+    return unplaced.join(places.select(row, "sequence_id", "offset"), row).drop(row)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
