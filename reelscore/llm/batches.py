@@ -16,6 +16,7 @@ from reelscore.llm.tables import unused_name, whole_text
 # Working arrays take some tens of bytes per byte of text, whatever batch size Spark sends.
 SLICE_BYTES = 2 * 2**20
 BYTES_PER_ROW = 64
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 
@@ -40,6 +41,28 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def _prefer_small_batches(rows: DataFrame) -> None:
+    """Lower Spark's 64 MB, which a task holds several times over, unless a size is set."""
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def map_batches(
+    rows: DataFrame,
+    transform: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """`mapInArrow` in small batches, with the worker's memory handed back after each task."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from transform(batches)
+        pa.default_memory_pool().release_unused()
+
+    _prefer_small_batches(rows)
+    return rows.mapInArrow(task, schema)
+
+
 def map_slices(
     rows: DataFrame,
     expand: Callable[[pa.RecordBatch], Columns],
@@ -53,7 +76,7 @@ def map_slices(
         for batch in sliced(batches, max_bytes):
             yield pa.record_batch(list(expand(batch)), schema=fields)
 
-    return rows.mapInArrow(expand_all, schema)
+    return map_batches(rows, expand_all, schema)
 
 
 def annotate(
@@ -62,6 +85,7 @@ def annotate(
     schema: str,
     *extras: str | Column,
     text: str = "text",
+    max_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns of `schema`, which `compute` derives from texts and any `extras`.
 
@@ -72,7 +96,7 @@ def annotate(
     def compute_all(*columns: pa.Array) -> pa.Array:
         parts = [
             pa.record_batch(list(compute(*(column[part] for column in columns))), schema=fields)
-            for part in slices(columns[0])
+            for part in slices(columns[0], max_bytes)
         ]
         return pa.concat_batches(parts).to_struct_array()
 
@@ -83,6 +107,7 @@ def with_fields(
     rows: DataFrame, compute: Callable[..., pa.Array], schema: str, *inputs: str | Column
 ) -> DataFrame:
     """Add the fields of the struct array that `compute` returns for each batch of inputs."""
+    _prefer_small_batches(rows)
     # Unless it is marked so, the optimizer copies the call into every filter on its result.
     function = F.arrow_udf(compute, schema).asNondeterministic()
     result = unused_name(rows, "_result")

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscore.llm.arrays import offsets_of
-from reelscore.llm.batches import Columns, annotate, sliced
+from reelscore.llm.batches import Columns, annotate, map_batches, sliced
 from reelscore.llm.tables import unused_name, whole_text
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
+# There are several numbers per character here, where other operators have them per word.
+SLICE_BYTES = 2**18
 BUCKET_BITS = 18
 # Many languages get fewer buckets each, so that the broadcast matrix never exceeds 32 MB.
 MATRIX_BITS = 22
@@ -85,7 +87,7 @@ def fit_language_model(docs: DataFrame, smoothing: float = 0.1) -> LanguageModel
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tally = np.zeros(len(languages) << bits, np.int64)
-        for batch in sliced(batches):
+        for batch in sliced(batches, SLICE_BYTES):
             letters = _Letters(batch["text"])
             rows = pc.index_in(batch["lang"], pa.array(languages)).to_numpy().astype(np.intp)
             row_starts = np.repeat(rows << bits, np.diff(letters.offsets))
@@ -94,7 +96,7 @@ def fit_language_model(docs: DataFrame, smoothing: float = 0.1) -> LanguageModel
         cells = np.flatnonzero(tally)
         yield pa.record_batch([cells, tally[cells]], names=["cell", "n"])
 
-    tallies = labelled.mapInArrow(count_grams, "cell long, n long")
+    tallies = map_batches(labelled, count_grams, "cell long, n long")
     totals = tallies.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((len(languages), 1 << bits))
     counts.flat[totals["cell"].to_numpy()] = totals["n"].to_numpy()
@@ -137,7 +139,8 @@ def identify_language(
         best = np.where(letters.has_letter, languages[joint.argmax(axis=0)], UNDETERMINED)
         return best, posterior * known_share * letters.has_letter
 
-    return annotate(docs, score, f"`{names[0]}` string, `{names[1]}` double")
+    schema = f"`{names[0]}` string, `{names[1]}` double"
+    return annotate(docs, score, schema, max_bytes=SLICE_BYTES)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from reelscore.llm.arrays import list_array, offsets_of, run_sums
-from reelscore.llm.batches import Columns, annotate
+from reelscore.llm.batches import Columns, annotate, map_batches
 from reelscore.llm.components import LINK_SCHEMA, connected_components
 from reelscore.llm.shared_keys import Entries, shared_keys
 from reelscore.llm.signatures import MultiIndex, shingle_sets
@@ -242,4 +242,4 @@ def _confirmed(visitors: DataFrame, hosts: DataFrame, min_percent: int) -> DataF
             yield batch.select(["node", "other"]).filter(pa.array(is_linked, pa.bool_()))
 
     meetings = visitors.join(hosts, "other").select("node", "other", "shingles", "block")
-    return meetings.mapInArrow(confirm, LINK_SCHEMA)
+    return map_batches(meetings, confirm, LINK_SCHEMA)

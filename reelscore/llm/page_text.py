@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from reelscore.llm.batches import Columns, annotate, arrow_schema
+from reelscore.llm.batches import Columns, annotate, arrow_schema, map_batches
 from reelscore.llm.html_lines import Zone, parse_page
 from reelscore.llm.tables import number_rows, settle, whole_text
 from reelscore.operators.lookup import lookup
@@ -148,7 +148,7 @@ def _shared_lines(outlines: DataFrame, n_neighbours: int) -> DataFrame:
                 found = [page for page in flagged if any(page["is_shared"])]
                 yield pa.RecordBatch.from_pylist(found, fields)
 
-    return paired.mapInArrow(difference, SHARED_SCHEMA)
+    return map_batches(paired, difference, SHARED_SCHEMA)
 
 
 def _vote(page: dict, n_neighbours: int) -> list[bool]:

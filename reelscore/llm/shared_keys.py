@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscore.llm.arrays import run_starts
+from reelscore.llm.batches import map_batches
 
 ENTRIES_PER_COMBINE = 2**20
 ROWS_PER_BATCH = 2**16
@@ -33,7 +34,7 @@ def shared_keys(
         for keys, holders in _gathered(entries_of(batches)):
             yield from _combine(keys.view(np.int64), holders).to_batches(ROWS_PER_BATCH)
 
-    entries = rows.mapInArrow(combined, "key long, holder long, earlier long")
+    entries = map_batches(rows, combined, "key long, holder long, earlier long")
     # An entry that already knows an earlier holder needs to meet nothing, so it goes its own way.
     salt = F.when(F.col("earlier") < F.col("holder"), F.col("holder"))
     same_key = Window.partitionBy("key", salt)

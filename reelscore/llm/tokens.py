@@ -10,15 +10,14 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from reelscore.llm.arrays import byte_array, bytes_of, list_array, offsets_of, owners, ranges
-from reelscore.llm.batches import Columns, map_slices
+from reelscore.llm.batches import BATCH_BYTES, Columns, map_slices
 from reelscore.llm.tables import keyed
 from reelscore.llm.words import Words
 
 TOKEN_ID = np.dtype("<u4")
 ID_LISTS = pa.list_(pa.uint32())
-SLICE_BYTES = 8 * 2**20
 # Frequent words come early, so a worker's cache simply stops growing at this size.
-CACHE_BYTES = 64 * 2**20
+CACHE_BYTES = 32 * 2**20
 STEMS_PER_CALL = 64
 # A stem is a run of Latin letters, whose lower case is simple, before any of this punctuation.
 STEM = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
@@ -63,7 +62,7 @@ def cut_pieces(
         return batch["doc_id"].take(owner), piece, piece * capacity, length, packed
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_slices(keyed(docs).select("doc_id", "text"), cut, schema, SLICE_BYTES)
+    return map_slices(keyed(docs).select("doc_id", "text"), cut, schema, 2 * BATCH_BYTES)
 
 
 class _Encoder:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscore.llm import arrays
-from reelscore.llm.batches import Columns, annotate, sliced
+from reelscore.llm.batches import Columns, annotate, map_batches, sliced
 from reelscore.llm.positive_unlabelled import SparseRows, fit_non_negative, sigmoid
 from reelscore.llm.signatures import shingle_sets
 from reelscore.llm.tables import settle, whole_text
@@ -181,7 +181,8 @@ def _text_counts(texts: DataFrame, features: np.ndarray) -> np.ndarray:
         seen = np.flatnonzero(tally)
         yield pa.record_batch([seen, tally[seen]], names=["feature", "n"])
 
-    totals = texts.mapInArrow(count, "feature long, n long").groupBy("feature").sum("n").toArrow()
+    tallies = map_batches(texts, count, "feature long, n long")
+    totals = tallies.groupBy("feature").sum("n").toArrow()
     return np.bincount(*(column.to_numpy() for column in totals), len(features))
 
 
