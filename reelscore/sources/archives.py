@@ -9,7 +9,7 @@ import io
 import lzma
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
 
@@ -33,6 +33,7 @@ ZIP_FILES = "*.[zZ][iI][pP]"
 MAX_ARCHIVE_BYTES = 2**30
 BLOCK_BYTES = 64 * 1024
 BLOCKS_PER_BATCH = 256
+BLOCKS_HELD = 1024
 BLOCK_SCHEMA = (
     "archive_id bigint, file_name string, reason string, detail string, "
     "member string, first_line_no bigint, text string"
@@ -144,7 +145,9 @@ def _archive_records(
         yield {"reason": unread or "empty"}
         return
     try:
-        archive, entries = _open_verified(content, members)
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        entries = [entry for entry in archive.infolist() if _member_name(entry) in members]
+        blocks = _verified_blocks(archive, entries)
     except DAMAGE as error:
         yield {"reason": "unreadable", "detail": str(error)}
         return
@@ -152,26 +155,28 @@ def _archive_records(
     fault = {"reason": "missing_member", "detail": ", ".join(missing)} if missing else {}
     if fault:
         yield fault
-    for entry in entries:
-        for line_no, text in _text_blocks(archive, entry):
-            yield {**fault, "member": _member_name(entry), "first_line_no": line_no, "text": text}
+    yield from ({**fault, **block} for block in blocks)
 
 
 def _member_name(entry: zipfile.ZipInfo) -> str:
     return entry.filename.rpartition("/")[2]
 
 
-def _open_verified(
-    content: bytes, members: Sequence[str]
-) -> tuple[zipfile.ZipFile, list[zipfile.ZipInfo]]:
-    """Read the wanted members through once, since a wrong checksum only shows at the end."""
-    archive = zipfile.ZipFile(io.BytesIO(content))
-    entries = [entry for entry in archive.infolist() if _member_name(entry) in members]
-    for entry in entries:
-        with archive.open(entry) as stream:
-            while stream.read(BLOCK_BYTES):
-                pass
-    return archive, entries
+def _verified_blocks(archive: zipfile.ZipFile, entries: list[zipfile.ZipInfo]) -> Iterable[dict]:
+    """The members' blocks, after reading them through, since a wrong checksum shows only then.
+
+    Members too large to hold meanwhile are inflated a second time.
+    """
+
+    def blocks() -> Iterator[dict]:
+        for entry in entries:
+            for line_no, text in _text_blocks(archive, entry):
+                yield {"member": _member_name(entry), "first_line_no": line_no, "text": text}
+
+    reading = blocks()
+    held = list(islice(reading, BLOCKS_HELD))
+    n_more = sum(1 for _ in reading)
+    return blocks() if n_more else held
 
 
 def _text_blocks(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[tuple[int, str]]:
