@@ -63,7 +63,7 @@ class KeyedTable:
         self.keys = list(keys)
         self.partition = partition
         self.max_patches = max_patches
-        self._known: dict[str | None, _Contents] = {None: _Contents(0, {}, {})}
+        self._known: tuple[str | None, _Contents] = None, _Contents(0, {}, {})
         self._written: set[str] = set()
         self._recent: deque[_Contents] = deque(maxlen=store.keep_versions)
 
@@ -131,17 +131,19 @@ class KeyedTable:
 
     def _contents(self) -> _Contents:
         version = self.store.current_version("contents")
-        if version not in self._known:
+        known_version, contents = self._known
+        if version != known_version:
             (text,) = self.store.read_version("contents", version).first()
-            self._known = {version: _Contents(**json.loads(text))}
-        return self._known[version]
+            contents = _Contents(**json.loads(text))
+            self._known = version, contents
+        return contents
 
     def _publish(self, contents: _Contents) -> None:
         """Make the upsert count, then expire own folders that no kept version lists."""
         spark = self.store.spark
         text = json.dumps(asdict(contents))
         self.store.publish("contents", local_table(spark, [(text,)], "contents string"))
-        self._known = {self.store.current_version("contents"): contents}
+        self._known = self.store.current_version("contents"), contents
         self._recent.append(contents)
         chains = (chain for recent in self._recent for chain in recent.chains.values())
         listed = {folder for chain in chains for folder, _ in chain}
