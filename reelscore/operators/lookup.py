@@ -43,6 +43,11 @@ def measured(table: DataFrame) -> DataFrame:
     return table if fits_one_task(table) else materialize(table)
 
 
+def gathered(table: DataFrame) -> DataFrame:
+    """The table in one partition if it passes the size check, to be summed without a shuffle."""
+    return table.coalesce(1) if fits_one_task(table) else table
+
+
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """`xxhash64` of the keys that would fill over half of an average shuffle partition.
 

@@ -6,6 +6,7 @@ tallies of equal keys, and only the few tallies that hold a wanted rank are coll
 
 import math
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Callable, Hashable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -63,17 +64,17 @@ def select_ranks(
 ) -> Selection:
     """Find the keys at the chosen ranks, sorting by the `order` columns with nulls first.
 
-    Giving the number of rows as `size` saves counting the tallies.
+    Giving the number of rows as `size` saves a pass.
     """
-    tallies, n_tallies = rows.groupBy(*order).agg(F.count("*").alias("_copies")), size
+    if size is not None and size <= MAX_COLLECTED_TALLIES:
+        counted = Counter(rows.select(*order).collect())
+        return select_from_tallies(((*key, n) for key, n in counted.items()), choose)
+    tallies = measured(rows.groupBy(*order).agg(F.count("*").alias("_copies")))
     if size is None:
-        tallies = measured(tallies)
         first = tallies.take(MAX_COLLECTED_TALLIES + 1)
         if len(first) <= MAX_COLLECTED_TALLIES:
             return select_from_tallies(first, choose)
-        n_tallies, size = tallies.agg(F.count("*"), F.sum("_copies")).first()
-    if n_tallies <= MAX_COLLECTED_TALLIES:
-        return select_from_tallies(tallies.collect(), choose)
+        (size,) = tallies.agg(F.sum("_copies")).first()
 
     running = with_running_total(tallies, order, F.col("_copies"), "_end")
     wanted = _any(F.expr(f"{rank} BETWEEN _end - _copies AND _end - 1") for rank in choose(size))

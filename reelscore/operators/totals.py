@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelscore.operators.lookup import gathered
+
 
 def rated(rows: DataFrame) -> DataFrame:
     """The rows that have a rating."""
@@ -40,7 +42,7 @@ def pooled_means(totals: DataFrame, *keys: Column | str) -> DataFrame:
 
 def overall_mean(totals: DataFrame) -> tuple[int, float | None]:
     """The number and the mean of all the ratings behind some totals."""
-    n, total = totals.agg(F.sum("n"), F.sum("total")).first()
+    n, total = gathered(totals).agg(F.sum("n"), F.sum("total")).first()
     return (n, total / n) if n else (0, None)
 
 

@@ -28,6 +28,7 @@ from reelscore.models.tuning import (
 from reelscore.operators.features import movie_attributes, release_years, with_rating_year
 from reelscore.operators.splits import TEST_SEED, TEST_SHARE, Holdout, hold_out, hold_out_test
 from reelscore.queries import sql_parts as sql
+from reelscore.sources.scratch import scratch_scope
 from reelscore.sources.tables import read_table, read_tables
 
 EXTENDED_KEYS = (*MOVIE_USER_YEAR, "genres", "rating_year")
@@ -121,9 +122,10 @@ def penalty_sweep_movie_user(
     seed: int = TEST_SEED,
 ) -> DataFrame:
     """Score the movie and user model at each penalty, by default 0 to 10 in quarters."""
-    split = _test_split(spark, data_dir, share, seed)
     candidates = shared_penalties(penalties, len(MOVIE_USER))
-    return tuning_curve(spark, score_candidates(split, MOVIE_USER, candidates))
+    with scratch_scope(spark):
+        split = _test_split(spark, data_dir, share, seed)
+        return tuning_curve(spark, score_candidates(split, MOVIE_USER, candidates))
 
 
 PENALTY_SWEEP_MOVIE_USER_SQL = f"""
@@ -143,10 +145,10 @@ def penalty_sweep_movie_user_year(
     seed: int = TEST_SEED,
 ) -> DataFrame:
     """Score the movie, user and year model at each penalty, by default 0 to 10 in quarters."""
-    split = _test_split(spark, data_dir, share, seed)
     candidates = shared_penalties(penalties, len(MOVIE_USER_YEAR))
-    scores = score_candidates(split, MOVIE_USER_YEAR, candidates, _release_years(spark, data_dir))
-    return tuning_curve(spark, scores)
+    with scratch_scope(spark):
+        split, years = _test_split(spark, data_dir, share, seed), _release_years(spark, data_dir)
+        return tuning_curve(spark, score_candidates(split, MOVIE_USER_YEAR, candidates, years))
 
 
 PENALTY_SWEEP_MOVIE_USER_YEAR_SQL = f"""
@@ -159,9 +161,9 @@ FROM (SELECT penalty, {sql.rmse("mu + e1 + e2 + e3")} AS rmse FROM fit GROUP BY
 
 def separate_penalty_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every pairing of a movie penalty and a user penalty, each from 0 to 10 in twos."""
-    split = _test_split(spark, data_dir)
     candidates = list(product(penalty_grid(step=2), repeat=2))
-    scores = score_candidates(split, MOVIE_USER, candidates)
+    with scratch_scope(spark):
+        scores = score_candidates(_test_split(spark, data_dir), MOVIE_USER, candidates)
     return tuning_curve(spark, scores, ["movie_penalty", "user_penalty"])
 
 
