@@ -8,13 +8,14 @@ may be held by a third of the corpus, so its pairs are never listed. They are se
    large group at a cost linear in its size.
 2. Candidates that still lie in different components are the rest. A node can only link outwards
    through shingles that occur outside its component, and counting those rules out most nodes.
-   Each one left is compared with all that are left of the components that it shares a key with.
+   Those left of a key join the pool of its commonest component. Each guest of a pool is compared
+   with all of it, block by block, and only links come out.
 
 Together they give the components that confirming every candidate pair would give.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -55,9 +56,8 @@ def near_duplicate_groups(
         members = settle(_key_members(nodes, index))
         sets = settle(_candidate_sets(docs, nodes, members, shingle_words))
 
-        pivots = _closest_pivots(members, nodes, index).join(sets, "node")
-        hosts = sets.select(F.col("node").alias("other"), F.array("shingles").alias("block"))
-        labels = connected_components(_confirmed(pivots, hosts, min_percent))
+        pivots = _closest_pivots(members, nodes, index)
+        labels = connected_components(_pivot_links(pivots, sets, min_percent))
         rest = _remaining_links(members, sets, labels, min_percent)
         labels = connected_components(rest.union(labels))
 
@@ -152,6 +152,14 @@ def _closest_pivots(members: DataFrame, nodes: DataFrame, index: MultiIndex) ->
     return close.where(F.col("rank") <= PIVOTS_PER_NODE).select("node", "other")
 
 
+def _pivot_links(pivots: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Confirm the pairs, with each node as its own component and each pivot as a pool of one."""
+    sets = sets.withColumn("component", F.col("node"))
+    guests = pivots.toDF("node", "pool").join(sets, "node")
+    blocks = sets.select("node", F.array(F.struct("component", "shingles"))).toDF("pool", "block")
+    return _confirmed(guests, blocks, min_percent)
+
+
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.join(labels, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
@@ -174,38 +182,31 @@ def _remaining_links(
     open_sets = sets.join(open_members.select("node").distinct(), "node", "semi")
     open_sets = settle(_labelled(open_sets, labels))
     outward = _outward_nodes(open_sets, min_percent)
-    weights = settle(outward.groupBy("component").agg(F.sum("size").alias("weight")))
-    weighted = settle(outward.join(weights, "component"))
-
-    visitors = _visits(open_members.join(weighted, "node"), min_percent).join(open_sets, "node")
+    pooled = settle(_pools(open_members.join(outward, "node"), min_percent))
 
+    weights = settle(pooled.groupBy("pool").agg(F.sum("size").alias("weight")))
     part = F.pmod(F.xxhash64("node"), F.ceil(F.col("weight") / SHINGLES_PER_BLOCK))
-    hosts = (
-        open_sets.join(weighted.select("node", part.alias("part")), "node")
-        .groupBy(F.col("component").alias("other"), "part")
-        .agg(F.collect_list("shingles").alias("block"))
-    )
-    return _confirmed(visitors, hosts, min_percent)
+    placed = pooled.join(weights, "pool").withColumn("part", part)
+    placed = placed.join(open_sets.drop("component"), "node")
+    block = F.collect_list(F.struct("component", "shingles")).alias("block")
+    blocks = placed.groupBy("pool", "part").agg(block)
+    return _confirmed(placed.where("component != pool"), blocks, min_percent)
 
 
-def _visits(holders: DataFrame, min_percent: int) -> DataFrame:
-    """Each `node` and `other` component that share a key and that the counts do not rule out."""
+def _pools(holders: DataFrame, min_percent: int) -> DataFrame:
+    """`node, component, size, pool`, such that any two nodes that might still link share a pool."""
     most_shared = F.least("n_outward", "their_outward")
     may_link = _is_similar(most_shared, F.col("size") + F.col("their_size"), min_percent)
-    their_outward = F.max("n_outward").alias("their_outward")
-
     # A key has few distinct sizes, so nodes without any possible partner drop out cheaply.
-    sizes = holders.groupBy("key", F.col("size").alias("their_size")).agg(their_outward)
-    sizes = sizes.withColumnRenamed("key", "their_key")
+    sizes = holders.groupBy("key", "size").agg(F.max("n_outward"))
+    sizes = sizes.toDF("their_key", "their_size", "their_outward")
     holders = settle(holders.join(sizes, (F.col("key") == F.col("their_key")) & may_link, "semi"))
 
-    components = holders.groupBy("key", F.col("component").alias("other")).agg(
-        F.max("weight").alias("their_weight"), F.min("size").alias("their_size"), their_outward
-    )
-    # The nodes of the lighter component visit the heavier one, which is never copied.
-    is_lighter = F.array("weight", "component") < F.array("their_weight", "other")
-    visits = holders.join(components, "key").where(may_link & is_lighter)
-    return visits.select("node", "other").distinct()
+    tallies = holders.groupBy("key", "component").count()
+    commonest = F.max(F.struct("count", "component"))["component"].alias("pool")
+    pools = tallies.groupBy("key").agg(commonest, F.count("*").alias("n_components"))
+    pools = settle(pools.where("n_components > 1"))
+    return holders.join(pools, "key").select("node", "component", "size", "pool").distinct()
 
 
 def _outward_nodes(sets: DataFrame, min_percent: int) -> DataFrame:
@@ -227,19 +228,23 @@ def _is_similar(
     return 100 * n_shared >= min_percent * (both_sizes - n_shared)
 
 
-def _confirmed(visitors: DataFrame, hosts: DataFrame, min_percent: int) -> DataFrame:
-    """The `node, other` whose set is similar enough to any set in a `block` of `other`."""
+def _confirmed(guests: DataFrame, blocks: DataFrame, min_percent: int) -> DataFrame:
+    """Links from each guest to the other components in its pool that have a set similar enough."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            is_linked = []
-            for shingles, block in zip(batch["shingles"], batch["block"]):
-                ours, theirs = shingles.values.to_numpy(), block.values.flatten().to_numpy()
-                sizes = block.values.value_lengths().to_numpy()
+            linked = []
+            for own, shingles, block in zip(batch["component"], batch["shingles"], batch["block"]):
+                components, sets = block.values.flatten()
+                ours, theirs = shingles.values.to_numpy(), sets.flatten().to_numpy()
+                sizes = sets.value_lengths().to_numpy()
                 is_shared = ours.take(np.searchsorted(ours, theirs), mode="clip") == theirs
                 n_shared = run_sums(is_shared, offsets_of(sizes))
-                is_linked.append(_is_similar(n_shared, sizes + len(ours), min_percent).any())
-            yield batch.select(["node", "other"]).filter(pa.array(is_linked, pa.bool_()))
+                is_linked = _is_similar(n_shared, sizes + len(ours), min_percent)
+                linked.append(set(components.to_numpy()[is_linked].tolist()) - {own.as_py()})
+            nodes = np.repeat(batch["node"].to_numpy(), list(map(len, linked)))
+            others = np.fromiter(chain.from_iterable(linked), np.int64)
+            yield pa.record_batch([nodes, others], names=["node", "other"])
 
-    meetings = visitors.join(hosts, "other").select("node", "other", "shingles", "block")
+    meetings = guests.join(blocks, "pool").select("node", "component", "shingles", "block")
     return map_batches(meetings, confirm, LINK_SCHEMA)
