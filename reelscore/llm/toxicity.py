@@ -26,8 +26,12 @@ STEM_BYTES = (4, 5, 6, 7, 8)
 PUNCTUATION = string.punctuation + "“”‘’«»…¿¡"
 # A feature is measured as its rate per 100 words, as if the text had this many words more.
 LENGTH_SMOOTHING = 50
+# The size of the model: how many of the confirmed texts' commonest features are counted in the
+# corpus, and how many of those get a weight.
 N_CANDIDATES = 2**17
 N_FEATURES = 2**10
+# A feature needs this many confirmed texts, this log-likelihood ratio against chance, and this
+# estimated share of toxic ones among all texts that have it.
 MIN_EXAMPLES = 2
 MIN_EVIDENCE = 5.0
 MIN_PRECISION = 0.5
