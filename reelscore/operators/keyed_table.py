@@ -65,7 +65,7 @@ class KeyedTable:
         self.max_patches = max_patches
         self._known: tuple[str | None, _Contents] = None, _Contents(0, {}, {})
         self._written: set[str] = set()
-        self._recent: deque[_Contents] = deque(maxlen=store.keep_versions)
+        self._recent: deque[set[str]] = deque(maxlen=store.keep_versions)
 
     def exists(self) -> bool:
         """Whether anything has been upserted yet."""
@@ -85,6 +85,8 @@ class KeyedTable:
         for partition, tail in tails.items():
             chains[partition] = [*chains[partition][: -len(tail)], *merged[partition]]
         self._publish(_Contents(before.version + 1, stamped.schema.jsonValue(), chains))
+        # The caller may still read the new patches, even those that were merged at once.
+        self._expire(in_use=[*chains.values(), *patches.values()])
         written = self._scan(patches.values(), stamped.schema).drop("_version")
         return Upserted(written, sorted(map(int, patches)))
 
@@ -139,16 +141,16 @@ class KeyedTable:
         return contents
 
     def _publish(self, contents: _Contents) -> None:
-        """Make the upsert count, then expire own folders that no kept version lists."""
-        spark = self.store.spark
         text = json.dumps(asdict(contents))
-        self.store.publish("contents", local_table(spark, [(text,)], "contents string"))
+        self.store.publish("contents", local_table(self.store.spark, [(text,)], "contents string"))
         self._known = self.store.current_version("contents"), contents
-        self._recent.append(contents)
-        chains = (chain for recent in self._recent for chain in recent.chains.values())
-        listed = {folder for chain in chains for folder, _ in chain}
-        for folder in self._written - listed - {folder.rpartition("/")[0] for folder in listed}:
-            file_system, expired = resolve(spark, self.store.path(folder))
+
+    def _expire(self, in_use: Iterable[Chain]) -> None:
+        """Remove the folders that this object wrote and that no kept version uses."""
+        self._recent.append({folder for chain in in_use for folder, _ in chain})
+        kept = set().union(*self._recent)
+        for folder in self._written - kept - {folder.rpartition("/")[0] for folder in kept}:
+            file_system, expired = resolve(self.store.spark, self.store.path(folder))
             file_system.delete(expired, True)
             self._written.remove(folder)
 
