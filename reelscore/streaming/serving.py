@@ -20,6 +20,9 @@ from reelscore.operators.totals import rated
 from reelscore.sources.tables import ID_COLUMNS, RATING_COLUMNS
 from reelscore.streaming.output import RunningJob, StreamOutput
 
+# Days this far apart share a partition, or a batch of very late events would write hundreds.
+DAY_PARTITIONS = 32
+
 
 def answer_requests(
     requests: DataFrame, model: EffectModel, output: StreamOutput, profile: DataFrame | None = None
@@ -56,18 +59,19 @@ def match_outcomes(
 ) -> RunningJob:
     """Add to `outcomes` each request with every rating of its pair that follows it in time.
 
-    Either side may come any time later, so both are kept, in a table with a partition per day
-    rather than as stream state. A batch is joined with just the days within its reach. Rows and
+    Either side may come any time later, so both are kept, in a table partitioned by day
+    rather than as stream state. A batch is joined with the partitions within its reach. Rows and
     pairs are stored under their ids, so copies and replayed batches change nothing.
     """
-    ids, day = ["request_id", "event_id"], epoch_day(F.col("ts"))
+    ids, day = ["request_id", "event_id"], F.pmod(epoch_day(F.col("ts")), F.lit(DAY_PARTITIONS))
     history = KeyedTable(output.store, "requests_and_events", ids, day)
     outcomes = KeyedTable(output.store, "outcomes", ids, day)
     reach = math.ceil(max_wait_seconds / SECONDS_PER_DAY)
 
     def match(new: Upserted) -> None:
         days = {touched + by for touched in new.partitions for by in range(-reach, reach + 1)}
-        old_requests, old_events = _sides(history.read(days), max_wait_seconds)
+        nearby = history.read(each % DAY_PARTITIONS for each in days)
+        old_requests, old_events = _sides(nearby, max_wait_seconds)
         new_requests, new_events = _sides(new.rows, max_wait_seconds)
         keys = [*ID_COLUMNS, "period"]
         pairs = (
