@@ -138,8 +138,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _in_fold(0, of=5)
     docs = read_corpus(spark, data_dir).select("doc_id", "text", held_out.alias("held_out"))
     labels, seen = read_corpus(spark, data_dir, "labels").where(~held_out), docs.where(~held_out)
-    confirmed = toxicity.confirmed_examples(seen, labels)
-    model = toxicity.fit_toxicity_model(confirmed, seen, toxicity.toxic_share(labels))
+    model = toxicity.fit_from_labels(seen, labels)
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return toxicity.score_toxicity(docs, model).select("doc_id", "held_out", "score", predicted)
 

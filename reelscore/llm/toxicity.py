@@ -2,6 +2,7 @@
 
 Features are words and their beginnings, so that one stem covers its inflections. Only those that
 are far commoner in the confirmed documents than in the whole corpus enter the classifier.
+Confirmed texts, the corpus and the class prior are all counted once per group of copies.
 """
 
 import string
@@ -16,11 +17,12 @@ from pyspark.sql import functions as F
 
 from reelscore.llm import arrays
 from reelscore.llm.batches import Columns, annotate, map_batches, sliced
+from reelscore.llm.copies import copy_groups, leading_texts, pick_texts, sketched
 from reelscore.llm.positive_unlabelled import SparseRows, fit_non_negative, sigmoid
-from reelscore.llm.signatures import shingle_sets
-from reelscore.llm.tables import settle, whole_text
+from reelscore.llm.tables import settle
 from reelscore.llm.words import Words, hash_strings
-from reelscore.sources.scratch import release
+from reelscore.operators.lookup import lookup
+from reelscore.sources.scratch import scratch_scope
 
 STEM_BYTES = (4, 5, 6, 7, 8)
 PUNCTUATION = string.punctuation + "“”‘’«»…¿¡"
@@ -35,7 +37,6 @@ N_FEATURES = 2**10
 MIN_EXAMPLES = 2
 MIN_EVIDENCE = 5.0
 MIN_PRECISION = 0.5
-SHINGLE_WORDS = 5
 
 
 @dataclass(frozen=True)
@@ -47,20 +48,24 @@ class ToxicityModel:
     converged: bool = True
 
 
-def confirmed_examples(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> DataFrame:
-    """The documents that any row of `labels` marks with `toxic = 1`.
+def fit_from_labels(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, penalty: float = 1e-3
+) -> ToxicityModel:
+    """Fit as `fit_toxicity_model` does, taking the confirmed texts and the prior from `labels`.
 
-    Beyond `max_examples` ids, a repeatable sample of that many is taken. Null ids match nothing.
+    A document is confirmed if any row marks it with `toxic = 1`. The prior is the mean share of
+    confirmed documents in the labelled groups of copies, kept off 0 and 1. Null labels, null ids
+    and labels of no document are ignored.
     """
-    ids = labels.where(F.col("toxic").cast("int") == 1).select("doc_id").distinct()
-    chosen = ids.orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    return docs.join(F.broadcast(chosen), "doc_id", "semi")
-
-
-def toxic_share(labels: DataFrame) -> float:
-    """The class prior: the share of toxic ones among non-null labels, kept off 0 and 1."""
-    n_toxic, n = labels.agg(F.count_if(F.col("toxic").cast("int") == 1), F.count("toxic")).first()
-    return (n_toxic + 0.1) / (n + 1)
+    verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") == 1).alias("toxic"))
+    with scratch_scope(docs.sparkSession):
+        sketches = sketched(docs.select("doc_id", "text"))
+        groups = copy_groups(sketches)
+        judged = _judge_groups(lookup(sketches, verdicts, "doc_id", "inner"), groups)
+        n_toxic, n = judged.agg(F.sum("share"), F.count("share")).first()
+        prior = (float(n_toxic or 0) + 0.1) / (n + 1)
+        confirmed = pick_texts(docs, judged.select("digest").dropna())
+        return _fit(confirmed, leading_texts(docs, groups), prior, max_examples, penalty)
 
 
 def fit_toxicity_model(
@@ -72,23 +77,18 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Fit on toxic texts and on unlabelled ones, of which a share `prior` is toxic.
 
-    Features are counted over all rows of both tables. The weights are then fitted on repeatable
-    samples of at most `max_examples` texts from each. Confirmed texts that are near copies mostly
-    count once, or all their rare words would look toxic. Without confirmed words, or without
+    Copies count once in both tables, and near copies mostly do, as they must in `prior`. Otherwise
+    the words of a much copied text would all look toxic if it is confirmed, and harmless if not.
+    Features are counted over all groups of copies. The weights are then fitted on repeatable
+    samples of at most `max_examples` of them from each table. Without confirmed words, or without
     unlabelled rows, the model scores every text with the prior.
     """
     if not 0 < prior < 1:
         raise ValueError("the prior must lie between 0 and 1")
-    unlabelled = unlabelled.select(whole_text().alias("text"))
-    confirmed = settle(_without_copies(confirmed))
-    features = _telling_features(confirmed, unlabelled, prior)
-    if len(features):
-        samples = (_sample(texts, features, max_examples) for texts in (confirmed, unlabelled))
-        model = ToxicityModel(features, *fit_non_negative(*samples, len(features), prior, penalty))
-    else:
-        model = ToxicityModel(features, np.log([prior / (1 - prior)]))
-    release(confirmed)
-    return model
+    with scratch_scope(confirmed.sparkSession):
+        tables = confirmed.select("text"), unlabelled.select("text")
+        examples = (leading_texts(texts, copy_groups(sketched(texts))) for texts in tables)
+        return _fit(*examples, prior, max_examples, penalty)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -137,15 +137,24 @@ def _per_row(matrix: SparseRows, values: np.ndarray) -> pa.ListArray:
     return arrays.list_array(values, np.searchsorted(matrix.rows, np.arange(matrix.n_rows + 1)))
 
 
-def _without_copies(docs: DataFrame) -> DataFrame:
-    """One text for each least shingle, which near copies are likely to have in common."""
+def _judge_groups(labelled: DataFrame, groups: DataFrame) -> DataFrame:
+    """For each labelled group, its toxic `share` and the `digest` of a confirmed text, if any."""
+    counts = F.count_if("toxic").alias("n_toxic"), F.count("toxic").alias("n")
+    texts = labelled.groupBy("digest").agg(*counts).where("n > 0").join(groups, "digest")
+    # Decimals add up to the same sum in any order.
+    share = (F.sum("n_toxic") / F.sum("n")).cast("decimal(13, 12)").alias("share")
+    confirmed = F.min(F.when(F.col("n_toxic") > 0, F.col("digest"))).alias("digest")
+    return settle(texts.groupBy("leader").agg(share, confirmed))
 
-    def least_shingle(texts: pa.Array) -> Columns:
-        shingles, offsets = shingle_sets(texts, SHINGLE_WORDS)
-        return [np.append(shingles, 0)[offsets[:-1]] * (np.diff(offsets) > 0)]
 
-    marked = annotate(docs.select(whole_text().alias("text")), least_shingle, "shingle long")
-    return marked.groupBy("shingle").agg(F.min("text").alias("text")).select("text")
+def _fit(
+    confirmed: DataFrame, unlabelled: DataFrame, prior: float, max_examples: int, penalty: float
+) -> ToxicityModel:
+    features = _telling_features(confirmed, unlabelled, prior)
+    if not len(features):
+        return ToxicityModel(features, np.log([prior / (1 - prior)]))
+    samples = (_sample(texts, features, max_examples) for texts in (confirmed, unlabelled))
+    return ToxicityModel(features, *fit_non_negative(*samples, len(features), prior, penalty))
 
 
 def _telling_features(confirmed: DataFrame, unlabelled: DataFrame, prior: float) -> np.ndarray:
