@@ -6,7 +6,6 @@ Confirmed texts, the corpus and the class prior are all counted once per group o
 """
 
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscore.llm import arrays
-from reelscore.llm.batches import Columns, annotate, map_batches, sliced
+from reelscore.llm.batches import Columns, annotate, map_slices
 from reelscore.llm.copies import copy_groups, leading_texts, pick_texts, sketched
 from reelscore.llm.positive_unlabelled import SparseRows, fit_non_negative, sigmoid
 from reelscore.llm.tables import settle
@@ -28,10 +27,6 @@ STEM_BYTES = (4, 5, 6, 7, 8)
 PUNCTUATION = string.punctuation + "“”‘’«»…¿¡"
 # A feature is measured as its rate per 100 words, as if the text had this many words more.
 LENGTH_SMOOTHING = 50
-# The size of the model: how many of the confirmed texts' commonest features are counted in the
-# corpus, and how many of those get a weight.
-N_CANDIDATES = 2**17
-N_FEATURES = 2**10
 # A feature needs this many confirmed texts, this log-likelihood ratio against chance, and this
 # estimated share of toxic ones among all texts that have it.
 MIN_EXAMPLES = 2
@@ -158,45 +153,33 @@ def _fit(
 
 
 def _telling_features(confirmed: DataFrame, unlabelled: DataFrame, prior: float) -> np.ndarray:
-    """The features whose excess among confirmed texts is largest beyond chance."""
-
-    def all_features(texts: pa.Array) -> Columns:
-        words = Words.of(texts)
-        hashes = _feature_hashes(words.vocabulary)
-        features = pc.unique(hashes[hashes != 0]).to_numpy()
-        counts = _count_features(words, hashes, features)
-        return [_per_row(counts, features[counts.columns])]
-
-    listed = annotate(confirmed, all_features, "features array<long>")
-    tally = listed.select(F.explode("features").alias("feature")).groupBy("feature").count()
-    common = tally.where(F.col("count") >= MIN_EXAMPLES).orderBy(F.desc("count"), "feature")
-    candidates, observed = (column.to_numpy() for column in common.limit(N_CANDIDATES).toArrow())
-    n_unlabelled = unlabelled.count()
-    if not (len(candidates) and n_unlabelled):
+    """All features whose excess among confirmed texts is large and beyond chance."""
+    n_confirmed, n_unlabelled = confirmed.count(), unlabelled.count()
+    if not (n_confirmed and n_unlabelled):
         return np.zeros(0, np.int64)
 
-    expected = (_text_counts(unlabelled, candidates) + 1) * confirmed.count() / n_unlabelled
-    evidence = observed * np.log(observed / expected) - observed + expected
+    observed = F.col("observed")
+    candidates = _text_counts(confirmed, "observed").where(observed >= MIN_EXAMPLES)
+    counts = candidates.join(_text_counts(unlabelled, "in_corpus"), "feature", "left")
+    expected = (F.zeroifnull("in_corpus") + 1) * (n_confirmed / n_unlabelled)
+    evidence = observed * F.log(observed / expected) - observed + expected
     precision = prior * observed / expected
-    is_telling = (evidence >= MIN_EVIDENCE) & (precision >= max(MIN_PRECISION, prior))
-    strongest = np.argsort(-evidence[is_telling], kind="stable")[:N_FEATURES]
-    return np.sort(candidates[is_telling][strongest])
+    telling = counts.where((evidence >= MIN_EVIDENCE) & (precision >= max(MIN_PRECISION, prior)))
+    return np.sort(telling.select("feature").toArrow()["feature"].to_numpy())
 
 
-def _text_counts(texts: DataFrame, features: np.ndarray) -> np.ndarray:
-    """The number of texts that have each feature."""
-    shared = texts.sparkSession.sparkContext.broadcast(features)
+def _text_counts(texts: DataFrame, name: str) -> DataFrame:
+    """Every `feature`, with the number of texts that have it under the given name."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = np.zeros(len(shared.value), np.int64)
-        for batch in sliced(batches):
-            np.add.at(tally, _rates(batch["text"], shared.value).columns, 1)
-        seen = np.flatnonzero(tally)
-        yield pa.record_batch([seen, tally[seen]], names=["feature", "n"])
+    def count(batch: pa.RecordBatch) -> Columns:
+        words = Words.of(batch["text"])
+        hashes = _feature_hashes(words.vocabulary)
+        features = pc.unique(hashes[hashes != 0]).to_numpy()
+        columns = _count_features(words, hashes, features).columns
+        return features, np.bincount(columns, minlength=len(features))
 
-    tallies = map_batches(texts, count, "feature long, n long")
-    totals = tallies.groupBy("feature").sum("n").toArrow()
-    return np.bincount(*(column.to_numpy() for column in totals), len(features))
+    tallies = map_slices(texts, count, "feature long, n long")
+    return tallies.groupBy("feature").agg(F.sum("n").alias(name))
 
 
 def _sample(texts: DataFrame, features: np.ndarray, max_examples: int) -> SparseRows:
@@ -209,7 +192,7 @@ def _sample(texts: DataFrame, features: np.ndarray, max_examples: int) -> Sparse
     draws = texts.select(F.xxhash64("text").alias("draw"))
     chosen = draws.distinct().orderBy("draw").limit(max_examples)
     drawn = texts.withColumn("draw", F.xxhash64("text")).join(F.broadcast(chosen), "draw", "semi")
-    measured = annotate(drawn, measure, "columns array<short>, rates array<float>").drop("text")
+    measured = annotate(drawn, measure, "columns array<int>, rates array<float>").drop("text")
     table = measured.dropDuplicates(["draw"]).toArrow().sort_by("draw")
     columns, rates = (table[name].combine_chunks() for name in ("columns", "rates"))
     rows = arrays.owners(columns.value_lengths().to_numpy())
