@@ -14,10 +14,11 @@ from reelscore.llm.page_text import extract_main_text
 from reelscore.llm.pii import find_personal_data, fit_span_model
 from reelscore.llm.pii_labelers import KINDS
 from reelscore.llm.quality import clean_lines
-from reelscore.llm.sharding import assign_shards
+from reelscore.llm.sharding import assign_shards, write_shards
 from reelscore.llm.substrings import remove_duplicate_spans
-from reelscore.llm.tables import read_corpus, row_key, whole_text
+from reelscore.llm.tables import read_corpus, whole_text
 from reelscore.llm.tokens import cut_pieces, tokenizer_path
+from reelscore.sources.scratch import scratch_path, scratch_scope
 
 N_SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
@@ -47,18 +48,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot, with its size and checksum. A null text has no bytes."""
-    data = whole_text().cast("binary")
-    records = read_corpus(spark, data_dir).select(
+    """Each document's shard and slot, with its size and checksum as read back from that shard.
+
+    The shards are written to scratch space. A null text has no bytes.
+    """
+    folder = scratch_path(spark)
+    with scratch_scope(spark):
+        sharded = assign_shards(read_corpus(spark, data_dir).select("doc_id", "text"), N_SHARDS)
+        write_shards(sharded, folder)
+    stored, data = spark.read.schema(sharded.schema).parquet(folder), whole_text().cast("binary")
+    return stored.select(
         "doc_id",
-        row_key().alias("row_key"),
         (F.length(data).cast("long") + RECORD_OVERHEAD_BYTES).alias("size"),
         F.crc32(data).alias("text_crc32"),
-    )
-    return assign_shards(records, N_SHARDS, order=["row_key.id", "row_key.text_hash"]).select(
-        "doc_id",
-        "size",
-        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",
@@ -151,8 +153,9 @@ def token_pieces(docs: DataFrame) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document stands in the training sequences."""
-    return place_pieces(token_pieces(read_corpus(spark, data_dir)).drop("ids"), SEQUENCE_TOKENS)
+    """Where each piece stands in the training sequences, with a checksum of the ids put there."""
+    placed = place_pieces(token_pieces(read_corpus(spark, data_dir)), SEQUENCE_TOKENS)
+    return placed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from reelscore.llm import queries
 from reelscore.llm.pack_plan import (
     best_fit,
     enumerate_patterns,
@@ -86,3 +87,11 @@ def test_encoding_by_word_gives_the_ids_of_encoding_whole_texts(spark):
     docs = documents(spark, [*texts, " ".join(f"a{chr(point)}." for point in range(0x250))])
     file = tokenizer_path("word_bpe_49k.json")
     assert_same_rows(*(cut_pieces(docs.coalesce(1), file, 64, 1, flag) for flag in (True, False)))
+
+
+def test_piece_checksums_are_those_of_the_ids_as_placed(spark, sample_dir, monkeypatch):
+    def lose_ids(pieces, capacity):
+        return pieces.withColumn("ids", pieces["ids"].substr(1, 0))
+
+    monkeypatch.setattr(queries, "place_pieces", lose_ids)
+    assert {row.ids_crc32 for row in queries.packed_pieces(spark, sample_dir).collect()} == {0}

@@ -110,6 +110,16 @@ def test_shards_are_even_and_gapless(run, corpus):
     assert sorted(row.slot * 40 + row.shard for row in found) == list(range(len(data)))
 
 
+def test_the_shard_report_is_read_from_shards_that_hold_the_texts(spark, odd_corpus):
+    report, stored = queries.document_shards(spark, odd_corpus), []
+    for file in report.inputFiles():
+        (shard,) = re.findall(r"/shard=(\d+)/", file)
+        stored += [{**row, "shard": int(shard)} for row in pq.read_table(file).to_pylist()]
+    assert rows_of((row["doc_id"], row["text"]) for row in stored) == rows_of(read(odd_corpus))
+    sums = [(row["shard"], row["slot"], zlib.crc32((row["text"] or "").encode())) for row in stored]
+    assert rows_of(report.select("shard", "slot", "text_crc32")) == rows_of(sums)
+
+
 @pytest.mark.parametrize("query", [queries.near_duplicate_components, queries.repeated_passages])
 def test_duplicates_match_their_sql(run, sample_dir, query):
     with duckdb.connect() as connection:
