@@ -24,6 +24,8 @@ URL_PARTS = r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#
 PAGES_PER_STRETCH = 64
 # A neighbour with the same title that shares this much of the text is the same page again.
 COPY_SHARE = 0.8
+# One neighbour alone may just quote a line of marked main text.
+MIN_VOTERS = 2
 SHARED_SCHEMA = "host string, digest binary, is_shared array<boolean>"
 
 
@@ -41,6 +43,7 @@ def extract_main_text(pages: DataFrame, n_neighbours: int = 8) -> DataFrame:
 
     A line is deleted if at least half of the page's nearest `n_neighbours` share it. Within an
     `<article>` or `<main>`, where a passage may well be quoted by a neighbour, all of them must.
+    If fewer are at hand, at least two must be clearly other articles, whatever their titles.
     Equal pages of a host count once, and a page is not compared with its near copies.
 
     A null or empty `html` gives an empty text. A page without a host, or alone on its host, has no
@@ -159,7 +162,7 @@ def _vote(page: dict, n_neighbours: int) -> list[bool]:
         depth = len(commonprefix([folders, other["path"].split("/")[:-1]]))
         return -depth, abs(other["number"] - page["number"])
 
-    votes, voters = [0] * len(page["hashes"]), []
+    votes, voters, n_unlike = [0] * len(page["hashes"]), [], 0
     for other in sorted(page["nearby"], key=distance)[1:]:
         # Another folder may have another template, so unmarked pages are best judged by their own.
         is_further = voters and distance(other)[0] > distance(voters[0])[0]
@@ -167,9 +170,12 @@ def _vote(page: dict, n_neighbours: int) -> list[bool]:
             break
         aligned = common_subsequence(page["hashes"], other["hashes"])
         shared_size = sum(page["sizes"][at] for at in aligned)
-        if other["title"] != page["title"] or shared_size < COPY_SHARE * sum(page["sizes"]):
+        is_unlike = shared_size < COPY_SHARE * sum(page["sizes"])
+        if other["title"] != page["title"] or is_unlike:
             voters.append(other)
+            n_unlike += is_unlike
             for at in aligned:
                 votes[at] += 1
-    needed = n_neighbours if page["is_marked"] else len(voters) / 2
+    unanimous = len(voters) if n_unlike >= MIN_VOTERS else n_neighbours
+    needed = unanimous if page["is_marked"] else len(voters) / 2
     return [n > 0 and n >= needed for n in votes]

@@ -67,6 +67,14 @@ def site(spark):
     for n in range(20):
         quoted = ["A line that half of the articles quote."] * (n % 2)
         add(f"//marked.example/{n}", [sentence(n, 30), *quoted], "<article>{}<p>Like us</article>")
+    for size in range(3, 9):
+        for n in range(size):
+            lines = [sentence(n, 30), *["A line that all articles but one quote."] * (n > 0)]
+            add(f"//small{size}.example/{n}", lines, "<main>{}<p>Like us</main>")
+    for n in range(2):
+        add(f"//pair.example/{n}", [sentence(n, 30), "A line that both quote."], "<main>{}</main>")
+    for n in range(3):
+        add(f"//retitled.example/{n}", [f"Edition {n}", sentence(0, 30)], "<main>{}</main>")
     for n in range(12):
         visit = f"<div class=ad>Advert {n % 9}</div>"
         add(f"https://copies.example/a?visit={n}", [sentence(0, 30)], plain + visit, "A")
@@ -78,7 +86,9 @@ def site(spark):
     return lambda host: [{u: t for u, t in each.items() if host in u.lower()} for each in both]
 
 
-@pytest.mark.parametrize("host", ["plain", "marked", "copies", "alone"])
+@pytest.mark.parametrize(
+    "host", ["plain", "marked", "small", "pair", "retitled", "copies", "alone"]
+)
 def test_templates_go_and_articles_stay(site, host):
     found, expected = site(host)
     assert found == expected
