@@ -1,7 +1,9 @@
 """Reading corpus tables, telling their rows apart and keeping intermediate results."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import accumulate
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +14,13 @@ from reelscore.sources.tables import local_table
 LAST_ID = 2**63 - 1
 FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Per session, how many writes need the setting just now and what it was before the first.
+_freeing: dict[SparkSession, tuple[int, str]] = {}
+_freeing_lock = Lock()
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One table of a corpus folder: `documents`, `pages`, `labels` or `benchmark`."""
+    """One table of a corpus folder, such as `documents`, `pages` or `embeddings`."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -50,13 +56,26 @@ def settle(rows: DataFrame) -> DataFrame:
     Spark would otherwise keep those files until some later garbage collection, and a job of
     several steps would need the disk space of all its steps at once.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(FREE_SHUFFLE_FILES)
-    settings.set(FREE_SHUFFLE_FILES, True)
-    try:
+    with _shuffle_files_freed(rows.sparkSession):
         return materialize(rows)
+
+
+@contextmanager
+def _shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
+    """Turn the session's setting on until the last thread that needs it is done."""
+    with _freeing_lock:
+        n_writes, before = _freeing.get(spark) or (0, spark.conf.get(FREE_SHUFFLE_FILES))
+        spark.conf.set(FREE_SHUFFLE_FILES, True)
+        _freeing[spark] = n_writes + 1, before
+    try:
+        yield
     finally:
-        settings.set(FREE_SHUFFLE_FILES, before)
+        with _freeing_lock:
+            n_writes, before = _freeing.pop(spark)
+            if n_writes > 1:
+                _freeing[spark] = n_writes - 1, before
+            else:
+                spark.conf.set(FREE_SHUFFLE_FILES, before)
 
 
 def number_rows(

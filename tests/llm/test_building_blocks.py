@@ -1,7 +1,9 @@
 """Row numbers, the shared-key index, connected components and array scans."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from itertools import accumulate, pairwise
+from threading import Event, Semaphore
 
 import pyarrow as pa
 import pytest
@@ -9,6 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from reelscore.llm import tables
 from reelscore.llm.batches import slices
 from reelscore.llm.components import LINK_SCHEMA, connected_components
 from reelscore.llm.expressions import scan
@@ -41,6 +44,26 @@ def test_settled_tables_lie_in_the_shared_folder_and_settings_stay(spark):
     assert spark.conf.get(FREE_SHUFFLE_FILES) == "false"
 
 
+def test_overlapping_writes_keep_the_setting_until_the_last_one_ends(spark, monkeypatch):
+    arrivals, exits, seen = Semaphore(0), [Event(), Event()], []
+
+    def write(rows):
+        arrivals.release()
+        exits[rows.count()].wait(60)
+        seen.append(spark.conf.get(FREE_SHUFFLE_FILES))
+
+    monkeypatch.setattr(tables, "materialize", write)
+    with ThreadPoolExecutor(2) as pool:
+        writes = []
+        for number in range(2):
+            writes.append(pool.submit(settle, spark.range(number)))
+            arrivals.acquire(timeout=60)
+        for gate, finished in zip(exits, writes):
+            gate.set()
+            finished.result()
+    assert seen == ["true", "true"] and spark.conf.get(FREE_SHUFFLE_FILES) == "false"
+
+
 def test_row_numbers_are_gapless_and_ties_are_spread(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
