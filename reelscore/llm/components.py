@@ -41,6 +41,18 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     return links.withColumnRenamed("other", "component")
 
 
+def stars(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted nodes in two rows of link ends, and the smallest node that each can reach."""
+    nodes, ends = np.unique(links, return_inverse=True)
+    root = np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        ends = root[ends]
+    return nodes, nodes[root]
+
+
 def _downward(links: DataFrame) -> DataFrame:
     """The distinct links, each from its larger node to its smaller one."""
     ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
@@ -86,12 +98,6 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not batches:
         return
     links = pa.concat_batches(batches)
-    nodes, ends = np.unique(np.stack([links["node"], links["other"]]), return_inverse=True)
-    root = np.arange(len(nodes))
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        ends = root[ends]
-    is_leaf = nodes != nodes[root]
-    yield pa.record_batch([nodes[is_leaf], nodes[root][is_leaf]], names=["node", "other"])
+    nodes, roots = stars(np.stack([links["node"], links["other"]]))
+    is_leaf = nodes != roots
+    yield pa.record_batch([nodes[is_leaf], roots[is_leaf]], names=["node", "other"])

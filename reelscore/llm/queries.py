@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelscore.llm import toxicity
 from reelscore.llm.decontamination import flag_contaminated
+from reelscore.llm.embedding_duplicates import embedding_groups
 from reelscore.llm.language import fit_language_model, identify_language
 from reelscore.llm.near_duplicates import near_duplicate_groups
 from reelscore.llm.packing import place_pieces
@@ -18,6 +19,7 @@ from reelscore.llm.sharding import assign_shards, write_shards
 from reelscore.llm.substrings import remove_duplicate_spans
 from reelscore.llm.tables import read_corpus, whole_text
 from reelscore.llm.tokens import cut_pieces, tokenizer_path
+from reelscore.llm.words import WORD, single_spaced
 from reelscore.sources.scratch import scratch_path, scratch_scope
 
 N_SHARDS = 40
@@ -25,7 +27,6 @@ RECORD_OVERHEAD_BYTES = 16
 TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
-_WORD = r"[^\x20\x09-\x0D]+"
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 NEAR_DUPLICATE_COMPONENTS_SQL = f"""
 WITH RECURSIVE texts AS (
     SELECT doc_id,
-           regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '{_WORD}')
+           regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '{WORD}')
                AS words
     FROM documents),
 sets AS (
@@ -102,12 +103,12 @@ FROM sets JOIN (SELECT doc_id, min(origin) AS component_id FROM reached GROUP BY
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier passages, and a digest of the words left."""
     docs = remove_duplicate_spans(read_corpus(spark, data_dir).select("doc_id", "text"))
-    words = F.trim(F.regexp_replace("kept_text", r"[\x09-\x0D]\s*+|\x20\s++", " "))
+    words = single_spaced("kept_text")
     return docs.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
 REPEATED_PASSAGES_SQL = f"""
-WITH texts AS (SELECT doc_id, regexp_extract_all(text, '{_WORD}') AS words FROM documents),
+WITH texts AS (SELECT doc_id, regexp_extract_all(text, '{WORD}') AS words FROM documents),
 words AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts),
 windows AS (
     SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place
@@ -178,6 +179,11 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near duplicates, and its group of them named by its smallest id."""
+    return embedding_groups(read_corpus(spark, data_dir, "embeddings"))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of the id leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -6,10 +6,20 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from reelscore.llm.arrays import GOLDEN, list_array, offsets_of, owners, ranges
 
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+WORD = r"[^\x20\x09-\x0D]+"
+
+
+def single_spaced(column: str) -> Column:
+    """The column's words, with one space between them."""
+    return F.trim(F.regexp_replace(column, r"[\x09-\x0D]\s*+|\x20\s++", " "))
+
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string."""

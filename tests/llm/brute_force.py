@@ -1,12 +1,16 @@
 """Slow and plain versions of what the operators compute."""
 
 import hashlib
+import heapq
+import math
 import re
 import struct
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import pairwise
 
+import numpy as np
 from tokenizers import Tokenizer
 
 BASE_PATTERNS = {
@@ -133,3 +137,88 @@ def pieces(tokenizer: Tokenizer, text: str | None, capacity: int = 4096) -> list
         (at, at * capacity, len(part), zlib.crc32(struct.pack(f"<{len(part)}I", *part)))
         for at, part in enumerate(cut)
     ]
+
+
+def embedding_groups(rows: Sequence[tuple], min_cosine: float = 0.95) -> list[tuple]:
+    """`vec_id, n_links, component_id, kept`, from the cosines of all pairs."""
+    by_length, links = defaultdict(list), []
+    for at, (_, vector) in enumerate(rows):
+        if vector and None not in vector and all(map(math.isfinite, vector)) and any(vector):
+            by_length[len(vector)].append(at)
+    for places in map(np.array, by_length.values()):
+        vectors = np.array([rows[at][1] for at in places], float)
+        norms = np.linalg.norm(vectors, axis=1)
+        is_linked = vectors @ vectors.T / np.outer(norms, norms) >= min_cosine
+        links += places[np.argwhere(np.triu(is_linked, 1))].tolist()
+    degrees = Counter(at for link in links for at in link)
+    roots, ids = components(range(len(rows)), links), defaultdict(list)
+    for at, (vec_id, _) in enumerate(rows):
+        ids[roots[at]] += [] if vec_id is None else [vec_id]
+    firsts = {root: min(found, default=None) for root, found in ids.items()}
+    named = ((vec_id, degrees[at], firsts[roots[at]]) for at, (vec_id, _) in enumerate(rows))
+    return [(vec_id, n_links, first, vec_id == first) for vec_id, n_links, first in named]
+
+
+def periodic_runs(items: Sequence, min_words: int = 6, min_repeats: int = 4) -> list[tuple]:
+    """`start, length, period` of every run, by trying each period on the whole text."""
+    codes, periods = np.unique(np.array(items, object), return_inverse=True)[1], {}
+    for period in range(1, len(codes) // min_repeats + 1):
+        breaks = np.flatnonzero(np.r_[True, codes[period:] != codes[:-period], True])
+        lengths = np.diff(breaks) - 1 + period
+        is_long = lengths >= max(min_words, min_repeats * period)
+        for stretch in zip(breaks[:-1][is_long].tolist(), lengths[is_long].tolist()):
+            periods.setdefault(stretch, period)
+    return sorted(((*stretch, q) for stretch, q in periods.items()), key=lambda run: run[::2])
+
+
+def collapsed(items: Sequence, runs: Iterable[tuple]) -> list:
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return [item for at, item in enumerate(items) if at not in dropped]
+
+
+def turn_faults(turns: Sequence[tuple[str, str]]) -> list[str | None]:
+    def fault(at: int, text: str) -> str | None:
+        if not words(text):
+            return "blank"
+        if turns[at] in turns[:at]:
+            return "duplicate"
+        return None if words(text)[-1][-1] in ".!?" else "truncated"
+
+    return [fault(at, text) for at, (_, text) in enumerate(turns)]
+
+
+def cheapest_repair(turns: Sequence[tuple[str, str]]) -> tuple[int, str, tuple]:
+    """Cost, audit and repaired `role, text` pairs, by extending the best partial repair first."""
+    faults, queue, seen = turn_faults(turns), [(0, "", 0, ())], set()
+    while True:
+        cost, audit, at, repaired = heapq.heappop(queue)
+        initials = "".join(role[:1] or "-" for role, _ in repaired)
+        if at == len(turns) and re.fullmatch("(s?(ua)+)?", initials):
+            return cost, audit, repaired
+        if not re.fullmatch("s?(ua)*u?", initials) or (at, initials[-1:]) in seen:
+            continue
+        seen.add((at, initials[-1:]))
+        edits = [(3, "I", 0, [(role, "")]) for role in ("user", "assistant")]
+        if at < len(turns):
+            edits.append((4, "D", 1, []))
+        if at < len(turns) and faults[at] in (None, "truncated"):
+            extra = 3 if faults[at] else 0
+            edits.append((extra, "K", 1, [turns[at]]))
+            edits += [(extra + 3, "R", 1, [(role, turns[at][1])]) for role in ("user", "assistant")]
+        for more, letter, step, added in edits:
+            heapq.heappush(queue, (cost + more, audit + letter, at + step, (*repaired, *added)))
+
+
+def conversation_repairs(rows: Iterable[tuple]) -> dict[int | None, tuple]:
+    """Per id: gaps, the three faults, illegal turns, and what `cheapest_repair` returns."""
+    conversations, results = defaultdict(list), {}
+    for conv_id, turn, role, text in rows:
+        conversations[conv_id].append((-math.inf if turn is None else turn, role or "", text or ""))
+    for conv_id, found in conversations.items():
+        turns = [row[1:] for row in sorted(found)]
+        numbers = {row[0] for row in found} - {-math.inf}
+        gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+        faults = map(turn_faults(turns).count, ("blank", "duplicate", "truncated"))
+        illegal = sum(a[:1] + b[:1] not in ("su", "ua", "au") for (a, _), (b, _) in pairwise(turns))
+        results[conv_id] = (gaps, *faults, illegal, *cheapest_repair(turns))
+    return results

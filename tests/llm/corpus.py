@@ -1,5 +1,6 @@
 """Small corpora. All texts, addresses and numbers in them are made up for the tests."""
 
+import math
 import random
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -16,11 +17,13 @@ SCHEMAS = {
     "pages": "page_id long, url string, html string",
     "labels": "doc_id long, quality int, toxic int",
     "benchmark": "item_id long, text string",
+    "embeddings": "vec_id long, embedding array<float>",
+    "conversations": "conv_id long, turn long, role string, text string",
 }
 # Names that the operators use for results or for working columns.
 CLASHING_COLUMNS = (
     "Score _number _part _result _row_key _spans digest held_out holder host ids kept length "
-    "lines node offset path position row_key seed shard spans tokens"
+    "lines node number offset path position row_key runs seed shard spans tokens"
 ).split()
 LONG_ID = 2**62
 
@@ -85,6 +88,30 @@ def odd_texts() -> dict[int, str | None]:
     return {**dict(enumerate(texts, start=-2)), LONG_ID: long_text}
 
 
+def odd_vectors() -> list[tuple]:
+    """Vectors that cannot link, each twice, and usable ones with repeated and missing ids."""
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]] * 2
+    usable = [[1.0, 0.0], [1.0, -0.0], [3e38, 1e37], [1e-44, 0.0], [-1.0, 0.0], [1.0, 0.0, 0.0]]
+    rows = [*enumerate([*unusable, *usable], start=-3), *[(LONG_ID, [0.0, 2.0])] * 2]
+    return [*rows, (None, [0.0, 5.0]), (None, [7.0]), (None, None), (50, [1.0] * 20_000)]
+
+
+def odd_turns() -> list[tuple]:
+    """Conversations with nulls in every column, ties, repeated rows and a very long text."""
+    return [
+        *[(1, 0, "user", "Hello?")] * 2,
+        (1, 0, "assistant", "Hello! \t\n"),
+        (1, None, "system", "Be brief."),
+        (2, None, None, None),
+        (3, -5, None, "Who am I?"),
+        (3, 5, "", "\U0001f3ac\u00a0"),
+        (4, 0, "User", " \x0b\r"),
+        (None, 1, "unknown", "Lost."),
+        (None, 2, "agent", "Found."),
+        (LONG_ID, LONG_ID, "user", sentence("long", 100_000)),
+    ]
+
+
 def odd_tables() -> dict[str, list[tuple]]:
     """The odd texts and, beside them, rows with repeated and with missing ids."""
     twice = sentence("twice", 40)
@@ -100,4 +127,6 @@ def odd_tables() -> dict[str, list[tuple]]:
         "pages": pages,
         "labels": [(-2, None, 1), (None, 1, 1), (7, 1, None), (8, 1, 1), (8, 1, 0), (999, 0, 1)],
         "benchmark": [item, item, (None, item[1]), (1, None), (2, ""), (3, "two words")],
+        "embeddings": odd_vectors(),
+        "conversations": odd_turns(),
     }

@@ -27,6 +27,7 @@ QUERIES = [
     queries.page_main_texts,
     queries.toxicity_scores,
     queries.packed_pieces,
+    queries.embedding_components,
 ]
 
 
@@ -194,3 +195,8 @@ def test_base_spans_match_plain_regular_expressions(run, corpus):
     found = run(queries.personal_data_spans, corpus)
     assert rows_of(row[:6] for row in found) == rows_of(expected)
     assert not any(row.spans for row in found if row.doc_id == LONG_ID)
+
+
+def test_embedding_groups_match_all_pairs(run, corpus):
+    expected = brute_force.embedding_groups(read(corpus, "embeddings", ["vec_id", "embedding"]))
+    assert rows_of(run(queries.embedding_components, corpus)) == rows_of(expected)
