@@ -8,52 +8,54 @@ from pyspark.sql import functions as F
 
 from reelscore.models.effects import DEFAULT_PENALTY, effect_from_totals
 from reelscore.operators.events import latest_per_pair, rated_events
-from reelscore.operators.keyed_table import KeyedTable
 from reelscore.operators.totals import overall_mean, rated, rating_totals
+from reelscore.operators.upsert import upsert
+from reelscore.sources.batches import BatchTable
 from reelscore.sources.lines import parse_movie_lines
-from reelscore.sources.scratch import materialize
+from reelscore.sources.scratch import materialize, scratch_scope
 from reelscore.sources.store import TableStore
 from reelscore.sources.tables import ID_COLUMNS, RATING_COLUMNS
 
 
 class CurrentRatings:
-    """Each user's current rating of each movie."""
+    """Each user's current rating of each movie, in the table `current_ratings`."""
 
     def __init__(self, store: TableStore):
-        self.table = KeyedTable(store, "current_ratings", ID_COLUMNS)
+        self.store = store
 
     def start_from(self, history: DataFrame) -> None:
         """Store the history's current ratings, unless the table already exists."""
-        if not self.table.exists():
+        if not self.store.exists("current_ratings"):
             rows = rated(history).withColumn("event_id", F.lit(None).cast("bigint"))
-            self.table.upsert(latest_per_pair(rows).drop("n_events"))
+            self.store.publish("current_ratings", latest_per_pair(rows).drop("n_events"))
 
     def apply(self, feed: DataFrame) -> None:
-        """Let the events compete with the stored ratings, and write only the pairs they touch."""
-        events = materialize(latest_per_pair(rated(feed)).drop("n_events"))
-        rivals = self.table.read().join(events, list(ID_COLUMNS), "left_semi")
-        self.table.upsert(latest_per_pair(events.unionByName(rivals)).drop("n_events"))
+        """Let the events compete with the stored ratings of their pairs, and upsert the winners."""
+        with scratch_scope(self.store.spark):
+            events = materialize(latest_per_pair(rated(feed)).drop("n_events"))
+            rivals = self.store.read("current_ratings").join(events, list(ID_COLUMNS), "left_semi")
+            winners = latest_per_pair(events.unionByName(rivals)).drop("n_events")
+            upsert(self.store, "current_ratings", winners, ID_COLUMNS)
 
     def read(self) -> DataFrame:
         """The ratings, each with its `origin`: `history` or `feed`."""
         origin = F.when(F.isnull("event_id"), "history").otherwise("feed")
-        return self.table.read().select(*RATING_COLUMNS, origin.alias("origin"))
+        return self.store.read("current_ratings").select(*RATING_COLUMNS, origin.alias("origin"))
 
 
 class Catalogue:
-    """The stored movies. Deliveries add and revise entries but never remove one.
+    """The table `catalogue`. Deliveries add and revise entries but never remove one.
 
     Each entry keeps the `line_id` it came from, so an older delivery cannot undo a newer one.
     """
 
     def __init__(self, store: TableStore):
         self.store = store
-        self.table = KeyedTable(store, "catalogue", ["movie_id"])
 
     def start_from(self, movies: DataFrame) -> None:
         """Store the movies, unless the table already exists."""
-        if not self.table.exists():
-            self.table.upsert(movies.withColumn("line_id", F.lit(None).cast("bigint")))
+        if not self.store.exists("catalogue"):
+            self.store.publish("catalogue", movies.selectExpr("*", "bigint(NULL) AS line_id"))
 
     def apply(self, lines: DataFrame) -> DataFrame:
         """Upsert each id's last line by `line_id`, and return the catalogue with each `outcome`.
@@ -70,7 +72,7 @@ class Catalogue:
             .groupBy("movie_id")
             .agg(F.max_by(entry, "line_id").alias("new"), F.max("line_id").alias("new_line_id"))
         )
-        stored = self.table.read().select("movie_id", entry.alias("old"), "line_id")
+        stored = self.store.read("catalogue").select("movie_id", entry.alias("old"), "line_id")
         outcome = F.when(F.isnull("old"), "inserted").when(F.expr("new <> old"), "updated")
         changes = materialize(
             delivered.join(stored, "movie_id", "left")
@@ -78,21 +80,20 @@ class Catalogue:
             .withColumn("outcome", outcome)
             .selectExpr("movie_id", "new.*", "new_line_id AS line_id", "outcome")
         )
-        self.table.upsert(changes.drop("outcome"))
-        outcomes = self.table.read().join(changes.select("movie_id", "outcome"), "movie_id", "left")
+        merged = upsert(self.store, "catalogue", changes.drop("outcome"), ["movie_id"])
+        outcomes = merged.join(changes.select("movie_id", "outcome"), "movie_id", "left")
         return outcomes.drop("line_id").fillna("unchanged", "outcome")
 
 
 class RunningMovieEffects:
     """Movie effects that take in new events without the history being read again.
 
-    The state is each movie's count and sum, and a ledger of the events already taken in. Both
-    carry the number of the `refresh`, so that totals which a stop left behind catch up.
+    The state is each movie's count and sum, and a ledger of the events already taken in, with a
+    batch per refresh. The totals name their last `refresh`, so that they catch up after a stop.
     """
 
     def __init__(self, store: TableStore):
         self.store = store
-        self.ledger = KeyedTable(store, "applied_events", ["event_id"])
 
     def start_from(self, history: DataFrame) -> None:
         """Store the history's totals, unless there is a state already."""
@@ -105,11 +106,11 @@ class RunningMovieEffects:
         totals = self._current_totals()
         (done,) = totals.agg(F.zeroifnull(F.max("refresh"))).first()
         events = rated_events(feed).select("event_id", "movie_id", "rating")
-        if self.ledger.exists():
-            events = events.join(self.ledger.read(), "event_id", "left_anti")
-        self.ledger.upsert(events.withColumn("refresh", F.lit(done + 1)))
+        ledger = BatchTable(self.store, "applied_events", events.schema)
+        unseen = events.join(ledger.read(), "event_id", "left_anti")
+        ledger.add(unseen, (ledger.last_batch_id() or 0) + 1)
 
-        pending = self.ledger.read().where(F.col("refresh") > done)
+        pending = ledger.read().where(f"batch_id > {done}").withColumnRenamed("batch_id", "refresh")
         additions = rating_totals(pending, "movie_id", "refresh").drop("n_rows")
         updated = (
             totals.unionByName(additions)

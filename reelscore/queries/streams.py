@@ -2,7 +2,7 @@
 
 Each works off what has arrived and returns its table. Run again with the same `output`, it goes on
 where it stopped. With an `interval` it keeps running instead. No row is ever too late to count.
-With `keep_versions`, a run removes its own files once that many batches have outdated them.
+With `keep_versions`, a run removes its own versions of a table once that many newer ones follow.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,16 +40,11 @@ WITH {sql.PARSED_RATINGS} SELECT * EXCLUDE (status) FROM parsed_ratings WHERE st
 
 
 def stream_latest_ratings(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output: str | None = None,
-    interval: str | None = None,
-    keep_versions: int = 0,
+    spark: SparkSession, data_dir: str, *, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep each user's newest rating of each movie."""
     feed = stream_table(spark, data_dir, "rating_feed")
-    target = StreamOutput(TableStore(spark, output, keep_versions), interval)
+    target = StreamOutput(TableStore(spark, output), interval)
     return activity.track_latest_ratings(feed, target).finish()
 
 
@@ -186,17 +181,12 @@ FROM fit GROUP BY ALL
 
 
 def stream_request_outcomes(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output: str | None = None,
-    interval: str | None = None,
-    keep_versions: int = 0,
+    spark: SparkSession, data_dir: str, *, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Pair each request with the ratings that its user gave the movie within a day."""
     requests = stream_table(spark, data_dir, "score_requests")
     feed = stream_table(spark, data_dir, "rating_feed")
-    target = StreamOutput(TableStore(spark, output, keep_versions), interval)
+    target = StreamOutput(TableStore(spark, output), interval)
     return serving.match_outcomes(requests, feed, target).finish()
 
 

@@ -28,9 +28,3 @@ def matching(spark: SparkSession, pattern: str) -> list[JavaObject]:
     """The Hadoop status of all that a glob matches, hidden and empty files included."""
     file_system, hadoop_path = resolve(spark, pattern)
     return list(file_system.globStatus(hadoop_path) or [])
-
-
-def size_in_bytes(spark: SparkSession, folder: str) -> int:
-    """The size of all files under a folder."""
-    file_system, hadoop_path = resolve(spark, folder)
-    return file_system.getContentSummary(hadoop_path).getLength()

@@ -9,7 +9,6 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from reelscore.sources.folders import resolve
 
+_application_folders: dict[tuple[str, str], str] = {}
 _written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope: ContextVar[set[str]] = ContextVar("scratch_scope")
 
@@ -32,19 +32,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
 
 
-@cache
-def _application_folder(spark: SparkSession, root: str) -> str:
-    """A new folder under the root, which is removed when the application ends."""
-    folder = f"{root.rstrip('/')}/reelscore-{uuid.uuid4().hex}"
-    file_system, path = resolve(spark, folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return folder
+def _application_folder(spark: SparkSession) -> str:
+    """One new folder under the root for all sessions, removed when the application ends."""
+    key = spark.sparkContext.applicationId, checkpoint_root(spark).rstrip("/")
+    if key not in _application_folders:
+        folder = f"{key[1]}/reelscore-{uuid.uuid4().hex}"
+        file_system, path = resolve(spark, folder)
+        file_system.mkdirs(path)
+        file_system.deleteOnExit(path)
+        _application_folders.setdefault(key, folder)
+    return _application_folders[key]
 
 
 def scratch_path(spark: SparkSession) -> str:
     """A fresh path that lasts until the application ends."""
-    return f"{_application_folder(spark, checkpoint_root(spark))}/{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:

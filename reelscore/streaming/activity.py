@@ -7,19 +7,26 @@ from reelscore.functions.dates import utc_date, utc_week_start
 from reelscore.models.effects import DEFAULT_PENALTY, effect_from_totals
 from reelscore.operators.events import is_stale, latest_per_pair, rated_events
 from reelscore.operators.features import by_genre
-from reelscore.operators.keyed_table import KeyedTable, Upserted, key_bucket
 from reelscore.operators.lookup import lookup
 from reelscore.operators.ranking import top_k_with_ties
 from reelscore.operators.totals import mean_rating, overall_mean, rating_totals
+from reelscore.operators.upsert import upsert
+from reelscore.sources.batches import BatchTable
+from reelscore.sources.scratch import scratch_scope
 from reelscore.sources.store import TableStore
 from reelscore.sources.tables import ID_COLUMNS
 from reelscore.streaming.output import RunningJob, StreamOutput
 
 
 def track_latest_ratings(feed: DataFrame, output: StreamOutput) -> RunningJob:
-    """Keep `latest_ratings`: per user and movie, the newest event and the number of events."""
-    table = KeyedTable(output.store, "latest_ratings", ID_COLUMNS, key_bucket(*ID_COLUMNS))
-    return output.upsert(table, latest_per_pair(rated_events(feed)))
+    """Keep `latest_ratings`: per user and movie, the newest event and the number of events.
+
+    The table is too large to write anew, so a batch adds its pairs' rows and readers take the last.
+    """
+    changes = latest_per_pair(rated_events(feed))
+    table = BatchTable(output.store, "latest_ratings", changes.schema)
+    query = output.each_batch(table.name, changes, table.add)
+    return RunningJob([query], lambda: table.newest(ID_COLUMNS))
 
 
 def track_movie_effects(
@@ -27,26 +34,22 @@ def track_movie_effects(
 ) -> RunningJob:
     """Keep `movie_totals`, from which `read_movie_effects` serves the current effects.
 
-    Every event moves the overall mean and with it every effect. Storing the effects would mean
-    rewriting all movies for each batch, whereas only the batch's own movies have new totals.
+    Every event moves the overall mean and with it every effect, whereas only a batch's own movies
+    have new totals.
     """
     totals = rating_totals(rated_events(feed), "movie_id").drop("n_rows")
-    job = output.upsert(_movie_totals(output.store), totals)
+    job = output.upsert("movie_totals", totals, ["movie_id"])
     return RunningJob(job.queries, lambda: read_movie_effects(output.store, penalty))
 
 
 def read_movie_effects(store: TableStore, penalty: float = DEFAULT_PENALTY) -> DataFrame:
     """Each movie's count, mean and penalised effect, as of the last batch."""
-    totals = _movie_totals(store).read()
+    totals = store.read("movie_totals")
     _, mean = overall_mean(totals)
     effect = effect_from_totals(mean, penalty).alias("movie_effect")
     return totals.select("movie_id", "n", mean_rating(), effect)
 
 
-def _movie_totals(store: TableStore) -> KeyedTable:
-    return KeyedTable(store, "movie_totals", ["movie_id"], key_bucket("movie_id"))
-
-
 def track_daily_genre_means(
     feed: DataFrame, movies: DataFrame, output: StreamOutput, profile: DataFrame | None = None
 ) -> RunningJob:
@@ -58,8 +61,7 @@ def track_daily_genre_means(
     tagged = lookup(events, movies.select("movie_id", "genres"), "movie_id", profile=profile)
     days = by_genre(tagged).groupBy(utc_date(F.col("ts")).alias("rating_date"), "genre")
     means = days.agg(F.count("*").alias("n"), F.avg("rating").alias("mean_rating"))
-    table = KeyedTable(output.store, "daily_genre_means", ["rating_date", "genre"])
-    return output.upsert(table, means)
+    return output.upsert("daily_genre_means", means, ["rating_date", "genre"])
 
 
 def track_weekly_chart(feed: DataFrame, output: StreamOutput, k: int = 10) -> RunningJob:
@@ -69,15 +71,19 @@ def track_weekly_chart(feed: DataFrame, output: StreamOutput, k: int = 10) -> Ru
     not from a watermark, so it does not depend on what else has arrived. Only the weeks that a
     batch touches are read and ranked again.
     """
-    week = F.unix_date("week_start")
-    counts = KeyedTable(output.store, "weekly_counts", ["week_start", "movie_id"], week)
-    chart = KeyedTable(output.store, "weekly_chart", ["week_start"], week)
-
-    def rank_touched_weeks(changes: Upserted) -> None:
-        chart.upsert(top_k_with_ties(counts.read(changes.partitions), "n", k, group="week_start"))
-
     fresh = rated_events(feed.where(~is_stale()))
     weekly = fresh.groupBy(utc_week_start(F.col("ts")).alias("week_start"), "movie_id")
-    counting = output.upsert(counts, weekly.agg(F.count("*").alias("n")), then=rank_touched_weeks)
+    changes = weekly.agg(F.count("*").alias("n"))
+    counts = BatchTable(output.store, "weekly_counts", changes.schema, ["week_start"])
+
+    def rank_touched_weeks(changed: DataFrame, batch_id: int) -> None:
+        weeks = counts.add(changed, batch_id).selectExpr("string(week_start)").distinct().collect()
+        is_touched = F.col("week_start").isin([F.lit(week).cast("date") for (week,) in weeks])
+        touched = counts.newest(["week_start", "movie_id"]).where(is_touched)
+        with scratch_scope(output.store.spark):
+            chart = top_k_with_ties(touched, "n", k, group="week_start")
+            upsert(output.store, "weekly_chart", chart, ["week_start"])
+
+    counting = output.each_batch(counts.name, changes, rank_touched_weeks)
     setting_aside = output.append("stale_events", rated_events(feed.where(is_stale())))
-    return RunningJob([*counting.queries, *setting_aside.queries], chart.read)
+    return RunningJob([counting, *setting_aside.queries], lambda: output.store.read("weekly_chart"))

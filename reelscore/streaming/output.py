@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from reelscore.operators.keyed_table import KeyedTable, Upserted
+from reelscore.operators.upsert import upsert
 from reelscore.session import suitable_partitions
 from reelscore.sources.store import TableStore
 
@@ -55,24 +55,19 @@ class StreamOutput:
             lambda: self.store.spark.read.schema(rows.schema).parquet(path),
         )
 
-    def upsert(
-        self,
-        table: KeyedTable,
-        rows: DataFrame,
-        then: Callable[[Upserted], object] | None = None,
-    ) -> RunningJob:
-        """Upsert the rows of a stream, or the changed ones of an aggregate; pass them to `then`.
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> RunningJob:
+        """Keep a small table of aggregates current, by publishing it anew after each batch.
 
         The rows hold whole values and not increments, so a batch that is replayed does no harm.
         """
-
-        def write(changes: DataFrame, _batch_id: int) -> None:
-            written = table.upsert(changes)
-            if then:
-                then(written)
-
-        writer = rows.writeStream.outputMode("update").foreachBatch(write)
-        return RunningJob([self._start(table.name, writer)], table.read)
+        query = self.each_batch(name, rows, lambda new, _: upsert(self.store, name, new, keys))
+        return RunningJob([query], lambda: self.store.read(name, schema=rows.schema))
+
+    def each_batch(
+        self, name: str, rows: DataFrame, write: Callable[[DataFrame, int], object]
+    ) -> StreamingQuery:
+        """Hand `write` the new or changed rows of each batch, and its id, at least once."""
+        return self._start(name, rows.writeStream.outputMode("update").foreachBatch(write))
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -4,25 +4,21 @@ Where a job takes a `profile`, that is a batch of typical rows of its stream, by
 with the model spot hot users and movies.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscore.functions.dates import SECONDS_PER_DAY, epoch_day, utc_date
+from reelscore.functions.dates import SECONDS_PER_DAY, utc_date, utc_week_start
 from reelscore.models.effects import EffectModel
 from reelscore.models.metrics import is_cold, rmse
 from reelscore.operators.events import rated_events
 from reelscore.operators.features import with_rating_year
-from reelscore.operators.keyed_table import KeyedTable, Upserted
 from reelscore.operators.lookup import lookup
 from reelscore.operators.totals import rated
+from reelscore.sources.batches import BatchTable
+from reelscore.sources.scratch import materialize, scratch_scope
 from reelscore.sources.tables import ID_COLUMNS, RATING_COLUMNS
 from reelscore.streaming.output import RunningJob, StreamOutput
 
-# Days this far apart share a partition, or a batch of very late events would write hundreds.
-DAY_PARTITIONS = 32
-
 
 def answer_requests(
     requests: DataFrame, model: EffectModel, output: StreamOutput, profile: DataFrame | None = None
@@ -48,7 +44,7 @@ def track_daily_error(
         rmse(F.when(~is_cold(), F.col("prediction"))).alias("rmse"),
         rmse(F.when(~is_cold(), model.prediction(n_effects=0))).alias("baseline_rmse"),
     )
-    return output.upsert(KeyedTable(output.store, "daily_error", ["received_date"]), errors)
+    return output.upsert("daily_error", errors, ["received_date"])
 
 
 def match_outcomes(
@@ -57,35 +53,53 @@ def match_outcomes(
     output: StreamOutput,
     max_wait_seconds: int = SECONDS_PER_DAY,
 ) -> RunningJob:
-    """Add to `outcomes` each request with every rating of its pair that follows it in time.
+    """Append to `outcomes` each request with every rating of its pair that follows it in time.
 
-    Either side may come any time later, so both are kept, in a table partitioned by day
-    rather than as stream state. A batch is joined with the partitions within its reach. Rows and
-    pairs are stored under their ids, so copies and replayed batches change nothing.
+    Either side may come any time later, so both are kept, in a table partitioned by week rather
+    than as stream state. A batch reads only the weeks within its reach. A pair is appended by the
+    batch that first brings the later of its two rows, so copies and replays add nothing.
     """
-    ids, day = ["request_id", "event_id"], F.pmod(epoch_day(F.col("ts")), F.lit(DAY_PARTITIONS))
-    history = KeyedTable(output.store, "requests_and_events", ids, day)
-    outcomes = KeyedTable(output.store, "outcomes", ids, day)
-    reach = math.ceil(max_wait_seconds / SECONDS_PER_DAY)
-
-    def match(new: Upserted) -> None:
-        days = {touched + by for touched in new.partitions for by in range(-reach, reach + 1)}
-        nearby = history.read(each % DAY_PARTITIONS for each in days)
-        old_requests, old_events = _sides(nearby, max_wait_seconds)
-        new_requests, new_events = _sides(new.rows, max_wait_seconds)
-        keys = [*ID_COLUMNS, "period"]
-        pairs = (
-            lookup(old_requests, new_events, keys, "inner")
-            .unionByName(lookup(old_events, new_requests, keys, "inner"))
-            .withColumn("wait_seconds", F.col("ts") - F.col("asked_ts"))
-            .where(F.col("wait_seconds").between(0, max_wait_seconds))
-        )
-        outcomes.upsert(pairs.select(*ids, *ID_COLUMNS, "rating", "wait_seconds", "ts").distinct())
-
+    ids = ["request_id", "event_id"]
     asked = requests.where("user_id IS NOT NULL").select("request_id", *ID_COLUMNS, "ts")
     events = rated(feed).where("ts IS NOT NULL").select("event_id", *RATING_COLUMNS)
-    job = output.upsert(history, asked.unionByName(events, allowMissingColumns=True), then=match)
-    return RunningJob(job.queries, lambda: outcomes.read().drop("ts"))
+    rows = asked.unionByName(events, allowMissingColumns=True)
+    rows = rows.withColumn("week_start", utc_week_start(F.col("ts")))
+    history = BatchTable(output.store, "requests_and_events", rows.schema, ["week_start"])
+    paired = rows.selectExpr(*ids, *ID_COLUMNS, "rating", "ts AS wait_seconds").schema
+    outcomes = BatchTable(output.store, "outcomes", paired)
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        earlier = history.read().where(F.col("batch_id") < batch_id).drop("batch_id")
+        with scratch_scope(output.store.spark):
+            arrived = materialize(batch.dropDuplicates(ids))
+            earlier = _within_reach(earlier, arrived, max_wait_seconds)
+            known = earlier.select(F.struct(*ids).alias("_ids"))
+            new = materialize(arrived.join(known, F.struct(*ids) == F.col("_ids"), "left_anti"))
+            all_requests, _ = _sides(earlier.union(new), max_wait_seconds)
+            _, old_events = _sides(earlier, max_wait_seconds)
+            new_requests, new_events = _sides(new, max_wait_seconds)
+            keys = [*ID_COLUMNS, "period"]
+            pairs = (
+                lookup(all_requests, new_events, keys, "inner")
+                .unionByName(lookup(old_events, new_requests, keys, "inner"))
+                .withColumn("wait_seconds", F.col("ts") - F.col("asked_ts"))
+                .where(F.col("wait_seconds").between(0, max_wait_seconds))
+            )
+            outcomes.add(pairs.select(paired.names), batch_id)
+            history.add(new, batch_id)
+
+    query = output.each_batch(history.name, rows, match)
+    return RunningJob([query], lambda: outcomes.read().drop("batch_id"))
+
+
+def _within_reach(stored: DataFrame, arrived: DataFrame, max_wait_seconds: int) -> DataFrame:
+    """The stored rows near the times of the arrived ones, by filters that reach the scan."""
+    first, last = F.col("ts") - max_wait_seconds, F.col("ts") + max_wait_seconds
+    week = F.explode(F.sequence(*map(utc_week_start, (first, last)), F.expr("INTERVAL 7 DAYS")))
+    reach = F.collect_set(F.col("week").cast("string")), F.min(first), F.max(last)
+    weeks, earliest, latest = arrived.withColumn("week", week).agg(*reach).first()
+    dates = ", ".join(f"DATE '{week}'" for week in weeks) or "NULL"
+    return stored.where(f"week_start IN ({dates})").where(F.col("ts").between(earliest, latest))
 
 
 def _sides(rows: DataFrame, max_wait_seconds: int) -> tuple[DataFrame, DataFrame]:

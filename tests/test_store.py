@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from reelscore.operators.keyed_table import KeyedTable
+from reelscore.operators.upsert import upsert
 from reelscore.session import map_concurrently
+from reelscore.sources.batches import BatchTable
 from reelscore.sources.folders import path_exists
 from reelscore.sources.scratch import checkpoint_root, materialize, release, scratch_scope
 from reelscore.sources.store import TableStore
@@ -45,8 +46,7 @@ def test_csv_keeps_awkward_text_and_tells_null_from_empty(spark, store):
     assert_same_rows(store.read("texts", "csv", table.schema), rows, tolerance=0)
 
 
-def test_upserts_replace_all_rows_of_a_key_and_are_compacted(spark, store):
-    table = KeyedTable(store, "chart", ["key"], max_patches=3)
+def test_upserts_replace_all_rows_of_a_key(spark, store):
     steps = [
         ([("a", 1), ("a", 2), (None, 3)], [("a", 1), ("a", 2), (None, 3)]),
         ([("a", 4), ("b", 5)], [("a", 4), ("b", 5), (None, 3)]),
@@ -55,18 +55,20 @@ def test_upserts_replace_all_rows_of_a_key_and_are_compacted(spark, store):
         ([("b", 8)], [("a", 4), ("b", 8), (None, 6)]),
     ]
     for changes, expected in steps:
-        table.upsert(local_table(spark, changes, "key string, value int"))
-        assert_same_rows(table.read(), expected)
-    assert_same_rows(KeyedTable(store, "chart", ["key"]).read(), expected)
-    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
-
-
-def test_small_patches_never_have_a_large_table_rewritten(spark, store):
-    table = KeyedTable(store, "numbers", ["id"], max_patches=2)
-    first_files = set(table.upsert(spark.range(50_000)).rows.inputFiles())
-    for number in range(4):
-        table.upsert(spark.range(number, number + 1))
-    assert first_files < set(table.read().inputFiles()) and table.read().count() == 50_000
+        upsert(store, "chart", local_table(spark, changes, "key string, value int"), ["key"])
+        assert_same_rows(store.read("chart"), expected)
+
+
+def test_a_batch_counts_once_whether_it_failed_before_or_is_written_again(spark, store):
+    first, second = (spark.range(size).selectExpr("id", f"{size} AS value") for size in (3, 1))
+    table = BatchTable(store, "changes", first.schema, ["id"])
+    with pytest.raises(PySparkException):
+        table.add(first.where("assert_true(id < 2) IS NULL"), 9)
+    assert table.read().collect() == []
+    for rows, batch_id in [(first.where("false"), 0), (first, 9), (second, 10), (second, 10)]:
+        assert_same_rows(table.add(rows, batch_id), rows)
+    assert rows_of(table.newest(["id"])) == [(0, 1), (1, 3), (2, 3)]
+    assert table.last_batch_id() == 10 and spark.read.parquet(store.path("changes")).count() == 4
 
 
 def test_retention_removes_only_versions_that_the_store_wrote_itself(spark, store):
