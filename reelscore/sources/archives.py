@@ -2,7 +2,8 @@
 
 Inflating is the one step that cannot be split, so Python does only that: it streams each member
 out in small blocks of whole lines. The blocks are then spread over the cluster, and even a giant
-archive is cut into lines and parsed by many tasks.
+archive is cut into lines and parsed by many tasks. Files are read by path and range, so no task
+ever holds one whole.
 """
 
 import io
@@ -12,6 +13,7 @@ import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelscore.session import shuffle_partitions
 from reelscore.sources.folders import matching
+from reelscore.sources.ranged import StorageError, is_reachable, open_ranged
 from reelscore.sources.scratch import materialize
 from reelscore.sources.tables import local_table, read_table
 
@@ -29,8 +33,6 @@ MOVIES_MEMBER = "movies.dat"
 EXPORT_MEMBERS = (RATINGS_MEMBER, MOVIES_MEMBER)
 
 ZIP_FILES = "*.[zZ][iI][pP]"
-# An archive travels as one value, of which a task holds a few copies.
-MAX_ARCHIVE_BYTES = 2**30
 BLOCK_BYTES = 64 * 1024
 BLOCKS_PER_BATCH = 256
 BLOCKS_HELD = 1024
@@ -69,41 +71,45 @@ class UnpackedArchives:
         return lines.selectExpr("archive_id", "member", "first_line_no + offset AS line_no", "line")
 
     def faults(self) -> DataFrame:
-        """One row per archive with a `reason` against it.
-
-        That is `empty`, `unreadable`, `missing_member`, or for a file `hidden_name` or `too_large`.
-        """
+        """One row per archive with a `reason`: `empty`, `unreadable` or `missing_member`."""
         faults = self.blocks.where("member IS NULL")
         return faults.select("archive_id", "file_name", "reason", "detail")
 
 
-def read_zip_folder(
-    spark: SparkSession, folder: str, max_bytes: int = MAX_ARCHIVE_BYTES
-) -> DataFrame:
-    """A row for each `.zip` file, in any letter case, with a hash of its path as `archive_id`.
+def read_zip_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A row with the `uri` of each `.zip` file, of any name, size and letter case.
 
-    Spark's readers pass over files of zero bytes and over names that start with `_` or `.`. These
-    and files above `max_bytes` have no `zip_bytes`, and `unread` says why.
+    `archive_id` is a hash of the path. On a store that only Spark's own reader can open, the rows
+    have `zip_bytes` instead. That reader takes no file above 2 GB and no name that starts with `_`
+    or `.`, so there such a file stops the job.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", ZIP_FILES).load(folder)
-    empty = [file for file in matching(spark, f"{folder}/{ZIP_FILES}") if not file.getLen()]
-    passed_over = {"hidden_name": matching(spark, f"{folder}/[_.]{ZIP_FILES}"), "empty": empty}
-    reasons = {
-        file.getPath().toString(): reason
-        for reason, found in passed_over.items()
-        for file in found
-        if file.isFile()
-    }
-    files = files.where(~F.col("path").rlike("/[_.][^/]*$"))
-    too_large = files.where(F.col("length") > max_bytes).select("path", F.lit("too_large"))
-    unread = local_table(spark, reasons.items(), "path string, unread string").union(too_large)
-    read = files.where(F.col("length").between(1, max_bytes)).select("path", "content")
-    return read.unionByName(unread, allowMissingColumns=True).select(
-        F.xxhash64("path").alias("archive_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("content").alias("zip_bytes"),
-        "unread",
-    )
+    found = _zip_files(spark, folder)
+    files = local_table(spark, found, "path string, uri string, length bigint")
+    if found and not is_reachable(found[0][1]):
+        for path, _, length in found:
+            if length and path.rpartition("/")[2][0] in "_.":
+                raise StorageError(f"only Spark can read {folder}, and it would pass over {path}")
+        whole = spark.read.format("binaryFile").option("pathGlobFilter", ZIP_FILES).load(folder)
+        whole = whole.where("length > 0").selectExpr("path", "content AS zip_bytes")
+        files = whole.union(files.where("length = 0").selectExpr("path", "NULL"))
+    elif found:
+        files = files.repartition(min(len(found), shuffle_partitions(spark)), "path")
+    names = {"archive_id": F.xxhash64("path"), "file_name": F.substring_index("path", "/", -1)}
+    return files.withColumns(names).drop("path", "length")
+
+
+def _zip_files(spark: SparkSession, folder: str) -> list[tuple[str, str, int]]:
+    """Path, URI and size of the zip files that a pattern names or holds, also in `key=value`."""
+    found, level = [], matching(spark, folder)
+    if not level:
+        raise FileNotFoundError(f"nothing matches {folder}")
+    while level:
+        found += [each for each in level if each.getPath().getName().lower().endswith(".zip")]
+        found += matching(spark, f"{folder}/{ZIP_FILES}")
+        folder += "/*=*"
+        level = [each for each in matching(spark, folder) if each.isDirectory()]
+    files = ((each.getPath(), each.getLen()) for each in found if each.isFile())
+    return [(path.toString(), path.toUri().toASCIIString(), size) for path, size in files]
 
 
 def open_archives(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
@@ -116,7 +122,10 @@ def open_archives(spark: SparkSession, data_dir: str, folder: str | None) -> Dat
 def unpack_archives(
     archives: DataFrame, members: Sequence[str] = EXPORT_MEMBERS
 ) -> UnpackedArchives:
-    """Inflate the named members, in whichever folder, of `(archive_id, file_name, zip_bytes)`."""
+    """Inflate the named members, in whichever folder they lie.
+
+    An archive is a row of `archive_id`, `file_name` and either its `uri` or its `zip_bytes`.
+    """
     schema = StructType.fromDDL(BLOCK_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 
@@ -124,28 +133,32 @@ def unpack_archives(
         records = (
             {"archive_id": archive_id.as_py(), "file_name": file_name.as_py(), **record}
             for batch in batches
-            for archive_id, file_name, content, unread in zip(*batch.columns)
-            for record in _archive_records(content.as_py(), unread.as_py(), members)
+            for archive_id, file_name, source in zip(*batch.columns)
+            for record in archive_records(source.as_py(), members)
         )
         while chunk := list(islice(records, BLOCKS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    if "unread" not in archives.columns:
-        archives = archives.withColumn("unread", F.lit(None).cast("string"))
-    files = archives.select("archive_id", "file_name", "zip_bytes", "unread")
-    blocks = files.mapInArrow(unpack, schema)
+    source = "uri" if "uri" in archives.columns else "zip_bytes"
+    blocks = archives.select("archive_id", "file_name", source).mapInArrow(unpack, schema)
     return UnpackedArchives(materialize(blocks.repartition("archive_id", "first_line_no")))
 
 
-def _archive_records(
-    content: bytes | None, unread: str | None, members: Sequence[str]
-) -> Iterator[dict]:
-    """The archive's fault, if it has one, and then its blocks."""
-    if not content:
-        yield {"reason": unread or "empty"}
+def archive_records(source: str | bytes | None, members: Sequence[str]) -> Iterator[dict]:
+    """The fault, if it has one, and then the blocks of an archive given by its URI or its content.
+
+    A store that fails is no fault of the archive. That raises, so that the task is tried again.
+    """
+    with open_ranged(source) if isinstance(source, str) else io.BytesIO(source) as file:
+        yield from _file_records(file, members)
+
+
+def _file_records(file: BinaryIO, members: Sequence[str]) -> Iterator[dict]:
+    if not file.seek(0, io.SEEK_END):
+        yield {"reason": "empty"}
         return
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        archive = zipfile.ZipFile(file)
         entries = [entry for entry in archive.infolist() if _member_name(entry) in members]
         blocks = _verified_blocks(archive, entries)
     except DAMAGE as error:
