@@ -93,9 +93,11 @@ def hold_out(
     )
 
 
-def hold_out_validation(ratings: DataFrame) -> Holdout:
-    """The standard split into dev and validation, with cold rows returned to dev."""
-    return hold_out(ratings, VALIDATION_SHARE, VALIDATION_SEED).with_cold_returned()
+def hold_out_validation(
+    ratings: DataFrame, share: float = VALIDATION_SHARE, seed: int = VALIDATION_SEED
+) -> Holdout:
+    """The split into dev and validation, with cold rows returned to dev."""
+    return hold_out(ratings, share, seed).with_cold_returned()
 
 
 def hold_out_test(ratings: DataFrame) -> Holdout:

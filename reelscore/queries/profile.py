@@ -7,7 +7,7 @@ from reelscore.operators import profile
 from reelscore.operators.audit import audit_ratings
 from reelscore.operators.features import clean_titles, enrich, release_years
 from reelscore.operators.ranking import top_k_with_ties
-from reelscore.operators.splits import hold_out_validation
+from reelscore.operators.splits import VALIDATION_SEED, VALIDATION_SHARE, hold_out_validation
 from reelscore.operators.summary import (
     count_nulls,
     count_users_and_movies,
@@ -234,11 +234,16 @@ FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE (n)) INTO NAME check_name VALUE n_rows
 
 
 def exploration_report(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    share: float = VALIDATION_SHARE,
+    seed: int = VALIDATION_SEED,
+    output: str | None = None,
 ) -> DataFrame:
     """Write all tables of the exploratory report on dev, so that validation stays unseen."""
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
-    dev = hold_out_validation(ratings).rest
+    dev = hold_out_validation(ratings, share, seed).rest
     return explore(materialize(enrich(dev, movies)), TableStore(spark, output))
 
 

@@ -1,5 +1,9 @@
-"""Hold-outs, and the handling of users and movies that a model has not seen."""
+"""Hold-outs, and the handling of users and movies that a model has not seen.
 
+`shares` and `seeds` each have one value for the validation split and one for the test split.
+"""
+
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +22,7 @@ from reelscore.operators.splits import (
 )
 from reelscore.operators.summary import count_users_and_movies
 from reelscore.operators.totals import rated
-from reelscore.plans.study import split_for_study
+from reelscore.plans.study import SEEDS, SHARES, split_for_study
 from reelscore.queries import sql_parts as sql
 from reelscore.sources.scratch import scratch_scope
 from reelscore.sources.store import TableStore
@@ -104,12 +108,18 @@ SELECT *, 'train' AS split FROM train UNION ALL SELECT *, 'test' FROM test
 
 
 def modelling_tables(
-    spark: SparkSession, data_dir: str, *, base_year: int = BASE_YEAR, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    shares: Sequence[float] = SHARES,
+    seeds: Sequence[int] = SEEDS,
+    base_year: int = BASE_YEAR,
+    output: str | None = None,
 ) -> DataFrame:
     """Write dev, validation, train and test with all features, and return the last three."""
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
     with scratch_scope(spark):
-        tables = split_for_study(ratings).publish(
+        tables = split_for_study(ratings, shares, seeds).publish(
             TableStore(spark, output), lambda rows: with_features(rows, movies, base_year)
         )
     return _stack_splits({name: tables[name] for name in ("train", "test", "validation")})
@@ -125,9 +135,16 @@ FROM (SELECT *, 'train' AS split FROM train
 """
 
 
-def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_summary(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    shares: Sequence[float] = SHARES,
+    seeds: Sequence[int] = SEEDS,
+) -> DataFrame:
     """Give the size, reach and mean of the study's four parts, to see whom the scores speak for."""
-    parts = split_for_study(read_table(spark, data_dir, "ratings").drop("ts")).parts()
+    ratings = read_table(spark, data_dir, "ratings").drop("ts")
+    parts = split_for_study(ratings, shares, seeds).parts()
     return _stack_splits({name: count_users_and_movies(rows) for name, rows in parts.items()})
 
 

@@ -52,16 +52,22 @@ def holdout(
 
 _ROW = "* EXCLUDE (stratum, is_held, is_known)"
 
-DEV_AND_VALIDATION = f"""{holdout("tenth", "rated", 10, 1)},
-dev AS (SELECT {_ROW} FROM tenth WHERE NOT (is_held AND is_known)),
-validation AS (SELECT {_ROW} FROM tenth WHERE is_held AND is_known)"""
 
+def dev_and_validation(one_in: int = 10, seed: int = 1) -> str:
+    """Defines `dev` and `validation`."""
+    return f"""{holdout("outer_split", "rated", one_in, seed)},
+dev AS (SELECT {_ROW} FROM outer_split WHERE NOT (is_held AND is_known)),
+validation AS (SELECT {_ROW} FROM outer_split WHERE is_held AND is_known)"""
 
-def train_and_test(source: str = "rated") -> str:
+
+DEV_AND_VALIDATION = dev_and_validation()
+
+
+def train_and_test(source: str = "rated", one_in: int = 5, seed: int = 157) -> str:
     """Defines `train` and `test`."""
-    return f"""{holdout("fifth", source, 5, 157)},
-train AS (SELECT {_ROW} FROM fifth WHERE NOT is_held),
-test AS (SELECT {_ROW} FROM fifth WHERE is_held AND is_known)"""
+    return f"""{holdout("inner_split", source, one_in, seed)},
+train AS (SELECT {_ROW} FROM inner_split WHERE NOT is_held),
+test AS (SELECT {_ROW} FROM inner_split WHERE is_held AND is_known)"""
 
 
 def effects(
@@ -95,7 +101,7 @@ def rmse(prediction: str) -> str:
     return f"sqrt(avg(pow(rating - ({prediction}), 2)))"
 
 
-def histogram(values: str, width: str, edge: str = "{}") -> str:
+def histogram(values: str, width: str, edge: str = "{}", bin_type: str = "INTEGER") -> str:
     """The bins of the `x` that the statement `values` selects, empty ones included."""
     return f"""
 SELECT bin, {edge.format("origin + bin * w")} AS lower_edge,
@@ -108,7 +114,8 @@ FROM (
         SELECT w, origin, greatest(ceil((x - origin) / w - 1e-8) - 1, 0) AS own_bin, count(*) AS n
         FROM (SELECT *, w / 2 + w * floor((low - w / 2) / w) AS origin FROM sized) GROUP BY ALL),
     bins AS (
-        SELECT w, origin, CAST(unnest(range(CAST(max(own_bin) AS BIGINT) + 1)) AS INTEGER) AS bin
+        SELECT w, origin, CAST(unnest(range(CAST(max(own_bin) AS BIGINT) + 1)) AS {bin_type})
+                   AS bin
         FROM counts GROUP BY w, origin)
     SELECT bins.*, n FROM bins LEFT JOIN counts ON bin = own_bin)
 """

@@ -38,6 +38,7 @@ FIXED_ROW_COUNTS = {
     "rmse_bootstrap_interval": 1,
     "separate_penalty_grid": 36,
     "split_summary": 4,
+    "study_across_splits": 3,
     "table_shape": 6,
 }
 
