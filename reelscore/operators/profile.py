@@ -78,9 +78,9 @@ def mean_histogram(totals: DataFrame) -> DataFrame:
     return histogram(totals, mean_rating())
 
 
-def star_histogram(ratings: DataFrame) -> DataFrame:
+def star_histogram(ratings: DataFrame, bin_type: str = "bigint") -> DataFrame:
     """The ratings themselves, in bins of a quarter star."""
-    return histogram(ratings, F.col("rating"), width=RATING_BIN_WIDTH)
+    return histogram(ratings, F.col("rating"), width=RATING_BIN_WIDTH, bin_type=bin_type)
 
 
 def popularity_boxes(totals: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RATING_HISTOGRAM_SQL = sql.histogram(
-    "SELECT rating AS x FROM ratings WHERE rating IS NOT NULL", "0.25"
+    "SELECT rating AS x FROM ratings WHERE rating IS NOT NULL", "0.25", bin_type="BIGINT"
 )
 
 

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from reelscore.functions.student import t_quantile
 from reelscore.operators import trends
-from reelscore.operators.distributions import box_statistics, histogram
+from reelscore.operators.distributions import TooManyBinsError, box_statistics, histogram
 from reelscore.operators.sketches import sketch_heavy_hitters, sketch_users_and_movies
 from reelscore.operators.summary import summarize_columns
 from reelscore.operators.trends import local_trend, spline_trend
 from reelscore.queries import distributions, estimates, profile, sql_parts, study
 from reelscore.sources.tables import local_table
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, write_data_dir
 
 
 def bins_of(spark, values, **options):
@@ -79,17 +79,21 @@ def points_of(statement, x, data_dir):
     return np.array(rows, dtype=float).T
 
 
-def direct_local_trend(xs, ys):
+def direct_local_trend(xs, ys, span=0.75, with_band=False):
     def coefficients(at):
         distances = np.abs(xs - at)
-        radius = sorted(distances)[int(0.75 * len(xs)) - 1]
+        radius = sorted(distances)[int(span * len(xs)) - 1]
         weights = np.clip(1 - (distances / radius) ** 3, 0, None) ** 3
         return np.polyfit(xs - at, np.eye(len(xs)), 2, w=np.sqrt(weights))[-1]
 
     leftover = np.eye(len(xs)) - np.array([coefficients(x) for x in xs])
     sigma = np.linalg.norm(leftover @ ys) / np.linalg.norm(leftover)
     grid = enumerate(np.linspace(xs.min(), xs.max(), 80))
-    return [(i, x, coefficients(x) @ ys, sigma * np.linalg.norm(coefficients(x))) for i, x in grid]
+    rows = [(i, x, coefficients(x) @ ys, sigma * np.linalg.norm(coefficients(x))) for i, x in grid]
+    eigenvalues = np.linalg.svd(leftover, compute_uv=False) ** 2
+    q = t_quantile(0.975, eigenvalues.sum() ** 2 / np.sum(eigenvalues**2))
+    banded = [(*row, row[2] - q * row[3], row[2] + q * row[3]) for row in rows]
+    return banded if with_band else rows
 
 
 def direct_spline_trend(xs, ys):
@@ -147,10 +151,33 @@ def test_too_few_points_give_no_curve(spark):
     assert spline_trend(points.union(points), "x", "y").isEmpty()
 
 
-def test_local_trend_refuses_to_collect_many_points(spark, monkeypatch):
-    monkeypatch.setattr(trends, "MAX_LOCAL_POINTS", 5)
-    with pytest.raises(ValueError, match="spline_trend"):
-        local_trend(spark.range(6).selectExpr("id AS x", "id AS y"), "x", "y")
+@pytest.mark.parametrize(("span", "decimals"), [(0.75, 6), (0.3, 1)], ids=["distinct", "with ties"])
+def test_moment_sums_give_the_direct_local_trend(spark, nothing_fits, monkeypatch, span, decimals):
+    monkeypatch.setattr(trends, "MATRIX_POINTS", 200)
+    chance = np.random.default_rng(4)
+    xs = np.sort(2020 - chance.gamma(2, 10, 300)).round(decimals)
+    ys = np.sin(xs / 9) + chance.normal(0, 0.2, 300)
+    curve = local_trend(local_table(spark, zip(xs, ys), "x double, y double"), "x", "y", span)
+    assert_same_rows(curve.drop(*trends.BAND), direct_local_trend(xs, ys, span), 1e-9)
+    assert_same_rows(curve, direct_local_trend(xs, ys, span, with_band=True), 1e-6)
+
+
+def test_local_trend_follows_a_parabola_through_many_points(spark):
+    points = spark.range(30_000).selectExpr("sqrt(id) AS x", "3 - sqrt(id) + id / 100 AS y")
+    curve = local_trend(points, "x", "y").toPandas()
+    assert len(curve) == 80 and curve.se.max() < 1e-9
+    assert curve.fit.tolist() == pytest.approx((3 - curve.x + curve.x**2 / 100).tolist(), abs=1e-8)
+
+
+def test_only_a_bin_number_beyond_64_bits_stops_the_rating_histogram(spark, tmp_path):
+    def bins_up_to(rating):
+        ratings = [(1, 1, 0.5, 0), (1, 2, rating, 0)]
+        return distributions.rating_histogram(spark, write_data_dir(tmp_path, ratings=ratings))
+
+    filled = bins_up_to(6e8).where("n > 0").select("bin", "n")
+    assert rows_of(filled) == [(0, 1), (2_399_999_998, 1)]
+    with pytest.raises(TooManyBinsError, match="beyond bigint"):
+        bins_up_to(1e308)
 
 
 def test_estimated_quartiles_are_close_in_rank(spark, data_dir):
@@ -202,27 +229,27 @@ def test_estimated_blockbusters_match_the_counts(spark, data_dir):
 
 # Quantiles at 97.5% from printed tables of the t distribution.
 @pytest.mark.parametrize(
-    ("freedom", "quantile"), [(1, 12.706205), (2, 4.302653), (10, 2.228139), (1000, 1.962339)]
+    ("freedom", "quantile"),
+    [(1, 12.706205), (2, 4.302653), (10, 2.228139), (1000, 1.962339), (10**8, 1.959964)],
 )
 def test_t_quantiles(freedom, quantile):
     assert t_quantile(0.975, freedom) == pytest.approx(quantile, abs=1e-6)
 
 
 def test_trend_bands_surround_the_curves_of_dev(spark, sample_dir):
-    report = study.trend_bands_report(spark, sample_dir, base_year=2030).toPandas()
+    report = study.trend_bands_report(spark, sample_dir, share=0.25, seed=3, base_year=2030)
+    report = report.toPandas()
     curves = {name: rows.sort_values("grid_index") for name, rows in report.groupby("curve")}
     _, points = run_sql(
-        f"WITH {sql_parts.BASE}, {sql_parts.DEV_AND_VALIDATION} SELECT release_year, avg(rating)"
-        " FROM dev WHERE release_year IS NOT NULL GROUP BY 1 ORDER BY 1",
+        f"WITH {sql_parts.BASE}, {sql_parts.dev_and_validation(4, 3)} SELECT release_year,"
+        " avg(rating) FROM dev WHERE release_year IS NOT NULL GROUP BY 1 ORDER BY 1",
         sample_dir,
     )
     years, ages = curves["release_year"], curves["movie_age"][::-1]
-    found = years[["grid_index", "x", "fit", "se"]].itertuples(index=False)
-    assert_same_rows(found, direct_local_trend(*np.array(points).T), 1e-6)
+    found = years.drop(columns="curve").itertuples(index=False)
+    assert_same_rows(found, direct_local_trend(*np.array(points).T, with_band=True), 1e-8)
     assert np.allclose(ages.x, 2030 - years.x) and np.allclose(ages.band_low, years.band_low)
 
     widths = {name: (rows.band_high - rows.fit) / rows.se for name, rows in curves.items()}
     assert np.allclose(widths["rate"], 1.959964)
-    narrowest, widest = (t_quantile(0.975, len(points) - lost) for lost in (3, 8))
-    assert widths["release_year"].between(narrowest, widest).all()
     assert np.allclose(report.band_low + report.band_high, 2 * report.fit)
