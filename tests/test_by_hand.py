@@ -140,3 +140,30 @@ def test_delivery_report(spark, tmp_path):
     lines = [(number, "a.dat", text) for number, text in enumerate(texts)] + [(9, "b.dat", "")]
     report = ingest.delivery_report(spark, write_data_dir(tmp_path, rating_lines=lines))
     assert rows_of(report) == [("a.dat", 5, 1, 1, 3, 1, 1, 1), ("b.dat", 1, 1, 0, 0, 0, 0, 0)]
+
+
+def test_because_you_liked(spark, tmp_path):
+    # Twenty users rate four movies 3 + a, 3 + b, 3 + (a + b) / 2 and 3 + (3a - 4b) / 5, where a and
+    # b are ±1 in all combinations. Movie 3 then correlates with 1 and 2 by √½, and 4 with 1 by 0.6.
+    signs = enumerate([(1, 1), (1, -1), (-1, 1), (-1, -1)] * 5)
+    ratings = [
+        (user, movie, 3.0 + offset, 0)
+        for user, (a, b) in signs
+        for movie, offset in enumerate([a, b, (a + b) / 2, (3 * a - 4 * b) / 5], start=1)
+    ]
+    # User 20 likes one movie. User 21's two ratings of it average below four.
+    ratings += [(20, 1, 4.0, 0), (21, 1, 5.0, 0), (21, 1, 2.5, 0), (22, 3, 5.0, 0)]
+    # User 23 likes both 1 and 2, and the next three keep those two uncorrelated.
+    for user, values in enumerate([(4.0, 4.0), (4.0, 2.0), (2.0, 4.0), (2.0, 2.0)], start=23):
+        ratings += [(user, movie, value, 0) for movie, value in enumerate(values, start=1)]
+    found = recommendations.because_you_liked(spark, write_data_dir(tmp_path, ratings=ratings))
+    half = sqrt(0.5)
+    lists = {
+        20: [(3, half, 1, 1), (4, 0.6, 1, 1)],
+        22: [(1, half, 1, 3), (2, half, 1, 3)],
+        23: [(3, 2 * half, 2, 1), (4, 0.6, 1, 1)],
+        24: [(3, half, 1, 1), (4, 0.6, 1, 1)],
+        25: [(3, half, 1, 2)],
+    }
+    expected = [(user, at, *row) for user in lists for at, row in enumerate(lists[user], start=1)]
+    assert_same_rows(found, expected)
