@@ -1,8 +1,13 @@
-"""The text lines of an HTML page, each with what the markup says about where it stands."""
+"""The text lines of an HTML page that its markup allows to be main text.
+
+Tags and class names only suggest what is furniture, such as a menu or an advert, and where the
+story stands. How much of the page's text an element holds can overrule both.
+"""
 
 import re
-from collections import defaultdict
-from enum import IntEnum
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
 
@@ -18,20 +23,32 @@ BLOCK_ELEMENTS = frozenset(
 VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that the next one of their kind ends.
 SELF_ENDING_ELEMENTS = frozenset("dd dt li option p td th tr".split())
-# Elements, and words in a class, id or role, that mark the furniture around an article.
+# Elements that point to the story.
+LANDMARKS = frozenset("article h1 main".split())
+# Elements, and last words of a class, id or role, that mark the furniture around an article.
 FURNITURE_ELEMENTS = frozenset(
-    "aside button dialog footer form menu nav select svg template".split()
+    "aside button dialog footer form label menu nav select svg template".split()
 )
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter "
     "notice popup promo related share sidebar sponsor sponsored".split()
 )
+# Words for a part or a place, which may follow such a word, as in `comment-list` or `ad-top`.
+PART_WORDS = frozenset(
+    "area articles author bar block body bottom box buttons container content form header icons "
+    "inner item items leaderboard left link links list main message meta mobile modal outer "
+    "overlay panel posts primary right secondary section signup slot social stories text thread "
+    "title tools top unit widget widgets wrap wrapper".split()
+)
 # Words of classes that describe a layout or a topic, such as `has-sidebar`.
-MODIFIER_WORDS = frozenset("category has no tag with without".split())
+MODIFIER_WORDS = frozenset("and category has layout no tag with without".split())
+
+# Text is taken for the story against the markup if it is this long and this many times its rival.
+STORY_CHARS, STORY_RATIO = 100, 4
 
 MARKUP = re.compile(
-    rf"<({RAW_ELEMENTS})(?=[\s/>])[^<>]*+>(.*?)(?:</\1(?=[\s/>])[^>]*+>?|\Z)"
+    rf"<({RAW_ELEMENTS})(?=[\s/>])[^<>]*+>.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)"
     r"""|<(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
     r"|<!--.*?(?:-->|\Z)|<[!?/][^>]*+>?",
     re.IGNORECASE | re.DOTALL,
@@ -40,58 +57,134 @@ NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>
 HIDING = re.compile(r"""^(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden(?![\w-])|display\s*:\s*none""")
 
 
-class Zone(IntEnum):
-    """Where a line stands. Of the zones that a page has, the highest holds its main text."""
+@dataclass(eq=False)
+class _Frame:
+    """The page or a piece of furniture, measured without links and the furniture inside it."""
+
+    outer: "_Frame | None" = None
+    depth: int = 0
+    is_form: bool = False
+    may_be_layout: bool = False
+    size: int = 0
+    landmarks: set[str] = field(default_factory=set)
+
+    def has_text_in(self, *landmarks: str) -> bool:
+        return self.size > 0 and not self.landmarks.isdisjoint(landmarks)
 
-    FURNITURE = 0
-    BODY = 1
-    MAIN = 2
-    ARTICLE = 3
+    def wraps_the_story(self, page: "_Frame") -> bool:
+        """Whether this is no furniture after all, given what the `page` has without it."""
+        if "main" in self.landmarks or self.size <= page.size:
+            return "main" in self.landmarks
+        has_heading = "h1" in self.landmarks
+        if "article" in self.landmarks:
+            has_rival = page.size >= STORY_CHARS and not has_heading
+            return self.is_form or not (has_rival or page.has_text_in("article", "main"))
+        is_plausible = self.is_form or self.may_be_layout or has_heading
+        return is_plausible and _outweighs(self.size, page.size) and not page.has_text_in("article")
 
 
-class Line(NamedTuple):
-    """A block's text, with references decoded and white space reduced to single spaces."""
+class _Place(NamedTuple):
+    """Where text stands. Articles are numbered from 1, and 0 is outside them."""
 
+    frame: _Frame
+    in_main: bool = False
+    article: int = 0
+
+
+class _Line(NamedTuple):
     text: str
-    zone: Zone
+    place: _Place
     is_link: bool
+    is_heading: bool
+
 
+def main_lines(html: str) -> tuple[list[str], bool]:
+    """The lines that may be main text, and whether a `<main>` or `<article>` marks them as such.
 
-def parse_page(html: str) -> tuple[str, list[Line]]:
-    """The page's title and its lines. Unclosed and stray tags are taken in stride."""
-    reader, title, position = _Reader(), "", 0
+    References are decoded and white space is reduced to single spaces. Unclosed and stray tags are
+    taken in stride. Unmarked lines that consist of links are left out.
+    """
+    reader, position = _Reader(), 0
     for match in MARKUP.finditer(html):
         if match.start() > position:
             reader.add_text(html[position : match.start()])
         position = match.end()
-        raw_name, raw_content, slash, name, attributes = match.groups()
+        _, slash, name, attributes = match.groups()
         if name:
             reader.add_tag(name.lower(), attributes, is_end=bool(slash))
-        elif raw_name and raw_name.lower() == "title":
-            title = title or raw_content
     reader.add_text(html[position:])
     reader.end_line()
-    return title, reader.lines
+    frames = _story_frames(reader.page, reader.furniture)
+    lines, is_marked = _main_region([line for line in reader.lines if line.place.frame in frames])
+    return [line.text for line in lines if is_marked or not line.is_link], is_marked
+
+
+def _outweighs(size: int, rival_size: int) -> bool:
+    return size >= max(STORY_CHARS, STORY_RATIO * rival_size)
+
+
+def _size(lines: Iterable[_Line]) -> int:
+    return sum(len(line.text) for line in lines if not line.is_link)
+
+
+def _story_frames(page: _Frame, furniture: list[_Frame]) -> set[_Frame]:
+    """The page and the wrappers of its story. Each one taken in raises the bar for the next."""
+
+    def likeliest_first(frame: _Frame) -> tuple:
+        return "main" not in frame.landmarks, frame.depth, -len(frame.landmarks), -frame.size
+
+    kept = {page}
+    for frame in sorted(furniture, key=likeliest_first):
+        if frame.wraps_the_story(page):
+            while frame not in kept:
+                kept.add(frame)
+                page.size += frame.size
+                page.landmarks |= frame.landmarks
+                frame = frame.outer
+    return kept
+
+
+def _main_region(lines: list[_Line]) -> tuple[list[_Line], bool]:
+    """Narrow the lines to `<main>` and then to the articles, unless the story lies outside."""
+    has_main = any(line.place.in_main for line in lines)
+    if has_main:
+        in_main, elsewhere = _size(line for line in lines if line.place.in_main), Counter()
+        for line in lines:
+            if line.place.article and not line.place.in_main:
+                elsewhere[line.place.article] += _size([line])
+        large = {article for article, size in elsewhere.items() if _outweighs(size, in_main)}
+        lines = [line for line in lines if line.place.in_main or line.place.article in large]
+
+    articles = [line for line in lines if line.place.article]
+    rest = [line for line in lines if not line.place.article]
+    # Short lines that nothing marks are more likely a template than a story.
+    rival_size = _size(line for line in rest if has_main or len(line.text) >= STORY_CHARS)
+    inside, outside = (any(line.is_heading for line in part) for part in (articles, rest))
+    if articles and (_size(articles) >= rival_size or (inside and not outside and not has_main)):
+        return articles, True
+    return lines, has_main
 
 
 class _Reader:
     """The open elements and the unfinished line, as a page is read from top to bottom."""
 
     def __init__(self):
-        self.lines: list[Line] = []
-        self.open_elements = [("", Zone.BODY)]
+        self.page = _Frame()
+        self.furniture: list[_Frame] = []
+        self.lines: list[_Line] = []
+        self.place, self.is_link, self.n_articles = _Place(self.page), True, 0
+        self.open_elements = [("", self.place)]
         self.n_open: dict[str, int] = defaultdict(int)
         self.parts: list[str] = []
-        self.zone, self.is_link = Zone.BODY, True
 
     def add_text(self, text: str) -> None:
-        zone = self.open_elements[-1][1]
-        if zone != self.zone:
+        place = self.open_elements[-1][1]
+        if place is not self.place:
             # Furniture within a line, such as a button, is left out without breaking the line.
-            if zone == Zone.FURNITURE and self.parts:
+            if self.parts and place.frame.depth > self.place.frame.depth:
                 return
             self.end_line()
-            self.zone = zone
+            self.place = place
         if self.parts or not text.isspace():
             self.parts.append(text := unescape(text))
             self.is_link &= self.n_open["a"] > 0 or not any(map(str.isalnum, text))
@@ -106,10 +199,35 @@ class _Reader:
                 self.close("p")
             if name in SELF_ENDING_ELEMENTS and self.open_elements[-1][0] == name:
                 self.close(name)
-            zone = _zone_within(self.open_elements[-1][1], name, attributes)
-            self.open_elements.append((name, zone))
+            self.open_elements.append((name, self.enter(name, attributes.lower())))
             self.n_open[name] += 1
 
+    def enter(self, name: str, attributes: str) -> _Place:
+        """The place inside a new element."""
+        place = self.open_elements[-1][1]
+        # Classes of the body describe the whole page, and those in code its colours.
+        is_named = attributes and name not in ("html", "body")
+        is_named = is_named and not (self.n_open["pre"] or self.n_open["code"])
+        names = list(_furniture_names(attributes)) if is_named else []
+        if (
+            names
+            or name in FURNITURE_ELEMENTS
+            or (is_named and HIDING.search(attributes))
+            or (name == "header" and not (place.in_main or place.article))
+            # An article within an article is a comment on it.
+            or (name == "article" and place.article)
+        ):
+            may_be_layout = any(words[-1] == "sidebar" and len(words) > 1 for words in names)
+            frame = _Frame(place.frame, place.frame.depth + 1, name == "form", may_be_layout)
+            self.furniture.append(frame)
+            place = place._replace(frame=frame)
+        if name in LANDMARKS:
+            place.frame.landmarks.add(name)
+        if name == "article" and not place.article:
+            self.n_articles += 1
+            return place._replace(article=self.n_articles)
+        return place._replace(in_main=True) if name == "main" else place
+
     def close(self, name: str) -> None:
         n_before = self.n_open[name]
         while n_before and self.n_open[name] == n_before:
@@ -117,29 +235,17 @@ class _Reader:
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.lines.append(Line(text, self.zone, self.is_link))
+            self.lines.append(_Line(text, self.place, self.is_link, self.n_open["h1"] > 0))
+            self.place.frame.size += 0 if self.is_link else len(text)
         self.parts, self.is_link = [], True
 
 
-def _zone_within(outer: Zone, name: str, attributes: str) -> Zone:
-    if name == "main":
-        # Whatever its wrappers are called, they are not furniture if they hold this.
-        return max(outer, Zone.MAIN)
-    if outer == Zone.FURNITURE or name in FURNITURE_ELEMENTS:
-        return Zone.FURNITURE
-    if name not in ("html", "body") and attributes and _marks_furniture(attributes.lower()):
-        return Zone.FURNITURE
-    if name == "header":
-        return outer if outer > Zone.BODY else Zone.FURNITURE
-    if name == "article":
-        # An article within an article is a comment on it.
-        return Zone.FURNITURE if outer == Zone.ARTICLE else Zone.ARTICLE
-    return outer
-
-
-def _marks_furniture(attributes: str) -> bool:
-    names = (name for value in NAMING.findall(attributes) for name in value.split())
-    for words in (re.findall("[a-z]+", name) for name in names):
-        if not FURNITURE_WORDS.isdisjoint(words) and MODIFIER_WORDS.isdisjoint(words):
-            return True
-    return bool(HIDING.search(attributes))
+def _furniture_names(attributes: str) -> Iterator[list[str]]:
+    """The words of each name that stands for furniture. `share-price` only mentions some."""
+    for name in (name for value in NAMING.findall(attributes) for name in value.split()):
+        words = re.findall("[a-z]+", name)
+        while words and words[-1] in PART_WORDS:
+            words.pop()
+        is_layout = words[-2:] == ["content", "sidebar"] or not MODIFIER_WORDS.isdisjoint(words)
+        if words and words[-1] in FURNITURE_WORDS and not is_layout:
+            yield words

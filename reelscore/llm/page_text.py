@@ -5,46 +5,39 @@ common subsequence, and the lines that they have in common are deleted. Adverts
 change from page to page cannot be found that way, so what the markup names as such goes first.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from os.path import commonprefix
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
+from reelscore.llm.alignment import common_subsequence
 from reelscore.llm.batches import Columns, annotate, arrow_schema, map_batches
-from reelscore.llm.html_lines import Zone, parse_page
+from reelscore.llm.html_lines import main_lines
 from reelscore.llm.tables import number_rows, settle, whole_text
 from reelscore.operators.lookup import lookup
 from reelscore.sources.scratch import release, scratch_scope
 
 URL_PARTS = r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^#]*)"
 PAGES_PER_STRETCH = 64
-# A neighbour with the same title that shares this much of the text is the same page again.
-COPY_SHARE = 0.8
+# This much of a page's text is its story, whatever else the page has.
+STORY_SHARE = 0.8
 # One neighbour alone may just quote a line of marked main text.
 MIN_VOTERS = 2
 SHARED_SCHEMA = "host string, digest binary, is_shared array<boolean>"
 
 
-class _Page(NamedTuple):
-    """The `lines` that the markup allows to be main text, and whether it marks them as such."""
-
-    digest: bytes
-    title: str
-    lines: list[str]
-    is_marked: bool
-
-
 def extract_main_text(pages: DataFrame, n_neighbours: int = 8) -> DataFrame:
     """One row per input row: `page_id, url, text, n_shared_lines`.
 
-    A line is deleted if at least half of the page's nearest `n_neighbours` share it. Within an
-    `<article>` or `<main>`, where a passage may well be quoted by a neighbour, all of them must.
-    If fewer are at hand, at least two must be clearly other articles, whatever their titles.
-    Equal pages of a host count once, and a page is not compared with its near copies.
+    A line is deleted if most of the page's nearest `n_neighbours` share it. Within an `<article>`
+    or `<main>`, where a passage may well be quoted, all of them must, and there must be two. Equal
+    pages of a host count once. A neighbour is a near copy if the lines in common make up the bulk
+    of either page, and it has no say, whatever its title and however many there are. So a template
+    stays where it dwarfs the story, but no page ever loses the bulk of its text to its neighbours.
 
     A null or empty `html` gives an empty text. A page without a host, or alone on its host, has no
     neighbours and is cleaned by its markup only. Repeated rows get the same text, and a page of
@@ -52,7 +45,7 @@ def extract_main_text(pages: DataFrame, n_neighbours: int = 8) -> DataFrame:
     """
     host, path = (F.regexp_extract(whole_text("url"), URL_PARTS, part) for part in (1, 2))
     pages = pages.select("page_id", "url", "html", F.lower(host).alias("host"), path.alias("path"))
-    schema = "digest binary, title long, hashes array<long>, sizes array<int>, is_marked boolean"
+    schema = "digest binary, hashes array<long>, sizes array<int>, is_marked boolean"
     outlines = annotate(pages.select("host", "path", "html"), _outline, schema, text="html")
     outlines = settle(outlines.drop("html"))
     with scratch_scope(pages.sparkSession) as keep:
@@ -74,42 +67,9 @@ def extract_main_text(pages: DataFrame, n_neighbours: int = 8) -> DataFrame:
     )
 
 
-def common_subsequence(ours: Sequence[int], theirs: Sequence[int]) -> list[int]:
-    """The positions in `ours` of a longest common subsequence.
-
-    A row of the usual table is one integer, with a zero bit wherever the row steps up (Crochemore
-    and others, 2001). Lines that only one side has are set aside first.
-    """
-    common = set(ours).intersection(theirs)
-    places = [at for at, line in enumerate(ours) if line in common]
-    theirs = [line for line in theirs if line in common]
-    masks = dict.fromkeys(common, 0)
-    for at, line in enumerate(theirs):
-        masks[line] |= 1 << at
-    rows = [(1 << len(theirs)) - 1]
-    for at in places:
-        matched = rows[-1] & masks[ours[at]]
-        rows.append(((rows[-1] + matched) | (rows[-1] - matched)) & rows[0])
-
-    aligned, i, j = [], len(places), len(theirs)
-    while i and j:
-        if ours[places[i - 1]] == theirs[j - 1]:
-            i, j = i - 1, j - 1
-            aligned.append(places[i])
-        elif rows[i] >> (j - 1) & 1:
-            j -= 1
-        else:
-            i -= 1
-    return aligned[::-1]
-
-
-def _read(html: str) -> _Page:
-    title, lines = parse_page(html)
-    best = max([Zone.BODY, *(line.zone for line in lines)])
-    is_marked = best > Zone.BODY
-    texts = [line.text for line in lines if line.zone == best and (is_marked or not line.is_link)]
-    digest = xxh3_128_digest("\n".join([best.name, repr(title), *texts]).encode())
-    return _Page(digest, title, texts, is_marked)
+def _read(html: str) -> tuple[bytes, list[str], bool]:
+    lines, is_marked = main_lines(html)
+    return xxh3_128_digest("\n".join(lines).encode(), seed=is_marked), lines, is_marked
 
 
 def _hash(text: str) -> int:
@@ -117,19 +77,19 @@ def _hash(text: str) -> int:
 
 
 def _outline(htmls: pa.Array) -> Columns:
-    digests, titles, texts, marks = zip(*map(_read, htmls.to_pylist()))
+    digests, texts, marks = zip(*map(_read, htmls.to_pylist()))
     hashes, sizes = ([list(map(measure, lines)) for lines in texts] for measure in (_hash, len))
-    return digests, list(map(_hash, titles)), hashes, sizes, marks
+    return digests, hashes, sizes, marks
 
 
 def _content(htmls: pa.Array) -> Columns:
-    digests, _, texts, _ = zip(*map(_read, htmls.to_pylist()))
+    digests, texts, _ = zip(*map(_read, htmls.to_pylist()))
     return digests, texts
 
 
 def _shared_lines(outlines: DataFrame, n_neighbours: int) -> DataFrame:
     """A flag per line, for each distinct page of a host that has lines to delete."""
-    page = F.struct("path", "digest", "title", "hashes", "sizes", "is_marked")
+    page = F.struct("path", "digest", "hashes", "sizes", "is_marked")
     distinct = outlines.where("host != ''").groupBy("host", "digest").agg(F.min(page).alias("page"))
     numbered, _ = number_rows(distinct, ["host", "page.path", "digest"], "number")
 
@@ -138,44 +98,59 @@ def _shared_lines(outlines: DataFrame, n_neighbours: int) -> DataFrame:
     lowest, own, highest = (F.floor((number + by * n_neighbours) / size) for by in (-1, 0, 1))
     lent = numbered.withColumn("stretch", F.explode(F.sequence(lowest, highest)))
     around = Window.partitionBy("host", "stretch").orderBy(number)
-    nearby = F.collect_list(F.struct(number, "page.path", "page.title", "page.hashes"))
+    nearby = F.collect_list(F.struct(number, "page.path", "page.hashes", "page.sizes"))
     paired = lent.withColumn("nearby", nearby.over(around.rowsBetween(-n_neighbours, n_neighbours)))
     paired = paired.where(F.col("stretch") == own).select("host", "number", "page.*", "nearby")
     fields = arrow_schema(SHARED_SCHEMA)
 
     def difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), PAGES_PER_STRETCH):
-                pages = batch.slice(start, PAGES_PER_STRETCH).to_pylist()
-                flagged = [{**page, "is_shared": _vote(page, n_neighbours)} for page in pages]
-                found = [page for page in flagged if any(page["is_shared"])]
-                yield pa.RecordBatch.from_pylist(found, fields)
+            # One page at a time becomes Python objects, since its neighbours may all be huge.
+            pages = batch.drop_columns("nearby").to_struct_array()
+            flags = (
+                _vote(page.as_py(), nearby.values, n_neighbours)
+                for page, nearby in zip(pages, batch["nearby"])
+            )
+            columns = [batch["host"], batch["digest"], [each or None for each in flags]]
+            yield pa.record_batch(columns, schema=fields).drop_null()
 
     return map_batches(paired, difference, SHARED_SCHEMA)
 
 
-def _vote(page: dict, n_neighbours: int) -> list[bool]:
-    """Flags for the lines that enough of the page's nearest neighbours have too."""
+def _vote(page: dict, nearby: pa.StructArray, n_neighbours: int) -> list[bool]:
+    """A flag per line for those that enough of the nearest neighbours have too, if any are."""
+    numbers, paths, hashes, sizes = nearby.flatten()
     folders = page["path"].split("/")[:-1]
-
-    def distance(other: dict) -> tuple[int, int]:
-        depth = len(commonprefix([folders, other["path"].split("/")[:-1]]))
-        return -depth, abs(other["number"] - page["number"])
-
-    votes, voters, n_unlike = [0] * len(page["hashes"]), [], 0
-    for other in sorted(page["nearby"], key=distance)[1:]:
+    distances = [
+        (-len(commonprefix([folders, path.split("/")[:-1]])), abs(number - page["number"]), at)
+        for at, (number, path) in enumerate(zip(numbers.to_pylist(), paths.to_pylist()))
+    ]
+    votes, levels = Counter(), []
+    for level, _, other in sorted(distances)[1:]:
         # Another folder may have another template, so unmarked pages are best judged by their own.
-        is_further = voters and distance(other)[0] > distance(voters[0])[0]
-        if len(voters) == n_neighbours or (is_further and not page["is_marked"]):
+        is_further = levels and level > levels[0]
+        if len(levels) == n_neighbours or (is_further and not page["is_marked"]):
             break
-        aligned = common_subsequence(page["hashes"], other["hashes"])
-        shared_size = sum(page["sizes"][at] for at in aligned)
-        is_unlike = shared_size < COPY_SHARE * sum(page["sizes"])
-        if other["title"] != page["title"] or is_unlike:
-            voters.append(other)
-            n_unlike += is_unlike
-            for at in aligned:
-                votes[at] += 1
-    unanimous = len(voters) if n_unlike >= MIN_VOTERS else n_neighbours
-    needed = unanimous if page["is_marked"] else len(voters) / 2
-    return [n > 0 and n >= needed for n in votes]
+        aligned = common_subsequence(page["hashes"], hashes[other].values.to_numpy().tolist())
+        common = [page["sizes"][at] for at in aligned]
+        if common and (_is_bulk(common, page["sizes"]) or _is_bulk(common, sizes[other].as_py())):
+            continue
+        levels.append(level)
+        votes.update(aligned)
+
+    needed = max(len(levels), MIN_VOTERS) if page["is_marked"] else len(levels) // 2 + 1
+    shared = [page["sizes"][at] for at, n_votes in votes.items() if n_votes >= needed]
+    if not shared or _is_bulk(shared, page["sizes"]):
+        return []
+    return [votes[at] >= needed for at in range(len(page["sizes"]))]
+
+
+def _is_bulk(part: Sequence[int], whole: Sequence[int]) -> bool:
+    """Whether lines of these sizes hold a page's story.
+
+    Sizes also count squared, so that paragraphs are seen to outweigh a template of short lines.
+    """
+    return any(
+        sum(size**power for size in part) >= STORY_SHARE * sum(size**power for size in whole)
+        for power in (1, 2)
+    )

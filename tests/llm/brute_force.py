@@ -8,11 +8,14 @@ import struct
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from itertools import pairwise
+from functools import cache
+from itertools import pairwise, takewhile
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from reelscore.llm import quality
+
 BASE_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -222,3 +225,103 @@ def conversation_repairs(rows: Iterable[tuple]) -> dict[int | None, tuple]:
         illegal = sum(a[:1] + b[:1] not in ("su", "ua", "au") for (a, _), (b, _) in pairwise(turns))
         results[conv_id] = (gaps, *faults, illegal, *cheapest_repair(turns))
     return results
+
+
+def differenced_texts(pages: Sequence[tuple], n_neighbours: int = 8) -> list[str]:
+    """What stays of each `host, path, lines, is_marked`, if all lines keep one order."""
+
+    def is_bulk(part: Iterable[str], whole: Sequence[str]) -> bool:
+        sums = ([sum(len(line) ** n for line in lines) for lines in (part, whole)] for n in (1, 2))
+        return any(some >= 0.8 * total for some, total in sums)
+
+    def depth(ours: str, theirs: str) -> int:
+        folders = zip(ours.split("/")[:-1], theirs.split("/")[:-1])
+        return len(list(takewhile(lambda pair: pair[0] == pair[1], folders)))
+
+    first_paths = {(host, *content): path for host, path, *content in sorted(pages, reverse=True)}
+    texts = {}
+    for (host, lines, is_marked), path in first_paths.items():
+        site = sorted((other, page[1]) for page, other in first_paths.items() if page[0] == host)
+        own = site.index((path, lines))
+        voters = sorted(
+            (-depth(path, other), abs(at - own), at, theirs)
+            for at, (other, theirs) in enumerate(site)
+            if 0 < abs(at - own) <= n_neighbours
+            and not any(is_bulk(set(lines) & set(theirs), each) for each in (lines, theirs))
+        )
+        voters = [each[3] for each in voters[:n_neighbours] if is_marked or each[0] == voters[0][0]]
+        needed = max(len(voters), 2) if is_marked else len(voters) // 2 + 1
+        shared = [line for line in lines if sum(line in theirs for theirs in voters) >= needed]
+        kept = (line for line in lines if line not in shared or is_bulk(shared, lines))
+        texts[host, lines, is_marked] = "\n".join(kept)
+    return [texts[host, lines, is_marked] for host, _, lines, is_marked in pages]
+
+
+def quality_verdict(text: str | None) -> tuple[bool, str]:
+    """Whether the text is kept, and the lines that pass, judged one at a time."""
+
+    def passes(line: str, is_repeat: bool) -> bool:
+        found = words(line)
+        is_prose, stop = len(found) >= 25, quality.SENTENCE_END
+        stops = [bool(re.search(f"{stop}$", word)) for word in found]
+        n_noisy = sum(bool(re.search(quality.NOISY_WORD, word)) for word in found)
+        n_separators = sum(word in quality.MENU_SEPARATORS for word in found)
+        label = rf"[\W\d_]*({'|'.join(quality.MENU_LABELS)})[\W\d_]*"
+        is_notice = any(re.search(phrase, line.lower()) for phrase in quality.NOTICE_PHRASES)
+        return not found or not (
+            is_repeat
+            or not (stops[-1] or (is_prose and any(stops)))
+            or n_noisy > 0.3 * len(found)
+            or n_separators > max(1, 0.2 * len(found))
+            or re.fullmatch(label, line.lower())
+            or (is_notice and not is_prose)
+        )
+
+    lines = (text or "").split("\n")
+    clean = "\n".join(line for at, line in enumerate(lines) if passes(line, line in lines[:at]))
+    _, n_chars, *_, base_failed = quality_counts(text)
+    return not base_failed and 2 * sum(map(len, words(clean))) >= n_chars, clean
+
+
+def shuffled_position(number: int, size: int, seed: int = 0) -> int:
+    """Eight Feistel layers of SplitMix64 on Python's integers, repeated until the result fits."""
+
+    def scramble(value: int) -> int:
+        value = (value + 0x9E3779B97F4A7C15) % 2**64
+        value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+        return value ^ value >> 31
+
+    base = next(2**bits for bits in range(1, 33) if 4**bits >= size)
+    while True:
+        for layer in range(8):
+            left, right = divmod(number, base)
+            key = scramble(scramble(seed) + layer)
+            number = right * base + (left ^ scramble(right ^ key) * base // 2**64)
+        if number < size:
+            return number
+
+
+def fewest_sequences(lengths: Sequence[int], capacity: int) -> int:
+    """The size of a best packing, by trying each piece in every open sequence and in a new one."""
+
+    @cache
+    def search(n_placed: int, rooms: tuple[int, ...]) -> int:
+        if n_placed == len(lengths):
+            return len(rooms)
+        length = lengths[n_placed]
+        options = [(*rooms[:at], room - length, *rooms[at + 1 :]) for at, room in enumerate(rooms)]
+        options.append((*rooms, capacity - length))
+        return min(search(n_placed + 1, tuple(sorted(each))) for each in options if min(each) >= 0)
+
+    return search(0, ())
+
+
+def best_fit_sequences(lengths: Iterable[int], capacity: int) -> int:
+    """How many sequences it takes to put each piece, longest first, into the fullest that fits."""
+    rooms = []
+    for length in sorted(lengths, reverse=True):
+        if not any(room >= length for room in rooms):
+            rooms.append(capacity)
+        rooms[rooms.index(min(room for room in rooms if room >= length))] -= length
+    return len(rooms)

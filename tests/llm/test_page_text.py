@@ -1,19 +1,53 @@
 """Reading lines out of HTML, and deleting those that neighbouring pages share."""
 
+import random
+import tracemalloc
 from functools import cache
+from itertools import product
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from reelscore.llm.html_lines import Zone, parse_page
-from reelscore.llm.page_text import common_subsequence, extract_main_text
+from reelscore.llm import alignment
+from reelscore.llm.alignment import common_subsequence
+from reelscore.llm.html_lines import main_lines
+from reelscore.llm.page_text import extract_main_text
 from reelscore.sources.tables import local_table
+from tests.llm import brute_force
 from tests.llm.corpus import SCHEMAS, sentence
 
-
-@given(st.lists(st.integers(0, 4), max_size=14), st.lists(st.integers(0, 5), max_size=14))
-def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):
+STORY = [sentence("first", 30), sentence("second", 30)]
+CHATTER = sentence("chatter", 400)
+TEASER = "<article><h2>Next week</h2><p>More of the same.</p></article>"
+# Markup that must give just the story, which stands in for the braces.
+LAYOUTS = [
+    "<article class='post comments-open'>{}</article>",
+    "<article class='post sponsored'>{}</article><div class=ad>Buy</div>",
+    f"<div class=content-sidebar-wrap><article>{{}}</article><div id=sidebar>{TEASER}</div></div>",
+    "<div class=sticky-footer><article>{}</article></div><p>Small print</p>",
+    "<div id=right-sidebar>{}<div class=sidebar>Weather</div></div>",
+    f"<form><label>Search</label><article>{{}}</article><div id=comments>{CHATTER}</div></form>",
+    "<form id=page><nav>Start</nav>{}</form>",
+    "<nav>Never closed<article>{}</article>",
+    f"{TEASER}<main>{{}}</main>{TEASER}",
+    "<article><section id=related-work>{}</section></article>",
+    "<article><article>{}</article></article>",
+    f"<article>{{}}</article><section id=comments><article>{CHATTER}</article></section>",
+    f"{{}}<ol class=comment-list><li><article>{CHATTER}</article></ol><aside>{CHATTER}</aside>",
+    f"<article>{{}}</article><form><p>{CHATTER}</form><div class=left-sidebar>{CHATTER}</div>",
+    "{}",
+]
+ITEMS = st.lists(st.integers(0, 5), max_size=30)
+
+
+def paragraphs(lines):
+    return "".join(f"<p>{line}</p>" for line in lines)
+
+
+@given(ITEMS, ITEMS, st.sampled_from([1, 3, 8, 8_192]))
+def test_the_alignment_is_a_longest_common_subsequence(ours, theirs, strip):
     @cache
     def longest(i, j):
         if not (i and j):
@@ -21,11 +55,23 @@ def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):
         matched = longest(i - 1, j - 1) + (ours[i - 1] == theirs[j - 1])
         return max(matched, longest(i - 1, j), longest(i, j - 1))
 
-    places, rest = common_subsequence(ours, theirs), iter(theirs)
+    with patch.object(alignment, "COLUMNS_PER_STRIP", strip):
+        places, rest = common_subsequence(ours, theirs), iter(theirs)
     assert places == sorted(set(places)) and all(ours[at] in rest for at in places)
     assert len(places) == longest(len(ours), len(theirs))
 
 
+def test_100_000_shared_lines_align_in_little_memory():
+    ours = list(range(100_000))
+    theirs = [*ours[-3:], *ours[5:-3], *ours[:5]]
+    tracemalloc.start()
+    try:
+        places, (_, peak) = common_subsequence(ours, theirs), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert places == ours[5:-3] and peak < 50 * 2**20
+
+
 @pytest.mark.parametrize(
     ("html", "expected"),
     [
@@ -37,15 +83,24 @@ def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):
         ("<article>a<article>no</article><section id=comments>no</section>b</article>", ["a", "b"]),
         ("<p>a <button>no</button>b</div></p></p><form><p>no</form>c<script>no", ["a b", "c"]),
         ("<ul class=menu><li>no<li>no</ul><table><tr><td>a<td>b</table>", ["a", "b"]),
+        ("<p>Up <span class=share-price>42</span> today<span class=ad>no</span>", ["Up 42 today"]),
+        ("<pre>a <span class=comment># b</span></pre>", ["a # b"]),
+        (f"<article>a</article><div class=footer>{STORY[0]}</div>", ["a"]),
+        (f"<nav>no</nav><article></article><div class=cookie-notice>{STORY[0]}</div>", []),
     ],
 )
 def test_lines_outside_the_furniture(html, expected):
-    assert [line.text for line in parse_page(html)[1] if line.zone > Zone.FURNITURE] == expected
+    assert main_lines(html)[0] == expected
+
+
+@pytest.mark.parametrize("frame", ["{}", "<main>{}</main>"])
+def test_a_teaser_does_not_outrank_a_story_that_is_no_article(frame):
+    assert main_lines(frame.format(paragraphs(STORY) + TEASER))[0][:2] == STORY
 
 
 @pytest.mark.parametrize("piece", ["<a ", "<!--", "<script ", "<a b='", "<", "</p>", "<b class=x "])
 def test_broken_markup_takes_linear_time(piece):
-    assert parse_page(f"<p>kept<p>{piece * 200_000}")[1][0].text == "kept"
+    assert main_lines(f"<p>kept<p>{piece * 200_000}")[0][0] == "kept"
 
 
 @pytest.fixture(scope="module")
@@ -54,8 +109,8 @@ def site(spark):
     pages, expected = [], {}
 
     def add(url, lines, template, title=None):
-        body = "".join(f"<p>{line}</p>" for line in lines)
-        pages.append((len(pages), url, f"<title>{title or url}</title>{template.format(body)}"))
+        body = template.format(paragraphs(lines))
+        pages.append((len(pages), url, f"<title>{title or url}</title>{body}"))
         expected[url] = "\n".join(lines)
 
     plain = "<div>Welcome to us</div><div><a href=/>Start</a></div>{}<div>Small print</div>"
@@ -73,8 +128,15 @@ def site(spark):
             add(f"//small{size}.example/{n}", lines, "<main>{}<p>Like us</main>")
     for n in range(2):
         add(f"//pair.example/{n}", [sentence(n, 30), "A line that both quote."], "<main>{}</main>")
-    for n in range(3):
-        add(f"//retitled.example/{n}", [f"Edition {n}", sentence(0, 30)], "<main>{}</main>")
+    for (number, layout), size in product(enumerate(LAYOUTS), (2, 8, 9, 50)):
+        for n in range(size):
+            add(f"//retitled{number}-{size}.example/{n}", STORY, layout)
+            add(f"//revised{number}-{size}.example/{n}", [f"Edition {n}", *STORY], layout)
+    menu = [f"Section number {n}" for n in range(40)]
+    for name, lines in [("full", menu + STORY), ("print", STORY), ("text", STORY + menu[:0:-2])]:
+        add(f"//views.example/{name}", lines, "{}")
+    for n in range(2):
+        add(f"//huge.example/{n}", [f"Edition {n}", *map(str, range(100_000))], "{}")
     for n in range(12):
         visit = f"<div class=ad>Advert {n % 9}</div>"
         add(f"https://copies.example/a?visit={n}", [sentence(0, 30)], plain + visit, "A")
@@ -87,8 +149,26 @@ def site(spark):
 
 
 @pytest.mark.parametrize(
-    "host", ["plain", "marked", "small", "pair", "retitled", "copies", "alone"]
+    "host", "plain marked small pair retitled revised views huge copies alone".split()
 )
 def test_templates_go_and_articles_stay(site, host):
     found, expected = site(host)
     assert found == expected
+
+
+def test_pairing_and_voting_match_a_plain_version(spark, nothing_fits):
+    # All pages take their lines in order from one list, so lines in common are always aligned.
+    chance, pages = random.Random(1), []
+    for n in range(400):
+        host, folder = chance.choice("aaaaaaabbc" + str(n // 9 % 9)), chance.choice("xxxyz")
+        template = [f"{folder} menu {at}" for at in range(6) if chance.random() < 1.1 - at / 8]
+        story = [sentence(chance.choice([n, n, n // 20]), chance.choice([3, 30]))]
+        path = f"/{folder}{chance.choice(['', '/old', f'/{n % 30}'])}/{n:03}"
+        pages.append((host, path, ("Welcome", *template, *story), host == "b"))
+    rows = [
+        (n, f"https://{host}{path}", "<main>" * is_marked + paragraphs(lines))
+        for n, (host, path, lines, is_marked) in enumerate(pages)
+    ]
+    found = sorted(extract_main_text(local_table(spark, rows, SCHEMAS["pages"])).collect())
+    assert [row.text for row in found] == brute_force.differenced_texts(pages)
+    assert len({row.n_shared_lines for row in found}) > 5
