@@ -6,36 +6,43 @@ may be held by a third of the corpus, so its pairs are never listed. They are se
 1. A key's smallest sets, which add least to what its holders share, are its pivots. Each node is
    compared with its closest few pivots within the Hamming radius. That joins up nearly all of a
    large group at a cost linear in its size.
-2. Candidates that still lie in different components are the rest. A node can only link outwards
-   through shingles that occur outside its component, and counting those rules out most nodes.
-   Those left of a key join the pool of its commonest component. Each guest of a pool is compared
-   with all of it, block by block, and only links come out.
+2. Candidates that still lie in different components are the rest. The exact `set_filters` rule out
+   most of their nodes, and then, tile by tile, nearly all pairs that are no links. Each node's
+   closest survivors are compared first, and further ones only while they are still apart.
 
-Together they give the components that confirming every candidate pair would give.
+Together they give the components that confirming every candidate pair would give, and no two full
+sets are compared twice.
 """
 
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from reelscore.llm.arrays import list_array, offsets_of, run_sums
-from reelscore.llm.batches import Columns, annotate, map_batches
-from reelscore.llm.components import LINK_SCHEMA, connected_components
+from reelscore.llm import set_filters
+from reelscore.llm.arrays import list_array
+from reelscore.llm.batches import Columns, annotate
+from reelscore.llm.components import connected_components
 from reelscore.llm.shared_keys import Entries, shared_keys
 from reelscore.llm.signatures import MultiIndex, shingle_sets
 from reelscore.llm.tables import keyed, row_key, settle, unused_name
+from reelscore.llm.tiles import compare_in_tiles
 from reelscore.operators.lookup import lookup
 from reelscore.session import shuffle_partitions
 from reelscore.sources.scratch import scratch_scope
 
-# These two only move work between steps and tasks; neither changes the result.
+# These only move work between steps and tasks.
 PIVOTS_PER_NODE = 3
-SHINGLES_PER_BLOCK = 2**15
+FIRST_PARTNERS, PARTNER_GROWTH = 4, 16
+# A node weighs the words of its parities and some more, so a block has at most about 1,000.
+BLOCK_LOAD, NODE_LOAD = 2**17, 128
+# What it costs to move a node and to start on a bucket, in screenings of one pair.
+NODE_COST, BUCKET_COST = 50, 10_000
 
 
 def near_duplicate_groups(
@@ -56,14 +63,14 @@ def near_duplicate_groups(
         members = settle(_key_members(nodes, index))
         sets = settle(_candidate_sets(docs, nodes, members, shingle_words))
 
-        pivots = _closest_pivots(members, nodes, index)
-        labels = connected_components(_pivot_links(pivots, sets, min_percent))
-        rest = _remaining_links(members, sets, labels, min_percent)
-        labels = connected_components(rest.union(labels))
+        pivots = settle(_closest_pivots(members, nodes, index))
+        labels = connected_components(_confirmed(pivots, sets, min_percent))
+        if (rest := _open_buckets(members, sets, labels, min_percent)) is not None:
+            labels = _link_the_rest(rest, sets, labels, pivots, min_percent)
 
         grouped = _labelled(nodes.select("node", "digest", "first"), labels)
         firsts = settle(grouped.groupBy("component").agg(F.min("first").alias("first")))
-        classes = grouped.drop("first").join(firsts, "component")
+        classes = lookup(grouped.drop("first"), firsts, "component", profile=labels)
         classes = keep(settle(classes.select("digest", "first")))
 
     rows = lookup(sketches.drop("signature"), classes, "digest")
@@ -115,7 +122,7 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 
 
 def _key_members(nodes: DataFrame, index: MultiIndex) -> DataFrame:
-    """`key, node, other` for the index keys of several nodes, where `other` is a pivot."""
+    """`bucket, node, other` for the index keys of several nodes, where `other` is a pivot."""
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
         for batch in batches:
@@ -124,7 +131,7 @@ def _key_members(nodes: DataFrame, index: MultiIndex) -> DataFrame:
 
     # Tasks choose pivots among their own nodes, so each should have nodes of all sizes.
     mixed = nodes.repartition(shuffle_partitions(nodes.sparkSession), "node")
-    return shared_keys(mixed.select("node", "signature"), entries).toDF("key", "node", "other")
+    return shared_keys(mixed.select("node", "signature"), entries).toDF("bucket", "node", "other")
 
 
 def _candidate_sets(
@@ -152,99 +159,86 @@ def _closest_pivots(members: DataFrame, nodes: DataFrame, index: MultiIndex) ->
     return close.where(F.col("rank") <= PIVOTS_PER_NODE).select("node", "other")
 
 
-def _pivot_links(pivots: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Confirm the pairs, with each node as its own component and each pivot as a pool of one."""
-    sets = sets.withColumn("component", F.col("node"))
-    guests = pivots.toDF("node", "pool").join(sets, "node")
-    blocks = sets.select("node", F.array(F.struct("component", "shingles"))).toDF("pool", "block")
-    return _confirmed(guests, blocks, min_percent)
+def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """The `node, other` pairs whose full sets are similar enough."""
+    met = lookup(pairs, sets.toDF("other", "theirs"), "other", "inner").join(sets, "node")
+    n_shared = F.size(F.array_intersect("shingles", "theirs")).cast("long")
+    both_sizes = F.size("shingles").cast("long") + F.size("theirs")
+    is_link = set_filters.is_similar(n_shared, both_sizes, min_percent)
+    return met.where(is_link).select("node", "other")
 
 
-def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    return rows.join(labels, "node", "left").withColumn(
-        "component", F.coalesce("component", "node")
-    )
+def _labelled(rows: DataFrame, labels: DataFrame, name: str = "component") -> DataFrame:
+    joined = rows.join(labels.toDF("node", name), "node", "left")
+    return joined.withColumn(name, F.coalesce(name, "node"))
 
 
-def _in_several_components(rows: DataFrame, value: str) -> DataFrame:
-    """The values held by more than one component. Written out, so that joins can split hot ones."""
-    spread = rows.groupBy(value).agg((F.min("component") < F.max("component")).alias("several"))
-    return settle(spread.where("several").select(value))
+def _in_several_components(entries: DataFrame, profile: DataFrame | None = None) -> DataFrame:
+    """The entries whose `bucket` holds more than one `component`."""
+    spread = entries.groupBy("bucket").agg(F.expr("min(component) < max(component) AS several"))
+    mixed = settle(spread.where("several").select("bucket"))
+    return settle(lookup(entries, mixed, "bucket", "left_semi", profile=profile))
 
 
-def _remaining_links(
+def _open_buckets(
     members: DataFrame, sets: DataFrame, labels: DataFrame, min_percent: int
-) -> DataFrame:
-    """A link for each node and other component that a confirmed candidate pair would join."""
-    labelled = _labelled(members.select("key", "node"), labels)
-    open_keys = _in_several_components(labelled, "key")
-    open_members = settle(members.join(open_keys, "key", "semi").select("key", "node"))
-    open_sets = sets.join(open_members.select("node").distinct(), "node", "semi")
-    open_sets = settle(_labelled(open_sets, labels))
-    outward = _outward_nodes(open_sets, min_percent)
-    pooled = settle(_pools(open_members.join(outward, "node"), min_percent))
-
-    weights = settle(pooled.groupBy("pool").agg(F.sum("size").alias("weight")))
-    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("weight") / SHINGLES_PER_BLOCK))
-    placed = pooled.join(weights, "pool").withColumn("part", part)
-    placed = placed.join(open_sets.drop("component"), "node")
-    block = F.collect_list(F.struct("component", "shingles")).alias("block")
-    blocks = placed.groupBy("pool", "part").agg(block)
-    return _confirmed(placed.where("component != pool"), blocks, min_percent)
-
-
-def _pools(holders: DataFrame, min_percent: int) -> DataFrame:
-    """`node, component, size, pool`, such that any two nodes that might still link share a pool."""
-    most_shared = F.least("n_outward", "their_outward")
-    may_link = _is_similar(most_shared, F.col("size") + F.col("their_size"), min_percent)
-    # A key has few distinct sizes, so nodes without any possible partner drop out cheaply.
-    sizes = holders.groupBy("key", "size").agg(F.max("n_outward"))
-    sizes = sizes.toDF("their_key", "their_size", "their_outward")
-    holders = settle(holders.join(sizes, (F.col("key") == F.col("their_key")) & may_link, "semi"))
-
-    tallies = holders.groupBy("key", "component").count()
-    commonest = F.max(F.struct("count", "component"))["component"].alias("pool")
-    pools = tallies.groupBy("key").agg(commonest, F.count("*").alias("n_components"))
-    pools = settle(pools.where("n_components > 1"))
-    return holders.join(pools, "key").select("node", "component", "size", "pool").distinct()
-
-
-def _outward_nodes(sets: DataFrame, min_percent: int) -> DataFrame:
-    """The nodes with enough shingles that also occur in some other component."""
-    size = F.size("shingles").cast("long").alias("size")
-    shingles = sets.select("node", "component", size, F.explode("shingles").alias("shingle"))
-    crossing = _in_several_components(shingles, "shingle")
-    counts = (
-        shingles.join(crossing, "shingle", "semi")
-        .groupBy("node", "component", "size")
-        .agg(F.count("*").alias("n_outward"))
+) -> DataFrame | None:
+    """What `screen` reads of each node, in buckets that hold all pairs that might still link."""
+    by_key = _in_several_components(_labelled(members.drop("other"), labels), members)
+    if by_key.isEmpty():
+        return None
+    sets = settle(sets.join(by_key.select("node", "component").distinct(), "node"))
+    prefixes = set_filters.prefix_entries(sets, min_percent).withColumnRenamed("shingle", "bucket")
+    by_shingle = _in_several_components(prefixes)
+    if by_shingle.isEmpty():
+        return None
+
+    reaches = by_shingle.groupBy("node").agg(F.max("reach").alias("reach"))
+    nodes = settle(set_filters.with_parities(sets.join(reaches, "node")))
+    by_key = settle(by_key.join(nodes.select("node"), "node", "semi"))
+    firsts = settle(by_key.groupBy("bucket").agg(F.min("node").alias("other")))
+    pools = connected_components(lookup(by_key, firsts, "bucket"))
+    together = nodes.withColumn("bucket", F.lit(0))
+    chosen = _cheapest_buckets([together, by_shingle, by_key], pools)
+    return settle(chosen.join(nodes.drop("component"), "node"))
+
+
+def _cheapest_buckets(ways: list[DataFrame], pools: DataFrame) -> DataFrame:
+    """`bucket, node`, by whichever of the `ways` leaves a pool the least work.
+
+    A pool is a group of nodes that index keys connect. Two candidates that link share a key, a
+    prefix shingle and the pool, so each way is complete. Keys suit a loose web of copies, shingles
+    a template filled with rare words, and the whole pool one whose fillings are all common.
+    """
+    numbered = (
+        rows.select(F.lit(way).alias("way"), "bucket", "node", "component")
+        for way, rows in enumerate(ways)
     )
-    return settle(counts.where(100 * F.col("n_outward") >= min_percent * F.col("size")))
-
-
-def _is_similar(
-    n_shared: Column | np.ndarray, both_sizes: Column | np.ndarray, min_percent: int
-) -> Column | np.ndarray:
-    return 100 * n_shared >= min_percent * (both_sizes - n_shared)
-
-
-def _confirmed(guests: DataFrame, blocks: DataFrame, min_percent: int) -> DataFrame:
-    """Links from each guest to the other components in its pool that have a set similar enough."""
-
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = []
-            for own, shingles, block in zip(batch["component"], batch["shingles"], batch["block"]):
-                components, sets = block.values.flatten()
-                ours, theirs = shingles.values.to_numpy(), sets.flatten().to_numpy()
-                sizes = sets.value_lengths().to_numpy()
-                is_shared = ours.take(np.searchsorted(ours, theirs), mode="clip") == theirs
-                n_shared = run_sums(is_shared, offsets_of(sizes))
-                is_linked = _is_similar(n_shared, sizes + len(ours), min_percent)
-                linked.append(set(components.to_numpy()[is_linked].tolist()) - {own.as_py()})
-            nodes = np.repeat(batch["node"].to_numpy(), list(map(len, linked)))
-            others = np.fromiter(chain.from_iterable(linked), np.int64)
-            yield pa.record_batch([nodes, others], names=["node", "other"])
-
-    meetings = guests.join(blocks, "pool").select("node", "component", "shingles", "block")
-    return map_batches(meetings, confirm, LINK_SCHEMA)
+    entries = _labelled(reduce(DataFrame.union, numbered), pools, "pool")
+    entries = settle(entries.withColumn("bucket", F.xxhash64("pool", "way", "bucket")))
+    keys = ["pool", "way", "bucket"]
+    n, n_apart = F.sum("count"), F.sum("count") - F.max("count")
+    work = F.when(n_apart > 0, n.cast("double") * (n_apart + NODE_COST) + BUCKET_COST).otherwise(0)
+    buckets = entries.groupBy(*keys, "component").count().groupBy(keys).agg(work.alias("work"))
+    totals = buckets.groupBy("pool", "way").agg(F.sum("work").alias("work"))
+    best = totals.groupBy("pool").agg(F.min(F.struct("work", "way")).alias("best"))
+    best = settle(best.where("best.work > 0").select("pool", "best.way"))
+    return lookup(entries, best, ["pool", "way"], "left_semi").select("bucket", "node")
+
+
+def _link_the_rest(
+    buckets: DataFrame, sets: DataFrame, labels: DataFrame, compared: DataFrame, min_percent: int
+) -> DataFrame:
+    """The labels after all links within the buckets. Pairs in `compared` have been tried."""
+    buckets = buckets.withColumn("load", F.size("parities") + NODE_LOAD)
+    n_best, has_more = FIRST_PARTNERS, True
+    while has_more:
+        screen = partial(set_filters.screen, min_percent=min_percent, n_best=n_best)
+        rows = settle(_labelled(buckets, labels, "clique"))
+        passed = settle(compare_in_tiles(rows, screen, set_filters.SCREENED_SCHEMA, BLOCK_LOAD))
+        pairs = settle(passed.select("node", "other").subtract(compared))
+        if not pairs.isEmpty():
+            labels = connected_components(_confirmed(pairs, sets, min_percent).union(labels))
+        compared, n_best = compared.union(pairs), n_best * PARTNER_GROWTH
+        has_more = not passed.where("has_more").isEmpty()
+    return labels
