@@ -1,51 +1,39 @@
 """Benchmark decontamination by spaced seeds, in DataFrame operations only.
 
-A mask such as `1110111` hashes the tokens under its ones and ignores those under its zeros, so a
-seed still hits where a word has been swapped. Hits only say where to look: each is verified by
-comparing the tokens around it.
+The seeds of all documents are joined with those of the benchmark. Hits only say where to look: each
+is verified by comparing the tokens around it. A phrase that many items and many documents share
+costs their sum and not their product; `benchmark_index` says how.
 """
 
-from dataclasses import dataclass
-from itertools import combinations
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscore.llm.tables import keyed, row_key, settle, unused_name, whole_text
-from reelscore.sources.scratch import release
+from reelscore.llm.benchmark_index import (
+    WINDOWS_PER_PIECE,
+    BenchmarkIndex,
+    phrases_at,
+    tokens,
+    windows_near,
+)
+from reelscore.llm.spaced_seeds import SeedFamily, all_seeds, window_seeds
+from reelscore.llm.tables import keyed, row_key, settle, unused_name
+from reelscore.operators.lookup import lookup
+from reelscore.sources.scratch import scratch_scope
 
-TOKEN = r"[\p{L}\p{M}\p{N}]+"
-# Items are indexed in overlapping pieces, so that verifying a hit costs the same in any item.
-WINDOWS_PER_PIECE = 4
 # About 100 MB as a broadcast hash table.
 MAX_BROADCAST_SEEDS = 2_000_000
 
 
-@dataclass(frozen=True)
-class SeedFamily:
-    """An overlap is `min_agreeing` equal tokens within `window` aligned ones.
+class _Matches(NamedTuple):
+    """Verified `overlaps` with wordings, `quotes` of whole classes, and what both stand for."""
 
-    The masks must be lossless: wherever the substitutions fall, one of them fits between.
-    """
-
-    masks: tuple[str, ...] = ("1110111", "111000010011")
-    window: int = 16
-    min_agreeing: int = 13
-
-    def __post_init__(self) -> None:
-        placements = [
-            {shift + offset for offset in offsets}
-            for offsets in self.offsets
-            for shift in range(self.window - offsets[-1])
-        ]
-        for swapped in combinations(range(self.window), self.window - self.min_agreeing):
-            if not any(placement.isdisjoint(swapped) for placement in placements):
-                raise ValueError(f"no mask fits between substitutions at {swapped}")
-
-    @property
-    def offsets(self) -> list[list[int]]:
-        """For each mask, the positions that it hashes."""
-        return [[at for at, flag in enumerate(mask) if flag == "1"] for mask in self.masks]
+    overlaps: DataFrame
+    quotes: DataFrame
+    items: DataFrame
+    phrases: DataFrame
 
 
 def find_overlaps(
@@ -54,97 +42,153 @@ def find_overlaps(
     family: SeedFamily = SeedFamily(),
     max_broadcast_seeds: int = MAX_BROADCAST_SEEDS,
 ) -> DataFrame:
-    """Every verified overlap between a document and a benchmark item (`item_id, text`).
+    """The verified overlaps of every document with every benchmark item (`item_id, text`).
 
     Returns `doc_id, row_key, item_id, doc_start, item_start, n_agreeing, n_substituted`, with
     positions in tokens. Tokens are runs of letters and digits in lower case. An overlap of over
-    four windows comes in several rows. An item with fewer than `min_agreeing` tokens must appear
-    whole, and one shorter than every mask, such as a null or empty one, matches nothing. Repeated
-    rows of either table count once.
+    four windows comes in several rows. Where a document has only stock wording in common with many
+    items, one of them shows all of it and the others its first `min_agreeing` tokens.
 
+    An item with fewer than `min_agreeing` tokens must appear whole, and one shorter than every
+    mask, such as a null or empty one, matches nothing. Repeated rows of either table count once.
     While the benchmark has at most `max_broadcast_seeds` seeds, the corpus is never shuffled.
     """
-    piece_size = WINDOWS_PER_PIECE * family.window
-    pieces = settle(_pieces(benchmark, family, piece_size))
-    index = _seeds(pieces, family).where(F.col("seed").isNotNull())
-    index = index.select("seed", "piece", F.col("position").alias("piece_position"))
-    texts = keyed(docs).select("doc_id", "row_key", _tokens().alias("tokens"))
-    diagonal = (F.col("position") - F.col("piece_position")).alias("diagonal")
-    if index.count() <= max_broadcast_seeds:
-        hits = _seeds(texts, family).join(F.broadcast(index), "seed")
-        hits = hits.select("doc_id", "row_key", "tokens", "piece", diagonal)
-    else:
-        places = _seeds(texts, family).drop("tokens").join(index, "seed")
-        hits = places.select("row_key", "piece", diagonal).distinct().join(texts, "row_key")
-
-    passage = F.slice("tokens", F.greatest("diagonal", F.lit(0)) + 1, piece_size).alias("passage")
-    aligned = hits.select("doc_id", "row_key", "piece", "diagonal", passage).distinct()
-    overlaps = settle(_verified(aligned.join(pieces, "piece"), family))
-    release(pieces)
-    return overlaps
+    found = _match(docs, benchmark, family, max_broadcast_seeds)
+    quoted = lookup(found.quotes, found.phrases, ["class", "phrase"], "inner")
+    quoted = quoted.join(found.overlaps, ["row_key", "wording"], "left_anti")
+    overlaps = found.overlaps.union(quoted.select(found.overlaps.columns))
+    listed = lookup(overlaps, found.items, "wording", "inner", profile=found.overlaps)
+    return listed.select(*("item_id" if name == "wording" else name for name in overlaps.columns))
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """One row per input row: `doc_id, contaminated, n_items, longest_overlap`.
 
-    `longest_overlap` counts agreeing tokens, and items without an id count as one item. Null and
+    `longest_overlap` counts agreeing tokens, and items count once per id and wording. Null and
     empty texts are clean, as is everything if the benchmark is empty. Texts of any length are
     searched whole, other columns are ignored and no documents give no rows. `options` are those of
     `find_overlaps`.
     """
-    found = (
-        find_overlaps(docs, benchmark, **options)
-        .groupBy("row_key")
-        .agg(
-            F.count_distinct(F.struct("item_id")).alias("n_items"),
-            F.max("n_agreeing").cast("long").alias("longest_overlap"),
-        )
-    )
+    overlaps, quotes, items, phrases = _match(docs, benchmark, **options)
+    items = items.join(phrases.select("wording", "class").distinct(), "wording", "left")
+    wordings = settle(items.groupBy("wording", "class").agg(F.count("*").alias("n_items")))
+    classes = settle(wordings.groupBy("class").agg(F.sum("n_items").alias("n_items")))
+    longest = F.max("n_agreeing").cast("long").alias("n_agreeing")
+    singly = overlaps.groupBy("row_key", "wording").agg(longest)
+    singly = lookup(singly, wordings, "wording", profile=overlaps).groupBy("row_key", "class")
+    singly = singly.agg(longest, F.sum("n_items").alias("n_items"))
+
+    # A quoted class includes those of its items that were also matched singly.
+    both = singly.union(lookup(quotes, classes, "class").select(singly.columns))
+    per_class = both.groupBy("row_key", "class").agg(longest, F.max("n_items").alias("n_items"))
+    found = per_class.groupBy("row_key").agg(longest, F.sum("n_items").alias("n_items"))
     flagged = keyed(docs).drop("text").join(settle(found), "row_key", "left")
     return flagged.select(
         "doc_id",
         F.col("n_items").isNotNull().alias("contaminated"),
-        *(F.zeroifnull(name).alias(name) for name in ("n_items", "longest_overlap")),
+        F.zeroifnull("n_items").alias("n_items"),
+        F.zeroifnull("n_agreeing").alias("longest_overlap"),
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows without any overlap, with all their columns. Null and empty texts stay."""
     key = unused_name(docs, "_row_key")
-    found = find_overlaps(docs, benchmark, **options).select(F.col("row_key").alias(key))
+    found = _match(docs, benchmark, **options).overlaps.select(F.col("row_key").alias(key))
     return docs.withColumn(key, row_key()).join(found, key, "left_anti").drop(key)
 
 
-def _tokens() -> Column:
-    return F.regexp_extract_all(F.lower(whole_text()), F.lit(TOKEN), F.lit(0))
+def _match(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    family: SeedFamily = SeedFamily(),
+    max_broadcast_seeds: int = MAX_BROADCAST_SEEDS,
+) -> _Matches:
+    """Search the documents. One that quotes a class also overlaps the example of that class."""
+    with scratch_scope(docs.sparkSession) as keep:
+        index = BenchmarkIndex.of(benchmark, family)
+        passages = settle(_passages(keyed(docs), index, family, max_broadcast_seeds))
+        crowded = passages.where("piece IS NULL").selectExpr(
+            "doc_id", "row_key", "diagonal AS origin", "passage AS tokens", "spots"
+        )
+        quotes = settle(_quotes(crowded, index, family))
+        strict = _strict_passages(crowded, quotes, index, family, max_broadcast_seeds)
+        aligned = settle(passages.where("piece IS NOT NULL").drop("spots").union(strict).distinct())
+        overlaps = settle(_verified(lookup(aligned, index.pieces, "piece", "inner"), family))
+        return _Matches(*map(keep, (overlaps, quotes, index.items, index.phrases)))
 
 
-def _pieces(benchmark: DataFrame, family: SeedFamily, size: int) -> DataFrame:
-    """The items in numbered pieces, of which one holds each window whole."""
-    items = benchmark.select("item_id", _tokens().alias("tokens")).distinct()
-    last_start = F.greatest(F.size("tokens") - family.window, F.lit(0))
-    starts = F.sequence(F.lit(0), last_start, F.lit(size - family.window + 1))
-    return items.withColumn("piece_start", F.explode(starts)).select(
-        F.monotonically_increasing_id().alias("piece"),
-        "item_id",
-        "piece_start",
-        F.least(F.size("tokens"), F.lit(family.min_agreeing)).alias("n_needed"),
-        F.slice("tokens", F.col("piece_start") + 1, size).alias("tokens"),
+def _hits(rows: DataFrame, seeds: DataFrame, keys: Sequence[str], max_broadcast: int) -> DataFrame:
+    if seeds.count() <= max_broadcast:
+        return rows.join(F.broadcast(seeds), list(keys))
+    return lookup(rows, seeds, keys, "inner")
+
+
+def _passages(
+    docs: DataFrame, index: BenchmarkIndex, family: SeedFamily, max_broadcast: int
+) -> DataFrame:
+    """The tokens that each hit piece lies against, from the `diagonal` on which it starts.
+
+    Hits of crowded seeds have no piece. They are listed in `spots`, a window's worth at a time,
+    with a passage wide enough for any piece that they may lead to.
+    """
+    piece_size = WINDOWS_PER_PIECE * family.window
+    margin, position, is_crowded = piece_size + family.window, F.col("position"), F.isnull("piece")
+    texts = docs.select("doc_id", "row_key", tokens().alias("tokens"))
+    origin = position - position % family.window - margin
+    diagonal = F.coalesce(position - F.col("piece_position"), origin).alias("diagonal")
+    spot = F.when(is_crowded, position - F.greatest(origin, F.lit(0))).alias("spot")
+    if index.seeds.count() <= max_broadcast:
+        hits = all_seeds(texts, family).join(F.broadcast(index.seeds), "seed")
+        hits = hits.select("doc_id", "row_key", "tokens", "piece", diagonal, spot)
+    else:
+        places = lookup(all_seeds(texts, family).drop("tokens"), index.seeds, "seed", "inner")
+        hits = places.select("row_key", "piece", diagonal, spot).distinct().join(texts, "row_key")
+
+    size = F.when(is_crowded, 2 * margin + family.window).otherwise(piece_size)
+    passage = F.slice("tokens", F.greatest("diagonal", F.lit(0)) + 1, size).alias("passage")
+    alike = hits.groupBy("doc_id", "row_key", "piece", "diagonal", passage)
+    return alike.agg(F.sequence(F.min("spot"), F.max("spot")).alias("spots"))
+
+
+def _quotes(crowded: DataFrame, index: BenchmarkIndex, family: SeedFamily) -> DataFrame:
+    """For each document and class, the first phrase that it has in common with the whole class."""
+    stock = settle(index.phrases.select("phrase", "class").distinct())
+    said = phrases_at(crowded, family).selectExpr(
+        "doc_id", "row_key", "phrase", "greatest(origin, 0) + position AS doc_start"
+    )
+    quotes = lookup(said, stock, "phrase", "inner").groupBy("doc_id", "row_key", "class")
+    return quotes.agg(
+        F.min_by("phrase", "doc_start").alias("phrase"),
+        F.min("doc_start").alias("doc_start"),
+        F.lit(family.min_agreeing).alias("n_agreeing"),
+        F.lit(0).alias("n_substituted"),
     )
 
 
-def _seeds(texts: DataFrame, family: SeedFamily) -> DataFrame:
-    """A row per position and mask. `seed` is null where the mask runs past the end."""
-    position, n_tokens = F.col("position"), F.size("tokens")
-    seeds = [
-        F.when(
-            position + offsets[-1] < n_tokens,
-            F.xxhash64(F.lit(number), *(F.get("tokens", position + at) for at in offsets)),
-        )
-        for number, offsets in enumerate(family.offsets)
-    ]
-    positions = texts.withColumn("position", F.explode(F.sequence(F.lit(0), n_tokens)))
-    return positions.withColumn("seed", F.explode(F.array(*seeds)))
+def _strict_passages(
+    crowded: DataFrame,
+    quotes: DataFrame,
+    index: BenchmarkIndex,
+    family: SeedFamily,
+    max_broadcast: int,
+) -> DataFrame:
+    """As `_passages`, for the strict seeds near crowded ones. Quoted classes need none."""
+    masks = [*family.strict().offsets, *family.whole_item_offsets]
+    seeds = window_seeds(windows_near(crowded, family), masks)
+    seeds = seeds.select("row_key", "origin", "position", "seed")
+    classes = settle(index.strict_seeds.select("seed", "class").distinct())
+    unsettled = _hits(seeds, classes, ["seed"], max_broadcast)
+    unsettled = settle(unsettled.join(quotes, ["row_key", "class"], "left_anti"))
+    hits = _hits(unsettled, index.strict_seeds, ["seed", "class"], max_broadcast)
+
+    start = F.greatest("origin", F.lit(0))
+    diagonal = (start + F.col("position") - F.col("piece_position")).alias("diagonal")
+    hits = hits.select("row_key", "origin", "piece", diagonal).distinct()
+    first, size = F.greatest("diagonal", F.lit(0)) - start, WINDOWS_PER_PIECE * family.window
+    passage = F.slice("tokens", first + 1, size)
+    found = hits.join(crowded, ["row_key", "origin"])
+    return found.select("doc_id", "row_key", "piece", "diagonal", passage.alias("passage"))
 
 
 def _verified(aligned: DataFrame, family: SeedFamily) -> DataFrame:
@@ -172,5 +216,5 @@ def _verified(aligned: DataFrame, family: SeedFamily) -> DataFrame:
         aligned.withColumn("agreeing", agreeing)
         .withColumn("window_starts", window_starts)
         .withColumn("matched", F.when(F.size("window_starts") > 0, matched))
-        .select("doc_id", "row_key", "item_id", F.inline(F.when(last >= 0, F.array(overlap))))
+        .select("doc_id", "row_key", "wording", F.inline(F.when(last >= 0, F.array(overlap))))
     )

@@ -2,11 +2,14 @@
 
 import random
 import re
+from collections import Counter
+from itertools import product
 
 import pytest
 
-from reelscore.llm import decontamination
-from reelscore.llm.decontamination import SeedFamily, drop_contaminated, find_overlaps
+from reelscore.llm import benchmark_index, decontamination
+from reelscore.llm.decontamination import drop_contaminated, find_overlaps, flag_contaminated
+from reelscore.llm.spaced_seeds import SeedFamily
 from reelscore.sources.tables import local_table
 from tests.llm import brute_force
 from tests.llm.corpus import SCHEMAS, documents, edited, prose, sentence
@@ -43,11 +46,66 @@ def test_overlaps_say_where_they_are_whatever_the_case_and_punctuation(spark, be
     assert rows_of(found) == [(0, 7, 2, 10, 27, 3), (1, 8, 1, 0, 8, 0)]
 
 
+def items_of(spark, texts):
+    return local_table(spark, enumerate(texts), SCHEMAS["benchmark"])
+
+
+def around_stock_phrases(side, n_each):
+    """Texts with a phrase of 7, 12 or 30 words between words of their own."""
+    return [
+        " ".join([f"{side}{n}", *prose(size, size), *(f"{side}{n}x{at}" for at in range(6))])
+        for size in (7, 12, 30)
+        for n in range(n_each)
+    ]
+
+
+def test_stock_phrases_cost_documents_plus_items_and_not_their_product(spark, monkeypatch):
+    n_rows, settle = [], decontamination.settle
+
+    def counted(rows):
+        rows = settle(rows)
+        n_rows[-1] += rows.count()
+        return rows
+
+    monkeypatch.setattr(decontamination, "settle", counted)
+    for n_each in (300, 600):
+        n_rows.append(0)
+        docs = documents(spark, around_stock_phrases("doc", n_each))
+        found = flag_contaminated(docs, items_of(spark, around_stock_phrases("item", n_each)))
+        expected = [(False, 0, 0)] * 2 * n_each + [(True, n_each, 30)] * n_each
+        assert [row[1:] for row in rows_of(found)] == expected
+    assert n_rows[1] < 2.05 * n_rows[0]
+
+
+@pytest.mark.parametrize("max_broadcast_seeds", [10**6, 0], ids=["broadcast", "shuffled"])
+def test_items_made_of_crowded_seeds_match_brute_force(spark, nothing_fits, max_broadcast_seeds):
+    chance = random.Random(2)
+
+    def variant(n_swapped):
+        start = chance.choice([0, 0, 3, 40])
+        words = ITEM[start : start + chance.choice([7, 9, 12, 14, 16, 20, 70])]
+        for at in chance.sample(range(len(words)), n_swapped):
+            words[at] = chance.choice("ab")
+        return words
+
+    items = [" ".join(variant(n % 4)) for n in range(120)]
+    texts = [" ".join(prose(n, 100 * (n % 2)) + variant(n % 7)) for n in range(120)]
+    candidates = product(enumerate(texts), enumerate(items))
+    pairs = [(i, j) for (i, text), (j, item) in candidates if brute_force.overlaps(text, item)]
+    tables = documents(spark, texts), items_of(spark, items)
+    if max_broadcast_seeds:
+        assert rows_of(find_overlaps(*tables).select("doc_id", "item_id").distinct()) == pairs
+    found = flag_contaminated(*tables, max_broadcast_seeds=max_broadcast_seeds)
+    counts = found.where("contaminated").select("doc_id", "n_items")
+    assert dict(counts.collect()) == Counter(i for i, _ in pairs)
+
+
 def test_no_step_runs_python_or_a_nested_loop(spark, benchmark, monkeypatch):
     plans, settle = [], decontamination.settle
-    monkeypatch.setattr(
-        decontamination, "settle", lambda rows: plans.append(physical_plan(rows)) or settle(rows)
-    )
+    for module in (benchmark_index, decontamination):
+        monkeypatch.setattr(
+            module, "settle", lambda rows: plans.append(physical_plan(rows)) or settle(rows)
+        )
     plans.append(physical_plan(drop_contaminated(documents(spark, ["a"]), benchmark)))
     assert not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian", "".join(plans))
 
