@@ -1,4 +1,9 @@
-"""Language identification by multinomial naive Bayes over hashed character n-grams."""
+"""Language identification by multinomial naive Bayes over hashed character n-grams.
+
+The matrix of log-probabilities is sparse: a language has one value for all the buckets that it has
+not seen, and a gain over that for each one that it has. So every language gets the same buckets,
+however many languages there are, and a rare one costs next to nothing.
+"""
 
 import unicodedata
 from collections.abc import Iterator
@@ -10,29 +15,33 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscore.llm.arrays import offsets_of
+from reelscore.llm.arrays import offsets_of, ranges
 from reelscore.llm.batches import Columns, annotate, map_batches, sliced
-from reelscore.llm.tables import unused_name, whole_text
+from reelscore.llm.tables import settle, unused_name, whole_text
+from reelscore.operators.ranking import with_running_total
+from reelscore.sources.scratch import release
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
 # There are several numbers per character here, where other operators have them per word.
 SLICE_BYTES = 2**18
-BUCKET_BITS = 18
-# Many languages get fewer buckets each, so that the broadcast matrix never exceeds 32 MB.
-MATRIX_BITS = 22
-MAX_LANGUAGES = 2**14
+# A bucket and the number of a text within its slice share 32 bits.
+BUCKET_BITS, TEXT_BITS = 18, 14
+N_BUCKETS = 2**BUCKET_BITS
+# The matrix is broadcast in blocks of languages of about 50 MB, each for one pass over the texts.
+CELLS_PER_BLOCK, CELLS_PER_NAME = 2**22, 64
+TALLIES_HELD = 2**20
 # An odd multiplier near 2**32 over the golden ratio.
 GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log-probabilities, with a row per language. A bucket that no language used holds zeros."""
+    """A table of `block, lang, log_prior, unseen, buckets, gains`, and all buckets in use."""
 
-    languages: list[str]
-    log_priors: np.ndarray
-    log_probabilities: np.ndarray
+    matrix: DataFrame
+    n_blocks: int
+    is_known: np.ndarray
 
 
 class _Letters:
@@ -51,7 +60,7 @@ class _Letters:
         self.offsets = offsets_of(pc.utf8_length(texts).to_numpy() + 2)
         self.has_letter = np.logical_or.reduceat(is_letter[points], self.offsets[:-1])
 
-    def grams(self, bits: int) -> Iterator[np.ndarray]:
+    def grams(self) -> Iterator[np.ndarray]:
         """For each length, the bucket of the n-gram at each position.
 
         An n-gram lies within a word and the gaps on both sides. Other positions get bucket 0.
@@ -64,12 +73,23 @@ class _Letters:
                 counts = in_word[:size] | in_word[length - 1 :][:size]
             else:
                 counts &= in_word[length - 2 :][:size]
-            buckets = np.maximum((hashes * GRAM_MULTIPLIER) >> (32 - bits), 1)
-            yield (buckets * counts).astype(np.intp)
+            yield np.maximum((hashes * GRAM_MULTIPLIER) >> TEXT_BITS, 1) * counts
+
+    def count(self, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sparse matrix of counts, sorted by bucket, as buckets, labels of texts and counts."""
+        spread = np.repeat(labels.astype(np.uint32), np.diff(self.offsets))
+        cells = [(buckets << TEXT_BITS | spread)[buckets > 0] for buckets in self.grams()]
+        cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+        return *np.divmod(cells.astype(np.intp), 1 << TEXT_BITS), counts
 
-    def per_text(self, values: np.ndarray) -> np.ndarray:
-        """Sum a value per position to a value per text."""
-        return np.add.reduceat(values, self.offsets[:-1], dtype=float)
+    def known_share(self, is_known: np.ndarray) -> np.ndarray:
+        """For each text, the share of its letters whose bucket is in use."""
+        buckets = next(self.grams())
+        n_known, n_letters = (
+            np.add.reduceat(flags, self.offsets[:-1], dtype=np.int64)
+            for flags in (is_known[buckets], buckets > 0)
+        )
+        return n_known / np.maximum(n_letters, 1)
 
 
 def fit_language_model(docs: DataFrame, smoothing: float = 0.1) -> LanguageModel:
@@ -79,33 +99,45 @@ def fit_language_model(docs: DataFrame, smoothing: float = 0.1) -> LanguageModel
     """
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = sorted(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has over {MAX_LANGUAGES} values, so it cannot name languages")
-    languages = [language for language, _ in sizes]
-    bits = min(BUCKET_BITS, MATRIX_BITS - (len(languages) - 1).bit_length())
-
-    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = np.zeros(len(languages) << bits, np.int64)
-        for batch in sliced(batches, SLICE_BYTES):
-            letters = _Letters(batch["text"])
-            rows = pc.index_in(batch["lang"], pa.array(languages)).to_numpy().astype(np.intp)
-            row_starts = np.repeat(rows << bits, np.diff(letters.offsets))
-            for buckets in letters.grams(bits):
-                np.add.at(tally, np.add(buckets, row_starts, out=buckets), 1)
-        cells = np.flatnonzero(tally)
-        yield pa.record_batch([cells, tally[cells]], names=["cell", "n"])
-
-    tallies = map_batches(labelled, count_grams, "cell long, n long")
-    totals = tallies.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((len(languages), 1 << bits))
-    counts.flat[totals["cell"].to_numpy()] = totals["n"].to_numpy()
-    counts[:, 0] = 0
-    in_use = counts.any(axis=0)
-    smoothed = counts[:, in_use] + smoothing
-    counts[:, in_use] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
-    n_docs = np.array([n for _, n in sizes], float)
-    return LanguageModel(languages, np.log(n_docs / n_docs.sum()), counts)
+    tallies = map_batches(labelled, _count_grams, "lang string, bucket int, n long")
+    cells = settle(tallies.groupBy("lang", "bucket").agg(F.sum("n").alias("n")))
+    is_known = np.zeros(N_BUCKETS, bool)
+    is_known[cells.where("bucket > 0").select("bucket").distinct().toArrow()["bucket"]] = True
+
+    is_gram, n_known = F.col("bucket") > 0, max(is_known.sum().item(), 1)
+    total = F.sum(F.when(is_gram, F.col("n")).otherwise(0)) + smoothing * n_known
+    rows = cells.groupBy("lang").agg(
+        F.log(F.sum(F.when(~is_gram, F.col("n")))).alias("log_prior"),
+        F.log(smoothing / total).alias("unseen"),
+        F.sort_array(F.collect_list(F.when(is_gram, F.struct("bucket", "n")))).alias("cells"),
+    )
+    gains = F.transform("cells.n", lambda n: F.log1p(n / smoothing))
+    rows = rows.withColumns({"buckets": F.col("cells.bucket"), "gains": gains}).drop("cells")
+    rows = with_running_total(settle(rows), ["lang"], F.size("buckets") + CELLS_PER_NAME, "block")
+    matrix = settle(rows.withColumn("block", F.expr(f"block div {CELLS_PER_BLOCK}")))
+    release(cells)
+    return LanguageModel(matrix, matrix.selectExpr("max(block) + 1").first()[0] or 0, is_known)
+
+
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tallies of n-grams, and of texts under bucket 0, added up within the task as room allows."""
+    fields = pa.schema({"lang": pa.string(), "bucket": pa.int32(), "n": pa.int64()})
+
+    def added_up(parts: list[pa.Table]) -> list[pa.RecordBatch]:
+        groups = pa.concat_tables(parts).group_by(["lang", "bucket"], use_threads=False)
+        return groups.aggregate([("n", "sum")]).rename_columns(fields.names).to_batches()
+
+    held = [fields.empty_table()]
+    for batch in sliced(batches, SLICE_BYTES):
+        coded = batch["lang"].dictionary_encode()
+        labels = coded.indices.to_numpy()
+        texts = np.zeros_like(labels), labels, np.ones_like(labels)
+        for buckets, owners, counts in (texts, _Letters(batch["text"]).count(labels)):
+            held.append(pa.table([coded.dictionary.take(owners), buckets, counts], schema=fields))
+        if sum(map(len, held)) >= TALLIES_HELD:
+            yield from added_up(held)
+            held = [fields.empty_table()]
+    yield from added_up(held)
 
 
 def identify_language(
@@ -119,28 +151,48 @@ def identify_language(
     language. Only `text` is read, so repeated rows get equal results. Input columns with the added
     names are replaced; an empty table stays empty.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
-    languages, log_priors = np.array(model.languages, object), model.log_priors
-
-    def score(texts: pa.Array) -> Columns:
-        if not len(languages):
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        letters, matrix = _Letters(texts), shared.value
-        evidence = np.zeros((len(languages), len(texts)))
-        for length, buckets in enumerate(letters.grams(matrix.shape[1].bit_length() - 1), 1):
-            if length == 1:
-                n_known = letters.per_text(matrix[0].take(buckets) < 0)
-                known_share = n_known / np.maximum(letters.per_text(buckets > 0), 1)
-            # The buckets and the text offsets are a sparse matrix of ones; this is its product.
-            evidence += [letters.per_text(row.take(buckets)) for row in matrix]
-        # Each letter is counted once per n-gram length, which would make posteriors far too sure.
-        joint = log_priors[:, None] + evidence / LONGEST_GRAM
-        posterior = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
-        best = np.where(letters.has_letter, languages[joint.argmax(axis=0)], UNDETERMINED)
-        return best, posterior * known_share * letters.has_letter
-
-    schema = f"`{names[0]}` string, `{names[1]}` double"
-    return annotate(docs, score, schema, max_bytes=SLICE_BYTES)
+    state = [unused_name(docs, name) for name in ("_best", "_joint", "_total", "_share")]
+    rows = docs.withColumns(dict(zip(state, map(F.lit, (UNDETERMINED, -np.inf, -np.inf, 0.0)))))
+    written = []
+    for block in range(model.n_blocks):
+        if block:
+            rows = settle(rows)
+            release(*written)
+            written = [rows]
+        rows = _compare_languages(rows, state, model, block)
+    best, joint, total, share = map(F.col, state)
+    score = F.when(share > 0, F.exp(joint - total) * share).otherwise(0.0)
+    return rows.withColumns(dict(zip(names, (best, score)))).drop(*state)
+
+
+def _compare_languages(
+    rows: DataFrame, state: list[str], model: LanguageModel, block: int
+) -> DataFrame:
+    """Update each text's best language, its log-likelihood and that of all languages so far."""
+    table = model.matrix.where(F.col("block") == block).toArrow().sort_by("lang")
+    scalars = (table[name].to_pylist() for name in ("lang", "log_prior", "unseen"))
+    arrays = ([row.values.to_numpy() for row in table[name]] for name in ("buckets", "gains"))
+    shared = rows.sparkSession.sparkContext.broadcast((model.is_known, [*zip(*scalars, *arrays)]))
+
+    def compare(texts: pa.Array, *so_far: pa.Array) -> Columns:
+        (is_known, languages), letters = shared.value, _Letters(texts)
+        best, best_joint, total = (column.to_numpy(zero_copy_only=False) for column in so_far)
+        buckets, owners, counts = letters.count(np.arange(len(texts)))
+        n_known = np.bincount(owners, counts * is_known[buckets], len(texts))
+        sizes = np.bincount(buckets, minlength=N_BUCKETS)
+        starts = offsets_of(sizes)
+        for language, log_prior, unseen, seen, gains in languages:
+            cells = ranges(starts[seen], sizes[seen])
+            terms = counts[cells] * np.repeat(gains, sizes[seen])
+            evidence = n_known * unseen + np.bincount(owners[cells], terms, len(texts))
+            # A letter counts once per n-gram length, which would make posteriors far too sure.
+            joint = log_prior + evidence / LONGEST_GRAM
+            best = np.where(letters.has_letter & (joint > best_joint), language, best)
+            best_joint, total = np.maximum(best_joint, joint), np.logaddexp(total, joint)
+        return best, best_joint, total, letters.known_share(is_known) * letters.has_letter
+
+    schema = "{} string, {} double, {} double, {} double".format(*state)
+    return annotate(rows, compare, schema, *state[:3], max_bytes=SLICE_BYTES)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
@@ -149,7 +201,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     A null `lang` is filled in. Texts without a letter always go. A model that knows no language
     cannot reject any other text, so they all stay.
     """
-    if not model.languages:
+    if not model.n_blocks:
         return docs.where(whole_text().rlike(r"\p{L}"))
     language, score = unused_name(docs, "_language"), unused_name(docs, "_score")
     scored = identify_language(docs, model, (language, score))
