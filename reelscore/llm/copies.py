@@ -1,9 +1,11 @@
 """Groups of copies, for statistics that should count a text once however often it is repeated.
 
 Only short MinHash sketches are compared, so this is cheaper and less exact than `near_duplicates`:
-equal texts always share a group, and near copies mostly do.
+equal texts always share a group, and 99 in 100 pairs do whose shingles are 75% alike.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,14 +13,15 @@ from pyspark.sql import functions as F
 
 from reelscore.llm import arrays
 from reelscore.llm.batches import Columns, annotate
+from reelscore.llm.components import connected_components
+from reelscore.llm.shared_keys import Entries, shared_keys
 from reelscore.llm.signatures import shingle_sets
 from reelscore.llm.tables import settle, whole_text
 from reelscore.operators.lookup import lookup
-from reelscore.sources.scratch import release
 
 SHINGLE_WORDS = 5
-SKETCH_SIZE = 16
-N_PASSES = 3
+SKETCH_SIZE = 32
+MIN_AGREEING = 18
 # Digests are broadcast as buckets, to pick the texts that need a shuffle. A text that shares a
 # bucket by chance is shuffled too, which changes no result.
 N_BUCKETS = 2**22
@@ -44,22 +47,25 @@ def sketched(docs: DataFrame) -> DataFrame:
 def copy_groups(sketches: DataFrame) -> DataFrame:
     """For each distinct `digest`, its `n_rows` and the digest of its group's `leader`.
 
-    Each pass brings together the groups whose leaders agree in one place of the sketch. They join
-    the first of them if half of the places agree, so a common footer does not make texts copies.
+    Every two places of the sketch form a key, and a text is compared with an earlier holder of each
+    of its keys. They join if most places agree, so a common footer does not make texts copies.
     """
-    own = F.struct("digest", "sketch").alias("leader")
-    members = sketches.groupBy("digest", "sketch").agg(F.count("*").alias("n_rows"))
-    members = settle(members.select("digest", "n_rows", own))
-    agreed = F.zip_with("leader.sketch", "first.sketch", lambda ours, theirs: ours == theirs)
-    is_copy = 2 * F.array_size(F.array_remove(agreed, False)) >= SKETCH_SIZE
-    leader = F.when(is_copy, F.col("first")).otherwise(F.col("leader")).alias("leader")
-    for place in range(N_PASSES):
-        keyed, before = members.withColumn("key", F.col("leader.sketch")[place]), members
-        firsts = keyed.groupBy("key").agg(F.min("leader").alias("first"), F.count("*").alias("n"))
-        joined = lookup(keyed, firsts.where("n > 1"), "key")
-        members = settle(joined.select("digest", "n_rows", leader))
-        release(before)
-    return members.withColumn("leader", F.col("leader.digest"))
+    texts = settle(sketches.groupBy("digest", "sketch").agg(F.count("*").alias("n_rows")))
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
+        for batch in batches:
+            keys = batch["sketch"].flatten().to_numpy().view(np.int64)
+            yield keys, np.repeat(batch["digest"].to_numpy(), SKETCH_SIZE // 2)
+
+    sketch = texts.select("digest", "sketch")
+    pairs = shared_keys(sketch, entries).selectExpr("holder AS node", "earlier AS other")
+    pairs = settle(pairs.where("other < node").distinct())
+    met = lookup(pairs, sketch.toDF("other", "theirs"), "other")
+    met = met.join(sketch.toDF("node", "ours"), "node")
+    agreed = F.zip_with("ours", "theirs", lambda ours, theirs: ours == theirs)
+    labels = connected_components(met.where(F.size(F.array_remove(agreed, False)) >= MIN_AGREEING))
+    grouped = texts.drop("sketch").join(labels.toDF("digest", "leader"), "digest", "left")
+    return settle(grouped.withColumn("leader", F.coalesce("leader", "digest")))
 
 
 def pick_texts(docs: DataFrame, digests: DataFrame) -> DataFrame:

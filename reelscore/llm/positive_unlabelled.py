@@ -57,12 +57,9 @@ def fit_non_negative(
     mean, mean_square = np.zeros_like(weights), np.zeros_like(weights)
     best, best_risk, checked_risk = weights, np.inf, np.inf
     for step in range(1, MAX_STEPS + 1):
-        recall, recall_slope = _mean_score(positives, weights)
-        flagged, flagged_slope = _mean_score(unlabelled, weights)
-        negative_risk = flagged - prior * recall
-        negative_slope = flagged_slope - prior * recall_slope
+        risk, slope = non_negative_risk(positives, unlabelled, weights, prior)
         shrinkage = _shrinkage(weights, penalty)
-        risk = prior * (1 - recall) + max(negative_risk, 0) + shrinkage @ weights / 2
+        risk, slope = risk + shrinkage @ weights / 2, slope + shrinkage
         if risk < best_risk:
             best, best_risk = weights, risk
         if step % STEPS_PER_CHECK == 0:
@@ -70,8 +67,6 @@ def fit_non_negative(
                 return best, True
             checked_risk = best_risk
 
-        slope = negative_slope - prior * recall_slope if negative_risk >= 0 else -negative_slope
-        slope = slope + shrinkage
         mean += (1 - DECAYS[0]) * (slope - mean)
         mean_square += (1 - DECAYS[1]) * (slope**2 - mean_square)
         scale = np.sqrt(mean_square / (1 - DECAYS[1] ** step)) + 1e-12
@@ -80,6 +75,17 @@ def fit_non_negative(
     return best, False
 
 
+def non_negative_risk(
+    positives: SparseRows, unlabelled: SparseRows, weights: np.ndarray, prior: float
+) -> tuple[float, np.ndarray]:
+    """The estimated risk of the weights, and the slope to descend from there."""
+    recall, recall_slope = _mean_score(positives, weights)
+    flagged, flagged_slope = _mean_score(unlabelled, weights)
+    negative_risk, negative_slope = flagged - prior * recall, flagged_slope - prior * recall_slope
+    slope = negative_slope - prior * recall_slope if negative_risk >= 0 else -negative_slope
+    return prior * (1 - recall) + max(negative_risk, 0), slope
+
+
 def _shrinkage(weights: np.ndarray, penalty: float) -> np.ndarray:
     """The gradient of the penalties on the weights' spread, on their mean and on the intercept."""
     common = weights[:-1].mean()

@@ -137,13 +137,17 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity, by a model that has seen neither text nor label of a fifth."""
+    """Each document's toxicity, by a model that has seen neither text nor label of a fifth.
+
+    `converged` says whether the model's fit settled.
+    """
     held_out = _in_fold(0, of=5)
     docs = read_corpus(spark, data_dir).select("doc_id", "text", held_out.alias("held_out"))
     labels, seen = read_corpus(spark, data_dir, "labels").where(~held_out), docs.where(~held_out)
     model = toxicity.fit_from_labels(seen, labels)
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
-    return toxicity.score_toxicity(docs, model).select("doc_id", "held_out", "score", predicted)
+    scored = toxicity.score_toxicity(docs, model).withColumn("converged", F.lit(model.converged))
+    return scored.select("doc_id", "held_out", "score", predicted, "converged")
 
 
 def token_pieces(docs: DataFrame) -> DataFrame:

@@ -3,10 +3,15 @@
 Features are words and their beginnings, so that one stem covers its inflections. Only those that
 are far commoner in the confirmed documents than in the whole corpus enter the classifier.
 Confirmed texts, the corpus and the class prior are all counted once per group of copies.
+
+A model has the same size for any corpus, and yet no telling feature is cut: they are marked in a
+Bloom filter and hashed to a fixed number of weights.
 """
 
 import string
-from dataclasses import dataclass
+import warnings
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,14 +36,19 @@ LENGTH_SMOOTHING = 50
 # estimated share of toxic ones among all texts that have it.
 MIN_EXAMPLES = 2
 MIN_EVIDENCE = 5.0
-MIN_PRECISION = 0.5
+MIN_PRECISION = 0.3
+# A feature's low bits pick one of the filter's 64-bit words, and those at each shift one bit there.
+# These 8 MB let about one other feature in a million pass beside 200,000 telling ones.
+FILTER_WORDS = 2**20
+FILTER_SHIFTS = range(20, 56, 6)
+N_WEIGHTS = 2**16
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted feature hashes, their weights followed by the intercept, and if the fit settled."""
+    """The filter of telling features, the weights (intercept last), and if the fit settled."""
 
-    features: np.ndarray
+    telling: np.ndarray
     weights: np.ndarray
     converged: bool = True
 
@@ -72,11 +82,12 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Fit on toxic texts and on unlabelled ones, of which a share `prior` is toxic.
 
-    Copies count once in both tables, and near copies mostly do, as they must in `prior`. Otherwise
-    the words of a much copied text would all look toxic if it is confirmed, and harmless if not.
+    Copies and near copies count once in both tables, as they must in `prior`. Otherwise the
+    words of a much copied text would all look toxic if it is confirmed, and harmless if not.
     Features are counted over all groups of copies. The weights are then fitted on repeatable
     samples of at most `max_examples` of them from each table. Without confirmed words, or without
-    unlabelled rows, the model scores every text with the prior.
+    unlabelled rows, the model scores every text with the prior. A fit that has not settled gives
+    its best weights so far, with a warning and `converged` false.
     """
     if not 0 < prior < 1:
         raise ValueError("the prior must lie between 0 and 1")
@@ -93,9 +104,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     itself does not raise a score, and repeated rows score alike. An input column named `score` is
     replaced; an empty table stays empty.
     """
+    shared = docs.sparkSession.sparkContext.broadcast((model.telling, model.weights))
 
     def score(texts: pa.Array) -> Columns:
-        return [sigmoid(_rates(texts, model.features).margins(model.weights))]
+        telling, weights = shared.value
+        return [sigmoid(_rates(texts, telling).margins(weights))]
 
     return annotate(docs, score, "score double")
 
@@ -110,20 +123,21 @@ def _feature_hashes(vocabulary: pa.Array) -> np.ndarray:
     return np.stack([hash_strings(bare) * (lengths > 0), *stems], axis=1).view(np.int64)
 
 
-def _count_features(words: Words, hashes: np.ndarray, features: np.ndarray) -> SparseRows:
-    """How often each text has each of the `features`, given the `hashes` of its vocabulary."""
-    columns = pc.index_in(hashes.ravel(), pa.array(features)).fill_null(-1).to_numpy()
-    columns = columns.reshape(hashes.shape)
+def _count_columns(words: Words, columns: np.ndarray, n_columns: int) -> SparseRows:
+    """How often each text has each column, given a row of `columns` per word, with -1 for none."""
     places = np.flatnonzero((columns >= 0).any(axis=1)[words.codes])
     found = columns[words.codes[places]]
-    cells = (words.owners[places, None] * len(features) + found)[found >= 0]
+    cells = (words.owners[places, None] * n_columns + found)[found >= 0]
     cells, counts = np.unique(cells, return_counts=True)
-    return SparseRows(len(words.counts), *np.divmod(cells, max(len(features), 1)), counts)
+    return SparseRows(len(words.counts), *np.divmod(cells, max(n_columns, 1)), counts)
 
 
-def _rates(texts: pa.Array, features: np.ndarray) -> SparseRows:
+def _rates(texts: pa.Array, telling: np.ndarray) -> SparseRows:
     words = Words.of(texts)
-    counts = _count_features(words, _feature_hashes(words.vocabulary), features)
+    hashes = _feature_hashes(words.vocabulary)
+    marks = reduce(np.bitwise_or, (1 << (hashes >> shift & 63) for shift in FILTER_SHIFTS))
+    is_telling = (telling[hashes % FILTER_WORDS] & marks == marks) & (hashes != 0)
+    counts = _count_columns(words, np.where(is_telling, hashes % N_WEIGHTS, -1), N_WEIGHTS)
     rates = 100 * counts.values / (words.counts[counts.rows] + LENGTH_SMOOTHING)
     return SparseRows(counts.n_rows, counts.rows, counts.columns, rates)
 
@@ -145,27 +159,40 @@ def _judge_groups(labelled: DataFrame, groups: DataFrame) -> DataFrame:
 def _fit(
     confirmed: DataFrame, unlabelled: DataFrame, prior: float, max_examples: int, penalty: float
 ) -> ToxicityModel:
-    features = _telling_features(confirmed, unlabelled, prior)
-    if not len(features):
-        return ToxicityModel(features, np.log([prior / (1 - prior)]))
-    samples = (_sample(texts, features, max_examples) for texts in (confirmed, unlabelled))
-    return ToxicityModel(features, *fit_non_negative(*samples, len(features), prior, penalty))
-
-
-def _telling_features(confirmed: DataFrame, unlabelled: DataFrame, prior: float) -> np.ndarray:
-    """All features whose excess among confirmed texts is large and beyond chance."""
+    telling, weights = np.zeros(FILTER_WORDS, np.int64), np.zeros(N_WEIGHTS + 1)
     n_confirmed, n_unlabelled = confirmed.count(), unlabelled.count()
-    if not (n_confirmed and n_unlabelled):
-        return np.zeros(0, np.int64)
-
+    if n_confirmed and n_unlabelled:
+        features = _telling_features(confirmed, unlabelled, prior, n_confirmed / n_unlabelled)
+        bits = " | ".join(f"shiftleft(1L, int(feature >> {shift} & 63))" for shift in FILTER_SHIFTS)
+        words = features.groupBy(F.pmod("feature", F.lit(FILTER_WORDS))).agg(F.bit_or(F.expr(bits)))
+        places, marks = (column.to_numpy() for column in words.toArrow().columns)
+        telling[places] = marks
+    if not telling.any():
+        weights[-1] = np.log(prior / (1 - prior))
+        return ToxicityModel(telling, weights)
+
+    samples = [_sample(texts, telling, max_examples) for texts in (confirmed, unlabelled)]
+    # Weights are picked by fewer of the same low bits that pick the filter's words.
+    in_use = np.unique(np.flatnonzero(telling) % N_WEIGHTS)
+    compact = (replace(rows, columns=np.searchsorted(in_use, rows.columns)) for rows in samples)
+    weights[[*in_use, -1]], converged = fit_non_negative(*compact, len(in_use), prior, penalty)
+    if not converged:
+        warnings.warn("the toxicity model's risk has not settled", RuntimeWarning, stacklevel=3)
+    return ToxicityModel(telling, weights, converged)
+
+
+def _telling_features(
+    confirmed: DataFrame, unlabelled: DataFrame, prior: float, confirmed_per_text: float
+) -> DataFrame:
+    """Every `feature` whose excess among confirmed texts is large and beyond chance."""
     observed = F.col("observed")
     candidates = _text_counts(confirmed, "observed").where(observed >= MIN_EXAMPLES)
     counts = candidates.join(_text_counts(unlabelled, "in_corpus"), "feature", "left")
-    expected = (F.zeroifnull("in_corpus") + 1) * (n_confirmed / n_unlabelled)
+    expected = (F.zeroifnull("in_corpus") + 1) * confirmed_per_text
     evidence = observed * F.log(observed / expected) - observed + expected
     precision = prior * observed / expected
     telling = counts.where((evidence >= MIN_EVIDENCE) & (precision >= max(MIN_PRECISION, prior)))
-    return np.sort(telling.select("feature").toArrow()["feature"].to_numpy())
+    return telling.select("feature")
 
 
 def _text_counts(texts: DataFrame, name: str) -> DataFrame:
@@ -174,19 +201,21 @@ def _text_counts(texts: DataFrame, name: str) -> DataFrame:
     def count(batch: pa.RecordBatch) -> Columns:
         words = Words.of(batch["text"])
         hashes = _feature_hashes(words.vocabulary)
-        features = pc.unique(hashes[hashes != 0]).to_numpy()
-        columns = _count_features(words, hashes, features).columns
-        return features, np.bincount(columns, minlength=len(features))
+        features = pc.unique(hashes[hashes != 0])
+        columns = pc.index_in(hashes.ravel(), features).fill_null(-1).to_numpy()
+        found = _count_columns(words, columns.reshape(hashes.shape), len(features)).columns
+        return features, np.bincount(found, minlength=len(features))
 
     tallies = map_slices(texts, count, "feature long, n long")
     return tallies.groupBy("feature").agg(F.sum("n").alias(name))
 
 
-def _sample(texts: DataFrame, features: np.ndarray, max_examples: int) -> SparseRows:
+def _sample(texts: DataFrame, telling: np.ndarray, max_examples: int) -> SparseRows:
     """The feature rates of up to `max_examples` texts, drawn by their hashes."""
+    shared = texts.sparkSession.sparkContext.broadcast(telling)
 
     def measure(batch: pa.Array) -> Columns:
-        rates = _rates(batch, features)
+        rates = _rates(batch, shared.value)
         return _per_row(rates, rates.columns), _per_row(rates, rates.values)
 
     draws = texts.select(F.xxhash64("text").alias("draw"))
