@@ -1,7 +1,7 @@
 """Personal data found by weak supervision, in DataFrame operations only and without a shuffle.
 
 Broad patterns propose candidate spans, and regex, gazetteer and context labelers vote on them.
-The votes of the whole corpus are tallied; a kind has at most 4,096 distinct rows of votes and
+The votes of the whole corpus are tallied; a kind has at most 65,536 distinct rows of votes and
 traits, so that tally is small whatever the corpus. Labeler reliabilities and a span classifier
 are fitted to it, and the classifier goes back into the plan as a sum of literal weights.
 """
@@ -191,8 +191,9 @@ def _described(found: Column, kinds: Sequence[Kind]) -> Column:
 
 def _signals(context: Column, kind: Kind) -> Column:
     """A bit for each labeler that votes and each trait that the candidate has."""
-    tests = [*((labeler.field, labeler.pattern) for labeler in kind.labelers), *TRAITS]
-    return sum(
-        context[field].rlike(pattern).cast("int") * (1 << bit)
-        for bit, (field, pattern) in enumerate(tests)
-    )
+    flags = []
+    for labeler in kind.labelers:
+        is_found = context[labeler.field].rlike(labeler.pattern)
+        flags.append(is_found & labeler.test(context[labeler.field]) if labeler.test else is_found)
+    flags += [context[field].rlike(pattern) for field, pattern in TRAITS]
+    return sum(flag.cast("int") * (1 << bit) for bit, flag in enumerate(flags))

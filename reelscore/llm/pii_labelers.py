@@ -29,12 +29,16 @@ KEY_PREFIXES = "AIza AKIA ghp_ glpat- sk- sk_live_ xoxb- xoxp-"
 
 @dataclass(frozen=True)
 class Labeler:
-    """Votes 1 or -1 if `pattern` is found in a candidate's `value`, `before` or `after`."""
+    """Votes 1 or -1 if `pattern` is found in a candidate's `value`, `before` or `after`.
+
+    With a `test`, that field has to pass it too.
+    """
 
     name: str
     field: str
     pattern: str
     vote: int = 1
+    test: Callable[[Column], Column] | None = None
 
 
 @dataclass(frozen=True)
@@ -79,14 +83,38 @@ def _is_ip(value: Column) -> Column:
     return ~value.rlike(r"(?<![0-9])0*+(?:[0-9]{4}|[3-9][0-9]{2}|2[6-9][0-9]|25[6-9])")
 
 
-def _is_card(value: Column) -> Column:
-    """14 to 19 digits with a valid Luhn sum, which doubles every second digit from the end."""
+def _passes_luhn(value: Column) -> Column:
+    """The checksum of payment cards, which doubles every second digit from the end."""
     terms = F.transform(
         F.regexp_extract_all(F.reverse(value), F.lit("[0-9]"), F.lit(0)),
         lambda digit, at: digit.cast("int") * (1 + at % 2),
     )
     total = F.aggregate(terms, F.lit(0), lambda n, term: n + term - 9 * (term > 9).cast("int"))
-    return F.length(_digits(value)).between(14, 19) & (total % 10 == 0)
+    return total % 10 == 0
+
+
+def _passes_mod_97(value: Column) -> Column:
+    """The checksum of international account numbers, read with letters as 10 to 35."""
+    rotated = F.regexp_replace(value, "^(.{4})(.*)", "$2$1")
+    numbers = F.transform(
+        F.regexp_extract_all(rotated, F.lit("[0-9A-Z]"), F.lit(0)),
+        lambda symbol: F.conv(symbol, 36, 10).cast("int"),
+    )
+
+    def append(remainder: Column, number: Column) -> Column:
+        return (remainder * F.when(number > 9, 100).otherwise(10) + number) % 97
+
+    return F.aggregate(numbers, F.lit(0), append) == 1
+
+
+def _checksum(name: str, pattern: str, passes: Callable[[Column], Column]) -> tuple[Labeler, ...]:
+    """A labeler for and one against, since passing and failing are not equally telling."""
+    failed = Labeler(f"{name}_failed", "value", pattern, -1, lambda value: ~passes(value))
+    return Labeler(name, "value", pattern, 1, passes), failed
+
+
+def _is_card(value: Column) -> Column:
+    return F.length(_digits(value)).between(14, 19) & _passes_luhn(value)
 
 
 def _is_phone(value: Column) -> Column:
@@ -156,6 +184,8 @@ KINDS = (
         (
             _format(r"[A-Z]{2}[0-9]{2}.*[0-9]{2}|[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}"),
             _gazetteer(f"^{_any_of(CARD_PREFIXES)}"),
+            *_checksum("luhn", "^[0-9]", _passes_luhn),
+            *_checksum("mod_97", "^[A-Z]", _passes_mod_97),
             _cue("account card carte compte cuenta iban karte konto tarjeta visa"),
             SERIAL,
             FILLER,

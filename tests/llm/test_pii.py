@@ -5,9 +5,11 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelscore.llm.label_model import estimate_accuracies, train_classifier
 from reelscore.llm.pii import find_personal_data, fit_span_model, redact_personal_data
+from reelscore.llm.pii_labelers import KINDS
 from tests.llm import brute_force
 from tests.llm.corpus import documents
 from tests.support import physical_plan
@@ -65,6 +67,44 @@ def test_very_long_runs_neither_overflow_the_stack_nor_take_quadratic_time(spark
     assert sizes == [0, 0, 0, 50_000, 0, 0, 0, 0, 1]
 
 
+def test_checksums_vote_on_account_numbers(spark):
+    (account,) = (kind for kind in KINDS if kind.name == "account")
+    numbers = {
+        "4222222222222": "luhn",
+        "4222 2222 2222 3": "luhn_failed",
+        "GB82 WEST 1234 5698 7654 32": "mod_97",
+        "GB82WEST12345698765423": "mod_97_failed",
+    }
+    text = F.col("text")
+    votes = (
+        F.when(text.rlike(labeler.pattern) & labeler.test(text), labeler.name)
+        for labeler in account.labelers
+        if labeler.test
+    )
+    found = documents(spark, numbers).select(text, F.concat_ws("", *votes))
+    assert dict(found.collect()) == numbers
+
+
+def test_fitting_finds_out_unreliable_labelers_and_gives_better_spans(spark):
+    # In this corpus, order numbers are written like cards, and half of them start like one.
+    chance = random.Random(1)
+    drawn = (f"{first}{chance.randrange(10**14, 10**15)}" for first in "49" * 200)
+    orders = [number for number in drawn if not brute_force.base_spans(number)]
+    corpus = [f"Your order {number} has left." for number in orders]
+    corpus += ["Pay to account GB82 WEST 1234 5698 7654 32", "My card is 4222222222222"] * 30
+    truth = {f"Parcel {number} came.": False for number in orders if number[0] == "4"}
+    truth |= {"Send it to GB82 WEST 1234 5698 7654 32": True, "Charge 4222222222222": True}
+
+    def n_wrong(model):
+        found = find_personal_data(documents(spark, truth), model).collect()
+        return sum(bool(row.spans) != truth[row.text] for row in found)
+
+    unfitted, fitted = (fit_span_model(documents(spark, texts)) for texts in ([], corpus))
+    accuracies = fitted.accuracies["account"]
+    assert accuracies["format"] < 0.6 and accuracies["luhn_failed"] > 0.9
+    assert n_wrong(unfitted) > 100 and n_wrong(fitted) == 0
+
+
 def test_reliabilities_are_recovered_without_labels():
     chance, accuracies = np.random.default_rng(1), np.array([0.95, 0.85, 0.75, 0.6])
     truth = chance.choice([-1, 1], size=(50_000, 1))
