@@ -1,8 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the corpus folder, and works on all
-that the one before it kept. All but the last return the columns that they were given. An empty
-table passes through every stage as an empty one.
+that the one before it kept. All but the last return the columns that they were given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,36 +10,57 @@ from pyspark.sql import functions as F
 from reelscore.llm.decontamination import drop_contaminated
 from reelscore.llm.language import fit_language_model, keep_identified
 from reelscore.llm.near_duplicates import drop_near_duplicates
-from reelscore.llm.packing import place_pieces
+from reelscore.llm.packing import assemble_sequences, place_pieces
 from reelscore.llm.pii import fit_span_model, redact_personal_data
 from reelscore.llm.queries import SEQUENCE_TOKENS, token_pieces
+from reelscore.llm.sharding import assign_shards, write_shards
 from reelscore.llm.tables import read_corpus, settle
 from reelscore.sources.scratch import release, scratch_scope
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter or are in no language that `lang` names."""
+    """Drop texts that are null, have no letter or are in no language that `lang` names.
+
+    Each row, repeated or not, is judged by its whole text, however long. A null `lang` is filled
+    in; all other columns pass through, whatever their names. An empty table stays empty.
+    """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first row of each group of near or exact copies. Wordless texts form no groups."""
+    """Keep the row with the smallest id of each group of near or exact copies.
+
+    Null and wordless texts form no groups, but of rows equal in id and text one stays. A long text
+    counts with all its shingles. Columns of any name pass through; an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that overlap an item of the folder's benchmark. Null texts stay."""
+    """Drop the documents that overlap an item of the folder's benchmark.
+
+    Null and empty texts stay, long ones are searched whole, and repeated rows stay or go together.
+    Columns of any name pass through; an empty table stays empty.
+    """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders and recount `n_chars`. Every row stays."""
+    """Replace personal data by placeholders and recount `n_chars`.
+
+    Every row stays, repeated or not. A null text stays null and a long one is searched whole.
+    Other columns pass through, whatever their names; an empty table stays empty.
+    """
     redacted = redact_personal_data(docs, fit_span_model(docs))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of each row, with its token ids and its place. A null text is one token."""
+    """A row per piece of each row, with its token ids and its place.
+
+    A null or empty text is one token, a long one is cut into as many pieces as it needs, and a
+    repeated row is packed again. Other columns are ignored; no rows give no rows.
+    """
     return place_pieces(token_pieces(docs), SEQUENCE_TOKENS)
 
 
@@ -62,3 +82,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(*finished)
         finished = [docs]
     return docs
+
+
+def write_training_shards(spark: SparkSession, sf_dir: str, folder: str, n_shards: int) -> None:
+    """Run all stages, and write the finished sequences to a new `folder` of shuffled shards."""
+    with scratch_scope(spark):
+        sequences = settle(assemble_sequences(run(spark, sf_dir)))
+        write_shards(assign_shards(sequences, n_shards, order=["sequence_id"]), folder)
