@@ -46,7 +46,10 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """`sequence_id, ids, offsets, doc_ids`: the packed ids and where each piece starts."""
+    """`sequence_id, ids, offsets, doc_ids`: the packed ids and where each piece starts.
+
+    A piece without an id has a null in `doc_ids`. Other columns are ignored; no rows give no rows.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return (

@@ -93,7 +93,8 @@ def assign_shards(
 def write_shards(sharded: DataFrame, folder: str) -> None:
     """Write a new `folder` with a `shard=N` subfolder each, whose files by name are in slot order.
 
-    A shard is spread over as many tasks and files as its size calls for.
+    A shard is spread over as many tasks and files as its size calls for. All columns are written as
+    they are. An empty table gives a folder without subfolders.
     """
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)

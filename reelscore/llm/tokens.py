@@ -36,7 +36,8 @@ def cut_pieces(
 
     A document is its token ids followed by `end_id`, so a null or empty text is one token. Only
     documents longer than `capacity` are cut, and only their last piece is shorter. Every row gives
-    its own pieces, also if it is repeated or has no id. Other columns are ignored.
+    its own pieces, also if it is repeated or has no id. Other columns are ignored, and no rows give
+    no pieces.
 
     The file is read where the application starts and sent to the executors. Set `by_word` if its
     tokenizer drops case and white space, parts letters from punctuation and marks word ends. Each

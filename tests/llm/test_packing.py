@@ -19,6 +19,7 @@ from reelscore.llm.pack_plan import (
 )
 from reelscore.llm.packing import assemble_sequences, place_pieces
 from reelscore.llm.tokens import cut_pieces, tokenizer_path
+from tests.llm import brute_force
 from tests.llm.corpus import documents, sentence
 from tests.support import assert_same_rows
 
@@ -35,6 +36,17 @@ def test_a_plan_places_every_piece_within_the_capacity(counts):
     assert placed == Counter(dict(enumerate(counts, start=1)))
 
 
+def test_small_plans_are_nearly_always_the_best_and_never_worse_than_plain_best_fit():
+    chance, excesses = random.Random(1), Counter()
+    for _ in range(200):
+        lengths = chance.choices(chance.sample(range(2, 14), 4), k=11)
+        plan = plan_sequences(np.bincount(lengths, minlength=21))
+        n_sequences = sum(group.repeats for group in plan)
+        assert n_sequences <= brute_force.best_fit_sequences(lengths, 20)
+        excesses[n_sequences - brute_force.fewest_sequences(lengths, 20)] += 1
+    assert set(excesses) <= {0, 1} and excesses[0] >= 190
+
+
 def test_patterns_fill_sequences_that_best_fit_alone_would_not():
     # Longest first pairs the 40s and needs 1,167 sequences; 40 + 30 + 30 needs 1,000.
     histogram = np.bincount([40] * 1_000 + [30] * 2_000, minlength=101)

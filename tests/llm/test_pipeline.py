@@ -2,6 +2,8 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -73,3 +75,17 @@ def test_every_odd_row_is_packed(spark, odd_corpus, outputs):
 
 def test_an_empty_corpus_passes_through_every_stage(outputs):
     assert outputs("empty").isEmpty()
+
+
+def test_the_shards_hold_the_sequences_of_the_last_stage(spark, tmp_path, tokenizer, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    texts = {n: sentence(n, 300 + n) for n in range(20)}
+    folder = write_corpus(tmp_path / "corpus", documents=texts.items())
+    corpus_pipeline.write_training_shards(spark, folder, str(tmp_path / "shards"), n_shards=2)
+    sequences, found = pq.read_table(tmp_path / "shards").to_pylist(), {}
+    for row in sequences:
+        parts = np.split(np.frombuffer(row["ids"], "<u4"), row["offsets"][1:])
+        found |= {doc_id: part.tolist() for doc_id, part in zip(row["doc_ids"], parts)}
+    encoded = tokenizer.encode_batch(list(texts.values()), add_special_tokens=False)
+    assert found == {n: [*each.ids, 1] for n, each in enumerate(encoded)}
+    assert {row["shard"] for row in sequences} == {0, 1}

@@ -75,9 +75,11 @@ def test_contamination_matches_comparing_every_alignment(run, corpus):
 
 def test_quality_counts_match_plain_counting(run, corpus):
     found = run(queries.line_quality, corpus)
-    expected = [(doc_id, *brute_force.quality_counts(text)) for doc_id, text in read(corpus)]
-    assert rows_of(row[:7] for row in found) == rows_of(expected)
-    assert not any(row.kept and row.base_failed for row in found)
+    expected = [
+        (doc_id, *brute_force.quality_counts(text), brute_force.quality_verdict(text)[0])
+        for doc_id, text in read(corpus)
+    ]
+    assert rows_of(row[:8] for row in found) == rows_of(expected)
 
 
 def test_quality_verdicts_agree_with_the_labels(run, sample_dir):
