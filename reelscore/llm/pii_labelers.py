@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelscore.llm.label_model import PRIOR_ACCURACY
+
 # Gazetteers: common given names, forms of address, street types, top-level domains, country
 # calling codes, the first digits of payment cards and the prefixes of well-known access keys.
 GIVEN_NAMES = (
@@ -39,6 +41,7 @@ class Labeler:
     pattern: str
     vote: int = 1
     test: Callable[[Column], Column] | None = None
+    prior_accuracy: float = PRIOR_ACCURACY
 
 
 @dataclass(frozen=True)
@@ -107,12 +110,6 @@ def _passes_mod_97(value: Column) -> Column:
     return F.aggregate(numbers, F.lit(0), append) == 1
 
 
-def _checksum(name: str, pattern: str, passes: Callable[[Column], Column]) -> tuple[Labeler, ...]:
-    """A labeler for and one against, since passing and failing are not equally telling."""
-    failed = Labeler(f"{name}_failed", "value", pattern, -1, lambda value: ~passes(value))
-    return Labeler(name, "value", pattern, 1, passes), failed
-
-
 def _is_card(value: Column) -> Column:
     return F.length(_digits(value)).between(14, 19) & _passes_luhn(value)
 
@@ -129,6 +126,15 @@ NEAR_CONTACT = (
 )
 FILLER = Labeler("filler", "value", r"(?i)([0-9x])(?:[ -]?\1){7}|12345678", -1)
 SERIAL = _counter_cue("build invoice isbn order ref reference serial sku tracking version")
+# Digits that fail their sum are nearly always some other number. Without that prior, the labelers
+# that go by looks would agree with each other and outvote the sum. An international account number
+# is told by its shape, and a mistyped one is still personal.
+CHECKSUMS = (
+    Labeler("luhn", "value", "^[0-9]", 1, _passes_luhn),
+    Labeler("luhn_failed", "value", "^[0-9]", -1, lambda value: ~_passes_luhn(value), 0.99),
+    Labeler("mod_97", "value", "^[A-Z]", 1, _passes_mod_97),
+    Labeler("mod_97_failed", "value", "^[A-Z]", -1, lambda value: ~_passes_mod_97(value)),
+)
 CAPITALISED = r"\p{Lu}\p{Ll}++"
 TITLED = rf"{_any_of(HONORIFICS)}\.? "
 
@@ -184,8 +190,7 @@ KINDS = (
         (
             _format(r"[A-Z]{2}[0-9]{2}.*[0-9]{2}|[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}"),
             _gazetteer(f"^{_any_of(CARD_PREFIXES)}"),
-            *_checksum("luhn", "^[0-9]", _passes_luhn),
-            *_checksum("mod_97", "^[A-Z]", _passes_mod_97),
+            *CHECKSUMS,
             _cue("account card carte compte cuenta iban karte konto tarjeta visa"),
             SERIAL,
             FILLER,
