@@ -92,12 +92,12 @@ def test_fitting_finds_out_unreliable_labelers_and_gives_better_spans(spark):
     orders = [number for number in drawn if not brute_force.base_spans(number)]
     corpus = [f"Your order {number} has left." for number in orders]
     corpus += ["Pay to account GB82 WEST 1234 5698 7654 32", "My card is 4222222222222"] * 30
-    truth = {f"Gift card for a@b.org: {number}": False for number in orders if number[0] == "4"}
+    truth = {f"From a@b.org: {number} to c@d.org": False for number in orders if number[0] == "4"}
     truth |= {"Send it to GB82 WEST 1234 5698 7654 32": True, "Charge 4222222222222": True}
 
     def n_wrong(model):
         found = find_personal_data(documents(spark, truth), model).collect()
-        return sum(bool(row.spans) != truth[row.text] for row in found)
+        return sum(("account" in (s.kind for s in row.spans)) != truth[row.text] for row in found)
 
     unfitted, fitted = (fit_span_model(documents(spark, texts)) for texts in ([], corpus))
     accuracies = fitted.accuracies["account"]
