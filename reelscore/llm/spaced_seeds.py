@@ -4,6 +4,7 @@ A mask such as `1110111` hashes the tokens under its ones and ignores those unde
 seed still hits where a word has been swapped.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import combinations
@@ -83,6 +84,7 @@ def window_seeds(windows: DataFrame, offsets: Sequence[list[int]]) -> DataFrame:
 
     The masks are data here, since spelling out dozens would give code too large to compile well.
     """
-    masked = windows.withColumn("mask", F.explode(F.lit(offsets).cast("array<array<int>>")))
+    masks = F.from_json(F.lit(json.dumps(offsets)), "array<array<int>>")
+    masked = windows.withColumn("mask", F.explode(masks))
     seed = F.xxhash64("mask", F.transform("mask", lambda at: F.get("window", at)))
     return masked.where(F.array_max("mask") < F.size("window")).withColumn("seed", seed)
