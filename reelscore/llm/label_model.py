@@ -7,28 +7,28 @@ import numpy as np
 
 from reelscore.llm.positive_unlabelled import sigmoid
 
-# Unless more is known of it, a labeler is taken to have been right in 8 of 10 votes so far.
+# Before any evidence, a labeler is taken to have been right in 8 of 10 votes.
 PRIOR_ACCURACY, PRIOR_VOTES = 0.8, 10
-ACCURACY_RANGE = (0.55, 0.99)
+MIN_ACCURACY, MAX_ACCURACY = 0.55, 0.99
 RIDGE = 1.0
 TOLERANCE = 1e-6
 
 
 def estimate_accuracies(
-    votes: np.ndarray, counts: np.ndarray, priors: np.ndarray | float = PRIOR_ACCURACY
+    votes: np.ndarray, counts: np.ndarray, floors: np.ndarray | float = MIN_ACCURACY
 ) -> np.ndarray:
     """How often each labeler is right when it votes, by expectation-maximisation.
 
     `votes` holds 1, -1 or 0 for abstaining. A lone vote agrees with nothing and says nothing about
-    its labeler, so only candidates with several votes count.
+    its labeler, so only candidates with several votes count. No estimate falls below its floor.
     """
     counts = counts * (np.count_nonzero(votes, axis=1) > 1)
-    accuracies = np.full(votes.shape[1], priors)
+    accuracies = np.full(votes.shape[1], np.maximum(floors, PRIOR_ACCURACY))
     while True:
         is_true = sigmoid(votes @ vote_weights(accuracies))[:, None]
         n_right = counts @ ((votes > 0) * is_true + (votes < 0) * (1 - is_true))
-        updated = (n_right + priors * PRIOR_VOTES) / (counts @ (votes != 0) + PRIOR_VOTES)
-        previous, accuracies = accuracies, np.clip(updated, *ACCURACY_RANGE)
+        updated = (n_right + PRIOR_ACCURACY * PRIOR_VOTES) / (counts @ (votes != 0) + PRIOR_VOTES)
+        previous, accuracies = accuracies, np.clip(updated, floors, MAX_ACCURACY)
         if np.abs(accuracies - previous).max() < TOLERANCE:
             return accuracies
 

@@ -31,7 +31,7 @@ class SpanModel:
 
 
 def fit_span_model(docs: DataFrame, kinds: Sequence[Kind] = KINDS) -> SpanModel:
-    """Learn from the candidates of all whole texts. Without any, labelers keep their priors."""
+    """Learn from the candidates of all whole texts. Without any, only the priors count."""
     candidates = docs.select(F.inline(_candidates(whole_text(), kinds)))
     tally = np.array(candidates.groupBy("kind", "signals").count().collect(), int).reshape(-1, 3)
     tally = tally[np.argsort(tally[:, 1])]
@@ -41,8 +41,8 @@ def fit_span_model(docs: DataFrame, kinds: Sequence[Kind] = KINDS) -> SpanModel:
         signs = np.array([labeler.vote for labeler in kind.labelers] + [1] * len(TRAITS))
         inputs = (signals[:, None] >> np.arange(len(signs)) & 1) * signs
         votes, traits = np.hsplit(inputs, [len(kind.labelers)])
-        priors = np.array([labeler.prior_accuracy for labeler in kind.labelers])
-        estimates = estimate_accuracies(votes, counts, priors)
+        floors = np.array([labeler.min_accuracy for labeler in kind.labelers])
+        estimates = estimate_accuracies(votes, counts, floors)
         names = (labeler.name for labeler in kind.labelers)
         accuracies[kind.name] = dict(zip(names, estimates.tolist()))
         weights.append((train_classifier(votes, traits, counts, estimates) * signs).tolist())

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelscore.llm.label_model import PRIOR_ACCURACY
+from reelscore.llm.label_model import MIN_ACCURACY
 
 # Gazetteers: common given names, forms of address, street types, top-level domains, country
 # calling codes, the first digits of payment cards and the prefixes of well-known access keys.
@@ -41,7 +41,7 @@ class Labeler:
     pattern: str
     vote: int = 1
     test: Callable[[Column], Column] | None = None
-    prior_accuracy: float = PRIOR_ACCURACY
+    min_accuracy: float = MIN_ACCURACY
 
 
 @dataclass(frozen=True)
@@ -126,7 +126,7 @@ NEAR_CONTACT = (
 )
 FILLER = Labeler("filler", "value", r"(?i)([0-9x])(?:[ -]?\1){7}|12345678", -1)
 SERIAL = _counter_cue("build invoice isbn order ref reference serial sku tracking version")
-# Digits that fail their sum are nearly always some other number. Without that prior, the labelers
+# Digits that fail their sum are nearly always some other number. Without that floor, the labelers
 # that go by looks would agree with each other and outvote the sum. An international account number
 # is told by its shape, and a mistyped one is still personal.
 CHECKSUMS = (

@@ -105,6 +105,16 @@ def test_fitting_finds_out_unreliable_labelers_and_gives_better_spans(spark):
     assert n_wrong(unfitted) > 100 and n_wrong(fitted) == 0
 
 
+def test_real_cards_do_not_teach_the_model_to_overrule_a_failed_checksum(spark):
+    chance = random.Random(2)
+    drawn = (str(chance.randrange(10**15, 10**16)) for _ in range(200))
+    others = [number for number in drawn if not brute_force.base_spans(number)]
+    numbers = enumerate([*others, *["4111111111111111"] * 200])
+    docs = documents(spark, ["a@b.org and " * (n % 3 == 0) + number for n, number in numbers])
+    kinds = find_personal_data(docs, fit_span_model(docs)).selectExpr("explode(spans.kind)")
+    assert {kind for (kind,) in kinds.collect()} == {"card", "email"}
+
+
 def test_reliabilities_are_recovered_without_labels():
     chance, accuracies = np.random.default_rng(1), np.array([0.95, 0.85, 0.75, 0.6])
     truth = chance.choice([-1, 1], size=(50_000, 1))
