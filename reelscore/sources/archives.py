@@ -6,6 +6,7 @@ archive is cut into lines and parsed by many tasks. Files are read by path and r
 ever holds one whole.
 """
 
+import heapq
 import io
 import lzma
 import zipfile
@@ -13,7 +14,8 @@ import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelscore.session import shuffle_partitions
-from reelscore.sources.folders import matching
+from reelscore.sources.folders import matching, unmounted_uri
 from reelscore.sources.ranged import StorageError, is_reachable, open_ranged
 from reelscore.sources.scratch import materialize
 from reelscore.sources.tables import local_table, read_table
@@ -33,6 +35,8 @@ MOVIES_MEMBER = "movies.dat"
 EXPORT_MEMBERS = (RATINGS_MEMBER, MOVIES_MEMBER)
 
 ZIP_FILES = "*.[zZ][iI][pP]"
+# Opening a file takes about as long as inflating this much of it.
+OPENING_BYTES = 256 * 1024
 BLOCK_BYTES = 64 * 1024
 BLOCKS_PER_BATCH = 256
 BLOCKS_HELD = 1024
@@ -53,6 +57,12 @@ DAMAGE = (
 )
 
 
+class _File(NamedTuple):
+    path: str
+    uri: str
+    length: int
+
+
 @dataclass(frozen=True)
 class UnpackedArchives:
     """The inflated members of many archives, and what was wrong with some of them."""
@@ -79,27 +89,50 @@ class UnpackedArchives:
 def read_zip_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A row with the `uri` of each `.zip` file, of any name, size and letter case.
 
-    `archive_id` is a hash of the path. On a store that only Spark's own reader can open, the rows
-    have `zip_bytes` instead. That reader takes no file above 2 GB and no name that starts with `_`
-    or `.`, so there such a file stops the job.
+    `archive_id` is a hash of the path. The files are dealt to tasks by size. Those behind a mount
+    table are read from the store that holds them. On a store that only Spark's own reader can open,
+    the rows have `zip_bytes` instead. That reader takes no file above 2 GB and no name that starts
+    with `_` or `.`, so there such a file stops the job.
     """
     found = _zip_files(spark, folder)
-    files = local_table(spark, found, "path string, uri string, length bigint")
-    if found and not is_reachable(found[0][1]):
-        for path, _, length in found:
-            if length and path.rpartition("/")[2][0] in "_.":
-                raise StorageError(f"only Spark can read {folder}, and it would pass over {path}")
-        whole = spark.read.format("binaryFile").option("pathGlobFilter", ZIP_FILES).load(folder)
-        whole = whole.where("length > 0").selectExpr("path", "content AS zip_bytes")
-        files = whole.union(files.where("length = 0").selectExpr("path", "NULL"))
-    elif found:
-        files = files.repartition(min(len(found), shuffle_partitions(spark)), "path")
+    if not _are_reachable(found):
+        found = [file._replace(uri=unmounted_uri(spark, file.path)) for file in found]
+    files = _dealt(spark, found) if _are_reachable(found) else _read_whole(spark, folder, found)
     names = {"archive_id": F.xxhash64("path"), "file_name": F.substring_index("path", "/", -1)}
-    return files.withColumns(names).drop("path", "length")
+    return files.withColumns(names).drop("path")
+
+
+def _are_reachable(files: Sequence[_File]) -> bool:
+    """Whether ranges can be read from each store that holds some of the files."""
+    examples = {urlsplit(file.uri)[:2]: file.uri for file in files}
+    return all(map(is_reachable, examples.values()))
+
+
+def _dealt(spark: SparkSession, files: Sequence[_File]) -> DataFrame:
+    """`path, uri`, with each file, largest first, in the task that has the least work so far."""
+    n_tasks = max(min(len(files), shuffle_partitions(spark)), 1)
+    loads, rows = [(0, task) for task in range(n_tasks)], []
+    for file in sorted(files, key=lambda file: -file.length):
+        load, task = loads[0]
+        heapq.heapreplace(loads, (load + file.length + OPENING_BYTES, task))
+        rows.append((file.path, file.uri, task))
+    table = local_table(spark, rows, "path string, uri string, task int")
+    return table.repartitionById(n_tasks, "task").drop("task")
+
+
+def _read_whole(spark: SparkSession, folder: str, files: Sequence[_File]) -> DataFrame:
+    """`path, zip_bytes` of all the files, through Spark's own reader."""
+    for file in files:
+        if file.length and file.path.rpartition("/")[2][0] in "_.":
+            raise StorageError(f"only Spark can read {folder}, and it would pass over {file.path}")
+    whole = spark.read.format("binaryFile").option("pathGlobFilter", ZIP_FILES).load(folder)
+    empty = [(file.path, None) for file in files if not file.length]
+    listed = local_table(spark, empty, "path string, zip_bytes binary")
+    return listed.union(whole.where("length > 0").select("path", "content"))
 
 
-def _zip_files(spark: SparkSession, folder: str) -> list[tuple[str, str, int]]:
-    """Path, URI and size of the zip files that a pattern names or holds, also in `key=value`."""
+def _zip_files(spark: SparkSession, folder: str) -> list[_File]:
+    """The zip files that a pattern names or holds, also in folders named `key=value`."""
     found, level = [], matching(spark, folder)
     if not level:
         raise FileNotFoundError(f"nothing matches {folder}")
@@ -109,7 +142,7 @@ def _zip_files(spark: SparkSession, folder: str) -> list[tuple[str, str, int]]:
         folder += "/*=*"
         level = [each for each in matching(spark, folder) if each.isDirectory()]
     files = ((each.getPath(), each.getLen()) for each in found if each.isFile())
-    return [(path.toString(), path.toUri().toASCIIString(), size) for path, size in files]
+    return [_File(path.toString(), path.toUri().toASCIIString(), size) for path, size in files]
 
 
 def open_archives(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:

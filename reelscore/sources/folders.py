@@ -28,3 +28,9 @@ def matching(spark: SparkSession, pattern: str) -> list[JavaObject]:
     """The Hadoop status of all that a glob matches, hidden and empty files included."""
     file_system, hadoop_path = resolve(spark, pattern)
     return list(file_system.globStatus(hadoop_path) or [])
+
+
+def unmounted_uri(spark: SparkSession, path: str) -> str:
+    """Where an existing file really lies, past any links and mount tables such as ViewFs."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.resolvePath(hadoop_path).toUri().toASCIIString()
