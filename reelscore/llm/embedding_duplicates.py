@@ -1,9 +1,10 @@
-"""Groups of near-duplicate embeddings, by random-hyperplane hashing (Charikar, 2002).
+"""Groups of near-duplicate embeddings, by random-hyperplane hashing in several tables.
 
-Equal vectors become one node. Each of several tables puts the nodes into buckets by the sides on
-which they lie of some random hyperplanes, and cosines are computed within buckets. A pair counts
-only in the first table that brings it together. What leaves a task is each node's number of links
-and one link that keeps it connected, never the pairs.
+Equal vectors become one node, and each table puts the nodes into buckets. Only short sketches go
+through all tables. A whole vector goes just to the buckets in which its sketch has found a new
+partner, and there cosines are computed. A pair counts only in the first table that brings it
+together. What leaves a task is each node's number of links and one link that keeps it connected,
+never the pairs.
 
 Vectors within half the linking angle of a common centre are all linked, by the triangle inequality.
 They form a clique and are not compared, so a huge group of close copies takes linear time.
@@ -11,28 +12,26 @@ They form a clique and are not compared, so a huge group of close copies takes l
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial, reduce
-from typing import Self
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelscore.llm.arrays import list_array
+from reelscore.llm.arrays import byte_array, bytes_of, list_array
 from reelscore.llm.batches import Columns, with_fields
 from reelscore.llm.components import LINK_SCHEMA, connected_components, stars
+from reelscore.llm.sign_hashes import SKETCH_BITS, SignHash, never_met, sketches
 from reelscore.llm.tables import settle
-from reelscore.llm.tiles import compare_in_tiles
+from reelscore.llm.tiles import compare_in_tiles, tiled
 from reelscore.operators.lookup import lookup
 from reelscore.sources.scratch import release, scratch_scope
 
-MIN_BITS, MAX_BITS = 6, 31
-VECTORS_PER_BUCKET = 128
 # The following only move work between steps and tasks; none changes which pairs are sure to link.
 VECTORS_PER_BLOCK = 1024
-# Tables are shuffled two at a time, or as many as give this number of rows, to bound disk use.
+# A pass shuffles about two rows per vector, or this many if that is more, to bound disk use.
 ROWS_PER_PASS = 2_000_000
 # Centres are sought in a sample, which shows any group of some thousandths of all vectors.
 CENTRE_SAMPLE = 2048
@@ -40,27 +39,6 @@ MIN_SAMPLED_MEMBERS = 3
 ROUNDING_MARGIN = 1e-9
 
 
-@dataclass(frozen=True)
-class SignHash:
-    """`n_tables` codes per vector, each the signs of its products with `n_bits` random normals."""
-
-    n_bits: int
-    n_tables: int
-
-    @classmethod
-    def sized(cls, n_vectors: int, min_cosine: float, miss_rate: float) -> Self:
-        """Enough bits to keep buckets small, and tables to miss few pairs at `min_cosine`."""
-        n_bits = min(max((n_vectors // VECTORS_PER_BUCKET).bit_length(), MIN_BITS), MAX_BITS)
-        same_bucket = (1 - math.acos(min_cosine) / math.pi) ** n_bits
-        return cls(n_bits, math.ceil(math.log(miss_rate) / math.log1p(-same_bucket)))
-
-    def codes(self, vectors: np.ndarray) -> np.ndarray:
-        """A row of codes per vector. The hyperplanes depend only on the number of dimensions."""
-        shape = vectors.shape[1], self.n_tables * self.n_bits
-        signs = vectors @ np.random.RandomState(0).standard_normal(shape) > 0
-        return signs.reshape(-1, self.n_tables, self.n_bits) @ (1 << np.arange(self.n_bits))
-
-
 def embedding_groups(
     vectors: DataFrame, min_cosine: float = 0.95, miss_rate: float = 1e-4
 ) -> DataFrame:
@@ -91,7 +69,9 @@ def embedding_groups(
 
         tables, per_pass = range(hashing.n_tables), max(2, ROWS_PER_PASS // max(n_nodes, 1))
         passes = (tables[first : first + per_pass] for first in tables[::per_pass])
-        links = [settle(_verified_links(nodes, each, min_cosine)) for each in passes]
+        suspects = [settle(_suspects(nodes, hashing, each)) for each in passes]
+        parts = _with_vectors(reduce(DataFrame.union, suspects), nodes, per_pass * max(n_nodes, 1))
+        links = [settle(_verified_links(part, hashing, min_cosine)) for part in parts]
         verdicts = keep(settle(_verdicts(nodes, reduce(DataFrame.union, links))))
 
     judged = lookup(rows.drop("embedding"), verdicts, "digest")
@@ -164,35 +144,79 @@ def _centres(nodes: DataFrame, n_nodes: int, min_cosine: float) -> list[np.ndarr
 def _hashed(
     nodes: DataFrame, hashing: SignHash, centres: list[np.ndarray], min_cosine: float
 ) -> DataFrame:
-    """Add `codes` and a `clique`, which is negative around a centre and otherwise the node."""
+    """Add `n_dimensions, codes, sketch` and a `clique`: negative near a centre, else the node."""
     within_half_angle = math.cos(math.acos(min_cosine) / 2) + ROUNDING_MARGIN
 
     def place(lists: pa.Array, numbers: pa.Array) -> pa.Array:
         codes = np.zeros((len(lists), hashing.n_tables), np.int32)
-        cliques = numbers.to_numpy().copy()
+        packed = np.zeros((len(lists), SKETCH_BITS // 8), np.uint8)
+        cliques, steps = numbers.to_numpy().copy(), np.arange(len(lists) + 1)
         for rows, units in _directions(lists):
-            codes[rows] = hashing.codes(units)
+            signs = hashing.signs(units)
+            codes[rows], packed[rows] = hashing.codes(signs), sketches(signs)
             if fitting := [at for at, centre in enumerate(centres) if len(centre) == len(units.T)]:
                 is_near = units @ np.array([centres[at] for at in fitting]).T >= within_half_angle
                 found = -1 - np.take(fitting, is_near.argmax(axis=1))
                 cliques[rows] = np.where(is_near.any(axis=1), found, cliques[rows])
-        listed = list_array(codes.ravel(), np.arange(len(lists) + 1) * hashing.n_tables)
-        return pa.StructArray.from_arrays([listed, cliques], ["codes", "clique"])
+        listed = list_array(codes.ravel(), steps * hashing.n_tables)
+        sketch = byte_array(packed.ravel(), steps * packed.shape[1], pa.binary())
+        return pa.StructArray.from_arrays([listed, sketch, cliques], ["codes", "sketch", "clique"])
 
-    return with_fields(nodes, place, "codes array<int>, clique long", "embedding", "node")
+    schema = "codes array<int>, sketch binary, clique long"
+    placed = with_fields(nodes, place, schema, "embedding", "node")
+    return placed.withColumn("n_dimensions", F.size("embedding"))
 
 
-def _verified_links(nodes: DataFrame, tables: range, min_cosine: float) -> DataFrame:
-    """`node, other, n_links` for the pairs that one of the tables is the first to find."""
+def _suspects(nodes: DataFrame, hashing: SignHash, tables: range) -> DataFrame:
+    """`bucket, node` wherever, in one of the tables, a pair with that node passes the screen."""
     table = F.col("table")
     entries = nodes.withColumn("table", F.explode(F.lit(list(tables)))).select(
-        F.concat_ws(":", table, F.size("embedding"), F.col("codes")[table]).alias("bucket"),
+        hashing.bucket(F.col("n_dimensions"), table, F.col("codes")[table]).alias("bucket"),
+        "node",
+        "clique",
+        F.lit(1).alias("load"),
+        "sketch",
+    )
+    # Most tiles are tiny, so each becomes one row and a call screens thousands of them.
+    member = F.struct("node", "clique", "sketch", F.expr("block = low"), F.expr("block = high"))
+    tiles = tiled(entries, VECTORS_PER_BLOCK).groupBy("bucket", "low", "high")
+    tiles = tiles.agg(F.collect_list(member).alias("members"))
+
+    def screen(members: pa.Array, tile_tables: pa.Array) -> pa.Array:
+        numbers, cliques, packed, *sides = members.flatten().flatten()
+        numbers, cliques, *sides = map(np.asarray, (numbers, cliques, *sides))
+        packed = bytes_of(packed)[0].reshape(-1, SKETCH_BITS // 8)
+        offsets, found = members.offsets.to_numpy(), []
+        for (start, stop), table in zip(pairwise(offsets - offsets[0]), tile_tables.to_pylist()):
+            ours, theirs = (start + np.flatnonzero(side[start:stop]) for side in sides)
+            is_open = cliques[ours, None] != cliques[theirs]
+            rows, columns = hashing.screen(packed[ours], packed[theirs], is_open, table)
+            found.append(numbers[np.union1d(ours[rows], theirs[columns])])
+        return pa.StructArray.from_arrays([pa.array(found, pa.list_(pa.int64()))], ["nodes"])
+
+    inputs = "members", hashing.table_of(F.col("bucket"))
+    screened = with_fields(tiles, screen, "nodes array<long>", *inputs)
+    return screened.select("bucket", F.explode("nodes").alias("node")).distinct()
+
+
+def _with_vectors(suspects: DataFrame, nodes: DataFrame, rows_per_part: int) -> list[DataFrame]:
+    """The suspects with the columns of their nodes, in parts made of whole buckets."""
+    buckets = suspects.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
+    entries = settle(nodes.join(buckets, "node")).withColumn("bucket", F.explode("buckets"))
+    n_parts = suspects.count() // rows_per_part + 1
+    return [entries.where(F.pmod(F.xxhash64("bucket"), n_parts) == at) for at in range(n_parts)]
+
+
+def _verified_links(suspects: DataFrame, hashing: SignHash, min_cosine: float) -> DataFrame:
+    """`node, other, n_links` for the pairs that their bucket's table is the first to find."""
+    entries = suspects.select(
+        "bucket",
         "node",
         "clique",
         F.lit(1).alias("load"),
         "n_rows",
         "embedding",
-        F.slice("codes", 1, table).alias("earlier_codes"),
+        F.slice("codes", 1, hashing.table_of(F.col("bucket"))).alias("earlier_codes"),
     )
     verify = partial(_verify, min_cosine=min_cosine)
     return compare_in_tiles(entries, verify, f"{LINK_SCHEMA}, n_links long", VECTORS_PER_BLOCK)
@@ -204,10 +228,8 @@ def _verify(
     """Each linked node, the smallest that it reaches in the tile, and the rows that it links."""
     (left, left_norms), (right, right_norms) = (_measured(b["embedding"]) for b in (ours, theirs))
     cosines = left @ right.T / np.outer(left_norms, right_norms)
-    rows, columns = np.nonzero(is_open & (cosines >= min_cosine))
-    for our_codes, their_codes in zip(*(_matrix(b["earlier_codes"]).T for b in (ours, theirs))):
-        is_new = our_codes[rows] != their_codes[columns]
-        rows, columns = rows[is_new], columns[is_new]
+    earlier = (_matrix(block["earlier_codes"]) for block in (ours, theirs))
+    rows, columns = never_met(*np.nonzero(is_open & (cosines >= min_cosine)), *earlier)
 
     def at_both_ends(name: str) -> np.ndarray:
         return np.stack([ours[name].to_numpy()[rows], theirs[name].to_numpy()[columns]])

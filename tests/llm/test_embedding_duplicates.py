@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from reelscore.llm import embedding_duplicates, tiles
-from reelscore.llm.embedding_duplicates import SignHash, embedding_groups
+from reelscore.llm.embedding_duplicates import embedding_groups
+from reelscore.llm.sign_hashes import SignHash, sketches
 from reelscore.sources.tables import local_table
 from tests.llm import brute_force
 from tests.support import rows_of
@@ -35,12 +36,29 @@ def cluster(size, lowest_cosine, chance):
 def test_pairs_right_at_the_threshold_share_a_bucket_at_any_size(n_vectors):
     chance, hashing = np.random.default_rng(1), SignHash.sized(n_vectors, 0.95, 1e-4)
     vectors = chance.normal(size=(3_000, 64))
-    ours, near = hashing.codes(vectors), hashing.codes(turned(vectors, 0.95, chance))
-    assert (ours == near).any(axis=1).mean() >= 0.999
+    signs = hashing.signs(vectors), hashing.signs(turned(vectors, 0.95, chance))
+    ours, near = map(hashing.codes, signs)
+    is_close = np.bitwise_count(sketches(signs[0] ^ signs[1])).sum(axis=1) <= hashing.radius
+    assert ((ours == near).any(axis=1) & is_close).mean() >= 0.999
     # Random hyperplanes are not quite at right angles, so a bit parts just under half of all pairs.
     assert (ours == ours[::-1]).mean() < 0.55**hashing.n_bits
 
 
+@pytest.mark.parametrize("table", [0, 3, 100])
+def test_the_screen_passes_just_the_close_pairs_that_no_sketched_table_found_before(table):
+    hashing = SignHash.sized(10**10, 0.95, 1e-4)
+    signs = hashing.signs(cluster(80, 0.8, np.random.default_rng(4)))
+    earlier = hashing.codes(signs)[:, : min(table, 256 // hashing.n_bits)]
+    expected = [
+        (a, b)
+        for a, b in combinations(range(80), 2)
+        if (signs[a] != signs[b])[:256].sum() <= hashing.radius and all(earlier[a] != earlier[b])
+    ]
+    is_open = np.triu(np.ones((80, 80), bool), 1)
+    assert list(zip(*hashing.screen(sketches(signs), sketches(signs), is_open, table))) == expected
+    assert 0 < len(expected) < is_open.sum()
+
+
 def test_each_open_pair_of_a_bucket_meets_in_exactly_one_tile(spark):
     rows = [(node % 3 // 2, node, node if node % 5 == 0 else -1, 1) for node in range(90)]
     rows += [(2, node, -1, 1) for node in range(40)] + [(3, 0, 0, 1), (4, 0, 0, 99), (4, 1, 1, 99)]
@@ -83,9 +101,30 @@ def test_a_huge_group_of_close_copies_is_counted_without_comparing_its_pairs(spa
         n_compared.add(is_open.size)
         return verify(ours, theirs, is_open, min_cosine)
 
+    def screened(hashing, ours, theirs, is_open, table, screen=SignHash.screen):
+        n_compared.add(is_open.size)
+        return screen(hashing, ours, theirs, is_open, table)
+
     monkeypatch.setattr(embedding_duplicates, "_verify", counted)
+    monkeypatch.setattr(SignHash, "screen", screened)
     chance = np.random.default_rng(3)
     vectors = np.vstack([cluster(20_000, 0.99, chance), chance.normal(size=(200, 32))])
     found = embedding_groups(local_table(spark, enumerate(vectors.tolist()), SCHEMA))
     assert Counter(row[1:3] for row in found.collect())[19_999, 0] == 20_000
     assert 0 < n_compared.value < math.comb(20_000, 2) / 10
+
+
+def test_only_vectors_with_a_partner_are_moved_whole_and_about_once(spark, monkeypatch):
+    n_moved, compare_in_tiles = [], tiles.compare_in_tiles
+
+    def counted(entries, *arguments):
+        n_moved.append(entries.count())
+        return compare_in_tiles(entries, *arguments)
+
+    monkeypatch.setattr(embedding_duplicates, "compare_in_tiles", counted)
+    chance = np.random.default_rng(5)
+    singles = chance.normal(size=(3_000, 64))
+    vectors = np.vstack([singles, turned(singles[:100], 0.98, chance)])
+    found = embedding_groups(local_table(spark, enumerate(vectors.tolist()), SCHEMA))
+    assert Counter(row.n_links for row in found.collect()) == {0: 2_900, 1: 200}
+    assert 200 <= sum(n_moved) < 220
