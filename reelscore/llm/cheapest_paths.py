@@ -103,18 +103,28 @@ def cheapest_moves(
         ends = cheapest_moves(coarse, _read_summary, start, goal, group_size)
         ends = ends.selectExpr("chain", "place AS part", "source", "target")
         bounded = bounded.unionByName(parts.join(ends, ["chain", "part"]))
+    chosen = with_cheapest_path(bounded, moves_of)
+    moves = chosen.select("chain", "part", F.posexplode("moves").alias("at", "move"))
+    return moves.selectExpr("chain", f"part * {group_size} + at AS place", "move.*")
+
+
+def with_cheapest_path(groups: DataFrame, moves_of: Callable[[str], Step]) -> DataFrame:
+    """Add the `moves` that lead through each row's `steps` from its `source` to its `target`.
+
+    Short chains are much alike, so each distinct one in a batch is solved only once.
+    """
     fields = arrow_schema(PATH_SCHEMA)
 
-    def choose(lists: pa.Array, sources: pa.Array, targets: pa.Array) -> pa.Array:
-        paths = [
-            choose_moves(list(map(moves_of, each.as_py())), source, target)
-            for each, source, target in zip(lists, sources.to_pylist(), targets.to_pylist())
-        ]
-        return pa.record_batch([paths], schema=fields).to_struct_array()
+    def solve(steps: list[str], source: int, target: int) -> list[Move]:
+        return choose_moves(list(map(moves_of, steps)), source, target)
 
-    chosen = with_fields(bounded, choose, PATH_SCHEMA, "steps", "source", "target")
-    moves = chosen.select("chain", "part", F.posexplode("moves").alias("at", "move"))
-    return moves.selectExpr("chain", f"part * {group_size} + at AS place", "move.*")
+    def choose(chains: pa.Array) -> pa.Array:
+        distinct = chains.dictionary_encode()
+        paths = [solve(**json.loads(chain)) for chain in distinct.dictionary.to_pylist()]
+        return pa.record_batch([paths], schema=fields).to_struct_array().take(distinct.indices)
+
+    chain = F.to_json(F.struct("steps", "source", "target"))
+    return with_fields(groups, choose, PATH_SCHEMA, chain)
 
 
 def _summary(step: Step) -> str:

@@ -3,14 +3,24 @@
 A well-formed conversation is empty, or has pairs of a user and an assistant turn after at most one
 system turn. Roles are told by their first letter. Each turn is a step through the states of that
 grammar, and `cheapest_paths` picks the edits.
+
+An ordinary conversation is shuffled once and solved where it lands. Only those too large for that
+are sorted across tasks and solved group by group. Both ways give the same edits.
 """
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelscore.llm.cheapest_paths import STEPS_PER_GROUP, Move, Step, cheapest_moves, merge_steps
+from reelscore.llm.cheapest_paths import (
+    STEPS_PER_GROUP,
+    Move,
+    Step,
+    cheapest_moves,
+    merge_steps,
+    with_cheapest_path,
+)
 from reelscore.llm.tables import number_rows, settle, whole_text
 from reelscore.llm.words import WHITE_SPACE
 from reelscore.operators.lookup import lookup
@@ -36,6 +46,8 @@ OTHER_ROLE = "x"
 MAX_INSERTIONS = 2
 # Sorting samples its keys into one place, so they must be short.
 SORTED_CHARS = 64
+# A conversation with more text than this is never gathered into one row. It changes no edit.
+BYTES_PER_GROUP = 2**20
 
 
 def repair_conversations(turns: DataFrame, turns_per_group: int = STEPS_PER_GROUP) -> DataFrame:
@@ -55,18 +67,22 @@ def repair_conversations(turns: DataFrame, turns_per_group: int = STEPS_PER_GROU
     Texts of any length are compared whole. A conversation of any length is solved exactly, in
     groups of `turns_per_group` turns. Other columns are ignored; no rows give no rows.
     """
+    if turns_per_group < 2:
+        raise ValueError("a group needs room for two turns")
     strings = (whole_text(name).alias(name) for name in ("role", "text"))
     turns = turns.select("conv_id", F.col("turn").cast("long"), *strings)
-    turns = turns.withColumn("digest", F.unhex(F.sha2("text", 256)))
-    order = ["conv_id", "turn", "role", F.substring("text", 1, SORTED_CHARS), "digest"]
-    numbered, _ = number_rows(turns, order, "number")
-
-    with scratch_scope(turns.sparkSession) as keep:
-        marked = settle(_diagnosed(numbered))
-        moves = cheapest_moves(_steps(marked), _all_steps().get, START, END, turns_per_group)
-        moves = moves.selectExpr("chain + place AS number", "source", "digits")
-        chosen = keep(settle(moves.join(marked.select("number", "fault", "is_illegal"), "number")))
-    return _edits(numbered.drop("digest").join(chosen, "number"))
+    n_bytes = F.sum(F.octet_length("role") + F.octet_length("text"))
+    is_large = (F.count("*") > turns_per_group) | (n_bytes > BYTES_PER_GROUP)
+    sizes = turns.groupBy("conv_id").agg(is_large.alias("is_large"))
+    large_ids = settle(sizes.where("is_large").select("conv_id"))
+    if large_ids.isEmpty():
+        return _edits(_solved_whole(turns))
+
+    ordinary, large = (
+        lookup(turns, large_ids, "conv_id", how, null_safe=True)
+        for how in ("left_anti", "left_semi")
+    )
+    return _edits(_solved_whole(ordinary)).union(_edits(_solved_in_groups(large, turns_per_group)))
 
 
 def repaired_turns(edits: DataFrame) -> DataFrame:
@@ -95,35 +111,85 @@ def _initial() -> Column:
     return F.when(letter.isin(*"sua"), letter).otherwise(OTHER_ROLE)
 
 
-def _diagnosed(numbered: DataFrame) -> DataFrame:
-    """Each row's `fault`, and the numbers of its conversation's `first` and `last` row."""
+def _with_traits(turns: DataFrame) -> DataFrame:
+    """Add all that a diagnosis reads: the role's `initial` and the text's `digest` and `ending`."""
     ending = F.substring(F.rtrim("text", F.lit(WHITE_SPACE)), -1, 1)
-    rows = settle(numbered.withColumns({"initial": _initial(), "ending": ending}).drop("text"))
-    originals = rows.groupBy("conv_id", "role", "digest").agg(F.min("number").alias("number"))
-    ends = F.min("number").alias("first"), F.max("number").alias("last")
-    joined = (
-        lookup(rows, settle(rows.groupBy("conv_id").agg(*ends)), "conv_id", null_safe=True)
-        .join(originals.selectExpr("number", "true AS is_original"), "number", "left")
-        .join(rows.selectExpr("number + 1 AS number", "initial AS before"), "number", "left")
-    )
+    return turns.withColumns({"initial": _initial(), "digest": _digest(), "ending": ending})
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2("text", 256))
+
+
+def _reading_order(digest: Column) -> list[str | Column]:
+    return ["turn", "role", F.substring("text", 1, SORTED_CHARS), digest]
+
+
+def _diagnosed(rows: DataFrame) -> DataFrame:
+    """Add `fault`, `is_illegal` and the `step`, a key of `_all_steps`.
+
+    Besides their traits, rows tell `is_original`, `is_last` and the initial `before`, if any.
+    """
     fault = (
         F.when(F.col("ending") == "", "blank")
-        .when(F.isnull("is_original"), "duplicate")
+        .when(~F.col("is_original"), "duplicate")
         .when(~F.col("ending").isin(*SENTENCE_ENDS), "truncated")
     )
-    is_illegal = F.expr("number > first") & ~F.concat("before", "initial").isin(*LEGAL_PAIRS)
-    return joined.select(
-        "number", "first", "last", "initial", fault.alias("fault"), is_illegal.alias("is_illegal")
+    is_illegal = F.isnotnull("before") & ~F.concat("before", "initial").isin(*LEGAL_PAIRS)
+    step = F.concat_ws(" ", "initial", fault, F.when(F.col("is_last"), "last"))
+    return rows.withColumns({"fault": fault, "is_illegal": is_illegal, "step": step})
+
+
+def _solved_whole(turns: DataFrame) -> DataFrame:
+    """The diagnosed turns with their `number` and move, for conversations that fit into a row."""
+    in_order = Window.partitionBy("conv_id").orderBy(*_reading_order(F.col("digest")))
+    copies = Window.partitionBy("conv_id", "role", "digest").orderBy("number")
+    rows = _with_traits(turns.repartition("conv_id")).withColumns(
+        {
+            "number": F.row_number().over(in_order).cast("long"),
+            "before": F.lag("initial").over(in_order),
+            "is_last": F.isnull(F.lead("initial").over(in_order)),
+        }
     )
+    rows = _diagnosed(rows.withColumn("is_original", F.row_number().over(copies) == 1))
+
+    turn = F.struct("number", "turn", "role", "text", "fault", "is_illegal", "step")
+    chats = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    chats = chats.selectExpr("*", "turns.step AS steps", f"{START} AS source", f"{END} AS target")
+    solved = with_cheapest_path(chats, _all_steps().get)
+    paired = solved.select("conv_id", F.inline(F.arrays_zip("turns", "moves")))
+    return paired.select("conv_id", "turns.*", "moves.source", "moves.digits")
 
 
-def _steps(marked: DataFrame) -> DataFrame:
-    """A chain per conversation, whose steps are keys of `_all_steps`."""
-    return marked.selectExpr(
-        "first AS chain",
-        "number - first AS place",
-        "last - first + 1 AS n_places",
-        "concat_ws(' ', initial, fault, if(number = last, 'last', NULL)) AS step",
+def _solved_in_groups(turns: DataFrame, turns_per_group: int) -> DataFrame:
+    """As `_solved_whole`, without ever bringing a conversation's rows into one task."""
+    numbered, _ = number_rows(turns, ["conv_id", *_reading_order(_digest())], "number")
+    with scratch_scope(turns.sparkSession) as keep:
+        rows = _with_surroundings(settle(_with_traits(numbered).drop("text")))
+        chains = "first AS chain", "number - first AS place", "last - first + 1 AS n_places"
+        steps = settle(_diagnosed(rows).selectExpr(*chains, "step", "fault", "is_illegal"))
+        moves = cheapest_moves(steps, _all_steps().get, START, END, turns_per_group)
+        chosen = moves.join(steps, ["chain", "place"]).selectExpr(
+            "chain + place AS number", "source", "digits", "fault", "is_illegal"
+        )
+        return numbered.join(keep(settle(chosen)), "number")
+
+
+def _with_surroundings(rows: DataFrame) -> DataFrame:
+    """Add what `_diagnosed` needs, and the conversation's `first` and `last` number, by joins."""
+    originals = rows.groupBy("conv_id", "role", "digest").agg(F.min("number").alias("number"))
+    ends = F.min("number").alias("first"), F.max("number").alias("last")
+    joined = (
+        lookup(rows, settle(rows.groupBy("conv_id").agg(*ends)), "conv_id", null_safe=True)
+        .join(originals.selectExpr("number", "true AS is_original"), "number", "left")
+        .join(rows.selectExpr("number + 1 AS number", "initial AS before"), "number", "left")
+    )
+    return joined.withColumns(
+        {
+            "is_original": F.isnotnull("is_original"),
+            "is_last": F.expr("number = last"),
+            "before": F.when(F.expr("number > first"), F.col("before")),
+        }
     )
 
 
