@@ -2,8 +2,9 @@
 
 Inflating is the one step that cannot be split, so Python does only that: it streams each member
 out in small blocks of whole lines. The blocks are then spread over the cluster, and even a giant
-archive is cut into lines and parsed by many tasks. Files are read by path and range, so no task
-ever holds one whole.
+archive is cut into lines and parsed by many tasks. Files are read once, by path and range, so no
+task ever holds one whole. A wrong checksum shows only at a member's end, so the blocks that came
+before it are withdrawn by a join.
 """
 
 import heapq
@@ -11,7 +12,7 @@ import io
 import lzma
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
 from typing import BinaryIO, NamedTuple
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelscore.operators.lookup import lookup, measured
 from reelscore.session import shuffle_partitions
 from reelscore.sources.folders import matching, unmounted_uri
 from reelscore.sources.ranged import StorageError, is_reachable, open_ranged
@@ -39,7 +41,6 @@ ZIP_FILES = "*.[zZ][iI][pP]"
 OPENING_BYTES = 256 * 1024
 BLOCK_BYTES = 64 * 1024
 BLOCKS_PER_BATCH = 256
-BLOCKS_HELD = 1024
 BLOCK_SCHEMA = (
     "archive_id bigint, file_name string, reason string, detail string, "
     "member string, first_line_no bigint, text string"
@@ -71,8 +72,9 @@ class UnpackedArchives:
 
     def lines(self, complete_only: bool = False) -> DataFrame:
         """`(archive_id, member, line_no, line)`, optionally only of archives with all members."""
-        blocks = self.blocks.where("reason IS NULL") if complete_only else self.blocks
-        lines = blocks.select(
+        unusable = self.faults() if complete_only else self.faults().where("reason = 'unreadable'")
+        blocks, ids = self.blocks.where("reason IS NULL"), measured(unusable.select("archive_id"))
+        lines = lookup(blocks, ids, "archive_id", "left_anti").select(
             "archive_id",
             "member",
             "first_line_no",
@@ -82,7 +84,7 @@ class UnpackedArchives:
 
     def faults(self) -> DataFrame:
         """One row per archive with a `reason`: `empty`, `unreadable` or `missing_member`."""
-        faults = self.blocks.where("member IS NULL")
+        faults = self.blocks.where("reason IS NOT NULL")
         return faults.select("archive_id", "file_name", "reason", "detail")
 
 
@@ -178,7 +180,7 @@ def unpack_archives(
 
 
 def archive_records(source: str | bytes | None, members: Sequence[str]) -> Iterator[dict]:
-    """The fault, if it has one, and then the blocks of an archive given by its URI or its content.
+    """The blocks of an archive given by its URI or its content, and then its fault, if it has one.
 
     A store that fails is no fault of the archive. That raises, so that the task is tried again.
     """
@@ -193,38 +195,20 @@ def _file_records(file: BinaryIO, members: Sequence[str]) -> Iterator[dict]:
     try:
         archive = zipfile.ZipFile(file)
         entries = [entry for entry in archive.infolist() if _member_name(entry) in members]
-        blocks = _verified_blocks(archive, entries)
+        for entry in entries:
+            for line_no, text in _text_blocks(archive, entry):
+                yield {"member": _member_name(entry), "first_line_no": line_no, "text": text}
     except DAMAGE as error:
         yield {"reason": "unreadable", "detail": str(error)}
         return
-    missing = sorted(set(members) - {_member_name(entry) for entry in entries})
-    fault = {"reason": "missing_member", "detail": ", ".join(missing)} if missing else {}
-    if fault:
-        yield fault
-    yield from ({**fault, **block} for block in blocks)
+    if missing := sorted(set(members) - {_member_name(entry) for entry in entries}):
+        yield {"reason": "missing_member", "detail": ", ".join(missing)}
 
 
 def _member_name(entry: zipfile.ZipInfo) -> str:
     return entry.filename.rpartition("/")[2]
 
 
-def _verified_blocks(archive: zipfile.ZipFile, entries: list[zipfile.ZipInfo]) -> Iterable[dict]:
-    """The members' blocks, after reading them through, since a wrong checksum shows only then.
-
-    Members too large to hold meanwhile are inflated a second time.
-    """
-
-    def blocks() -> Iterator[dict]:
-        for entry in entries:
-            for line_no, text in _text_blocks(archive, entry):
-                yield {"member": _member_name(entry), "first_line_no": line_no, "text": text}
-
-    reading = blocks()
-    held = list(islice(reading, BLOCKS_HELD))
-    n_more = sum(1 for _ in reading)
-    return blocks() if n_more else held
-
-
 def _text_blocks(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[tuple[int, str]]:
     """Runs of whole lines joined by LF, each with the number of its first line."""
     line_no = 1
