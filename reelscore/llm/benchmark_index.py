@@ -3,6 +3,7 @@
 Items with equal tokens share a wording. A seed in many pieces of wordings is crowded: it only says
 that the strict masks must be tried nearby, and those reach past any short phrase. A phrase that is
 long enough to be an overlap by itself makes its wordings a class, which is matched as a whole.
+A template with gaps can crowd a strict seed too. That one gives way to the exact masks.
 """
 
 from dataclasses import dataclass
@@ -75,9 +76,8 @@ def phrases_at(spots: DataFrame, family: SeedFamily) -> DataFrame:
 
 
 def windows_near(spots: DataFrame, family: SeedFamily) -> DataFrame:
-    """The `window` at each `position` where a strict mask may share an overlap with the `spots`."""
-    back, ahead = family.slack, family.strict().slack
-    near = F.transform("spots", lambda at: F.sequence(F.greatest(at - back, F.lit(0)), at + ahead))
+    """The `window` at each `position` where an overlap with a seed at the `spots` may start."""
+    near = F.transform("spots", lambda at: F.sequence(F.greatest(at - family.slack, F.lit(0)), at))
     starts = spots.withColumn("position", F.explode(F.array_distinct(F.flatten(near))))
     window = F.slice("tokens", F.col("position") + 1, family.window)
     return starts.withColumn("window", window).drop("tokens", "spots")
@@ -120,5 +120,5 @@ def _strict_seeds(spots: DataFrame, phrases: DataFrame, family: SeedFamily) -> D
     windows = windows_near(classed.fillna(NO_CLASS, "class"), family)
     is_whole = F.size("mask") == F.col("n_needed")
     short = window_seeds(windows.where("position = 0"), family.whole_item_offsets).where(is_whole)
-    seeds = window_seeds(windows, family.strict().offsets).union(short)
+    seeds = window_seeds(windows, family.strict_offsets).union(short)
     return seeds.selectExpr("seed", "class", "piece", "position AS piece_position")

@@ -2,7 +2,8 @@
 
 The seeds of all documents are joined with those of the benchmark. Hits only say where to look: each
 is verified by comparing the tokens around it. A phrase that many items and many documents share
-costs their sum and not their product; `benchmark_index` says how.
+costs their sum and not their product; `benchmark_index` says how. No seed leads a document to more
+than a few pieces of the benchmark, other than those that it does overlap.
 """
 
 from collections.abc import Sequence
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscore.llm.benchmark_index import (
+    CROWD,
     WINDOWS_PER_PIECE,
     BenchmarkIndex,
     phrases_at,
@@ -21,6 +23,7 @@ from reelscore.llm.benchmark_index import (
 from reelscore.llm.spaced_seeds import SeedFamily, all_seeds, window_seeds
 from reelscore.llm.tables import keyed, row_key, settle, unused_name
 from reelscore.operators.lookup import lookup
+from reelscore.session import shuffle_partitions
 from reelscore.sources.scratch import scratch_scope
 
 # About 100 MB as a broadcast hash table.
@@ -174,13 +177,18 @@ def _strict_passages(
     max_broadcast: int,
 ) -> DataFrame:
     """As `_passages`, for the strict seeds near crowded ones. Quoted classes need none."""
-    masks = [*family.strict().offsets, *family.whole_item_offsets]
+    masks = [*family.strict_offsets, *family.whole_item_offsets]
     seeds = window_seeds(windows_near(crowded, family), masks)
     seeds = seeds.select("row_key", "origin", "position", "seed")
-    classes = settle(index.strict_seeds.select("seed", "class").distinct())
+    is_crowded = (F.count("*") > CROWD).alias("is_crowded")
+    classes = settle(index.strict_seeds.groupBy("seed", "class").agg(is_crowded))
     unsettled = _hits(seeds, classes, ["seed"], max_broadcast)
     unsettled = settle(unsettled.join(quotes, ["row_key", "class"], "left_anti"))
-    hits = _hits(unsettled, index.strict_seeds, ["seed", "class"], max_broadcast)
+    rare, doubtful = unsettled.where("NOT is_crowded"), unsettled.where("is_crowded")
+    hits = _hits(rare, index.strict_seeds, ["seed", "class"], max_broadcast)
+    if not doubtful.isEmpty():
+        proven = _proven_hits(doubtful, crowded, index, family)
+        hits = hits.select(proven.columns).union(proven)
 
     start = F.greatest("origin", F.lit(0))
     diagonal = (start + F.col("position") - F.col("piece_position")).alias("diagonal")
@@ -191,6 +199,38 @@ def _strict_passages(
     return found.select("doc_id", "row_key", "piece", "diagonal", passage.alias("passage"))
 
 
+def _proven_hits(
+    doubtful: DataFrame, crowded: DataFrame, index: BenchmarkIndex, family: SeedFamily
+) -> DataFrame:
+    """The hits of crowded strict seeds that are overlaps, found without forming the others.
+
+    The exact masks number hundreds, so they are laid only over the distinct windows in question.
+    """
+
+    def with_window(rows: DataFrame, position: str) -> DataFrame:
+        rows = rows.withColumn("window", F.slice("tokens", F.col(position) + 1, family.window))
+        return settle(rows.drop("tokens").withColumn("kind", F.xxhash64("class", "window")))
+
+    def exact_seeds(windows: DataFrame) -> DataFrame:
+        distinct = windows.select("class", "window", "kind").distinct()
+        spread = distinct.repartition(shuffle_partitions(windows.sparkSession), "kind")
+        return window_seeds(spread, family.exact_offsets).select("class", "seed", "kind")
+
+    place, keys = ["row_key", "origin"], ["seed", "class"]
+    spots = doubtful.select(*place, "position", "class").distinct()
+    ours = with_window(spots.join(crowded.select(*place, "tokens"), place), "position")
+    wanted = settle(doubtful.select(keys).distinct())
+    holders = lookup(index.strict_seeds, wanted, keys, "left_semi").drop("seed").distinct()
+    holders = holders.join(index.pieces.select("piece", "tokens"), "piece")
+    theirs = with_window(holders, "piece_position")
+
+    known = settle(exact_seeds(theirs).withColumnRenamed("kind", "match"))
+    alike = lookup(exact_seeds(ours), known, keys, "inner").select("kind", "match").distinct()
+    matched = lookup(ours, settle(alike), "kind", "inner").select(*place, "position", "match")
+    pieces = theirs.selectExpr("kind AS match", "piece", "piece_position")
+    return lookup(settle(matched), pieces, "match", "inner").drop("match")
+
+
 def _verified(aligned: DataFrame, family: SeedFamily) -> DataFrame:
     """Keep the alignments in which some window has enough agreeing tokens."""
     shift, n_needed = F.least("diagonal", F.lit(0)), F.col("n_needed")

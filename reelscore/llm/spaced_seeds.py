@@ -6,9 +6,8 @@ seed still hits where a word has been swapped.
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import combinations
-from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,19 +49,24 @@ class SeedFamily:
         """All positions of each size of item that fits a mask but has to appear whole."""
         return [list(range(size)) for size in range(self.window - self.slack, self.min_agreeing)]
 
-    def strict(self) -> Self:
-        """Many long masks for the same overlaps, each ignoring only two tokens per substitution.
+    @property
+    def strict_offsets(self) -> list[list[int]]:
+        """Masks over a whole window, each ignoring only two tokens per substitution.
 
         With the defaults they hash ten tokens and span at least thirteen, so no phrase that is too
         short for an overlap can fill one.
         """
         n_swapped = self.window - self.min_agreeing
         period = max(self.window // 2, n_swapped + 1)
-        masks = {
-            "".join("0" if at % period in ignored else "1" for at in range(self.window)).strip("0")
+        return [
+            [at for at in range(self.window) if at % period not in ignored]
             for ignored in combinations(range(period), n_swapped)
-        }
-        return replace(self, masks=tuple(sorted(masks)))
+        ]
+
+    @property
+    def exact_offsets(self) -> list[list[int]]:
+        """Every way to agree from a window's first token on. Any hit of these is an overlap."""
+        return [[0, *rest] for rest in combinations(range(1, self.window), self.min_agreeing - 1)]
 
 
 def all_seeds(texts: DataFrame, family: SeedFamily) -> DataFrame:

@@ -59,7 +59,9 @@ def around_stock_phrases(side, n_each):
     ]
 
 
-def test_stock_phrases_cost_documents_plus_items_and_not_their_product(spark, monkeypatch):
+@pytest.fixture
+def n_rows(monkeypatch):
+    """A list whose last entry counts the rows of all steps that the search writes."""
     n_rows, settle = [], decontamination.settle
 
     def counted(rows):
@@ -68,6 +70,10 @@ def test_stock_phrases_cost_documents_plus_items_and_not_their_product(spark, mo
         return rows
 
     monkeypatch.setattr(decontamination, "settle", counted)
+    return n_rows
+
+
+def test_stock_phrases_cost_documents_plus_items_and_not_their_product(spark, n_rows):
     for n_each in (300, 600):
         n_rows.append(0)
         docs = documents(spark, around_stock_phrases("doc", n_each))
@@ -77,6 +83,33 @@ def test_stock_phrases_cost_documents_plus_items_and_not_their_product(spark, mo
     assert n_rows[1] < 2.05 * n_rows[0]
 
 
+def with_gaps(words, filling, **given):
+    """The words with every fourth one replaced, which leaves a window one short of an overlap."""
+    gaps = {at: given.get(f"at{at}", f"{filling}x{at}") for at in range(3, len(words), 4)}
+    return " ".join(gaps.get(at, word) for at, word in enumerate(words))
+
+
+def test_templates_with_gaps_lead_only_to_the_items_that_overlap(spark, n_rows, monkeypatch):
+    template, phrase = prose("template", 16), prose("phrase", 20)
+    n_verified, verified = [], decontamination._verified
+
+    def counted(aligned, family):
+        n_verified.append(aligned.count())
+        return verified(aligned, family)
+
+    monkeypatch.setattr(decontamination, "_verified", counted)
+    for n_each in (100, 200):
+        n_rows.append(0)
+        texts = [with_gaps(template, f"doc{n}", at7=f"both{n}") for n in range(n_each)]
+        items = [with_gaps(template, f"item{n}", at7=f"both{n}") for n in range(n_each)]
+        texts += [with_gaps(phrase, f"doc{n}") for n in range(n_each)]
+        items += [" ".join([*phrase, f"item{n}"]) for n in range(n_each)]
+        found = flag_contaminated(documents(spark, texts), items_of(spark, items))
+        expected = [(True, 1, 13)] * n_each + [(False, 0, 0)] * n_each
+        assert [row[1:] for row in rows_of(found)] == expected
+    assert n_verified == [200, 400] and n_rows[1] < 2.05 * n_rows[0]
+
+
 @pytest.mark.parametrize("max_broadcast_seeds", [10**6, 0], ids=["broadcast", "shuffled"])
 def test_items_made_of_crowded_seeds_match_brute_force(spark, nothing_fits, max_broadcast_seeds):
     chance = random.Random(2)
