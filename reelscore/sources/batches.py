@@ -1,7 +1,7 @@
-"""Tables that grow by numbered batches, each of which counts once however often it is written."""
+"""Tables that grow by numbered batches, and come to no harm when a batch is written again."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,11 +13,12 @@ from reelscore.sources.store import TableStore
 from reelscore.sources.tables import local_table
 
 BATCH_PREFIX = "batch_id="
+WEEK = "week_start"
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """Plain Parquet, partitioned by `batch_id` and then by any other columns of the `schema`.
+    """Plain Parquet, partitioned by `batch_id`. A batch counts once however often it is written.
 
     A batch is written under a hidden name and then renamed. Like a stream's checkpoint, that needs
     a file system on which renaming is one step.
@@ -26,7 +27,6 @@ class BatchTable:
     store: TableStore
     name: str
     schema: StructType
-    partition_by: Sequence[str] = ()
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch unless an earlier attempt has, and return it as stored."""
@@ -37,8 +37,7 @@ class BatchTable:
             rows.write.save(format="noop", mode="append")
         else:
             hidden = f"{root}/_{uuid.uuid4().hex}"
-            grouped = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-            grouped.write.partitionBy(*self.partition_by).parquet(hidden)
+            rows.write.parquet(hidden)
             (file_system, source), (_, target) = resolve(spark, hidden), resolve(spark, folder)
             if not file_system.rename(source, target):
                 raise OSError(f"cannot rename {hidden} to {folder}")
@@ -46,19 +45,56 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         """All rows, each with its `batch_id`."""
-        spark, schema = self.store.spark, StructType(list(self.schema)).add("batch_id", "long")
+        spark, schema = self.store.spark, _numbered(self.schema)
         if self.last_batch_id() is None:
             return local_table(spark, [], schema.toDDL())
         return spark.read.schema(schema).parquet(self.store.path(self.name)).select(schema.names)
 
     def newest(self, keys: Sequence[str]) -> DataFrame:
         """Each key's row from the last batch that has one."""
-        values = F.struct(*(name for name in self.schema.names if name not in keys))
-        newest = self.read().groupBy(*keys).agg(F.max_by(values, "batch_id").alias("_newest"))
-        return newest.select(*keys, "_newest.*").select(self.schema.names)
+        return newest_rows(self.read(), keys)
 
     def last_batch_id(self) -> int | None:
         """The highest number of a stored batch, if there is one."""
         names = list_names(self.store.spark, self.store.path(self.name))
         ids = (name.removeprefix(BATCH_PREFIX) for name in names if name.startswith(BATCH_PREFIX))
         return max(map(int, ids), default=None)
+
+
+@dataclass(frozen=True)
+class WeeklyLog:
+    """Plain Parquet, partitioned by the `week_start` of the `schema`, for jobs that look back.
+
+    Reading some weeks opens only their folders, so it costs no more as the history grows. A batch
+    that is written again is there twice, so the log suits readers that exact copies do not disturb.
+    """
+
+    store: TableStore
+    name: str
+    schema: StructType
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Append the rows of a batch."""
+        numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        numbered.hint("rebalance", WEEK).write.parquet(self.store.path(self.name), "append", WEEK)
+
+    def read(self, weeks: Iterable[str]) -> DataFrame:
+        """The rows of the weeks that start on these ISO dates, each with its `batch_id`."""
+        spark, root, schema = self.store.spark, self.store.path(self.name), _numbered(self.schema)
+        names = {f"{WEEK}={week}" for week in weeks}.intersection(list_names(spark, root))
+        if not names:
+            return local_table(spark, [], schema.toDDL())
+        reader = spark.read.schema(schema).option("basePath", root)
+        return reader.parquet(*(f"{root}/{name}" for name in sorted(names))).select(schema.names)
+
+
+def newest_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's row with the highest `batch_id`, without that column."""
+    names = rows.drop("batch_id").columns
+    values = F.struct(*(name for name in names if name not in keys))
+    newest = rows.groupBy(*keys).agg(F.max_by(values, "batch_id").alias("_newest"))
+    return newest.select(*keys, "_newest.*").select(names)
+
+
+def _numbered(schema: StructType) -> StructType:
+    return StructType(list(schema)).add("batch_id", "long")

@@ -11,8 +11,8 @@ from reelscore.operators.lookup import lookup
 from reelscore.operators.ranking import top_k_with_ties
 from reelscore.operators.totals import mean_rating, overall_mean, rating_totals
 from reelscore.operators.upsert import upsert
-from reelscore.sources.batches import BatchTable
-from reelscore.sources.scratch import scratch_scope
+from reelscore.sources.batches import BatchTable, WeeklyLog, newest_rows
+from reelscore.sources.scratch import materialize, scratch_scope
 from reelscore.sources.store import TableStore
 from reelscore.sources.tables import ID_COLUMNS
 from reelscore.streaming.output import RunningJob, StreamOutput
@@ -74,13 +74,14 @@ def track_weekly_chart(feed: DataFrame, output: StreamOutput, k: int = 10) -> Ru
     fresh = rated_events(feed.where(~is_stale()))
     weekly = fresh.groupBy(utc_week_start(F.col("ts")).alias("week_start"), "movie_id")
     changes = weekly.agg(F.count("*").alias("n"))
-    counts = BatchTable(output.store, "weekly_counts", changes.schema, ["week_start"])
+    counts = WeeklyLog(output.store, "weekly_counts", changes.schema)
 
     def rank_touched_weeks(changed: DataFrame, batch_id: int) -> None:
-        weeks = counts.add(changed, batch_id).selectExpr("string(week_start)").distinct().collect()
-        is_touched = F.col("week_start").isin([F.lit(week).cast("date") for (week,) in weeks])
-        touched = counts.newest(["week_start", "movie_id"]).where(is_touched)
         with scratch_scope(output.store.spark):
+            changed = materialize(changed)
+            counts.add(changed, batch_id)
+            (weeks,) = changed.selectExpr("collect_set(string(week_start))").first()
+            touched = newest_rows(counts.read(weeks), ["week_start", "movie_id"])
             chart = top_k_with_ties(touched, "n", k, group="week_start")
             upsert(output.store, "weekly_chart", chart, ["week_start"])
 

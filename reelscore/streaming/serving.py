@@ -14,7 +14,7 @@ from reelscore.operators.events import rated_events
 from reelscore.operators.features import with_rating_year
 from reelscore.operators.lookup import lookup
 from reelscore.operators.totals import rated
-from reelscore.sources.batches import BatchTable
+from reelscore.sources.batches import BatchTable, WeeklyLog
 from reelscore.sources.scratch import materialize, scratch_scope
 from reelscore.sources.tables import ID_COLUMNS, RATING_COLUMNS
 from reelscore.streaming.output import RunningJob, StreamOutput
@@ -56,23 +56,24 @@ def match_outcomes(
     """Append to `outcomes` each request with every rating of its pair that follows it in time.
 
     Either side may come any time later, so both are kept, in a table partitioned by week rather
-    than as stream state. A batch reads only the weeks within its reach. A pair is appended by the
-    batch that first brings the later of its two rows, so copies and replays add nothing.
+    than as stream state. A batch lists and reads only the weeks within its reach. A pair is
+    appended by the batch that first brings the later of its two rows, so copies and replays add
+    nothing.
     """
     ids = ["request_id", "event_id"]
     asked = requests.where("user_id IS NOT NULL").select("request_id", *ID_COLUMNS, "ts")
     events = rated(feed).where("ts IS NOT NULL").select("event_id", *RATING_COLUMNS)
     rows = asked.unionByName(events, allowMissingColumns=True)
     rows = rows.withColumn("week_start", utc_week_start(F.col("ts")))
-    history = BatchTable(output.store, "requests_and_events", rows.schema, ["week_start"])
+    history = WeeklyLog(output.store, "requests_and_events", rows.schema)
     paired = rows.selectExpr(*ids, *ID_COLUMNS, "rating", "ts AS wait_seconds").schema
     outcomes = BatchTable(output.store, "outcomes", paired)
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        earlier = history.read().where(F.col("batch_id") < batch_id).drop("batch_id")
         with scratch_scope(output.store.spark):
             arrived = materialize(batch.dropDuplicates(ids))
-            earlier = _within_reach(earlier, arrived, max_wait_seconds)
+            nearby = _within_reach(history, arrived, max_wait_seconds)
+            earlier = nearby.where(F.col("batch_id") < batch_id).drop("batch_id")
             known = earlier.select(F.struct(*ids).alias("_ids"))
             new = materialize(arrived.join(known, F.struct(*ids) == F.col("_ids"), "left_anti"))
             all_requests, _ = _sides(earlier.union(new), max_wait_seconds)
@@ -85,21 +86,20 @@ def match_outcomes(
                 .withColumn("wait_seconds", F.col("ts") - F.col("asked_ts"))
                 .where(F.col("wait_seconds").between(0, max_wait_seconds))
             )
-            outcomes.add(pairs.select(paired.names), batch_id)
+            outcomes.add(pairs.select(paired.names).distinct(), batch_id)
             history.add(new, batch_id)
 
     query = output.each_batch(history.name, rows, match)
     return RunningJob([query], lambda: outcomes.read().drop("batch_id"))
 
 
-def _within_reach(stored: DataFrame, arrived: DataFrame, max_wait_seconds: int) -> DataFrame:
+def _within_reach(history: WeeklyLog, arrived: DataFrame, max_wait_seconds: int) -> DataFrame:
     """The stored rows near the times of the arrived ones, by filters that reach the scan."""
     first, last = F.col("ts") - max_wait_seconds, F.col("ts") + max_wait_seconds
     week = F.explode(F.sequence(*map(utc_week_start, (first, last)), F.expr("INTERVAL 7 DAYS")))
     reach = F.collect_set(F.col("week").cast("string")), F.min(first), F.max(last)
     weeks, earliest, latest = arrived.withColumn("week", week).agg(*reach).first()
-    dates = ", ".join(f"DATE '{week}'" for week in weeks) or "NULL"
-    return stored.where(f"week_start IN ({dates})").where(F.col("ts").between(earliest, latest))
+    return history.read(weeks).where(F.col("ts").between(earliest, latest))
 
 
 def _sides(rows: DataFrame, max_wait_seconds: int) -> tuple[DataFrame, DataFrame]:

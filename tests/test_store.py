@@ -61,7 +61,7 @@ def test_upserts_replace_all_rows_of_a_key(spark, store):
 
 def test_a_batch_counts_once_whether_it_failed_before_or_is_written_again(spark, store):
     first, second = (spark.range(size).selectExpr("id", f"{size} AS value") for size in (3, 1))
-    table = BatchTable(store, "changes", first.schema, ["id"])
+    table = BatchTable(store, "changes", first.schema)
     with pytest.raises(PySparkException):
         table.add(first.where("assert_true(id < 2) IS NULL"), 9)
     assert table.read().collect() == []
