@@ -117,3 +117,20 @@ def test_factors_ignore_the_blocks_and_leave_no_shuffles_behind(
     cut = fit_factors(cells, [2], [0.2], [10.0])
     pairs = cells.where("user_id < 50").withColumnRenamed("value", "baseline")
     assert_same_rows(cut.refine(pairs), whole.refine(pairs))
+
+
+def test_runs_of_a_study_do_not_share_the_disk(
+    ratings, store, nothing_fits, shuffle_bytes, monkeypatch
+):
+    events = []
+
+    def run(*_):
+        events.append("start")
+        materialize(ratings.repartition("user_id"))
+        events.append("end")
+        return (0,) * 4 + (0.0,) * 6
+
+    monkeypatch.setattr(repeated_study, "_run", run)
+    assert repeated_study.compare_runs(ratings, None, [None] * 3, PENALTIES, store).count() == 3
+    assert events == ["start", "end"] * 3
+    assert shuffle_bytes() < 30 * N_RATINGS
