@@ -134,3 +134,24 @@ def test_runs_of_a_study_do_not_share_the_disk(
     assert repeated_study.compare_runs(ratings, None, [None] * 3, PENALTIES, store).count() == 3
     assert events == ["start", "end"] * 3
     assert shuffle_bytes() < 30 * N_RATINGS
+
+
+def test_a_user_gets_one_list_per_tile_rather_than_per_page(spark, monkeypatch):
+    n_rows, search = [], factor_search._search
+
+    def counted(*arguments):
+        found = materialize(search(*arguments))
+        n_rows.append(found.count())
+        return found
+
+    monkeypatch.setattr(factor_search, "_search", counted)
+    monkeypatch.setattr(factor_search, "MOVIES_PER_PAGE", 2)
+    monkeypatch.setattr(factor_search, "PAGES_PER_TILE", 8)
+    # Each page is better for these users than the ones before, so none can be skipped.
+    users = spark.range(5).selectExpr("id AS user_id", "array(1D) AS factors")
+    movies = spark.range(32).selectExpr("id AS movie_id", "array(id - 40D) factors", "0D effect")
+    history = spark.range(5).selectExpr("id AS user_id", "30L AS movie_id")
+    lists = factor_search.best_unrated_by_taste(users, movies, history, rank=1, k=2)
+    best = [(31, -9.0, 1), (29, -11.0, 2)]
+    assert_same_rows(lists, [(user, *entry) for user in range(5) for entry in best])
+    assert n_rows == [10, 10, 20]
