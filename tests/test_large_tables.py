@@ -155,3 +155,8 @@ def test_a_user_gets_one_list_per_tile_rather_than_per_page(spark, monkeypatch):
     best = [(31, -9.0, 1), (29, -11.0, 2)]
     assert_same_rows(lists, [(user, *entry) for user in range(5) for entry in best])
     assert n_rows == [10, 10, 20]
+
+
+def test_components_write_no_vector_per_user(cells, written):
+    leading_components(cells, 2, tolerance=0.2)
+    assert max(size for _, size in written) < 16 * N_USERS
