@@ -160,3 +160,11 @@ def test_a_user_gets_one_list_per_tile_rather_than_per_page(spark, monkeypatch):
 def test_components_write_no_vector_per_user(cells, written):
     leading_components(cells, 2, tolerance=0.2)
     assert max(size for _, size in written) < 16 * N_USERS
+
+
+def test_joint_effects_write_the_users_once_in_any_number_of_blocks(ratings, written, monkeypatch):
+    whole = joint_effects.fit_joint_effects(ratings, max_passes=3)
+    assert sum(size > 4 * N_USERS for _, size in written) == 1
+    monkeypatch.setattr(joint_effects, "RATINGS_PER_BLOCK", 15_000)
+    cut = joint_effects.fit_joint_effects(ratings, max_passes=3)
+    assert_same_rows(cut.model.stacked(), whole.model.stacked())
