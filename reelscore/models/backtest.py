@@ -2,6 +2,7 @@
 
 All the yearly models are fitted in one pass. A user's effect is only needed for the years in which
 that user rated, so a rating is visited once per such year and not once per year of the history.
+Those visits are made after the last shuffle, in the task that has all of the user's rows.
 """
 
 from itertools import accumulate
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from reelscore.functions.vectors import sql_double, vector_of
 from reelscore.models.effects import DEFAULT_PENALTY
 from reelscore.operators.features import with_rating_year
-from reelscore.operators.lookup import lookup
+from reelscore.operators.lookup import colocate, fits_one_task, lookup
 from reelscore.operators.totals import rated, rating_totals
 from reelscore.session import map_concurrently
 from reelscore.sources.scratch import materialize
@@ -34,16 +35,16 @@ def backtest_by_year(ratings: DataFrame, penalty: float = DEFAULT_PENALTY) -> Da
         return local_table(spark, [], BACKTEST_SCHEMA)
 
     years, counts, totals = zip(*calendar)
+    # Slots count back from the last year, so the years that can use a rating come first.
+    slots = {year: slot for slot, year in enumerate(reversed(years))}
     trials = [
-        (slot, year, n, total / n)
-        for slot, (year, n, total) in enumerate(
-            zip(years[1:], accumulate(counts), accumulate(totals))
-        )
+        (slots[year], year, n, total / n)
+        for year, n, total in zip(years[1:], accumulate(counts), accumulate(totals))
     ]
     effect_per_trial = vector_of(
         f"sum(if(rating_year < {year}, total - n * {sql_double(mean)}, NULL))"
         f" / (sum(if(rating_year < {year}, n, NULL)) + {sql_double(penalty)})"
-        for _, year, _, mean in trials
+        for _, year, _, mean in reversed(trials)
     )
     # The totals are already one narrow row per movie and year, so they are shuffled as they are.
     per_movie = movie_years.repartition("movie_id").groupBy("movie_id")
@@ -52,7 +53,12 @@ def backtest_by_year(ratings: DataFrame, penalty: float = DEFAULT_PENALTY) -> Da
     users = tested.groupBy("user_id").agg(F.collect_set("rating_year").alias("test_years"))
 
     users, movies = map_concurrently(spark, materialize, [users, movies])
-    visits = lookup(lookup(rows, users, "user_id", "inner"), movies, "movie_id", profile=rows)
+    n_usable = F.array_position(F.lit(list(slots)), F.col("rating_year")).cast("int")
+    visits = lookup(rows, movies, "movie_id")
+    visits = visits.withColumn("movie_effects", F.slice("movie_effects", 1, n_usable))
+    if not fits_one_task(ratings):
+        visits = colocate(visits, "user_id", rows, sum(counts))
+    visits = lookup(visits, users, "user_id", "inner", profile=rows, unsorted=True)
     visits = visits.withColumn("test_year", F.explode("test_years"))
     trial_table = local_table(spark, trials, "slot int, test_year int, n_train bigint, mean double")
     visits = visits.where("rating_year <= test_year").join(F.broadcast(trial_table), "test_year")

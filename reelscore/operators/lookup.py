@@ -4,17 +4,26 @@ One blockbuster or one very busy account can hold a large share of all ratings,
 shuffle join would send all of those rows to one task.
 """
 
+import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscore.session import shuffle_partitions
-from reelscore.sources.scratch import materialize
+from reelscore.sources.scratch import cached, materialize
 
 PROFILE_FRACTION = 0.01
+# Rows that are shuffled to be summed by key go to as many tasks as keeps each near this size.
+ROWS_PER_TASK = 1_000_000
+# A hash table cannot spill, so it is only built from a table that is this small per partition, and
+# this many times smaller than the rows, since Spark merges partitions by the size of both sides.
+HASHED_BYTES_PER_PARTITION = 8 * 1024**2
+HASHED_SIZE_RATIO = 4
 BYTE_UNITS = ("", "k", "m", "g", "t", "p")
 
 # Iterative fits join the same DataFrame many times, and should sample it only once.
@@ -28,11 +37,14 @@ def fits_one_task(table: DataFrame) -> bool:
     """
     setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return _estimated_bytes(table) <= int(number) * 1024 ** BYTE_UNITS.index(unit)
+
+
+def _estimated_bytes(table: DataFrame) -> float:
     try:
-        size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     except AttributeError:
-        return False
-    return size <= int(number) * 1024 ** BYTE_UNITS.index(unit)
+        return math.inf
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -71,6 +83,7 @@ def lookup(
     *,
     null_safe: bool = False,
     profile: DataFrame | None = None,
+    unsorted: bool = False,
 ) -> DataFrame:
     """Join `table` to `rows`: `how` is `left`, `inner`, `left_semi` or `left_anti`.
 
@@ -80,13 +93,16 @@ def lookup(
 
     Hot keys are found in a sample of `profile`, which defaults to `rows`. Pass a table with like
     keys when `rows` is costly to compute or is a stream, which cannot be sampled. With
-    `null_safe`, null is a key like any other.
+    `null_safe`, null is a key like any other. With `unsorted`, shuffled rows stream past a hash
+    table where that is safe, so that no task holds or spills them for a sort.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if fits_one_task(table):
         return _join(rows, F.broadcast(table), keys, how, null_safe)
 
     profile = rows if profile is None else profile
+    if unsorted and not profile.isStreaming and _can_be_hashed(table, profile):
+        table = table.hint("shuffle_hash")
     hot = [] if profile.isStreaming else hot_key_hashes(profile, keys)
     if not hot:
         return _join(rows, table, keys, how, null_safe)
@@ -98,12 +114,61 @@ def lookup(
     return _join(_salted(rows, keys, hot), repeated, [*keys, "_salt"], how, null_safe).drop("_salt")
 
 
-def colocate(rows: DataFrame, key: str, profile: DataFrame) -> DataFrame:
-    """Shuffle each key's rows into one task, except those of keys that are hot in `profile`."""
+def _can_be_hashed(table: DataFrame, rows: DataFrame) -> bool:
+    size, n_partitions = _estimated_bytes(table), shuffle_partitions(table.sparkSession)
+    is_small = size <= HASHED_BYTES_PER_PARTITION * n_partitions
+    return is_small and size * HASHED_SIZE_RATIO <= _estimated_bytes(rows)
+
+
+def colocate(rows: DataFrame, key: str, profile: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Shuffle each key's rows into one task, except those of keys that are hot in `profile`.
+
+    Given about their number as `n_rows`, more rows make more tasks rather than larger ones.
+    """
     hot = hot_key_hashes(profile, [key])
-    if not hot:
-        return rows.repartition(key)
-    return _salted(rows, [key], hot).repartition(key, "_salt").drop("_salt")
+    return _dealt(rows, key, hot, n_rows).drop("_lane")
+
+
+@dataclass(frozen=True)
+class Colocated:
+    """`rows` that lie together by `key`, but for those whose key has one of the `hot` hashes."""
+
+    rows: DataFrame
+    key: str
+    hot: list[int]
+
+    def attach(self, rows: DataFrame, source: DataFrame, aggregate: Column, how: str) -> DataFrame:
+        """Join to `rows` their key's aggregate over `source`, without a shuffle or a table.
+
+        Both must be made from `self.rows` by adding columns or dropping rows. Only the aggregates
+        of the few hot keys are gathered from several tasks and broadcast.
+        """
+        if not self.hot:
+            return rows.join(source.groupBy(self.key).agg(aggregate).hint("merge"), self.key, how)
+        is_hot, keys = _is_hot([self.key], self.hot), [self.key, "_lane"]
+        ordinary = source.where(~is_hot).groupBy(*keys).agg(aggregate).hint("merge")
+        busy = F.broadcast(source.where(is_hot).groupBy(self.key).agg(aggregate))
+        joined = rows.where(~is_hot).join(ordinary, keys, how)
+        return joined.unionByName(rows.where(is_hot).join(busy, self.key, how))
+
+
+@contextmanager
+def colocated(rows: DataFrame, key: str, profile: DataFrame, n_rows: int) -> Iterator[Colocated]:
+    """Shuffle the rows as `colocate` does, once for all passes over them within the block."""
+    hot = hot_key_hashes(profile, [key])
+    with cached(_dealt(rows, key, hot, n_rows)) as kept:
+        yield Colocated(kept, key, hot)
+
+
+def _dealt(rows: DataFrame, key: str, hot: list[int], n_rows: int | None) -> DataFrame:
+    """The rows partitioned by their key and, if any key is hot, by a `_lane`."""
+    keys = [key]
+    if hot:
+        rows, keys = _salted(rows, keys, hot).withColumnRenamed("_salt", "_lane"), [key, "_lane"]
+    if n_rows is None:
+        return rows.repartition(*keys)
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(math.ceil(n_rows / ROWS_PER_TASK), n_cores), *keys)
 
 
 def _is_hot(keys: Sequence[str], hot: list[int]) -> Column:

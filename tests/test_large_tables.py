@@ -168,3 +168,12 @@ def test_joint_effects_write_the_users_once_in_any_number_of_blocks(ratings, wri
     monkeypatch.setattr(joint_effects, "RATINGS_PER_BLOCK", 15_000)
     cut = joint_effects.fit_joint_effects(ratings, max_passes=3)
     assert_same_rows(cut.model.stacked(), whole.model.stacked())
+
+
+def test_a_backtest_shuffles_nothing_per_user_and_year(spark, ratings):
+    with settings(spark, NO_BROADCAST):
+        plan = physical_plan(backtest_by_year(ratings.where("user_id > 0")))
+        found = backtest_by_year(ratings).collect()
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(user_id" in line]
+    assert exchanges and not any("test_year" in line for line in exchanges)
+    assert_same_rows(found, backtest_by_year(ratings))
