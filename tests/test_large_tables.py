@@ -177,3 +177,12 @@ def test_a_backtest_shuffles_nothing_per_user_and_year(spark, ratings):
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(user_id" in line]
     assert exchanges and not any("test_year" in line for line in exchanges)
     assert_same_rows(found, backtest_by_year(ratings))
+
+
+def test_genres_are_unfolded_after_the_last_shuffle(spark, ratings, nothing_fits, written):
+    movies = spark.range(N_MOVIES).selectExpr("id AS movie_id", "'a|b' || id % 3 AS genres")
+    ordinary = ratings.where("user_id > 0")
+    tastes = group_users_by_genre_taste(fit_effects(ordinary), ordinary, movies, 2)
+    assert tastes.group_profiles().count() == 2 * 4
+    lines = [line for plan, _ in written for line in plan.splitlines()]
+    assert not any("Exchange hashpartitioning(user_id" in line and "slot" in line for line in lines)
