@@ -13,7 +13,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelscore.operators.lookup import colocate, fits_one_task, lookup
+from reelscore.operators.lookup import colocate, colocated, fits_one_task, lookup
 from reelscore.operators.totals import overall_mean, rated, rating_totals
 from reelscore.sources.scratch import materialize
 from reelscore.sources.store import TableStore
@@ -205,22 +205,40 @@ def fit_effects(
     n, mean = overall_mean(totals)
     first_effects = totals.withColumn("effect", effect_from_totals(mean, penalty)).drop("total")
     model = EffectModel(mean, n, penalty, {first: first_effects})
-    for done, key in enumerate(later):
-        remaining = later[done:]
-        if len(remaining) > 1 and set(remaining).isdisjoint(ID_COLUMNS):
-            return replace(model, tables=model.tables | _fit_coarse_keys(model, rows, remaining))
+    for done, key in enumerate(later, start=1):
+        coarse = later[done:]
+        if coarse and set(coarse).isdisjoint(ID_COLUMNS):
+            if key not in ID_COLUMNS:
+                last = _fit_coarse_keys(model.residuals(rows), [key, *coarse], penalty)
+                return replace(model, tables=model.tables | last)
+            if not fits_one_task(rows):
+                last = _fit_id_and_coarse_keys(model, rows, key, coarse)
+                return replace(model, tables=model.tables | last)
         effects = materialize(model.next_effects(rows, key))
         model = replace(model, tables=model.tables | {key: effects})
     return model
 
 
+def _fit_id_and_coarse_keys(
+    model: EffectModel, ratings: DataFrame, key: str, coarse: Sequence[str]
+) -> dict[str, DataFrame]:
+    """Fit an id and the keys after it from one shuffle, so that no table is joined twice."""
+    narrow = model.residuals(ratings).select(key, *coarse, "residual")
+    effect = _effect_of_residuals(model.penalty)
+    with colocated(narrow, key, ratings, model.n) as together:
+        rows = together.rows
+        effects = materialize(rows.groupBy(key).agg(F.count("*").alias("n"), effect))
+        unexplained = _less_effect(together.attach(rows, rows, effect, "left"))
+        return {key: effects} | _fit_coarse_keys(unexplained, coarse, model.penalty)
+
+
 def _fit_coarse_keys(
-    model: EffectModel, ratings: DataFrame, keys: Sequence[str]
+    residuals: DataFrame, keys: Sequence[str], penalty: float
 ) -> dict[str, DataFrame]:
     """Fit several more keys from one pass, which sums the residuals of each combination."""
-    combinations = model.residuals(ratings).groupBy(*keys)
+    combinations = residuals.groupBy(*keys)
     sums = materialize(combinations.agg(F.count("*").alias("n"), F.sum("residual").alias("total")))
-    effect = F.sum("total") / (F.sum("n") + model.penalty)
+    effect = F.sum("total") / (F.sum("n") + penalty)
     tables, unexplained = {}, sums
     for key in keys:
         effects = unexplained.groupBy(key).agg(F.sum("n").alias("n"), effect.alias("effect"))

@@ -186,3 +186,11 @@ def test_genres_are_unfolded_after_the_last_shuffle(spark, ratings, nothing_fits
     assert tastes.group_profiles().count() == 2 * 4
     lines = [line for plan, _ in written for line in plan.splitlines()]
     assert not any("Exchange hashpartitioning(user_id" in line and "slot" in line for line in lines)
+
+
+def test_user_and_year_effects_share_their_shuffles(ratings, rated, nothing_fits, shuffle_bytes):
+    model = fit_effects(ratings, MOVIE_USER_YEAR)
+    assert shuffle_bytes() < 32 * N_RATINGS
+    errors = brute_force.errors(rated, rated, MOVIE_USER_YEAR, 5)
+    found = model.residuals(ratings).select("residual").toPandas().residual
+    assert np.allclose(np.sort(found), np.sort(errors), rtol=0, atol=1e-9)
