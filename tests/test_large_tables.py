@@ -188,6 +188,16 @@ def test_genres_are_unfolded_after_the_last_shuffle(spark, ratings, nothing_fits
     assert not any("Exchange hashpartitioning(user_id" in line and "slot" in line for line in lines)
 
 
+def test_more_ratings_are_summed_by_more_tasks(ratings, nothing_fits, monkeypatch):
+    monkeypatch.setattr(lookup, "ROWS_PER_TASK", 500)
+    ordinary = ratings.where("user_id > 0")
+    model = fit_effects(ordinary, ["movie_id"])
+    users = model.next_effects(ordinary, "user_id")
+    _, before_the_shuffle = physical_plan(users).split("Exchange hashpartitioning(user_id")
+    assert "Aggregate" not in before_the_shuffle and "Sort" not in before_the_shuffle
+    assert users.rdd.getNumPartitions() >= model.n / 500
+
+
 def test_user_and_year_effects_share_their_shuffles(ratings, rated, nothing_fits, shuffle_bytes):
     model = fit_effects(ratings, MOVIE_USER_YEAR)
     assert shuffle_bytes() < 32 * N_RATINGS
