@@ -206,6 +206,17 @@ def test_user_and_year_effects_share_their_shuffles(ratings, rated, nothing_fits
     assert np.allclose(np.sort(found), np.sort(errors), rtol=0, atol=1e-9)
 
 
+def test_a_sweep_writes_no_effects_per_user_and_penalty(ratings, rated, nothing_fits, written):
+    split = Holdout(ratings.where("ts % 5 > 0"), ratings.where("ts % 5 = 0"))
+    scores = score_candidates(split, MOVIE_USER_YEAR, shared_penalties(PENALTIES, 3))
+    assert max(size for _, size in written) < 8 * N_USERS
+    train, held = rated[rated.ts % 5 > 0], rated[rated.ts % 5 == 0]
+    test = held[held.user_id.isin(train.user_id)]
+    for penalty in (0.0, 2.25, 10.0):
+        expected = brute_force.rmse(brute_force.errors(train, test, MOVIE_USER_YEAR, penalty))
+        assert scores[(penalty,) * 3] == pytest.approx(expected, abs=1e-9)
+
+
 def test_all_folds_share_their_shuffles(spark, ratings, shuffle_bytes):
     with settings(spark, NO_BROADCAST):
         found = cross_validate(ratings, MOVIE_USER, [0, 5])
