@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from reelscore.models import factor_search, joint_effects
+from reelscore.models import factor_search, joint_effects, neighbours
 from reelscore.models.backtest import backtest_by_year
 from reelscore.models.components import leading_components
 from reelscore.models.effects import MOVIE_USER, MOVIE_USER_YEAR, fit_effects
@@ -222,3 +222,17 @@ def test_all_folds_share_their_shuffles(spark, ratings, shuffle_bytes):
         found = cross_validate(ratings, MOVIE_USER, [0, 5])
     assert shuffle_bytes() < 50 * N_RATINGS
     assert_same_rows(found, cross_validate(ratings, MOVIE_USER, [0, 5]))
+
+
+def test_neighbours_copy_no_history_for_its_movies(spark, written, shuffle_bytes, monkeypatch):
+    monkeypatch.setattr(neighbours, "ENTRIES_PER_TASK", 20_000)
+    # Made-up histories of 100 movies each, in which only the ratings of movies 0 and 1 vary.
+    histories = spark.range(N_RATINGS).selectExpr(
+        "id DIV 100 AS user_id",
+        "if(id % 100 < 2, id % 100, 2 + pmod(xxhash64(id), 4000)) AS movie_id",
+        "if(id % 100 < 2, id DIV 100 % 5, 3D) AS rating",
+    )
+    with settings(spark, NO_BROADCAST):
+        found = neighbours.nearest_movies(histories, min_common=6).collect()
+    assert shuffle_bytes() + sum(size for _, size in written) < 30 * N_RATINGS
+    assert_same_rows(found, [(0, 1, 1, 400, 1.0), (1, 1, 0, 400, 1.0)])
