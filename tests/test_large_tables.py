@@ -236,3 +236,27 @@ def test_neighbours_copy_no_history_for_its_movies(spark, written, shuffle_bytes
         found = neighbours.nearest_movies(histories, min_common=6).collect()
     assert shuffle_bytes() + sum(size for _, size in written) < 30 * N_RATINGS
     assert_same_rows(found, [(0, 1, 1, 400, 1.0), (1, 1, 0, 400, 1.0)])
+
+
+@pytest.mark.parametrize("first_user", [1, 0], ids=["ordinary users", "busy account"])
+def test_candidates_arise_in_their_users_task(spark, ratings, rated, nothing_fits, first_user):
+    similar = pd.DataFrame(
+        [(m, (m + 7 * i) % N_MOVIES, 1 / i) for m in range(5, N_MOVIES) for i in (1, 2, 4)],
+        columns=["movie_id", "neighbour_id", "similarity"],
+    )
+    schema = "movie_id bigint, neighbour_id bigint, similarity double"
+    table = local_table(spark, similar.itertuples(index=False), schema)
+    lists = neighbours.recommend_from_likes(ratings.where(f"user_id >= {first_user}"), table, k=2)
+    if first_user:
+        assert physical_plan(lists).count("Exchange hashpartitioning(user_id") == 1
+
+    own = rated[rated.user_id >= first_user].groupby(["user_id", "movie_id"]).rating.mean()
+    sources = own[own >= 4].reset_index().merge(similar)
+    closest_first = sources.sort_values(["similarity", "movie_id"], ascending=[False, True])
+    candidates = closest_first.groupby(["user_id", "neighbour_id"]).agg(
+        score=("similarity", "sum"), n_sources=("similarity", "size"), liked=("movie_id", "first")
+    )
+    unrated = candidates[~candidates.index.isin(own.index)].reset_index()
+    expected = unrated.sort_values(["score", "neighbour_id"], ascending=[False, True])
+    expected.insert(1, "position", expected.groupby("user_id").cumcount() + 1)
+    assert_same_rows(lists, list(expected[expected.position <= 2].itertuples(index=False)))
