@@ -25,6 +25,8 @@ from tests import brute_force
 from tests.support import NO_BROADCAST, assert_same_rows, physical_plan, settings
 
 N_RATINGS, N_USERS, N_MOVIES = 40_000, 4_000, 60
+N_HITS, N_RARE = 8, 21_000
+CELLS = "user_id bigint, movie_id bigint, value double"
 
 
 @pytest.fixture(scope="module")
@@ -162,6 +164,72 @@ def test_components_write_no_vector_per_user(cells, written):
     assert max(size for _, size in written) < 16 * N_USERS
 
 
+def long_tail(user=0, lift=0.0):
+    """A made-up matrix of hits, each with 20 raters of its own, and movies with a single rater.
+
+    The squares of the given user's rare movies add up to about `lift` more than those of others.
+    """
+    chance, users = np.random.default_rng(10), np.arange(20 * N_HITS)
+    matrix = np.zeros((len(users) + 1, N_HITS + N_RARE))
+    matrix[users, users // 20] = chance.choice([-0.1, 0.1], len(users))
+    matrix[users[::20], range(N_HITS)] = np.sqrt([400, 100, 90, 20, 15, 10, 5, 2])
+    rare = np.arange(N_HITS, N_HITS + N_RARE)
+    raters = rare % len(matrix)
+    squares = 1e-3 + lift * (raters == user) / np.sum(raters == user)
+    matrix[raters, rare] = chance.choice([-1, 1], N_RARE) * np.sqrt(squares)
+    return matrix
+
+
+def assert_two_components_are_found(spark, matrix):
+    users, movies = np.nonzero(matrix)
+    rows = zip(users.tolist(), movies.tolist(), matrix[users, movies])
+    found = leading_components(local_table(spark, rows, CELLS), 2)
+    vectors = np.stack(found.loadings.toPandas().sort_values("movie_id").vector)
+    _, values, axes = np.linalg.svd(matrix, full_matrices=False)
+    assert found.convergence.settled
+    assert found.singular_values == pytest.approx(values[:2], rel=0.004)
+    assert np.abs(axes[:2] @ vectors).diagonal() == pytest.approx(1, abs=0.01)
+    assert vectors.T @ vectors == pytest.approx(np.eye(2), abs=1e-9)
+    rare_parts = np.linalg.norm(axes[:2, N_HITS:], axis=1)
+    assert np.linalg.norm(vectors[N_HITS:], axis=0) == pytest.approx(rare_parts, rel=0.1)
+
+
+def test_components_of_a_long_tail_move_few_numbers_per_rare_movie(spark, monkeypatch):
+    n_numbers, sweep = [], blocks.BlockedCells.sweep
+
+    def counted(matrix, vectors, step, size):
+        n_numbers.append(matrix.movies.count() * size)
+        return sweep(matrix, vectors, step, size)
+
+    monkeypatch.setattr(blocks.BlockedCells, "sweep", counted)
+    monkeypatch.setattr(blocks, "CELLS_PER_BLOCK", 8_000)
+    assert_two_components_are_found(spark, long_tail())
+    assert sum(n_numbers) < 5 * N_RARE
+
+
+@pytest.mark.parametrize(
+    ("user", "lift"), [(40, 30.0), (20 * N_HITS, 150.0)], ids=["with a lesser hit", "on their own"]
+)
+def test_rare_movies_can_make_a_leading_component(spark, user, lift):
+    assert_two_components_are_found(spark, long_tail(user, lift))
+
+
+def test_a_sweep_of_the_most_rated_movies_passes_over_the_others(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "CELLS_PER_BLOCK", 8)
+    rows = [(0, 100, 2.0), (1, 100, 3.0), *((user, user, 7.0) for user in range(30))]
+
+    def step(block, given):
+        scores = block.per_user(given, [block.values["value"]])
+        return block.per_movie(scores, [block.values["value"]]), block.user_ids, scores
+
+    with blocks.blocked(local_table(spark, rows, CELLS)) as stored:
+        assert stored.most_rated(31) is None
+        ones = stored.movies.selectExpr("movie_id", "array(1D) AS vector")
+        sums = stored.most_rated(30).sweep(ones, step, 1).table
+    expected = [(True, 100, 13.0), (False, 0, 2.0), (False, 1, 3.0)]
+    assert_same_rows(sums.selectExpr("is_movie", "key", "vector[0]"), expected)
+
+
 def test_joint_effects_write_the_users_once_in_any_number_of_blocks(ratings, written, monkeypatch):
     whole = joint_effects.fit_joint_effects(ratings, max_passes=3)
     assert sum(size > 4 * N_USERS for _, size in written) == 1
