@@ -27,6 +27,7 @@ from tests.support import NO_BROADCAST, assert_same_rows, physical_plan, setting
 N_RATINGS, N_USERS, N_MOVIES = 40_000, 4_000, 60
 N_HITS, N_RARE = 8, 21_000
 CELLS = "user_id bigint, movie_id bigint, value double"
+SMALL_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "4k"}
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +59,13 @@ def cells(ratings):
     return materialize(means.selectExpr("user_id", "movie_id", "`avg(rating)` - 2.75 AS value"))
 
 
+@pytest.fixture(scope="module")
+def mostly_hits(ratings):
+    """The ratings, with a twentieth of them moved to a long tail of rarely rated movies."""
+    movie = f"if(ts % 20 = 0, movie_id + {N_MOVIES} * (ts % 997), movie_id) AS movie_id"
+    return materialize(ratings.selectExpr(movie, *ratings.drop("movie_id").columns))
+
+
 @pytest.fixture
 def written(spark, monkeypatch):
     """The plan and the bytes of each scratch table that the test writes."""
@@ -285,6 +293,36 @@ def test_a_sweep_writes_no_effects_per_user_and_penalty(ratings, rated, nothing_
         assert scores[(penalty,) * 3] == pytest.approx(expected, abs=1e-9)
 
 
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_broadcasting_the_frequent_keys_changes_no_row_of_a_lookup(spark, null_safe):
+    # Every key has two entries. Null is a frequent key, and most keys tie or have no count.
+    count = "CASE WHEN id % 2000 < 20 THEN 50 WHEN id % 2000 < 1500 THEN 1 END AS n"
+    table = materialize(spark.range(4_000).selectExpr("nullif(id % 2000, 0) AS key", "id", count))
+    rows = spark.range(5_000).selectExpr("int(nullif(if(id < 2500, id, id % 20), 0)) AS key")
+    with settings(spark, SMALL_BROADCAST):
+        assert table.where(lookup._frequent_part(table, "n")).count() == 40
+        found = lookup.lookup_frequent_first(rows, table, "key", "n", null_safe=null_safe).collect()
+    assert_same_rows(found, lookup.lookup(rows, table, "key", null_safe=null_safe))
+
+
+def test_tuning_shuffles_the_ratings_of_hits_only_by_user(spark, mostly_hits, shuffle_bytes):
+    split = Holdout(mostly_hits.where("ts % 7 > 0"), mostly_hits.where("ts % 7 = 0"))
+    candidates = shared_penalties([0, 5], 2)
+    with settings(spark, SMALL_BROADCAST):
+        scores = score_candidates(split, MOVIE_USER, candidates)
+    assert shuffle_bytes() < 17 * N_RATINGS
+    assert scores == pytest.approx(score_candidates(split, MOVIE_USER, candidates), abs=1e-9)
+
+
+def test_a_fit_shuffles_the_ratings_of_hits_only_by_user(spark, mostly_hits, shuffle_bytes):
+    years = spark.range(0, 4 * N_MOVIES, 2).selectExpr("id AS movie_id", "id % 7 AS release_year")
+    arguments = mostly_hits.drop("release_year"), MOVIE_USER_YEAR, 5.0, years
+    with settings(spark, SMALL_BROADCAST):
+        model = fit_effects(*arguments)
+    assert shuffle_bytes() < 22 * N_RATINGS
+    assert_same_rows(model.stacked(), fit_effects(*arguments).stacked())
+
+
 def test_all_folds_share_their_shuffles(spark, ratings, shuffle_bytes):
     with settings(spark, NO_BROADCAST):
         found = cross_validate(ratings, MOVIE_USER, [0, 5])
